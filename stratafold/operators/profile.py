@@ -57,18 +57,16 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error:
     """
     # The sketch's error is at most 3.5 rows per counter.
     counters, reported = int(3.5 / error), int(1 / (share - 2 * error)) + 1
-    sketch = f"approx_top_k_accumulate(`{{0}}`, {counters})"
-    summary = f"struct(count(`{{0}}`) AS filled, {sketch} AS sketch) AS `{{0}}`"
-    top = f"approx_top_k_estimate(approx_top_k_combine(`{{0}}`.sketch, {counters}), {reported})"
-    merged = f"""
-        struct(sum(`{{0}}`.filled) AS total,
-               CAST({top} AS ARRAY<STRUCT<key_value: STRING, approx_hits: BIGINT>>) AS top) AS `{{0}}`"""
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
     return (
-        rows.groupBy(_merge_group())
-        .agg(*(F.expr(summary.format(name)) for name in columns))
-        .selectExpr(*(merged.format(name) for name in columns))
-        .unpivot([], list(columns), "column_name", "found")
-        .selectExpr("column_name", "inline(found.top)", "found.total AS total_hits")
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", _merge_group())
+        .agg(F.expr("count(*) AS seen"), F.expr(f"approx_top_k_accumulate(value, {counters}) sketch"))
+        .groupBy("column_name")
+        .agg(F.expr("sum(seen) AS total_hits"), F.expr(f"{top} AS top"))
+        .selectExpr("column_name", "inline(top) AS (key_value, approx_hits)", "total_hits")
         .where(f"approx_hits >= {share - error}D * total_hits")
     )
 
