@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.models.graph import VERTEX_TYPES
 from stratafold.operators.joins import Links
 from stratafold.operators.unions import union_all
-from stratafold.scratch import stage, stage_with_totals
+from stratafold.scratch import Staged, stage, stage_with_totals
 
 DIMENSIONS = 32
 STEPS = 4
@@ -23,57 +24,63 @@ def embed_vertices(
     Players link to their games and teams, and games to their two teams. The dot product of two
     embeddings is their similarity; `map_x` and `map_y` are the two main axes of all of them.
     """
-    player, game, team = (f"named_struct('type', '{k}', 'id', {k}_id)" for k in ("player", "game", "team"))
-    sides = games.selectExpr("game_id", "explode(array(home_team_id, visitor_team_id)) AS team_id")
-    edges = union_all(
-        [
-            details.selectExpr(f"{player} AS src", f"explode(array({game}, {team})) AS dst"),
-            sides.where("team_id IS NOT NULL").selectExpr(f"{game} AS src", f"{team} AS dst"),
-            games.selectExpr(f"{game} AS src", f"{game} AS dst"),
-            teams.selectExpr(f"{team} AS src", f"{team} AS dst"),
-        ]
-    )
-    vectors = stage_with_totals(smoothed_projection(edges, dimensions, STEPS), vertices="count(*)")
+    links = stage(_links(details, games, teams))
+    vectors = _smoothed_projection(links, dimensions)
     axes = [[0.0] * dimensions] * 2
     if vectors.totals["vertices"] > 1:
         points = vectors.rows.select(array_to_vector("embedding").alias("features"))
         axes = PCA(k=2, inputCol="features").fit(points).pc.toArray().T.tolist()
     return vectors.rows.select(
-        F.col("vertex.id").cast("string").alias("identifier"),
-        "vertex.type",
+        F.col("id").cast("string").alias("identifier"),
+        F.get(F.lit(list(VERTEX_TYPES)), "kind").alias("type"),
         "degree",
         "embedding",
         *(_dot(axis).alias(name) for axis, name in zip(axes, ("map_x", "map_y"))),
     )
 
 
-def smoothed_projection(edges: DataFrame, dimensions: int, steps: int) -> DataFrame:
-    """Embed each `vertex` of the undirected `src`-`dst` edges, after FastRP (Chen et al., 2019).
+def _links(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each edge in both directions, and each vertex linked to itself. Types are numbered."""
+    player, game, team = (f"{VERTEX_TYPES.index(k)}, {k}_id" for k in ("player", "game", "team"))
+    sides = games.selectExpr("game_id", "explode(array(home_team_id, visitor_team_id)) AS team_id")
+
+    def all_to_all(rows: DataFrame, *vertices: str) -> DataFrame:
+        ends = [f"{one}, {other}" for one in vertices for other in vertices]
+        return rows.selectExpr(f"stack({len(ends)}, {', '.join(ends)}) AS (kind, id, to_kind, to_id)")
+
+    links = [all_to_all(details, player, game), all_to_all(details, player, team)]
+    links += [all_to_all(sides, game, team), all_to_all(teams, team)]
+    return union_all(links).dropna().distinct()
+
+
+def _smoothed_projection(links: DataFrame, dimensions: int) -> Staged:
+    """Embed the vertices after FastRP (Chen et al., CIKM 2019).
 
     Every vertex starts with random signs that follow from its id, and then repeatedly takes the
-    mean over itself and its neighbours. The result is a random projection of where a walk of that
-    many steps ends up. A step is one join and one aggregation, and no neighbour list is gathered.
-    An edge from a vertex to itself just declares the vertex.
+    mean over itself and its neighbours. The result is a random projection of where a short walk
+    ends up. A step is one join and one aggregation, and no neighbour list is gathered.
     """
-    ends = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (neighbour, vertex)"
-    links = stage(edges.selectExpr(ends).distinct())
     parts = [f"part_{place}" for place in range(dimensions)]
-    means = [F.expr(f"avg({part}) AS {part}") for part in parts]
 
-    def averaged(received: DataFrame) -> DataFrame:
-        return received.groupBy("vertex").agg(F.expr("count(*) - 1 AS degree"), *means)
+    def sign(place: int) -> str:
+        return f"2D * getbit(xxhash64({place // 64}, kind, id), {place % 64}) - 1"
 
-    signs = (
-        f"2 * getbit(xxhash64({place // 64}, neighbour), {place % 64}) - 1 AS {part}"
-        for place, part in enumerate(parts)
-    )
-    vectors = averaged(links.selectExpr("vertex", *signs))
-    with Links(links, ["neighbour"]) as neighbours:
-        for _ in range(steps - 1):
-            vectors = averaged(neighbours.join(vectors.withColumnRenamed("vertex", "neighbour")))
-        length = f"greatest(sqrt({' + '.join(f'{part} * {part}' for part in parts)}), 1e-12) AS length"
-        unit = f"array({', '.join(f'float({part} / length)' for part in parts)}) AS embedding"
-        return stage(vectors.selectExpr("*", length).selectExpr("vertex", "degree", unit))
+    def averaged(received: DataFrame) -> DataFrame:
+        means = (F.expr(f"sum({part}) / count(*) AS {part}") for part in parts)
+        vertices = received.groupBy(F.expr("to_kind AS kind"), F.expr("to_id AS id"))
+        return vertices.agg(F.expr("count(*) - 1 AS degree"), *means)
+
+    vectors = averaged(links.selectExpr("*", *(f"{sign(n)} AS {p}" for n, p in enumerate(parts))))
+    # Walks alternate between players and games, so those would share nothing unless walks of both
+    # odd and even length count. Adding the own signs once more sees to that.
+    vectors = vectors.selectExpr("kind", "id", *(f"{p} + {sign(n)} AS {p}" for n, p in enumerate(parts)))
+    with Links(links, ["kind", "id"]) as neighbours:
+        for _ in range(STEPS - 1):
+            vectors = averaged(neighbours.join(vectors))
+        length = f"greatest(sqrt({' + '.join(f'{p} * {p}' for p in parts)}), 1e-12) AS length"
+        unit = f"array({', '.join(f'float({p} / length)' for p in parts)}) AS embedding"
+        units = vectors.selectExpr("*", length).selectExpr("kind", "id", "degree", unit)
+        return stage_with_totals(units, vertices="count(*)")
 
 
 def most_similar(embeddings: DataFrame, identifier: str, kind: str, count: int = 10) -> DataFrame:

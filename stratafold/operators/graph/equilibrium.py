@@ -20,16 +20,16 @@ def solve_scores(
 ) -> DataFrame:
     """The `score` per vertex for which diagonal * score = constant + what its neighbours send.
 
-    `system` has the `keys`, `diagonal` and `constant` of each vertex. `send` turns one `value`
-    per vertex into the `value`s that vertices receive, any number each. Links must weigh the
-    same in both directions, and the system must be positive definite.
+    `system` has the `keys` and `diagonal` of each vertex, a first guess of its `score`, and the
+    `residual` by which the right side then exceeds the left. `send` turns one `value` per vertex
+    into the `value`s that vertices receive, any number each. Links must weigh the same in both
+    directions, and the system must be positive definite.
 
     This is the conjugate gradient method in the form of Chronopoulos and Gear (1989), which
     needs one job per iteration and far fewer iterations than repeated substitution. It stops
     when no equation is off by more than `tolerance(smallest absolute score)`.
     """
-    start = ("diagonal", "0D AS score", "constant AS residual", "0D AS direction", "0D AS effect")
-    state = _exchange(stage(system.selectExpr(*keys, *start)), keys, send)
+    state = _exchange(system.selectExpr("*", "0D AS direction", "0D AS effect"), keys, send)
     previous_size = previous_step = None
     for _ in range(MAX_ITERATIONS):
         totals = state.totals

@@ -5,13 +5,30 @@ so in a scratch warehouse of its own and returns what was stored. `sql/` states
 independently in DuckDB's SQL, one file per query, and the tests hold the two against each other.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.plans.rebuild import Periods
 
 PERIODS = Periods()
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definitions() -> dict[str, str]:
     """The SQL statement of each query that has one, by the query's name."""
     statements = sorted(files(__name__).joinpath("sql").iterdir(), key=lambda entry: entry.name)

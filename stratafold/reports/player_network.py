@@ -138,7 +138,10 @@ def rank(details: DataFrame, damping: float = 0.85, relative_error: float = 5e-4
             .where("weight > 0")
         )
         system = weights.selectExpr(
-            "player_id", f"weight + {damping}D * own_parts AS diagonal", f"1 - {damping}D AS constant"
+            "player_id",
+            f"weight + {damping}D * own_parts AS diagonal",
+            "0D AS score",
+            f"1 - {damping}D AS residual",
         )
         shares = solve_scores(system, ["player_id"], send, lambda _: relative_error * (1 - damping))
     scores = weights.join(shares, "player_id").selectExpr("player_id", "weight * score AS score")

@@ -71,7 +71,7 @@ def strength_ratings(games: DataFrame, relative_error: float = 5e-4) -> DataFram
     keys = ["season", "team_id"]
     records = meetings.groupBy(keys).agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     system = records.selectExpr(
-        *keys, "2D + wins + losses AS diagonal", "1 + (wins - losses) / 2 AS constant"
+        *keys, "2D + wins + losses AS diagonal", "0.5D AS score", "(wins - losses) / 2 AS residual"
     )
     with Links(meetings, keys) as opponents:
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.functions.csv_fields import split_record, typed_field
@@ -61,9 +61,14 @@ def parse_lines(
         if kind != "string"
     ]
     return (
-        lines.withColumn("_fields", split_record("raw_line", len(columns)))
-        .withColumn("_record", F.struct(*values))
+        lines.withColumn("_fields", _once(split_record("raw_line", len(columns))))
+        .withColumn("_record", _once(F.struct(*values)))
         .withColumn("accepted", F.expr(" AND ".join(sound)))
         .withColumn("_record", F.expr("if(accepted, _record, NULL)"))
         .select(*lines.columns, "accepted", "_record.*")
     )
+
+
+def _once(value: Column) -> Column:
+    """Hide a costly value behind a generator, or Spark would repeat it in every filter on it."""
+    return F.explode(F.array(value))
