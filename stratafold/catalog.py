@@ -12,7 +12,8 @@ from stratafold.models import (
 )
 from stratafold.plans.catch_up import LOAD_LOG
 from stratafold.streaming import web
-from stratafold.streaming.actors import RATING_TALLIES
+from stratafold.streaming.actors import LIVE_ACTOR_HISTORY, RATING_TALLIES
+from stratafold.streaming.games import LIVE_GAME_FACTS
 from stratafold.tables import Table, Warehouse
 
 TABLES = (
@@ -40,6 +41,8 @@ TABLES = (
     web.LIVE_DATELISTS,
     web.LIVE_HOST_ARRAYS,
     web.SESSIONS,
+    LIVE_GAME_FACTS,
+    LIVE_ACTOR_HISTORY,
     RATING_TALLIES,
     LOAD_LOG,
 )

@@ -12,6 +12,7 @@ from stratafold.models import actors, players
 from stratafold.plans.catch_up import catch_up
 from stratafold.plans.rebuild import Periods, rebuild
 from stratafold.queries import all_queries
+from stratafold.scratch import scratch_scope
 from stratafold.session import build_session
 from stratafold.sources import Sources
 from stratafold.streaming import web
@@ -42,11 +43,12 @@ _FOLDERS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or store its result if it has one."""
     args = _parser().parse_args(argv)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=60)
+    with scratch_scope():
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.rows, truncate=60)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:

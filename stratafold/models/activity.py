@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stratafold.models import traffic
-from stratafold.models.snapshots import previous_snapshot
+from stratafold.models.snapshots import load_next
 from stratafold.operators.datelists import DateLists
 from stratafold.scratch import stage
 from stratafold.tables import Table, TableSpec, Warehouse
@@ -40,10 +40,9 @@ class DateListModel:
         devices: DataFrame | None = None,
     ) -> Table:
         """Replace the snapshots of the days `first` to `last`."""
-        days = traffic.days_between(first, last)
         table = warehouse.table(self.spec)
         rows = self.snapshots(events, first, last, devices)
-        table.replace_partitions(rows, days, traffic.advanced_to(table, last))
+        table.replace_partitions(rows, traffic.days_between(first, last))
         return table
 
     def seed(
@@ -56,12 +55,13 @@ class DateListModel:
         self, warehouse: Warehouse, events: DataFrame, day: date, devices: DataFrame | None = None
     ) -> Table:
         """Add the snapshot of `day`, reading only the stored one before it and that day's hits."""
-        table = warehouse.table(self.spec)
-        stored_keys = (f"CAST({key} AS {self.spec.columns[key]}) AS {key}" for key in self.lists.keys)
-        today = self.activity(traffic.on_day(events, day), devices).selectExpr(*stored_keys, "day")
-        rows = self.lists.step(previous_snapshot(table, day), today, day)
-        table.replace_partitions(rows, [day], traffic.advanced_to(table, day))
-        return table
+        keys = (f"CAST({key} AS {self.spec.columns[key]}) AS {key}" for key in self.lists.keys)
+        today = self.activity(traffic.on_day(events, day), devices).selectExpr(*keys, "day")
+        return load_next(warehouse, self.spec, day, lambda old: self.lists.step(old, today, day))
+
+    def loaded_through(self, table: Table) -> date | None:
+        """The day of the last stored snapshot; None before the first."""
+        return max(map(date.fromisoformat, table.partitions), default=None)
 
     def repair(
         self,
@@ -100,7 +100,7 @@ USERS = DateListModel(
         columns={"user_id": "string", "dates_active": "array<date>", "date": "date"},
         key=("user_id", "date"),
         partition_by="date",
-        rebalance=True,
+        bucket_by=("user_id",),
     ),
     DateLists(["user_id"], "dates_active", newest_first=True),
     lambda events, _: traffic.hits(events, "user_id"),
@@ -117,7 +117,7 @@ USER_DEVICES = DateListModel(
         },
         key=("user_id", "browser_type", "date"),
         partition_by="date",
-        rebalance=True,
+        bucket_by=("user_id", "browser_type"),
     ),
     DateLists(["user_id", "browser_type"], "device_activity_datelist"),
     _browser_activity,
@@ -129,7 +129,7 @@ HOSTS = DateListModel(
         columns={"host": "string", "date": "date", "host_activity_datelist": "array<date>"},
         key=("host", "date"),
         partition_by="date",
-        rebalance=True,
+        bucket_by=("host",),
     ),
     DateLists(["host"], "host_activity_datelist"),
     lambda events, _: traffic.hits(events, "host"),

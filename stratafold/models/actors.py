@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.functions.tiers import TIER_LABELS, Tiers
-from stratafold.models.snapshots import HistoryModel, previous_snapshot
-from stratafold.operators.cumulative import carry_forward, cumulate_backfill, cumulate_step
+from stratafold.models.snapshots import HistoryModel, load_next
+from stratafold.operators.cumulative import Cumulative, carry_forward
 from stratafold.operators.scd import History
+from stratafold.operators.skew import HotKeys
 from stratafold.tables import Table, TableSpec, Warehouse
 
 # Mean film rating above which a year counts as star, good and average.
@@ -15,6 +16,8 @@ QUALITY = Tiers(star=8, good=7, average=6)
 # A credit that reached the warehouse after its year had been loaded.
 IS_LATE = "coalesce(year(received_on) > film_year, false)"
 
+_IS_TITLED = "film IS NOT NULL"
+
 ACTORS = TableSpec(
     name="actors",
     columns={
@@ -27,7 +30,7 @@ ACTORS = TableSpec(
     key=("actor", "current_year"),
     partition_by="current_year",
     labels={"quality_class": TIER_LABELS},
-    rebalance=True,
+    bucket_by=("actor",),
 )
 
 ACTORS_SCD = HistoryModel(
@@ -48,18 +51,21 @@ ACTORS_SCD = HistoryModel(
     History(["actor"], ["quality_class", "is_active"], "start_date", "end_date"),
 )
 
+_FILMOGRAPHIES = Cumulative(["actor"], period="period", history="films", as_of="current_year")
+
 
-def snapshots(credits: DataFrame, first: int, last: int) -> DataFrame:
+def snapshots(credits: DataFrame, first: int, last: int, hot: HotKeys | None = None) -> DataFrame:
     """Every actor's snapshots of years `first` to `last`, listing all credits from `first` on.
 
-    An earlier credit still makes an actor known, with no films until their next one.
+    An earlier credit still makes an actor known, with no films until their next one. The
+    snapshots of `hot` actors are each assembled by a task of their own.
     """
-    return _cumulated(credits, first, last, listed=f"film_year >= {first}")
+    return _cumulated(credits, first, last, f"film_year >= {first}", hot)
 
 
 def snapshot_after_loads(credits: DataFrame, year: int) -> DataFrame:
     """In one pass, the snapshot that loading every year in turn up to `year` would leave."""
-    return _cumulated(credits, year, year, listed="film IS NOT NULL")
+    return _cumulated(credits, year, year, _IS_TITLED)
 
 
 def next_snapshot(previous: DataFrame, credits: DataFrame, year: int) -> DataFrame:
@@ -67,9 +73,8 @@ def next_snapshot(previous: DataFrame, credits: DataFrame, year: int) -> DataFra
 
     Untitled credits count towards class and activity, but are not listed.
     """
-    current = _by_period(credits.where(F.col("film_year") == year), year, "film IS NOT NULL")
-    merged = cumulate_step(previous, current, ["actor"], "films")
-    return ACTORS.conform(_classified(merged.withColumn("current_year", F.lit(year))))
+    current = _by_period(credits.where(F.col("film_year") == year), year, _IS_TITLED)
+    return ACTORS.conform(_classified(_FILMOGRAPHIES.step(previous, current, year)))
 
 
 def yearly_tallies(credits: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def states_from_tallies(tallies: DataFrame, first: int, last: int) -> DataFrame:
 def backfill(warehouse: Warehouse, credits: DataFrame, first: int, last: int) -> Table:
     """Replace the actors table with the snapshots of years `first` to `last`."""
     table = warehouse.table(ACTORS)
-    table.replace(snapshots(credits, first, last))
+    table.replace(snapshots(credits, first, last, HotKeys.find(credits, ["actor"])))
     return table
 
 
@@ -102,9 +107,7 @@ def seed(warehouse: Warehouse, credits: DataFrame, year: int) -> Table:
 
 def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> Table:
     """Add the snapshot of `year`, reading only the stored one before it and its own credits."""
-    table = warehouse.table(ACTORS)
-    table.replace_partitions(next_snapshot(previous_snapshot(table, year), credits, year), [year])
-    return table
+    return load_next(warehouse, ACTORS, year, lambda old: next_snapshot(old, credits, year))
 
 
 def restate_history(warehouse: Warehouse, credits: DataFrame, first: int, as_of: int) -> DataFrame:
@@ -137,10 +140,11 @@ def _by_period(credits: DataFrame, first: int, listed: str) -> DataFrame:
     )
 
 
-def _cumulated(credits: DataFrame, first: int, last: int, listed: str) -> DataFrame:
+def _cumulated(
+    credits: DataFrame, first: int, last: int, listed: str, hot: HotKeys | None = None
+) -> DataFrame:
     periods = _by_period(credits.where(F.col("film_year") <= last), first, listed)
-    rows = cumulate_backfill(periods, ["actor"], "period", "films", first, last, "current_year")
-    return ACTORS.conform(_classified(rows))
+    return ACTORS.conform(_classified(_FILMOGRAPHIES.backfill(periods, first, last, hot)))
 
 
 def _classified(rows: DataFrame) -> DataFrame:

@@ -158,16 +158,6 @@ def pair_edges(details: DataFrame) -> DataFrame:
     return MEETS.pack(player_pairs(details), "subject_id", "object_id")
 
 
-def stored_pairs(edges: Table) -> DataFrame:
-    """The stored teammate and opponent edges in the shape of `player_pairs`."""
-    return unpack(edges.read(PAIR_EDGE_TYPES), MEETS.properties).selectExpr(
-        "CAST(subject_identifier AS BIGINT) AS subject_id",
-        "CAST(object_identifier AS BIGINT) AS object_id",
-        "edge_type",
-        *MEETS.properties,
-    )
-
-
 def seasons_of(details: DataFrame, games: DataFrame) -> list[int]:
     """The seasons from which `details` holds any game."""
     covered = games.join(details.select("game_id").distinct(), "game_id", "left_semi")
@@ -233,8 +223,19 @@ def add_season_pairs(
     lines = details.join(games.where(F.col("season") == season), "game_id", "left_semi")
     new = stage(player_pairs(lines))
     if season not in paired:
-        both = new.unionByName(stored_pairs(table).join(new, PAIR_KEY, "left_semi"))
+        both = new.unionByName(_stored_totals(table, new.select(PAIR_KEY)))
         totals = both.groupBy(PAIR_KEY).agg(*(F.sum(name).alias(name) for name in MEETS.properties))
         marks = {PAIRED_SEASONS: sorted([*paired, season])}
         table.upsert(MEETS.pack(totals, "subject_id", "object_id"), marks=marks)
-    return stored_pairs(table).join(new.selectExpr(*PAIR_KEY, "num_games AS new_games"), PAIR_KEY)
+    return _stored_totals(table, new.selectExpr(*PAIR_KEY, "num_games AS new_games"))
+
+
+def _stored_totals(edges: Table, pairs: DataFrame) -> DataFrame:
+    """Those of `pairs` that are stored, with their totals. No other edge's JSON is parsed."""
+    stored = edges.read(PAIR_EDGE_TYPES).selectExpr(
+        "CAST(subject_identifier AS BIGINT) AS subject_id",
+        "CAST(object_identifier AS BIGINT) AS object_id",
+        "edge_type",
+        "properties",
+    )
+    return unpack(stored.join(pairs, PAIR_KEY), MEETS.properties)

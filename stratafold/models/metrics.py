@@ -19,7 +19,8 @@ USER_METRICS = {
     "devices_used": "count(DISTINCT device_id)",
 }
 
-# The mark under which a table lists the deliveries of late hits that it has counted.
+# The marks under which a table records its last day, and the late deliveries that it has counted.
+LOADED_THROUGH = "loaded_through"
 LATE_DELIVERIES = "late_deliveries"
 
 
@@ -47,7 +48,7 @@ class ArrayModel:
     def seed(self, warehouse: Warehouse, events: DataFrame, day: date | None) -> Table:
         """Replace the table with its state as of `day`, for daily loads to build on."""
         table = warehouse.table(self.spec)
-        table.replace(self.rows(events, day), {traffic.LOADED_THROUGH: day and day.isoformat()})
+        table.replace(self.rows(events, day), {LOADED_THROUGH: day and day.isoformat()})
         return table
 
     def load_day(self, warehouse: Warehouse, events: DataFrame, day: date) -> Table:
@@ -57,15 +58,20 @@ class ArrayModel:
         skip another raises `MissingPeriod`.
         """
         table = warehouse.table(self.spec)
-        loaded = traffic.loaded_through(table)
+        loaded = self.loaded_through(table)
         if loaded is not None and day > loaded + timedelta(days=1):
             raise MissingPeriod(f"{self.spec.name} is loaded only through {loaded}")
         if loaded is None or day > loaded:
             month = day.replace(day=1)
             rows = self.arrays.step(table.read([month]), self.daily(traffic.on_day(events, day)), day)
-            table.replace_partitions(rows, [month], traffic.advanced_to(table, day))
+            table.replace_partitions(rows, [month], {LOADED_THROUGH: day.isoformat()})
         return table
 
+    def loaded_through(self, table: Table) -> date | None:
+        """The last day that the table has taken in; None before the first."""
+        mark = table.marks.get(LOADED_THROUGH)
+        return date.fromisoformat(mark) if mark else None
+
     def element_counts(self, table: Table, day: date) -> DataFrame:
         """The number of `elements` in each stored row that the load of `day` wrote."""
         month = table.read([day.replace(day=1)])
@@ -148,7 +154,7 @@ def add_user_metrics(warehouse: Warehouse, events: DataFrame, names: Sequence[st
     table = warehouse.table(USER_ARRAYS.spec)
     if not table.exists:
         raise MissingPeriod(f"{table.spec.name} has not been loaded yet")
-    table.upsert(user_arrays(names).rows(events, traffic.loaded_through(table)))
+    table.upsert(user_arrays(names).rows(events, USER_ARRAYS.loaded_through(table)))
     return table
 
 
@@ -160,7 +166,7 @@ def add_late_hits(warehouse: Warehouse, late_events: DataFrame, delivery: str) -
     are left to those days' own loads.
     """
     table = warehouse.table(USER_ARRAYS.spec)
-    counted, through = table.marks.get(LATE_DELIVERIES, []), traffic.loaded_through(table)
+    counted, through = table.marks.get(LATE_DELIVERIES, []), USER_ARRAYS.loaded_through(table)
     if through is not None and delivery not in counted:
         stored = table.read(traffic.months(late_events, "user_id"))
         sums = USER_ARRAYS.arrays.add(stored, USER_ARRAYS.rows(late_events, through))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafold.functions.tiers import TIER_LABELS, Tiers
-from stratafold.models.snapshots import HistoryModel, previous_snapshot
-from stratafold.operators.cumulative import cumulate_backfill, cumulate_step
+from stratafold.models.snapshots import HistoryModel, load_next
+from stratafold.operators.cumulative import Cumulative
 from stratafold.operators.scd import History
 from stratafold.tables import Table, TableSpec, Warehouse
 
@@ -28,7 +28,7 @@ PLAYERS = TableSpec(
     key=("player_name", "current_season"),
     partition_by="current_season",
     labels={"current_scoring_class": TIER_LABELS},
-    rebalance=True,
+    bucket_by=("player_name",),
 )
 
 PLAYERS_SCD = HistoryModel(
@@ -49,6 +49,7 @@ PLAYERS_SCD = HistoryModel(
     History(["player_name"], ["scoring_class", "is_active"], "start_season", "end_season"),
 )
 
+_CAREERS = Cumulative(["player_name"], "season", history="season_stats", as_of="current_season")
 _SEASON_STATS = "array(struct(season, gp, pts, reb, ast))"
 
 
@@ -70,13 +71,15 @@ def snapshots(seasons: DataFrame, first: int, last: int) -> DataFrame:
     An earlier season still makes a player known, with an empty history until they play again.
     """
     stats = F.expr(f"if(season >= {first}, {_SEASON_STATS}, array())")
-    return _cumulated(with_greatest_attributes(seasons).withColumn("season_stats", stats), first, last)
+    rows = with_greatest_attributes(seasons).withColumn("season_stats", stats)
+    return _classified(_CAREERS.backfill(rows, first, last))
 
 
 def snapshot_after_loads(seasons: DataFrame, season: int) -> DataFrame:
     """In one pass, the snapshot that loading every season in turn up to `season` would leave."""
     rows = with_latest_attributes(seasons.where(F.col("season") <= season))
-    return _cumulated(rows.withColumn("season_stats", F.expr(_SEASON_STATS)), season, season)
+    rows = rows.withColumn("season_stats", F.expr(_SEASON_STATS))
+    return _classified(_CAREERS.backfill(rows, season, season))
 
 
 def next_snapshot(previous: DataFrame, seasons: DataFrame, season: int) -> DataFrame:
@@ -84,8 +87,7 @@ def next_snapshot(previous: DataFrame, seasons: DataFrame, season: int) -> DataF
     played = seasons.where(F.col("season") == season).selectExpr(
         "player_name", *ATTRIBUTES, f"{_SEASON_STATS} AS season_stats"
     )
-    merged = cumulate_step(previous, played, ["player_name"], "season_stats", carried=ATTRIBUTES)
-    return _classified(merged.withColumn("current_season", F.lit(season)))
+    return _classified(_CAREERS.step(previous, played, season, carried=ATTRIBUTES))
 
 
 def states(players: DataFrame) -> DataFrame:
@@ -111,16 +113,7 @@ def seed(warehouse: Warehouse, seasons: DataFrame, season: int) -> Table:
 
 def load_season(warehouse: Warehouse, seasons: DataFrame, season: int) -> Table:
     """Add the snapshot of `season`, reading only the stored one before it and its own rows."""
-    table = warehouse.table(PLAYERS)
-    snapshot = next_snapshot(previous_snapshot(table, season), seasons, season)
-    table.replace_partitions(snapshot, [season])
-    return table
-
-
-def _cumulated(rows: DataFrame, first: int, last: int) -> DataFrame:
-    return _classified(
-        cumulate_backfill(rows, ["player_name"], "season", "season_stats", first, last, "current_season")
-    )
+    return load_next(warehouse, PLAYERS, season, lambda old: next_snapshot(old, seasons, season))
 
 
 def _classified(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading steps shared by the tables that keep one partition per period."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,19 +12,24 @@ from stratafold.operators.scd import History
 from stratafold.tables import MissingPeriod, Table, TableSpec, Warehouse
 
 
-def previous_snapshot(table: Table, period: Period) -> DataFrame:
-    """The stored rows of the period before `period`; none when this is the table's first load.
+def load_next(
+    warehouse: Warehouse, spec: TableSpec, period: Period, step: Callable[[DataFrame], DataFrame]
+) -> Table:
+    """Store the partition of `period`, which `step` makes from that of the period before.
 
-    Stepping over a gap would silently restart every history, so that raises `MissingPeriod`.
+    A table's first period starts from no rows. Stepping over a gap would silently restart every
+    history, so that raises `MissingPeriod`. Loading a period again gives the same partition.
     """
+    table = warehouse.table(spec)
     if isinstance(period, date):
-        previous, stored = period - timedelta(days=1), map(date.fromisoformat, table.partitions)
+        previous, stored = period - timedelta(days=1), set(map(date.fromisoformat, table.partitions))
     else:
-        previous, stored = period - 1, map(int, table.partitions)
-    periods = set(stored)
-    if periods and previous not in periods and period != min(periods):
-        raise MissingPeriod(f"{table.spec.name} has no snapshot of {previous} to build on")
-    return table.read([previous])
+        previous, stored = period - 1, set(map(int, table.partitions))
+    if stored and previous not in stored and period != min(stored):
+        raise MissingPeriod(f"{spec.name} has no snapshot of {previous} to build on")
+    bucketed = warehouse.bucketed and bool(spec.bucket_by) and previous in stored
+    table.replace_partitions(step(table.read([previous])), [period], bucketed=bucketed)
+    return table
 
 
 @dataclass(frozen=True)
@@ -51,9 +57,9 @@ class HistoryModel:
     def load(self, warehouse: Warehouse, states: DataFrame, as_of: int) -> Table:
         """Store the version as of a period from the version before and that period's states."""
         period = self.spec.partition_by
-        table = warehouse.table(self.spec)
-        runs = self.history.extend(
-            previous_snapshot(table, as_of), states.where(F.col(period) == as_of), as_of
-        )
-        table.replace_partitions(runs.withColumn(period, F.lit(as_of)), [as_of])
-        return table
+
+        def step(runs: DataFrame) -> DataFrame:
+            extended = self.history.extend(runs, states.where(F.col(period) == as_of), as_of)
+            return extended.withColumn(period, F.lit(as_of))
+
+        return load_next(warehouse, self.spec, as_of, step)

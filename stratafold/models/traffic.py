@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.operators.joins import lookup
-from stratafold.tables import Table
 
 UNKNOWN_BROWSER = "NA"
 
 # A hit that reached the warehouse after its day had been loaded.
 IS_LATE = "coalesce(to_date(received_at) > to_date(event_time), false)"
 
-# The mark under which a web table records the last day that it has taken in.
-LOADED_THROUGH = "loaded_through"
-
 
 def days_between(first: date, last: date) -> list[date]:
     """The days from `first` to `last`, both included."""
@@ -68,14 +64,3 @@ def browser_hits(events: DataFrame, devices: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("user_id", F.col("user_id").cast("string"))
     )
-
-
-def loaded_through(table: Table) -> date | None:
-    """The last day that a web table has taken in; None before its first load."""
-    mark = table.marks.get(LOADED_THROUGH)
-    return date.fromisoformat(mark) if mark else None
-
-
-def advanced_to(table: Table, day: date) -> dict[str, str]:
-    """The marks to publish with a load of `day`. Reloading an old day does not turn them back."""
-    return {LOADED_THROUGH: max(day, loaded_through(table) or day).isoformat()}

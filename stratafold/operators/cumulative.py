@@ -1,61 +1,91 @@
-"""Cumulative snapshots: one row per entity and period, with the history so far in an array.
-
-The step and the backfill take the same input: at most one row per entity and period, whose
-`history` column holds the items of that period alone. Periods are integers or dates. An entity
-therefore has no more rows than the calendar has periods, which bounds every window here.
-"""
+"""Cumulative snapshots: one row per entity and period, with the history so far in an array."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratafold.operators.skew import HotKeys
+
 Period = int | date
 
 
-def cumulate_step(
-    previous: DataFrame,
-    current: DataFrame,
-    keys: Sequence[str],
-    history: str,
-    carried: Sequence[str] = (),
-    newest_first: bool = False,
-) -> DataFrame:
-    """Advance the `previous` snapshot by the `current` period's rows.
+@dataclass(frozen=True)
+class Cumulative:
+    """The shape of a cumulative table, and the two ways to build it.
+
+    Both take at most one row per entity and period, whose array holds the items of that period
+    alone. An entity thus has no more rows than the calendar has periods, which bounds every
+    window here.
 
-    Every entity of either side gets a row. `carried` columns keep their previous value where
-    the new one is null; the other columns of `current` are null for an idle entity.
+    Attributes:
+        keys: The columns that identify an entity; never null.
+        period: The input's column of the period, an integer or a date.
+        history: The column of the array.
+        as_of: The result's column of the snapshot's period.
+        newest_first: Whether new items go to the front of the array.
     """
-    before = previous.select(*keys, F.struct(history, *carried).alias("_before"))
-    parts = [F.coalesce(F.col("_before")[history], F.array()), F.coalesce(history, F.array())]
-    merged = {name: F.coalesce(name, F.col("_before")[name]) for name in carried}
-    merged[history] = F.concat(*(reversed(parts) if newest_first else parts))
-    return before.join(current, list(keys), "full").withColumns(merged).drop("_before")
 
+    keys: Sequence[str]
+    period: str
+    history: str
+    as_of: str
+    newest_first: bool = False
 
-def cumulate_backfill(
-    rows: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    history: str,
-    first: Period,
-    last: Period,
-    as_of: str,
-    newest_first: bool = False,
-) -> DataFrame:
-    """Every snapshot from `first` to `last` in one shuffle, with its period in column `as_of`.
+    def step(
+        self, previous: DataFrame, current: DataFrame, period: Period, carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """The snapshot of `period`, from the `previous` one and the `current` period's rows.
 
-    An entity appears from its earliest row on, and its other columns are those of its latest
-    row so far. Only the input is shuffled: a history is built once per period in which it grows,
-    and repeated over the idle periods afterwards.
-    """
-    timeline = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.flatten(F.collect_list(history).over(timeline))
-    grown = rows.where(F.col(period) <= last).withColumn(
-        history, F.reverse(so_far) if newest_first else so_far
-    )
-    return carry_forward(grown, keys, period, as_of, last, first)
+        Every entity of either side gets a row. `carried` columns keep their previous value where
+        the new one is null; the other columns of `current` are null for an idle entity.
+        """
+        before = previous.select(*self.keys, F.struct(self.history, *carried).alias("_before"))
+        old = F.col("_before")
+        parts = [F.coalesce(old[self.history], F.array()), F.coalesce(self.history, F.array())]
+        merged = {
+            **{name: F.coalesce(name, old[name]) for name in carried},
+            self.history: F.concat(*(reversed(parts) if self.newest_first else parts)),
+            self.as_of: F.lit(period),
+        }
+        return before.join(current, list(self.keys), "full").withColumns(merged).drop("_before")
+
+    def backfill(
+        self, rows: DataFrame, first: Period, last: Period, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Every snapshot from `first` to `last`.
+
+        An entity appears from its earliest row on, and its other columns are those of its latest
+        row so far. Only the input is shuffled: a history is built once per period in which it
+        grows, and repeated over the idle periods. That leaves all snapshots of an entity to one
+        task, so those of `hot` entities are instead shuffled and assembled one by one.
+        """
+        rows = rows.where(F.col(self.period) <= last)
+        if hot:
+            ordinary = self.backfill(rows.where(~hot.is_hot), first, last)
+            return ordinary.unionByName(self._one_by_one(rows.where(hot.is_hot), first, last))
+        timeline = Window.partitionBy(*self.keys).orderBy(self.period)
+        so_far = F.collect_list(self.history).over(timeline)
+        grown = rows.withColumn(self.history, self._joined(so_far))
+        return carry_forward(grown, self.keys, self.period, self.as_of, last, first)
+
+    def _one_by_one(self, rows: DataFrame, first: Period, last: Period) -> DataFrame:
+        reach = F.sequence(F.greatest(self.period, F.lit(first)), F.lit(last))
+        parts = F.sort_array(F.collect_list(F.struct(self.period, self.history)))[self.history]
+        others = [name for name in rows.columns if name not in (*self.keys, self.history)]
+        return (
+            rows.withColumn(self.as_of, F.explode(reach))
+            .groupBy(*self.keys, self.as_of)
+            .agg(
+                self._joined(parts).alias(self.history),
+                *(F.max_by(name, self.period).alias(name) for name in others),
+            )
+        )
+
+    def _joined(self, parts: Column) -> Column:
+        return F.reverse(F.flatten(parts)) if self.newest_first else F.flatten(parts)
 
 
 def carry_forward(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.operators.cumulative import cumulate_backfill, cumulate_step
+from stratafold.operators.cumulative import Cumulative
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,10 @@ class DateLists:
     dates: str
     newest_first: bool = False
 
+    @property
+    def _cumulative(self) -> Cumulative:
+        return Cumulative(self.keys, "_period", self.dates, "date", self.newest_first)
+
     def collect(self, activity: DataFrame) -> DataFrame:
         """One list of all its days per entity."""
         days = F.sort_array(F.collect_list("day"), asc=not self.newest_first)
@@ -46,17 +50,13 @@ class DateLists:
             .groupBy(*self.keys, F.greatest("day", F.lit(first)).alias("_period"))
             .agg(F.sort_array(F.collect_list("day")).alias(self.dates))
         )
-        return cumulate_backfill(
-            by_period, self.keys, "_period", self.dates, first, last, "date", self.newest_first
-        ).drop("_period")
+        return self._cumulative.backfill(by_period, first, last).drop("_period")
 
     def step(self, previous: DataFrame, activity: DataFrame, day: date) -> DataFrame:
         """The snapshot of `day` from that of the day before; idle entities are carried over."""
         active = activity.where(F.col("day") == day).select(*self.keys).distinct()
         today = active.withColumn(self.dates, F.array(F.lit(day)))
-        return cumulate_step(
-            previous, today, self.keys, self.dates, newest_first=self.newest_first
-        ).withColumn("date", F.lit(day))
+        return self._cumulative.step(previous, today, day)
 
     def merge(self, stored: DataFrame, arrived: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that the `arrived` lists add to `stored` or change in it.

@@ -21,6 +21,8 @@ def member_pairs(
     and a huge group is worked on by the whole cluster. Pairs arise after the shuffle, so an
     aggregation that follows combines them before any is sent anywhere.
     """
+    # With the same filter on both of its uses, Spark computes `members` only once.
+    members = members.where(" AND ".join(f"`{name}` IS NOT NULL" for name in group))
     payload = [name for name in members.columns if name not in group]
     large = (
         members.groupBy(*group)

@@ -42,10 +42,11 @@ def catch_up(
 ) -> DataFrame:
     """Load the days `first` to `last` in order into every web model, and return their log.
 
-    A table that does not exist yet is first stored as of the day before `first`. Each table
-    records its own progress with its rows, and a day is logged before the next one starts, so a
-    restart carries on wherever the last run stopped. `max_loads` ends this run after that many
-    table loads, for working off a backlog in limited time slots.
+    A table that does not exist yet is first stored as of the day before `first`; one that another
+    job has already taken past a day sits that day out. Each table records its own progress with
+    its rows, and a day is logged before the next one starts, so a restart carries on wherever the
+    last run stopped. `max_loads` ends this run after that many table loads, for working off a
+    backlog in limited time slots.
     """
     log = warehouse.table(LOAD_LOG)
     backlog = [
@@ -71,9 +72,12 @@ def _load_and_log(
     def load(model: WebModel) -> DataFrame:
         inputs = {"devices": devices} if isinstance(model, activity.DateListModel) else {}
         table = warehouse.table(model.spec)
-        if traffic.loaded_through(table) is None:
+        if not table.exists:
             table = model.seed(warehouse, events, day - timedelta(days=1), **inputs)
-        if traffic.loaded_through(table) < day:
+        reached = model.loaded_through(table) or date.min
+        if reached > day:
+            return log.read(partitions=[])
+        if reached < day:
             table = model.load_day(warehouse, events, day, **inputs)
         return model.element_counts(table, day).selectExpr(
             f"DATE '{day}' AS load_date",

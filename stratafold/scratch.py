@@ -5,6 +5,9 @@ Besides cutting lineage, a written table has a true size, so Spark's own size ch
 whether a later join may broadcast it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any, NamedTuple
@@ -16,6 +19,8 @@ from stratafold.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[NewFolder]] = ContextVar("made_in_scope")
+
 
 @cache
 def _folder_on_this_machine() -> TemporaryDirectory:
@@ -34,7 +39,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """An unused folder inside the shared one."""
-    return NewFolder(spark, shared_folder(spark), f"{label}-")
+    folder = NewFolder(spark, shared_folder(spark), f"{label}-")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so use its results inside it."""
+    made: list[NewFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 class Staged(NamedTuple):

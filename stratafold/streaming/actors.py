@@ -1,5 +1,7 @@
 """The type 2 actor history as a streaming job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,8 @@ from stratafold.streaming.runner import Sink, start
 from stratafold.tables import Table, TableSpec, Warehouse
 from stratafold.tables.table import Marks
 
+LIVE_ACTOR_HISTORY = replace(ACTORS_SCD.spec, name="live_actor_history")
+
 # What each batch added to an actor's year. A class cannot be corrected without these sums.
 RATING_TALLIES = TableSpec(
     name="actor_rating_tallies",
@@ -33,6 +37,6 @@ def actor_history(
         runs = ACTORS_SCD.runs(states_from_tallies(tallies, first, as_of), as_of)
         table.upsert(runs, by=["actor"], marks=marks)
 
-    sinks = [Sink(RATING_TALLIES, add_tallies), Sink(ACTORS_SCD.spec, replace_runs)]
+    sinks = [Sink(RATING_TALLIES, add_tallies), Sink(LIVE_ACTOR_HISTORY, replace_runs)]
     rated = credits.where(f"film_year <= {as_of}").select("actor", "film_year", "rating")
-    return start(ACTORS_SCD.spec.name, rated, warehouse, sinks, every)
+    return start(LIVE_ACTOR_HISTORY.name, rated, warehouse, sinks, every)

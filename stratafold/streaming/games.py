@@ -1,5 +1,7 @@
 """The box-score facts as a streaming job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +11,13 @@ from stratafold.streaming.runner import Sink, start
 from stratafold.tables import Table, Warehouse
 from stratafold.tables.table import Marks
 
+LIVE_GAME_FACTS = replace(GAME_FACTS, name="live_game_facts")
+
 
 def game_facts(
     details: DataFrame, games: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `GAME_FACTS` at the greatest line of each key, as lines and corrections arrive.
+    """Keep `LIVE_GAME_FACTS` at the greatest line of each key, as lines and corrections arrive.
 
     The state store holds the leading line per key, so a batch yields finished rows for the keys
     that it touched, and only their seasons are rewritten.
@@ -23,4 +27,4 @@ def game_facts(
         table.upsert(describe_lines(lines, games, list(GAME_FACTS.columns)), marks=marks)
 
     leading = greatest_rows(details, GRAIN)
-    return start(GAME_FACTS.name, leading, warehouse, [Sink(GAME_FACTS, upsert)], every)
+    return start(LIVE_GAME_FACTS.name, leading, warehouse, [Sink(LIVE_GAME_FACTS, upsert)], every)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stratafold.scratch import scratch_scope
 from stratafold.sources.schemas import SCHEMAS, ddl
 from stratafold.tables import Table, TableSpec, Warehouse
 from stratafold.tables.table import Marks
@@ -56,8 +57,9 @@ def start(
     def apply_batch(batch: DataFrame, number: int) -> None:
         tables = [warehouse.table(sink.spec) for sink in sinks]
         due = [pair for pair in zip(sinks, tables) if pair[1].marks.get(mark, -1) < number]
-        for sink, table in due:
-            sink.apply(table, batch, {mark: number})
+        with scratch_scope():
+            for sink, table in due:
+                sink.apply(table, batch, {mark: number})
         if not due:
             # The state store only advances when its batch is computed.
             batch.write.format("noop").mode("append").save()

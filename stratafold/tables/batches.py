@@ -12,13 +12,15 @@ def offer_batches(table: Table, rows: DataFrame) -> DataFrame:
 
     A batch is rejected if any of its keys holds a null, occurs twice or is already stored. The
     report has the partition column, `offered_rows`, `null_key_rows`, `repeated_keys`,
-    `stored_keys` and `accepted`. All batches are judged in one aggregation and the accepted ones
-    are published together. `rows` is read twice, so stage it if it is costly.
+    `stored_keys` and `accepted`. All batches are judged in one aggregation, against their own
+    partitions only, and the accepted ones are published together.
     """
     batch, key = table.spec.partition_by, table.spec.key
     complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    rows, found, _ = stage_with_totals(rows, batches=f"collect_set(array(string(`{batch}`)))")
     offered = rows.select(batch, *key, F.lit(True).alias("is_new"))
-    stored = table.read().select(batch, *key, F.lit(False).alias("is_new"))
+    stored = table.read(value for [value] in found["batches"])
+    stored = stored.select(batch, *key, F.lit(False).alias("is_new"))
     verdicts = (
         offered.union(stored)
         .groupBy(batch, *key)

@@ -19,6 +19,7 @@ class TableSpec:
         labels: The allowed values of each enumerated column.
         rebalance: Whether a batch spans so many partitions that it is worth a shuffle to
             give each a few full files instead of a sliver from every task.
+        bucket_by: The columns on which each load joins the previous load's partition.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     partition_by: str | None = None
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     rebalance: bool = False
+    bucket_by: Sequence[str] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them to their declared types."""

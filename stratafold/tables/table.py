@@ -3,7 +3,7 @@
 Spark writes each batch into a folder of its own, the written files are checked against the
 table's declaration, and only then does one small file name the folders that make up the table::
 
-    players/batch=3f9c.../current_season=2021/part-....parquet
+    players/batch=plain-3f9c.../current_season=2021/part-....parquet
     players/_published/00000007.json
 
 A job that stops before that file appears has changed nothing. No stored file is ever
@@ -12,18 +12,22 @@ overwritten, so a load can read the rows that it replaces.
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafold.files import Folder, NewFolder
+from stratafold.session import shuffle_partitions
 from stratafold.sources.schemas import ddl
+from stratafold.tables.buckets import read_bucketed, write_bucketed
 from stratafold.tables.spec import TableSpec
 
 Marks = Mapping[str, Any]
 
-_BATCH_PREFIX = "batch=b"
+_BATCH = "batch="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EXAMPLES_IN_ERROR = 5
 
@@ -48,9 +52,10 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = path
+        self._buckets = shuffle_partitions(spark)
         self._published = Folder(spark, f"{path}/_published")
-        versions = [name for name in self._published.names() if name.endswith(".json")]
-        latest = json.loads(self._published.read_text(versions[-1])) if versions else {}
+        name = self._published.last_name("*.json")
+        latest = json.loads(self._published.read_text(name)) if name else {}
         self.version: int = latest.get("version", 0)
         self.marks: Marks = latest.get("marks", {})
         self._folders: list[str] = latest.get("folders", [])
@@ -74,10 +79,18 @@ class Table:
         self._publish(self._write_checked(rows), marks or {})
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence[Any], marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Any],
+        marks: Marks | None = None,
+        bucketed: bool = False,
     ) -> None:
-        """Make `rows` the whole content of `partitions`, leaving the others as they are."""
-        added = self._write_checked(rows, partitions=partitions)
+        """Make `rows` the whole content of `partitions`, leaving the others as they are.
+
+        Ask for `bucketed` if `rows` come from a join on the table's bucket columns. Its shuffle
+        partitions are then kept as buckets, and the next such join does not shuffle them again.
+        """
+        added = self._write_checked(rows, partitions=partitions, bucketed=bucketed)
         self._swap(self._folders_of(partitions), added, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -97,7 +110,7 @@ class Table:
         touched = self._folders_of(map(_partition_of, added))
         if touched:
             kept = self._scan(touched).join(self._scan(added), by, "left_anti")
-            added += self._write(kept, self._new_batch())
+            added += self._rewrite(kept)
         self._swap(touched, added, marks)
 
     def compact(self) -> None:
@@ -105,62 +118,75 @@ class Table:
         batches = Counter(map(_partition_of, self._folders))
         scattered = self._folders_of(value for value, count in batches.items() if count > 1)
         if scattered:
-            rows = self._rebalanced(self._scan(scattered))
-            self._swap(scattered, self._write(rows, self._new_batch()), None)
+            self._swap(scattered, self._rewrite(self._rebalanced(self._scan(scattered))), None)
 
     def unused_batches(self) -> list[str]:
         """Folders of replaced or unfinished batches, for a retention job to clear when idle."""
         used = {folder.partition("/")[0] for folder in self._folders}
         names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith(_BATCH_PREFIX) and n not in used]
+        return [f"{self.path}/{n}" for n in names if n.startswith(_BATCH) and n not in used]
 
     def _folders_of(self, partitions: Iterable[Any]) -> list[str]:
         wanted = set(map(_as_text, partitions))
         return [folder for folder in self._folders if _partition_of(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns = self.spec.columns
+        columns, paths = self.spec.columns, [f"{self.path}/{folder}" for folder in folders]
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
-
-    def _new_batch(self) -> NewFolder:
-        return NewFolder(self.spark, self.path, _BATCH_PREFIX)
+            rows = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in columns)).limit(0)
+        elif len(folders) == 1 and folders[0].startswith(self._batch_prefix(bucketed=True)):
+            inside = {name: kind for name, kind in columns.items() if name != self.spec.partition_by}
+            rows = read_bucketed(self.spark, paths[0], inside, self.spec.bucket_by, self._buckets)
+            rows = rows.withColumn(self.spec.partition_by, F.lit(_partition_of(folders[0])))
+        else:
+            rows = self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths)
+        return self.spec.conform(rows)
+
+    def _batch_prefix(self, bucketed: bool) -> str:
+        return f"{_BATCH}buckets{self._buckets}-" if bucketed else f"{_BATCH}plain-"
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         column = self.spec.partition_by
         return rows.hint("rebalance", column) if column else rows.hint("rebalance")
 
-    def _write(self, rows: DataFrame, batch: NewFolder) -> list[str]:
+    @contextmanager
+    def _new_batch(self, rows: DataFrame, bucketed: bool = False) -> Iterator[list[str]]:
+        """Write `rows` and yield their folders, which are removed again if anything fails."""
+        batch = NewFolder(self.spark, self.path, self._batch_prefix(bucketed))
         column = self.spec.partition_by
-        rows.write.parquet(batch.path, partitionBy=column)
-        if column is None:
-            return [batch.name]
-        return [f"{batch.name}/{name}" for name in batch.names() if name.startswith(f"{column}=")]
+        try:
+            if bucketed:
+                write_bucketed(rows, batch.path, column, self.spec.bucket_by, self._buckets)
+            else:
+                rows.write.parquet(batch.path, partitionBy=column)
+            if column is None:
+                yield [batch.name]
+            else:
+                yield [f"{batch.name}/{n}" for n in batch.names() if n.startswith(f"{column}=")]
+        except Exception:
+            batch.discard()
+            raise
+
+    def _rewrite(self, stored: DataFrame) -> list[str]:
+        with self._new_batch(stored) as folders:
+            return folders
 
     def _write_checked(
         self,
         rows: DataFrame,
         partitions: Sequence[Any] | None = None,
         against_stored: bool = False,
+        bucketed: bool = False,
     ) -> list[str]:
         rows = self.spec.conform(rows)
-        if self.spec.rebalance and (partitions is None or len(partitions) > 1):
+        if self.spec.rebalance:
             rows = self._rebalanced(rows)
-        batch = self._new_batch()
-        try:
-            folders = self._write(rows, batch)
+        with self._new_batch(rows, bucketed) as folders:
             written = set(map(_partition_of, folders))
             if partitions is not None and (strays := written - set(map(_as_text, partitions))):
                 raise RejectedBatch(f"{self.spec.name}: rows outside the load, in {strays}")
             self._audit(folders + self._folders_of(written if against_stored else ()))
-        except Exception:
-            batch.discard()
-            raise
-        return folders
+            return folders
 
     def _audit(self, folders: Sequence[str]) -> None:
         if not folders or not (self.spec.key or self.spec.labels):

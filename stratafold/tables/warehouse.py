@@ -11,15 +11,20 @@ from stratafold.tables.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The place where jobs keep their tables and streams keep their progress."""
+    """The place where jobs keep their tables and streams keep their progress.
+
+    With `bucketed`, each incremental snapshot is stored so that the next load need not shuffle
+    it. That takes the right to declare external tables in the session's catalog.
+    """
 
     spark: SparkSession
     path: str
+    bucketed: bool = True
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the session's shared folder, for one-off runs."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        """An empty warehouse in the session's shared folder, for a run that no load follows."""
+        return cls(spark, scratch_folder(spark, "warehouse").path, bucketed=False)
 
     def table(self, spec: TableSpec) -> Table:
         """Open the latest published version of a table, which may be empty."""

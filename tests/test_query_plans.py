@@ -2,13 +2,16 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratafold import Sources
-from stratafold.models import actors, game_facts, metrics, players, traffic
-from stratafold.scratch import shared_folder, stage
+from stratafold.models import activity, actors, game_facts, graph, metrics, players, traffic
+from stratafold.parallel import side_by_side
+from stratafold.scratch import scratch_scope, shared_folder, stage
 from tests.support import physical_plan
 
 
@@ -54,9 +57,32 @@ def test_a_daily_load_passes_its_day_to_the_scan(sources):
     assert columns_read(plan) == {"user_id", "event_time"}
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in stage(spark.range(3)).inputFiles())
+def test_from_the_second_daily_load_on_the_stored_snapshot_is_not_shuffled(sources, warehouse):
+    events, users = sources.read("web_events"), activity.USERS
+    first, second, third = traffic.days_between(date(2023, 1, 1), date(2023, 1, 3))
+    users.seed(warehouse, events, first)
+    stored = users.load_day(warehouse, events, second).read([second])
+    assert len(stored.inputFiles()) <= 8
+    today = traffic.hits(events, "user_id").withColumn("user_id", F.col("user_id").cast("string"))
+    assert physical_plan(users.lists.step(stored, today, third)).count("Exchange") == 1
+    assert "Exchange" not in physical_plan(users.spec.violations(stored))
+    assert not [table for table in sources.spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_pairing_deduplicates_the_box_scores_only_once(sources):
+    pairs = graph.player_pairs(sources.read("game_details"))
+    pairs.collect()
+    executed = physical_plan(pairs).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1
+
+
+def test_intermediate_results_stay_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        side_by_side(spark, stage, [spark.range(3), spark.range(4)])
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

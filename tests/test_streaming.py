@@ -78,13 +78,13 @@ def test_game_facts(run, warehouse, sources):
     headers = sources.read("games")
     run("game_details", lambda details: games.game_facts(details, headers, warehouse))
     expected = game_facts.facts(sources.read("game_details"), headers)
-    assert rows_of(warehouse.table(game_facts.GAME_FACTS).read()) == rows_of(expected)
+    assert rows_of(warehouse.table(games.LIVE_GAME_FACTS).read()) == rows_of(expected)
 
 
 def test_actor_history(run, warehouse, sources):
     run("actor_films", lambda credits: actor_streams.actor_history(credits, warehouse, 1970, 2021))
     snapshots = actors.snapshots(sources.read("actor_films"), 1970, 2021)
-    stored = warehouse.table(actors.ACTORS_SCD.spec).read()
+    stored = warehouse.table(actor_streams.LIVE_ACTOR_HISTORY).read()
     assert rows_of(stored) == rows_of(actors.ACTORS_SCD.runs(snapshots, 2021))
 
 

@@ -38,7 +38,7 @@ def test_daily_date_lists_equal_their_backfill(spark, warehouse, odd_folder, rec
         table = model.load_day(warehouse, recent_events, day, devices)
     rebuilt = model.snapshots(recent_events, DAYS[0], DAYS[-1], devices)
     assert rows_of(table.read()) == rows_of(rebuilt)
-    assert traffic.loaded_through(table) == DAYS[-1]
+    assert model.loaded_through(table) == DAYS[-1]
 
 
 @pytest.mark.parametrize(
