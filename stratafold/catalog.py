@@ -3,6 +3,7 @@
 from stratafold.models import (
     activity,
     actors,
+    credits,
     deliveries,
     game_facts,
     graph,
@@ -21,6 +22,7 @@ TABLES = (
     players.PLAYERS_SCD.spec,
     actors.ACTORS,
     actors.ACTORS_SCD.spec,
+    credits.CREDITS,
     graph.VERTICES,
     graph.EDGES,
     game_facts.GAME_FACTS,

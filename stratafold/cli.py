@@ -1,5 +1,6 @@
 """Build, load and read a dimensional warehouse on Spark."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafold import catalog
 from stratafold.models import actors, players
+from stratafold.models.deliveries import TEAM_FIELDS
 from stratafold.plans.catch_up import catch_up
-from stratafold.plans.rebuild import Periods, rebuild
+from stratafold.plans.rebuild import RAW_TABLES, Periods, rebuild
 from stratafold.queries import all_queries
 from stratafold.scratch import scratch_scope
 from stratafold.session import build_session
 from stratafold.sources import Sources
+from stratafold.sources.csv import read_csv
+from stratafold.sources.schemas import SCHEMAS
 from stratafold.streaming import web
 from stratafold.streaming.actors import actor_history
 from stratafold.streaming.games import game_facts
@@ -43,6 +47,8 @@ _FOLDERS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or store its result if it has one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stratafold").setLevel(logging.INFO)
     with scratch_scope():
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
         if result is not None and args.output:
@@ -51,6 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(args.rows, truncate=60)
 
 
+def _read_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read CSV files as a raw table, to be stored with --output."""
+    columns = TEAM_FIELDS if args.table == "teams" else SCHEMAS[args.table]
+    return read_csv(spark, args.path, columns, not args.no_header, "\r\n" if args.crlf else "\n")
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build all twelve model tables, or finish a build that was stopped."""
     periods = Periods(**{field.name: getattr(args, field.name) for field in fields(Periods)})
@@ -82,7 +94,8 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in an inbox."""
-    warehouse, sources, every = Warehouse(spark, args.warehouse), Sources(spark, args.sources), args.every
+    warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
+    every = args.every
     rows = read_inbox(spark, STREAM_SOURCES[args.job], args.inbox, args.files_per_batch)
     jobs = {
         "clean-hits": lambda: web.clean_hits(rows, sources.read("devices"), warehouse, every),
@@ -127,6 +140,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return command
 
+    command = add("read-csv", _read_csv)
+    command.add_argument("table", choices=RAW_TABLES)
+    command.add_argument("path")
+    command.add_argument("--no-header", action="store_true")
+    command.add_argument("--crlf", action="store_true", help="records end in CR LF")
+
     command = add("rebuild", _rebuild, "sources", "warehouse")
     for field in fields(Periods):
         kind = date.fromisoformat if field.type is date else field.type

@@ -21,7 +21,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
     def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, without fetching the others from the JVM."""
+        """The greatest name that matches a glob pattern. The others never leave the JVM."""
         in_order = self._fs.globStatus(self._hadoop_path(self._location, pattern))
         return in_order[-1].getPath().getName() if in_order else None
 

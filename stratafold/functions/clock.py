@@ -7,5 +7,6 @@ _CLOCK = r"\A[0-9]+(\.[0-9]+)?(:[0-9]+(\.[0-9]+)?)?\z"
 def minutes_sql(clock: str, seconds_per_minute: int = 60) -> str:
     """Spark SQL for the reading in column `clock` in minutes; null if it is not a reading."""
     minutes = f"CAST(substring_index(`{clock}`, ':', 1) AS DOUBLE)"
-    seconds = f"if(contains(`{clock}`, ':'), CAST(substring_index(`{clock}`, ':', -1) AS DOUBLE), 0)"
+    after_colon = f"CAST(substring_index(`{clock}`, ':', -1) AS DOUBLE)"
+    seconds = f"if(contains(`{clock}`, ':'), {after_colon}, 0)"
     return f"if(`{clock}` RLIKE r'{_CLOCK}', {minutes} + {seconds} / {seconds_per_minute}, NULL)"

@@ -46,7 +46,8 @@ def _links(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
 
     def all_to_all(rows: DataFrame, *vertices: str) -> DataFrame:
         ends = [f"{one}, {other}" for one in vertices for other in vertices]
-        return rows.selectExpr(f"stack({len(ends)}, {', '.join(ends)}) AS (kind, id, to_kind, to_id)")
+        stacked = f"stack({len(ends)}, {', '.join(ends)})"
+        return rows.selectExpr(f"{stacked} AS (kind, id, to_kind, to_id)")
 
     links = [all_to_all(details, player, game), all_to_all(details, player, team)]
     links += [all_to_all(sides, game, team), all_to_all(teams, team)]
@@ -73,7 +74,8 @@ def _smoothed_projection(links: DataFrame, dimensions: int) -> Staged:
     vectors = averaged(links.selectExpr("*", *(f"{sign(n)} AS {p}" for n, p in enumerate(parts))))
     # Walks alternate between players and games, so those would share nothing unless walks of both
     # odd and even length count. Adding the own signs once more sees to that.
-    vectors = vectors.selectExpr("kind", "id", *(f"{p} + {sign(n)} AS {p}" for n, p in enumerate(parts)))
+    with_own = (f"{part} + {sign(place)} AS {part}" for place, part in enumerate(parts))
+    vectors = vectors.selectExpr("kind", "id", *with_own)
     with Links(links, ["kind", "id"]) as neighbours:
         for _ in range(STEPS - 1):
             vectors = averaged(neighbours.join(vectors))
@@ -84,7 +86,7 @@ def _smoothed_projection(links: DataFrame, dimensions: int) -> Staged:
 
 
 def most_similar(embeddings: DataFrame, identifier: str, kind: str, count: int = 10) -> DataFrame:
-    """The `count` other vertices of the same type that lie nearest to one, with their `similarity`."""
+    """The `count` vertices of the same type that lie nearest to one, with their `similarity`."""
     peers = embeddings.where(F.col("type") == kind)
     found = peers.where(F.col("identifier") == identifier).first()
     if found is None:

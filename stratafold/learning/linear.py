@@ -44,7 +44,8 @@ def fit_amount(
     """
     estimate = otherwise
     if _can_learn(examples, features):
-        estimate = _fit(GeneralizedLinearRegression(regParam=penalty, **options), examples, features)
+        learner = GeneralizedLinearRegression(regParam=penalty, **options)
+        estimate = _fit(learner, examples, features)
     return F.expr(f"greatest({estimate}, 0D)")
 
 

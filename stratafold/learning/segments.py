@@ -29,4 +29,5 @@ def segment_users(snapshot: DataFrame, segments: int = 5, seed: int = 1) -> Data
         order = sorted(range(len(activity)), key=activity.__getitem__)
         rows = model.transform(rows.withColumn("features", pattern))
         segment = F.array_position(F.lit(order), F.col("prediction")).cast("int") - 1
-    return rows.select("user_id", F.bit_count("mask").alias("days_active"), segment.alias("segment"))
+    days_active = F.bit_count("mask").alias("days_active")
+    return rows.select("user_id", days_active, segment.alias("segment"))

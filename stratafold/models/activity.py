@@ -90,8 +90,7 @@ class DateListModel:
 
 def _browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
     used = traffic.hits(events, "user_id").select("user_id", "device_id", "day").distinct()
-    # The stand-in is a key like any other, so it must be in place before lists are matched up.
-    return traffic.with_browser(used, devices).fillna({"browser_type": traffic.UNKNOWN_BROWSER})
+    return traffic.with_browser_name(used, devices)
 
 
 USERS = DateListModel(

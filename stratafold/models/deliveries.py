@@ -43,7 +43,8 @@ def load_hit_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[Table, Table
     records = lines.where(~F.col("raw_line").eqNullSafe(",".join(HIT_FIELDS)))
     parsed = parse_lines(records, HIT_FIELDS, required=["event_time"])
     hits, quarantine = warehouse.table(DELIVERED_HITS), warehouse.table(REJECTED_HIT_LINES)
-    _append_new_files(hits, parsed.where("accepted").withColumn("event_date", F.to_date("event_time")))
+    dated = parsed.withColumn("event_date", F.to_date("event_time"))
+    _append_new_files(hits, dated.where("accepted"))
     _append_new_files(quarantine, parsed.where("NOT accepted"))
     return hits, quarantine
 

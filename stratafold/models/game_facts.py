@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stratafold.functions.clock import minutes_sql
 from stratafold.operators.dedupe import greatest_rows

@@ -37,7 +37,9 @@ PLAYS_IN = EdgeKind(
     GAME,
     {"start_position": "string", "pts": "int", "team_id": "bigint", "team_abbreviation": "string"},
 )
-PLAYS_ON = EdgeKind(PLAYER, TEAM, {"num_games": "bigint", "first_date": "date", "last_date": "date"})
+PLAYS_ON = EdgeKind(
+    PLAYER, TEAM, {"num_games": "bigint", "first_date": "date", "last_date": "date"}
+)
 MEETS = EdgeKind(
     PLAYER, PLAYER, {"num_games": "bigint", "subject_points": "bigint", "object_points": "bigint"}
 )

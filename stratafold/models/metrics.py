@@ -63,7 +63,8 @@ class ArrayModel:
             raise MissingPeriod(f"{self.spec.name} is loaded only through {loaded}")
         if loaded is None or day > loaded:
             month = day.replace(day=1)
-            rows = self.arrays.step(table.read([month]), self.daily(traffic.on_day(events, day)), day)
+            today = self.daily(traffic.on_day(events, day))
+            rows = self.arrays.step(table.read([month]), today, day)
             table.replace_partitions(rows, [month], {LOADED_THROUGH: day.isoformat()})
         return table
 

@@ -22,9 +22,10 @@ def load_next(
     """
     table = warehouse.table(spec)
     if isinstance(period, date):
-        previous, stored = period - timedelta(days=1), set(map(date.fromisoformat, table.partitions))
+        previous, parse = period - timedelta(days=1), date.fromisoformat
     else:
-        previous, stored = period - 1, set(map(int, table.partitions))
+        previous, parse = period - 1, int
+    stored = set(map(parse, table.partitions))
     if stored and previous not in stored and period != min(stored):
         raise MissingPeriod(f"{spec.name} has no snapshot of {previous} to build on")
     bucketed = warehouse.bucketed and bool(spec.bucket_by) and previous in stored

@@ -45,7 +45,7 @@ def months(events: DataFrame, *required: str) -> list[date]:
 
 
 def with_browser(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add `browser_type`, the greatest that `devices` lists for the device, and `is_known_device`."""
+    """Add `is_known_device`, and the greatest `browser_type` that `devices` lists for it."""
     browsers = (
         devices.where("device_id IS NOT NULL")
         .groupBy("device_id")
@@ -54,6 +54,11 @@ def with_browser(rows: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(rows, browsers, ["device_id"])
 
 
+def with_browser_name(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add a `browser_type` that is never null, so that it can be part of a key."""
+    return with_browser(rows, devices).fillna({"browser_type": UNKNOWN_BROWSER})
+
+
 def browser_hits(events: DataFrame, devices: DataFrame) -> DataFrame:
     """One hit per user, known device and instant, with its browser. Unknown devices become null."""
     signed_in = events.where("user_id IS NOT NULL").select("user_id", "device_id", "event_time")

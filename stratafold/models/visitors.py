@@ -11,7 +11,13 @@ SKETCH_BITS = 14
 
 VISITOR_SKETCHES = TableSpec(
     name="host_visitor_sketches",
-    columns={"host": "string", "day": "date", "month": "date", "hits": "bigint", "visitors": "binary"},
+    columns={
+        "host": "string",
+        "day": "date",
+        "month": "date",
+        "hits": "bigint",
+        "visitors": "binary",
+    },
     key=("host", "day"),
     partition_by="month",
 )

@@ -39,7 +39,8 @@ def propagate_labels(
             voters = labels.withColumnRenamed("member", "voter")
             votes = ballots.join(voters).select("member", "label", "votes")
             totals = crowds.add_votes(votes, labels) if crowds else _summed(votes, "member")
-            labels = totals.groupBy("member").agg(F.expr("min(struct(-votes, label)).label AS label"))
+            winner = F.expr("min(struct(-votes, label)).label AS label")
+            labels = totals.groupBy("member").agg(winner)
             if crowds or step == steps or step % STEPS_PER_STAGE == 0:
                 labels = stage(labels)
     return labels

@@ -18,7 +18,8 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     just the last two are needed to tell who is new.
     """
     nobody = F.lit(None).cast(memberships.schema["member"].dataType)
-    levels = [stage_with_totals(sources.select("member", F.lit(0).alias("hops"), nobody.alias("via")))]
+    start = sources.select("member", F.lit(0).alias("hops"), nobody.alias("via"))
+    levels = [stage_with_totals(start)]
     with Links(memberships, ["member"]) as by_member, Links(memberships, ["group"]) as by_group:
         for hops in count(1):
             entered = by_member.join(levels[-1].rows.select("member"))
@@ -26,7 +27,7 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             seen = by_group.join(groups).selectExpr("member", f"{hops} AS hops", "via")
             for level in levels[-2:]:
                 seen = seen.union(level.rows)
-            nearest = seen.groupBy("member").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+            nearest = seen.groupBy("member").agg(F.min("hops"), F.min("via")).toDF(*start.columns)
             level = stage_with_totals(nearest.where(f"hops = {hops}"), members="count(*)")
             if not level.totals["members"]:
                 break

@@ -1,10 +1,10 @@
 """Reduced facts: one row per entity and month, with the daily values in arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONGEST_MONTH = 31
@@ -62,16 +62,22 @@ class MonthlyArrays:
         joined = before.join(today, list(self.keys), "full")
         return joined.select(*self.keys, F.lit(month).alias(self.month), *arrays)
 
-    def add(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
-        """Each row of dense `increments`, plus its stored row position by position."""
+    def add(
+        self, stored: DataFrame, increments: DataFrame, running_totals: Collection[str] = ()
+    ) -> DataFrame:
+        """Each row of dense `increments`, plus its stored row position by position.
+
+        The arrays in `running_totals` already include the stored value wherever they are not 0.
+        """
+
+        def merged(name: str) -> Column:
+            rule = "greatest(new, old)" if name in running_totals else "nvl(new, 0) + nvl(old, 0)"
+            old = f"coalesce(_stored.`{name}`, array())"
+            return F.expr(f"zip_with(`{name}`, {old}, (new, old) -> {rule}) AS `{name}`")
+
         on = [*self.keys, self.month]
-        plus = "(new, old) -> coalesce(new, 0) + coalesce(old, 0)"
-        sums = (
-            F.expr(f"zip_with(`{name}`, coalesce(_stored.`{name}`, array()), {plus}) AS `{name}`")
-            for name in self.arrays
-        )
         before = stored.select(*on, F.struct(*self.arrays).alias("_stored"))
-        return increments.join(before, on, "left").select(*on, *sums)
+        return increments.join(before, on, "left").select(*on, *map(merged, self.arrays))
 
     def daily_totals(self, rows: DataFrame, array: str, by: Sequence[str] = ()) -> DataFrame:
         """Sum dense arrays position by position into a `total` per `by` and `day`.

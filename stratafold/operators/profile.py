@@ -13,7 +13,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def preview(rows: DataFrame, order_by: Sequence[str], count: int = 100) -> DataFrame:
-    """The first `count` rows in order. Each task keeps only that many, so nothing is sorted whole."""
+    """The first `count` rows in order. Each task keeps that many, so nothing is sorted whole."""
     return rows.orderBy(*order_by).limit(count)
 
 
@@ -32,18 +32,27 @@ def period_bounds(rows: DataFrame, period: str) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column, the exact `row_count` and `null_count`, and an estimate of its distinct values."""
-    # Values are hashed first because the sketch takes few types and would skip empty text.
-    sketch = f"hll_sketch_agg(nvl2(`{{0}}`, xxhash64(`{{0}}`), NULL), {_DISTINCT_SKETCH_BITS})"
-    summary = f"struct(count(*) AS total, count(`{{0}}`) AS filled, {sketch} AS sketch) AS `{{0}}`"
-    merged = """
-        struct(coalesce(sum(`{0}`.total), 0) AS row_count,
-               coalesce(sum(`{0}`.total - `{0}`.filled), 0) AS null_count,
-               hll_sketch_estimate(hll_union_agg(`{0}`.sketch)) AS approx_distinct) AS `{0}`"""
+    """Per column, the exact `row_count` and `null_count`, and its estimated distinct values."""
+
+    def summarized(name: str) -> Column:
+        # Values are hashed first because the sketch takes few types and would skip empty text.
+        value = f"nvl2(`{name}`, xxhash64(`{name}`), NULL)"
+        return F.expr(f"""
+            struct(count(*) AS total,
+                   count_if(`{name}` IS NULL) AS nulls,
+                   hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}) AS sketch) AS `{name}`""")
+
+    def merged(name: str) -> Column:
+        return F.expr(f"""
+            struct(coalesce(sum(`{name}`.total), 0) AS row_count,
+                   coalesce(sum(`{name}`.nulls), 0) AS null_count,
+                   hll_sketch_estimate(hll_union_agg(`{name}`.sketch)) AS approx_distinct
+            ) AS `{name}`""")
+
     return (
         rows.groupBy(_merge_group())
-        .agg(*(F.expr(summary.format(name)) for name in rows.columns))
-        .selectExpr(*(merged.format(name) for name in rows.columns))
+        .agg(*map(summarized, rows.columns))
+        .agg(*map(merged, rows.columns))
         .unpivot([], rows.columns, "column_name", "profile")
         .select("column_name", "profile.*")
     )
@@ -63,7 +72,10 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error:
         .unpivot([], list(columns), "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("column_name", _merge_group())
-        .agg(F.expr("count(*) AS seen"), F.expr(f"approx_top_k_accumulate(value, {counters}) sketch"))
+        .agg(
+            F.expr("count(*) AS seen"),
+            F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
+        )
         .groupBy("column_name")
         .agg(F.expr("sum(seen) AS total_hits"), F.expr(f"{top} AS top"))
         .selectExpr("column_name", "inline(top) AS (key_value, approx_hits)", "total_hits")

@@ -11,7 +11,7 @@ def patched_rows(
 ) -> DataFrame:
     """The rows to upsert so that a new key is inserted whole and a known one takes `columns`."""
     kept = [name for name in stored.columns if name not in (*keys, *columns)]
-    before = F.col("_stored")
-    unchanged = {name: F.when(before.isNull(), F.col(name)).otherwise(before[name]) for name in kept}
+    old = F.col("_stored")
+    unchanged = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in kept}
     known = stored.select(*keys, F.struct(*kept).alias("_stored"))
     return updates.join(known, list(keys), "left").withColumns(unchanged).select(*stored.columns)

@@ -87,4 +87,4 @@ def _load_and_log(
         )
 
     entries = union_all(side_by_side(warehouse.spark, load, models))
-    log.append(entries.coalesce(1), {model.spec.name: day.isoformat() for model in models})
+    log.append(entries, {model.spec.name: day.isoformat() for model in models})

@@ -1,5 +1,6 @@
 """Building the whole warehouse from the raw tables."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from stratafold.parallel import side_by_side
 from stratafold.sources import Sources
 from stratafold.tables import TableSpec, Warehouse
 
+logger = logging.getLogger(__name__)
+
 RAW_TABLES = (
     "player_seasons",
     "actor_films",
@@ -48,20 +51,24 @@ def rebuild(
 ) -> DataFrame:
     """Build the twelve model tables in a new folder, and return each one's stored `row_count`.
 
-    Every table is published in a single step. Running again on the same target therefore skips
-    the finished tables and redoes whichever one was under way.
+    Tables that depend on each other form a chain, and the chains run side by side. Every table is
+    published in a single step. Running again on the same target therefore skips the finished
+    tables and redoes those that were under way.
     """
     sources, warehouse = Sources(spark, source_path), Warehouse(spark, target_path)
     side_by_side(spark, sources.check, RAW_TABLES)
 
     def run(chain: list[_Step]) -> list[DataFrame]:
         for step in chain:
-            if not warehouse.table(step.spec).exists:
+            if warehouse.table(step.spec).exists:
+                logger.info("%s is already built", step.spec.name)
+            else:
                 step.load()
         return [_row_count(warehouse, step.spec) for step in chain]
 
     chains = [
-        *_dimension_chains(sources, warehouse, periods),
+        _player_chain(sources, warehouse, periods.first_season, periods.last_season),
+        _actor_chain(sources, warehouse, periods.first_year, periods.last_year),
         *_game_chains(sources, warehouse),
         *_web_chains(sources, warehouse, periods.snapshot_day),
     ]
@@ -73,26 +80,25 @@ def _row_count(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
 
 
-def _dimension_chains(sources: Sources, warehouse: Warehouse, periods: Periods) -> list[list[_Step]]:
-    def load_players() -> None:
-        seasons = sources.read("player_seasons")
-        players.backfill(warehouse, seasons, periods.first_season, periods.last_season)
+def _player_chain(sources: Sources, warehouse: Warehouse, first: int, last: int) -> list[_Step]:
+    def load_dimension() -> None:
+        players.backfill(warehouse, sources.read("player_seasons"), first, last)
 
-    def load_player_history() -> None:
+    def load_history() -> None:
         states = players.states(warehouse.table(players.PLAYERS).read())
-        players.PLAYERS_SCD.backfill(warehouse, states, periods.last_season - 1)
+        players.PLAYERS_SCD.backfill(warehouse, states, last - 1)
 
-    def load_actors() -> None:
-        actors.backfill(warehouse, sources.read("actor_films"), periods.first_year, periods.last_year)
+    return [_Step(players.PLAYERS, load_dimension), _Step(players.PLAYERS_SCD.spec, load_history)]
 
-    def load_actor_history() -> None:
-        states = warehouse.table(actors.ACTORS).read()
-        actors.ACTORS_SCD.backfill(warehouse, states, periods.last_year - 1)
 
-    return [
-        [_Step(players.PLAYERS, load_players), _Step(players.PLAYERS_SCD.spec, load_player_history)],
-        [_Step(actors.ACTORS, load_actors), _Step(actors.ACTORS_SCD.spec, load_actor_history)],
-    ]
+def _actor_chain(sources: Sources, warehouse: Warehouse, first: int, last: int) -> list[_Step]:
+    def load_dimension() -> None:
+        actors.backfill(warehouse, sources.read("actor_films"), first, last)
+
+    def load_history() -> None:
+        actors.ACTORS_SCD.backfill(warehouse, warehouse.table(actors.ACTORS).read(), last - 1)
+
+    return [_Step(actors.ACTORS, load_dimension), _Step(actors.ACTORS_SCD.spec, load_history)]
 
 
 def _game_chains(sources: Sources, warehouse: Warehouse) -> list[list[_Step]]:

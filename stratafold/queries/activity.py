@@ -58,6 +58,12 @@ def device_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.device_masks(activity.USER_DEVICES.snapshots(events, DAY, DAY, devices))
 
 
+def browser_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """A 32-bit mask for each browser of each user, which shows where on a day they were active."""
+    events, devices = _events(spark, folder), _devices(spark, folder)
+    return engagement.browser_masks(activity.USER_DEVICES.snapshots(events, DAY, DAY, devices))
+
+
 def user_engagement_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's daily, weekly and monthly activity, read off the mask."""
     return engagement.flags(activity.USERS.snapshots(_events(spark, folder), DAY, DAY))

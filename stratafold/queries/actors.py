@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.models import actors
+from stratafold.models.credits import upsert_credits
 from stratafold.queries import PERIODS
 from stratafold.reports import actors as reports
 from stratafold.reports import costars
@@ -46,6 +47,13 @@ def actors_scd_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return actors.restate_history(warehouse, credits, FIRST, LAST)
 
 
+def actor_credits_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert late credits into a keyed table of on-time ones, correcting only votes and rating."""
+    warehouse, credits = Warehouse.scratch(spark), _credits(spark, folder)
+    upsert_credits(warehouse, credits.where(f"NOT {actors.IS_LATE}"))
+    return upsert_credits(warehouse, credits.where(actors.IS_LATE)).read()
+
+
 def actor_class_headcounts(spark: SparkSession, folder: str) -> DataFrame:
     """How many actors were in each state in every year, and for how long."""
     snapshots = actors.snapshots(_credits(spark, folder), FIRST, LAST)

@@ -22,8 +22,8 @@ def source_period_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last period of each yearly source, where cumulative loads start and stop."""
     sources = Sources(spark, folder)
     return union_all(
-        profile.period_bounds(sources.read(name), period).selectExpr(f"'{name}' AS source_name", "*")
-        for name, period in PERIOD_COLUMNS.items()
+        profile.period_bounds(sources.read(name), by).selectExpr(f"'{name}' AS source_name", "*")
+        for name, by in PERIOD_COLUMNS.items()
     )
 
 

@@ -27,7 +27,8 @@ def user_activity_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each host's forecast and actual hits on each day of a week."""
-    return forecast.forecast_hits(Sources(spark, folder).read("web_events"), DAY - timedelta(days=7))
+    events = Sources(spark, folder).read("web_events")
+    return forecast.forecast_hits(events, DAY - timedelta(days=7))
 
 
 def player_points_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ def class_headcounts(runs: DataFrame) -> DataFrame:
 def career_summary(credits: DataFrame) -> DataFrame:
     """Each actor's span, longest break, film count, vote-weighted rating and best film."""
     weighed = "FILTER (WHERE rating IS NOT NULL AND votes > 0)"
+    ranked = "FILTER (WHERE rating IS NOT NULL AND filmid IS NOT NULL)"
     best_first = "struct(-rating, votes IS NULL, -CAST(votes AS BIGINT), filmid)"
     careers = (
         credits.where("film_year IS NOT NULL")
@@ -36,7 +37,7 @@ def career_summary(credits: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_set(film_year)) AS years"),
             F.expr("count(DISTINCT filmid) AS film_count"),
             F.expr(f"sum(CAST(rating AS DOUBLE) * votes) {weighed} / sum(votes) {weighed} AS mean"),
-            F.expr(f"min({best_first}) FILTER (WHERE isnotnull(rating) AND isnotnull(filmid)) best"),
+            F.expr(f"min({best_first}) {ranked} AS best"),
         )
     )
     breaks = "transform(years, (year, place) -> coalesce(year - get(years, place - 1) - 1, 0))"

@@ -136,7 +136,9 @@ def hits_per_user_quantiles(
         .groupBy(F.col("day").alias("event_date"), "user_id")
         .count()
         .groupBy("event_date")
-        .agg(F.count("*").alias("users"), estimates.alias("estimates"), F.max("count").alias("most"))
+        .agg(
+            F.count("*").alias("users"), estimates.alias("estimates"), F.max("count").alias("most")
+        )
         .selectExpr(
             "event_date",
             "users AS active_users",

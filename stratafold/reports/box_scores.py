@@ -70,7 +70,7 @@ def rollup(details: DataFrame, games: DataFrame) -> DataFrame:
 def top_scorers(
     details: DataFrame, games: DataFrame, teams: DataFrame, places: int = 10
 ) -> DataFrame:
-    """The highest scorers of each league and season. Spark trims each task's list before sorting."""
+    """The highest scorers of each league and season. Each task sends on only its own leaders."""
     per_team = (
         _facts(details, games, "dim_team_id", "dim_season", "dim_player_id", "m_pts")
         .where("season IS NOT NULL AND pts IS NOT NULL")

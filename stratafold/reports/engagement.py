@@ -38,6 +38,12 @@ def device_masks(snapshot: DataFrame) -> DataFrame:
     return _as_bit_strings(users, F.col("merged"), F.col("added"))
 
 
+def browser_masks(snapshot: DataFrame) -> DataFrame:
+    """The last 31 days of each user and browser in a `user_devices_cumulated` snapshot, as bits."""
+    bits = as_bits(activity_mask("device_activity_datelist", "date"))
+    return snapshot.select("user_id", "browser_type", bits.alias("datelist_int"), "date")
+
+
 def flags(snapshot: DataFrame) -> DataFrame:
     """Daily, weekly and monthly activity of each user, tested on the activity mask."""
     mask = F.col("mask")
@@ -57,7 +63,7 @@ def streaks(user_days: DataFrame, today: date | None) -> DataFrame:
     runs = (
         user_days.selectExpr("*", origin)
         .groupBy("user_id", "origin")
-        .agg(F.min("day").alias("start"), F.max("day").alias("end"), F.expr("int(count(*)) AS days"))
+        .agg(F.expr("min(day) AS start"), F.expr("max(day) AS end"), F.expr("int(count(*)) days"))
     )
     current = F.when(F.col("end") == today, F.col("days")).otherwise(0)
     return runs.groupBy("user_id").agg(
@@ -71,14 +77,13 @@ def streaks(user_days: DataFrame, today: date | None) -> DataFrame:
 
 def monthly_trend(arrays: DataFrame) -> DataFrame:
     """Each user's month against the calendar month before, from their `site_hits` arrays."""
+    peak = "array_position(metric_array, array_max(metric_array))"
     months = arrays.where("metric_name = 'site_hits'").select(
         "user_id",
         "month_start",
         array_sum("metric_array").alias("hits"),
         F.expr("size(array_remove(metric_array, 0)) AS active_days"),
-        F.expr("month_start + int(array_position(metric_array, array_max(metric_array)) - 1)").alias(
-            "peak_date"
-        ),
+        F.expr(f"month_start + int({peak} - 1) AS peak_date"),
     )
     number = F.expr("year(month_start) * 12 + month(month_start)")
     month_before = Window.partitionBy("user_id").orderBy(number).rangeBetween(-1, -1)

@@ -23,11 +23,12 @@ def scoring_form(
         return rows.withColumn("games", F.row_number().over(window)).withColumn("state", state)
 
     def combine(earlier: Column, later: Column) -> Column:
+        later_miss = earlier["games"] + later["last_miss"]
         newest_first = F.reverse(F.concat(earlier["recent"], later["recent"]))
         return F.struct(
             (earlier["games"] + later["games"]).alias("games"),
             (earlier["points"] + later["points"]).alias("points"),
-            F.coalesce(earlier["games"] + later["last_miss"], earlier["last_miss"]).alias("last_miss"),
+            F.coalesce(later_miss, earlier["last_miss"]).alias("last_miss"),
             F.reverse(F.slice(newest_first, 1, form_games)).alias("recent"),
         )
 

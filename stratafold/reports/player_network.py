@@ -40,9 +40,13 @@ def integrity_problems(details: DataFrame, games: DataFrame, teams: DataFrame) -
     def evidence(kind: str, listed: DataFrame) -> DataFrame:
         target = (f"{kind}_id AS id", f"'{kind}' AS type")
         edges = details.select("player_id", f"{kind}_id").distinct()
-        return edges.selectExpr(*target, "true AS is_edge").union(listed.selectExpr(*target, "false"))
+        vertices = listed.selectExpr(*target, "false AS is_edge")
+        return vertices.union(edges.selectExpr(*target, "true AS is_edge"))
 
-    problem = "CASE count_if(is_edge) WHEN 0 THEN 'no_edges' WHEN count(*) THEN 'missing_vertex' END"
+    problem = """
+        CASE WHEN bool_and(is_edge) THEN 'missing_vertex'
+             WHEN NOT bool_or(is_edge) THEN 'no_edges'
+        END"""
     return (
         evidence("game", games)
         .union(evidence("team", teams))

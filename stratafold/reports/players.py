@@ -76,9 +76,10 @@ def attribute_disagreements(seasons: DataFrame, as_of: int) -> DataFrame:
 def class_transitions(snapshots: DataFrame) -> DataFrame:
     """How many players went from each state to each other in every season, and their share."""
     state = "if(is_active, current_scoring_class, 'idle')"
+    career = "PARTITION BY player_name ORDER BY current_season"
     moves = snapshots.selectExpr(
         "current_season AS season",
-        f"lag({state}, 1, 'new') OVER (PARTITION BY player_name ORDER BY current_season) from_state",
+        f"lag({state}, 1, 'new') OVER ({career}) AS from_state",
         f"{state} AS to_state",
     )
     counts = moves.groupBy("season", "from_state", "to_state").agg(F.count("*").alias("players"))
@@ -88,6 +89,7 @@ def class_transitions(snapshots: DataFrame) -> DataFrame:
 
 def debut_cohorts(seasons: DataFrame, last: int) -> DataFrame:
     """How many players of each debut season are active in each later one, and how they score."""
-    names = {"cohort": "cohort_season", "periods_since": "seasons_since", "active": "active_players"}
     cohorts = cohort_retention(seasons, "player_name", "season", last, avg_pts=F.avg("pts"))
-    return cohorts.withColumnsRenamed(names)
+    return cohorts.withColumnsRenamed(
+        {"cohort": "cohort_season", "periods_since": "seasons_since", "active": "active_players"}
+    )

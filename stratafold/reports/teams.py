@@ -18,7 +18,7 @@ def leagues(teams: DataFrame) -> DataFrame:
 
 
 def results(games: DataFrame) -> DataFrame:
-    """Each game once from either side, with `team_id`, `opponent_id`, `at_home`, `won`, `margin`."""
+    """Each game once from either side: `team_id`, `opponent_id`, `at_home`, `won`, `margin`."""
     sides = """
         stack(2,
               home_team_id, visitor_team_id, true, home_team_wins = 1, bigint(pts_home) - pts_away,
@@ -69,7 +69,7 @@ def strength_ratings(games: DataFrame, relative_error: float = 5e-4) -> DataFram
         .agg(F.count_if("won").alias("wins"), F.expr("count_if(NOT won) AS losses"))
     )
     keys = ["season", "team_id"]
-    records = meetings.groupBy(keys).agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    records = meetings.groupBy(keys).sum("wins", "losses").toDF(*keys, "wins", "losses")
     system = records.selectExpr(
         *keys, "2D + wins + losses AS diagonal", "0.5D AS score", "(wins - losses) / 2 AS residual"
     )

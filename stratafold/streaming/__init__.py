@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as rows arrive, in any order.
 
-No row is ever dropped for lateness, so no job has a watermark. What a job must remember lives in
-one of two places. Where every row needs a look-up by key, it is in Spark's state store, on disk.
-Where the stored table can serve as its own memory, the job has no other state at all.
+No row is ever dropped for lateness, so no job has a watermark and no state expires. Where every
+row needs a look-up by key, the state is in Spark's state store, on disk. Sessions and the actor
+history have no state beyond their own stored tables.
 """

@@ -39,4 +39,4 @@ def actor_history(
 
     sinks = [Sink(RATING_TALLIES, add_tallies), Sink(LIVE_ACTOR_HISTORY, replace_runs)]
     rated = credits.where(f"film_year <= {as_of}").select("actor", "film_year", "rating")
-    return start(LIVE_ACTOR_HISTORY.name, rated, warehouse, sinks, every)
+    return start(rated, warehouse, sinks, every)

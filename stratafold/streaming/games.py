@@ -27,4 +27,4 @@ def game_facts(
         table.upsert(describe_lines(lines, games, list(GAME_FACTS.columns)), marks=marks)
 
     leading = greatest_rows(details, GRAIN)
-    return start(LIVE_GAME_FACTS.name, leading, warehouse, [Sink(LIVE_GAME_FACTS, upsert)], every)
+    return start(leading, warehouse, [Sink(LIVE_GAME_FACTS, upsert)], every)

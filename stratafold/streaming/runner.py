@@ -12,6 +12,9 @@ from stratafold.sources.schemas import SCHEMAS, ddl
 from stratafold.tables import Table, TableSpec, Warehouse
 from stratafold.tables.table import Marks
 
+# The mark under which a table records the last micro-batch that it has taken in.
+LAST_BATCH = "last_batch"
+
 # State is never evicted, so it belongs on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,7 +47,7 @@ def read_inbox(
 
 
 def start(
-    name: str, stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], every: str | None
+    stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], every: str | None
 ) -> StreamingQuery:
     """Apply each batch to the `sinks` in order, `every` so often or else until input runs out.
 
@@ -52,14 +55,13 @@ def start(
     rows, so a replay reaches only the tables that it had not reached before. The stream's
     progress is kept in the warehouse, and must be kept or dropped together with the tables.
     """
-    mark = f"stream:{name}"
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        tables = [warehouse.table(sink.spec) for sink in sinks]
-        due = [pair for pair in zip(sinks, tables) if pair[1].marks.get(mark, -1) < number]
+        opened = [(sink, warehouse.table(sink.spec)) for sink in sinks]
+        due = [(sink, table) for sink, table in opened if table.marks.get(LAST_BATCH, -1) < number]
         with scratch_scope():
             for sink, table in due:
-                sink.apply(table, batch, {mark: number})
+                sink.apply(table, batch, {LAST_BATCH: number})
         if not due:
             # The state store only advances when its batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -67,7 +69,7 @@ def start(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
-        return writer.start(checkpointLocation=f"{warehouse.path}/_streams/{name}")
+        return writer.start(checkpointLocation=f"{warehouse.path}/_streams/{sinks[-1].spec.name}")
 
 
 @contextmanager

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratafold.functions.masks import activity_mask
 from stratafold.models import traffic
 from stratafold.models.deliveries import HIT_FIELDS
-from stratafold.models.metrics import HOST_ARRAYS
-from stratafold.operators.monthly_arrays import LONGEST_MONTH
+from stratafold.models.metrics import DENSE_HOST_ARRAYS
 from stratafold.operators.sessions import merge_spans, to_spans
 from stratafold.streaming.runner import Sink, start, upserting
 from stratafold.tables import Table, TableSpec, Warehouse
@@ -19,6 +18,11 @@ from stratafold.tables.table import Marks
 
 SESSION_GAP_MINUTES = 30
 
+# Whether a group of a streaming aggregation first appeared in this batch: in a stream, `now()` is
+# the batch's own time, also on a replay. Unlike `dropDuplicates`, an aggregation combines copies
+# before the shuffle, so a flood of one hit does not land on one task.
+_IS_NEW = "min(now()) = max(now()) AS is_new"
+
 CLEAN_HITS = TableSpec(
     name="clean_hits",
     columns={**HIT_FIELDS, "browser_type": "string", "month": "date"},
@@ -36,7 +40,7 @@ LIVE_DATELISTS = TableSpec(
     key=("user_id",),
 )
 
-LIVE_HOST_ARRAYS = replace(HOST_ARRAYS.spec, name="live_host_arrays")
+LIVE_HOST_ARRAYS = replace(DENSE_HOST_ARRAYS.spec, name="live_host_arrays")
 
 SESSIONS = TableSpec(
     name="user_sessions",
@@ -58,11 +62,11 @@ def clean_hits(
     """Append each distinct hit to `CLEAN_HITS` once, with its browser, however often it comes."""
 
     def append(table: Table, batch: DataFrame, marks: Marks) -> None:
-        rows = traffic.with_browser(batch, devices).fillna({"browser_type": traffic.UNKNOWN_BROWSER})
+        rows = traffic.with_browser_name(batch, devices)
         table.append(rows.withColumn("month", F.expr("trunc(to_date(event_time), 'month')")), marks)
 
-    unseen = traffic.hits(events).select(*HIT_FIELDS).dropDuplicates()
-    return start(CLEAN_HITS.name, unseen, warehouse, [Sink(CLEAN_HITS, append)], every)
+    unseen = traffic.hits(events).groupBy(*HIT_FIELDS).agg(F.expr(_IS_NEW)).where("is_new")
+    return start(unseen, warehouse, [Sink(CLEAN_HITS, append)], every)
 
 
 def user_datelists(
@@ -76,30 +80,33 @@ def user_datelists(
         .withColumn("last_active", F.get("dates_active", 0))
         .withColumn("recent_mask", activity_mask("dates_active", "last_active"))
     )
-    return start(LIVE_DATELISTS.name, lists, warehouse, [upserting(LIVE_DATELISTS)], every)
+    return start(lists, warehouse, [upserting(LIVE_DATELISTS)], every)
 
 
-def host_arrays(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def host_arrays(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each host's daily hits and exact distinct visitors in `LIVE_HOST_ARRAYS`.
 
     A visitor counts when their host, day and id are first seen. That state is keyed by the user
     too, so a busy host is spread over all tasks and never holds a set of its users.
     """
-    hits = traffic.hits(events, "host", "user_id").select("host", "day", "user_id")
-    counts = hits.selectExpr("host", "day", "1 AS hit_array", "0 AS unique_visitors").union(
-        hits.dropDuplicates().selectExpr("host", "day", "0", "1")
-    )
-
-    def by_day(name: str) -> str:
-        days = ", ".join(f"sum(if(place = {n}, {name}, 0))" for n in range(1, LONGEST_MONTH + 1))
-        return f"slice(array({days}), 1, day(last_day(month))) AS {name}"
-
-    arrays = (
-        counts.selectExpr("*", "trunc(day, 'month') AS month", "day(day) AS place")
-        .groupBy("host", "month")
-        .agg(F.expr(by_day("hit_array")), F.expr(by_day("unique_visitors")))
+    arrays, visit = DENSE_HOST_ARRAYS.arrays, ["host", "day", "user_id"]
+
+    def upsert(table: Table, batch: DataFrame, marks: Marks) -> None:
+        daily = batch.groupBy("host", "day").agg(
+            F.expr("max(hits) FILTER (WHERE user_id IS NULL) AS hit_array"),
+            F.expr("count(user_id) FILTER (WHERE is_new) AS unique_visitors"),
+        )
+        rows = arrays.add(table.read(), arrays.build(daily), running_totals=["hit_array"])
+        table.upsert(rows, marks=marks)
+
+    days_and_visits = (
+        traffic.hits(events, "host", "user_id")
+        .groupingSets([["host", "day"], visit], *visit)
+        .agg(F.count("*").alias("hits"), F.expr(_IS_NEW))
     )
-    return start(LIVE_HOST_ARRAYS.name, arrays, warehouse, [upserting(LIVE_HOST_ARRAYS)], every)
+    return start(days_and_visits, warehouse, [Sink(LIVE_HOST_ARRAYS, upsert)], every)
 
 
 def user_sessions(
@@ -107,21 +114,18 @@ def user_sessions(
 ) -> StreamingQuery:
     """Keep each user's visits in `SESSIONS`, open ones included. A late hit can join two."""
     hits = traffic.hits(events, "user_id").select("user_id", "event_time")
-    return start(SESSIONS.name, hits, warehouse, [Sink(SESSIONS, _merge_sessions)], every)
+    return start(hits, warehouse, [Sink(SESSIONS, _merge_sessions)], every)
 
 
 def _merge_sessions(table: Table, hits: DataFrame, marks: Marks) -> None:
     """Sessions are stored by their end, so those that ended before the batch are not even read."""
-    earliest, latest = hits.selectExpr(
-        f"to_date(min(event_time) - INTERVAL {SESSION_GAP_MINUTES} MINUTES)",
-        "to_date(max(event_time))",
-    ).first()
-    if earliest is None:
+    within_reach = f"array(event_time - INTERVAL {SESSION_GAP_MINUTES} MINUTES, event_time)"
+    months = traffic.months(hits.selectExpr(f"explode({within_reach}) AS event_time"))
+    if not months:
         return
-    months = {day.replace(day=1) for day in traffic.days_between(earliest, latest)}
-    months |= {month for month in map(date.fromisoformat, table.partitions) if month > latest}
+    months += [month for month in map(date.fromisoformat, table.partitions) if month > min(months)]
     arrived = to_spans(hits, ["user_id"], "event_time", SESSION_GAP_MINUTES)
     spans = arrived.unionByName(table.read(months).drop("end_month"))
     sessions = merge_spans(spans, ["user_id"], SESSION_GAP_MINUTES)
     end_month = F.expr("trunc(to_date(session_end), 'month')")
-    table.replace_partitions(sessions.withColumn("end_month", end_month), sorted(months), marks)
+    table.replace_partitions(sessions.withColumn("end_month", end_month), months, marks)

@@ -4,29 +4,27 @@ Spark only knows about buckets through its catalog. An external table is declare
 that this takes; dropping it again leaves the files alone.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.sources.schemas import ddl
+from stratafold.tables.spec import TableSpec
 
 
-def write_bucketed(
-    rows: DataFrame, path: str, partition_by: str, by: Sequence[str], buckets: int
-) -> None:
+def write_bucketed(rows: DataFrame, path: str, spec: TableSpec, buckets: int) -> None:
     """Write `rows` to a new folder. Each task makes one file per bucket that it holds rows of."""
-    writer = rows.write.format("parquet").partitionBy(partition_by).bucketBy(buckets, *by)
+    writer = rows.write.partitionBy(spec.partition_by).bucketBy(buckets, *spec.bucket_by)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.option("path", path).saveAsTable(name)
+        writer.saveAsTable(name, format="parquet", path=path)
 
 
-def read_bucketed(
-    spark: SparkSession, path: str, columns: Mapping[str, str], by: Sequence[str], buckets: int
-) -> DataFrame:
-    """Read one partition's folder that `write_bucketed` made."""
-    layout = f"CLUSTERED BY ({', '.join(by)}) INTO {buckets} BUCKETS"
+def read_bucketed(spark: SparkSession, path: str, spec: TableSpec, buckets: int) -> DataFrame:
+    """Read one partition's folder that `write_bucketed` made, without the partition column."""
+    columns = {name: kind for name, kind in spec.columns.items() if name != spec.partition_by}
+    layout = f"CLUSTERED BY ({', '.join(spec.bucket_by)}) INTO {buckets} BUCKETS"
     with _catalog_entry(spark) as name:
         create = f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} LOCATION :path"
         spark.sql(create, args={"path": path})

@@ -11,6 +11,7 @@ overwritten, so a load can read the rows that it replaces.
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from stratafold.sources.schemas import ddl
 from stratafold.tables.buckets import read_bucketed, write_bucketed
 from stratafold.tables.spec import TableSpec
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, Any]
 
 _BATCH = "batch="
@@ -51,9 +54,9 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spark = spark
         self.spec = spec
-        self.path = path
         self._buckets = shuffle_partitions(spark)
         self._published = Folder(spark, f"{path}/_published")
+        self.path = self._published.path.rpartition("/")[0]
         name = self._published.last_name("*.json")
         latest = json.loads(self._published.read_text(name)) if name else {}
         self.version: int = latest.get("version", 0)
@@ -131,15 +134,15 @@ class Table:
         return [folder for folder in self._folders if _partition_of(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns, paths = self.spec.columns, [f"{self.path}/{folder}" for folder in folders]
         if not folders:
-            rows = self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in columns)).limit(0)
+            nulls = (f"NULL AS `{name}`" for name in self.spec.columns)
+            rows = self.spark.range(0).selectExpr(*nulls).where("false")
         elif len(folders) == 1 and folders[0].startswith(self._batch_prefix(bucketed=True)):
-            inside = {name: kind for name, kind in columns.items() if name != self.spec.partition_by}
-            rows = read_bucketed(self.spark, paths[0], inside, self.spec.bucket_by, self._buckets)
+            rows = read_bucketed(self.spark, f"{self.path}/{folders[0]}", self.spec, self._buckets)
             rows = rows.withColumn(self.spec.partition_by, F.lit(_partition_of(folders[0])))
         else:
-            rows = self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths)
+            reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return self.spec.conform(rows)
 
     def _batch_prefix(self, bucketed: bool) -> str:
@@ -156,7 +159,7 @@ class Table:
         column = self.spec.partition_by
         try:
             if bucketed:
-                write_bucketed(rows, batch.path, column, self.spec.bucket_by, self._buckets)
+                write_bucketed(rows, batch.path, self.spec, self._buckets)
             else:
                 rows.write.parquet(batch.path, partitionBy=column)
             if column is None:
@@ -204,6 +207,7 @@ class Table:
         content = {"version": version, "marks": dict(marks), "folders": folders}
         self._published.create_text(f"{version:08d}.json", json.dumps(content, indent=1))
         self.version, self.marks, self._folders = version, marks, folders
+        logger.info("published version %d of %s", version, self.path)
 
 
 def _as_text(value: Any) -> str | None:

@@ -125,7 +125,8 @@ def _game_details(random):
 
 def _web_events(random):
     days = [datetime(2022, 9, 30), datetime(2022, 11, 6), datetime(2022, 12, 31)]
-    days += [datetime(2023, 1, 1) + timedelta(days=n) for n in (0, 1, 9, 16, 17, 23, 24, 29, 30, 31)]
+    days += [datetime(2023, 1, day) for day in (1, 2, 10, 17, 18, 24, 25, 30, 31)]
+    days += [datetime(2023, 2, 1)]
     clock = [timedelta(minutes=n) for n in (0, 30, 60, 89, 1410)]
     clock += [timedelta(minutes=90, microseconds=1), timedelta(days=1, microseconds=-1)]
     rows = _rows(

@@ -63,7 +63,11 @@ def rows_of(result):
 
 def in_order(rows):
     """Rows in the order of `rows_of`: by their exact values first, and their floats last."""
-    return sorted(rows, key=lambda row: (repr([v for v in row if not isinstance(v, float)]), repr(row)))
+
+    def key(row):
+        return repr([value for value in row if not isinstance(value, float)]), repr(row)
+
+    return sorted(rows, key=key)
 
 
 def assert_matches_sql(result, sql, folder):
@@ -76,7 +80,8 @@ def assert_matches_sql(result, sql, folder):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two lists of rows in order, floats within a relative `tolerance`."""
     for one, other in zip(actual, expected):
-        assert one == other or all(_close(a, b, tolerance) for a, b in zip(one, other)), (one, other)
+        same = one == other or all(_close(a, b, tolerance) for a, b in zip(one, other, strict=True))
+        assert same, (one, other)
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 

@@ -10,6 +10,7 @@ from stratafold import Sources, Table
 from stratafold.models import deliveries
 from stratafold.queries import intake
 from stratafold.sources.csv import parse_lines, read_csv, write_csv
+from stratafold.sources.schemas import ddl
 from tests.support import duck, frame, in_order, raw_frame, rows_of
 
 HEADER = "user_id,device_id,host,url,event_time"
@@ -66,7 +67,8 @@ def test_random_lines_parse_as_they_do_by_hand(spark):
     columns = {"text": "string", "id": "bigint", "small": "int", "at": "timestamp_ntz"}
     numbers = ["1", '"-2"', "+007", "2147483647"] * 4 + ["", '""', "2147483648", str(2**63), " 1"]
     numbers += [str(-(2**63)), "1e3", "1.0", "1\n", "٣", "-", "1_0"]
-    times = ["2023-01-05 17:04:09", '"2024-02-29 00:00:00.25"', "0001-01-01 00:00:00.000001", ""] * 4
+    times = ["2023-01-05 17:04:09", '"2024-02-29 00:00:00.25"', "0001-01-01 00:00:00.000001", ""]
+    times *= 4
     times += ["2023-02-29 00:00:00", "2023-01-05 24:00:00", "2023-01-05 10:00:60", "2023-01-05"]
     times += ["2023-1-5 1:04:09", "2023-01-05 17:04:09.", "2023-01-05 17:04:09.1234567"]
     times += ["0000-01-01 00:00:00", "2023-01-05T17:04:09", "2023-01-05 17:04:09Z"]
@@ -104,7 +106,8 @@ def test_no_file_is_loaded_twice_after_a_stop_between_the_tables(spark, warehous
     def files(*names):
         texts = [HEADER, "1,2,h,/,2023-01-05 00:00:00", "1,2,h,/,never"]
         rows = [{"file_name": name, "raw_line": text} for name in names for text in texts]
-        return raw_frame(spark, "event_lines", [{"line_id": n, **row} for n, row in enumerate(rows)])
+        numbered = [{"line_id": number, **row} for number, row in enumerate(rows)]
+        return raw_frame(spark, "event_lines", numbered)
 
     def append_until_quarantine(table, rows, append=Table.append):
         if table.spec is deliveries.REJECTED_HIT_LINES:
@@ -124,14 +127,14 @@ def test_no_file_is_loaded_twice_after_a_stop_between_the_tables(spark, warehous
 def test_any_text_survives_a_trip_through_files(spark, tmp_path, header):
     random = Random(2)
     texts = ["".join(random.choices('",\\\n\r \t#aé\U0001f3c0', k=n % 7)) for n in range(3000)]
-    rows = [(first, n, second) for n, (first, second) in enumerate(zip(texts, [None, *texts[::-1]]))]
+    rows = list(zip(texts, range(len(texts)), [None, *reversed(texts)]))
     columns = {"first": "string", "number": "int", "second": "string"}
-    write_csv(frame(spark, "first string, number int, second string", rows), f"{tmp_path}/x", header)
+    write_csv(frame(spark, ddl(columns), rows), f"{tmp_path}/x", header)
     expected = [(first or None, n, second or None) for first, n, second in rows]
     assert rows_of(read_csv(spark, f"{tmp_path}/x", columns, header)) == in_order(expected)
 
 
-def test_a_malformed_file_fails_the_load_and_keeps_the_table(spark, warehouse, tmp_path, tiny_folder):
+def test_a_malformed_file_leaves_the_table_as_it_was(spark, warehouse, tmp_path, tiny_folder):
     write_csv(Sources(spark, tiny_folder).read("devices"), f"{tmp_path}/sound")
     table = deliveries.load_csv_folder(warehouse, "devices", f"{tmp_path}/sound")
     header = "device_id,browser_type\n"

@@ -61,7 +61,8 @@ def test_a_load_refuses_a_gap_and_a_repeated_player(spark, warehouse):
 
 def test_extending_a_history_copes_with_null_states_and_absent_entities(spark):
     history = History(["id"], ["state"], "since", "until")
-    timelines = {"same": "aaa", "null": "a..", "back": "..a", "gone": "aa ", "gap": "a a", "new": "  a"}
+    # One character per period: a letter is a state, a dot is a null state, and a space is no row.
+    timelines = dict(same="aaa", null="a..", back="..a", gone="aa ", gap="a a", new="  a")
     rows = [
         (entity, period, None if state == "." else state)
         for entity, timeline in timelines.items()

@@ -143,7 +143,8 @@ def test_strength_ratings(spark, folder):
         SELECT (season, if(home_team_wins = 1, home_team_id, visitor_team_id)) AS winner,
             (season, if(home_team_wins = 1, visitor_team_id, home_team_id)) AS loser
         FROM games
-        WHERE season IS NOT NULL AND home_team_id <> visitor_team_id AND home_team_wins IN (0, 1)""")
+        WHERE season IS NOT NULL AND home_team_id <> visitor_team_id
+            AND home_team_wins IN (0, 1)""")
     results = decided.fetchall()
     wins, losses = Counter(game[0] for game in results), Counter(game[1] for game in results)
     place = {team: number for number, team in enumerate(wins + losses)}

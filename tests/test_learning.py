@@ -84,7 +84,8 @@ def test_segments_are_tight_and_ordered_by_activity(spark, sample_folder):
     result = predictions.user_activity_segments(spark, sample_folder)
     users, segment = columns_of(result, "user_id", "segment")
     active = duck(sample_folder).sql(f"""
-        SELECT user_id, list(day - DATE '2023-01-01') FROM {_HITS} WHERE day IS NOT NULL GROUP BY 1""")
+        SELECT user_id, list(day - DATE '2023-01-01') FROM {_HITS}
+        WHERE day IS NOT NULL GROUP BY 1""")
     days = dict(active.fetchall())
     patterns = np.array([np.isin(np.arange(31), days[user]) for user in users], dtype=float)
     assert set(segment) == set(range(5))
@@ -119,7 +120,7 @@ def test_points_beat_last_season_and_ignore_the_future(spark, sample_folder):
     assert_same_rows(rows_of(blind.drop("actual_pts")), rows_of(result.drop("actual_pts")), 1e-6)
 
 
-def test_winners_beat_the_home_advantage_and_ignore_games_from_their_own_day_on(spark, large_folder):
+def test_winners_beat_the_home_advantage_and_ignore_the_future(spark, large_folder):
     games = Sources(spark, large_folder).read("games")
     result = predictions.game_winner_prediction(spark, large_folder)
     won, chance = columns_of(result, "home_won", "home_win_probability")
@@ -135,7 +136,8 @@ def test_winners_beat_the_home_advantage_and_ignore_games_from_their_own_day_on(
 
 
 def test_embeddings_recover_hidden_appearances(spark, sample_folder):
-    details, games, teams = map(Sources(spark, sample_folder).read, ("game_details", "games", "teams"))
+    sources = Sources(spark, sample_folder)
+    details, games, teams = map(sources.read, ("game_details", "games", "teams"))
     hidden = F.expr("pmod(xxhash64(game_id, player_id), 10) = 0")
     result = embeddings.embed_vertices(details.where(~hidden), games, teams)
     vectors = {(kind, int(key)): np.array(vector) for key, kind, _, vector, *_ in rows_of(result)}
@@ -143,7 +145,7 @@ def test_embeddings_recover_hidden_appearances(spark, sample_folder):
 
     all_games = np.array([vector for (kind, _), vector in vectors.items() if kind == "game"])
     shares_outranked = [
-        np.mean(all_games @ vectors["player", player] < vectors["player", player] @ vectors["game", game])
+        np.mean((vectors["game", game] - all_games) @ vectors["player", player] > 0)
         for player, game in rows_of(details.where(hidden).select("player_id", "game_id"))
         if ("player", player) in vectors and ("game", game) in vectors
     ]

@@ -43,8 +43,8 @@ def test_the_actor_history_never_builds_filmographies(sources):
 
 
 def test_facts_read_only_the_columns_that_decide_the_wanted_ones(sources):
-    facts = game_facts.facts(sources.read("game_details"), sources.read("games"), ["dim_player_name"])
-    plan = physical_plan(facts)
+    details, games = sources.read("game_details"), sources.read("games")
+    plan = physical_plan(game_facts.facts(details, games, ["dim_player_name"]))
     assert columns_read(plan) == {*game_facts.GRAIN, "team_abbreviation", "player_name"}
     assert "partial_max" in plan
 

@@ -33,7 +33,7 @@ def test_visitors_from_stored_sketches(spark, folder):
 def test_quantiles_of_hits_per_user(spark, folder):
     exact = duck(folder).sql("""
         SELECT day, list(hits)
-        FROM (SELECT event_time::DATE AS day, user_id, count(*) AS hits FROM web_events GROUP BY ALL)
+        FROM (SELECT event_time::DATE AS day, user_id, count(*) hits FROM web_events GROUP BY ALL)
         WHERE day IS NOT NULL AND user_id IS NOT NULL
         GROUP BY day""")
     truth = dict(exact.fetchall())
@@ -50,8 +50,8 @@ def test_quantiles_of_hits_per_user(spark, folder):
 def test_heavy_hitters(spark, folder):
     rows = rows_of(intake.heavy_hitters_approx(spark, folder))
     for column in ("user_id", "host", "url"):
-        exact = f"SELECT {column}::VARCHAR, count(*) FROM web_events WHERE {column} NOTNULL GROUP BY 1"
-        truth = dict(duck(folder).sql(exact).fetchall())
+        exact = duck(folder).sql(f"SELECT {column}::VARCHAR, count(*) FROM web_events GROUP BY 1")
+        truth = {value: count for value, count in exact.fetchall() if value is not None}
         total = sum(truth.values())
         found = {value: counts for name, value, *counts in rows if name == column}
         assert {value for value, count in truth.items() if count >= 0.005 * total} <= set(found)

@@ -43,7 +43,8 @@ def test_only_frequent_keys_are_hot_and_null_can_be_one(skewed):
 
 @pytest.mark.usefixtures("no_broadcast", "fixed_partitions")
 def test_a_lookup_spreads_even_exact_copies_of_a_hot_row(spark, skewed):
-    copies, dimension = skewed.select("key"), spark.range(300).selectExpr("id AS key", "-id AS value")
+    copies = skewed.select("key")
+    dimension = spark.range(300).selectExpr("id AS key", "-id AS value")
     joined = lookup(copies, dimension, ["key"])
     assert rows_of(joined) == rows_of(copies.join(dimension, "key", "left"))
     assert largest_task(joined) < ROWS / 4
@@ -66,13 +67,16 @@ def test_tiles_give_every_pair_of_a_large_group_once(spark):
 
 
 def compare_all(spark, names, folder):
-    queries, sql = all_queries(), sql_definitions()
-    side_by_side(spark, lambda n: assert_matches_sql(queries[n](spark, folder), sql[n], folder), names)
+    def compare(name):
+        assert_matches_sql(all_queries()[name](spark, folder), sql_definitions()[name], folder)
+
+    side_by_side(spark, compare, names)
 
 
 def test_streaks_and_stints_carry_across_the_ranges_of_hot_players(spark, tmp_path):
     tables = odd_tables()
-    dated = sorted((g["game_date_est"], g["game_id"]) for g in tables["games"] if g["game_date_est"])
+    games = [(game["game_date_est"], game["game_id"]) for game in tables["games"]]
+    dated = sorted(game for game in games if game[0] is not None)
     tables["game_details"] = tables["game_details"][:20] + [
         {"game_id": game, "team_id": n // spell % 2, "player_id": -spell, "pts": 10 + n % spell}
         for spell in (1, 4, 100)

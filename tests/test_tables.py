@@ -44,7 +44,8 @@ def test_rows_and_marks_survive_reopening(warehouse, table):
     assert reopened.read().dtypes == list(SPEC.columns.items())
     assert rows_of(reopened.read()) == STORED
     assert (reopened.marks, reopened.partitions) == ({"note": "first"}, {"2020", "2021"})
-    assert "PartitionFilters: [isnotnull(year" in physical_plan(reopened.read().where("year = 2020"))
+    plan = physical_plan(reopened.read().where("year = 2020"))
+    assert "PartitionFilters: [isnotnull(year" in plan
 
 
 def test_a_bad_batch_leaves_no_trace(spark, warehouse, table):

@@ -58,7 +58,8 @@ def test_dense_arrays_pad_idle_days_and_sparse_ones_skip_them(spark):
     events = hits_on(spark, (1, 1), (1, 1), (1, 3), *[(2, 3)] * 4)
     users = metrics.USER_ARRAYS.rows(events, january(3))
     assert rows_of(users.select("user_id", "metric_array")) == [(1, [2, 0, 1]), (2, [0, 0, 4])]
-    assert rows_of(metrics.HOST_ARRAYS.rows(events, january(4))) == [("h", january(1), [2, 5], [1, 2])]
+    hosts = metrics.HOST_ARRAYS.rows(events, january(4))
+    assert rows_of(hosts) == [("h", january(1), [2, 5], [1, 2])]
     totals = metrics.USER_ARRAYS.arrays.daily_totals(users, "metric_array")
     assert rows_of(totals) == [(january(1), 2), (january(2), 0), (january(3), 5)]
 
@@ -72,7 +73,7 @@ def test_a_delivery_of_late_hits_is_counted_once(spark, warehouse):
     assert stored == [(1, [3, 0, 0]), (2, [0, 1, 0]), (3, [0, 2, 0])]
 
 
-def test_repaired_date_lists_equal_a_rebuild_and_need_no_second_repair(spark, warehouse, odd_folder):
+def test_repaired_date_lists_equal_a_rebuild_and_stay_so(spark, warehouse, odd_folder):
     events, span = Sources(spark, odd_folder).read("web_events"), (january(16), january(18))
     activity.USERS.backfill(warehouse, events.where(f"NOT {traffic.IS_LATE}"), *span)
     assert not activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), *span).isEmpty()
