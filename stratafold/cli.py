@@ -16,14 +16,14 @@ from stratafold.plans.rebuild import RAW_TABLES, Periods, rebuild
 from stratafold.queries import all_queries
 from stratafold.scratch import scratch_scope
 from stratafold.session import build_session
-from stratafold.sources import Sources
+from stratafold.sources import SchemaMismatch, Sources
 from stratafold.sources.csv import read_csv
 from stratafold.sources.schemas import SCHEMAS
 from stratafold.streaming import web
 from stratafold.streaming.actors import actor_history
 from stratafold.streaming.games import game_facts
 from stratafold.streaming.runner import read_inbox
-from stratafold.tables import Warehouse
+from stratafold.tables import MissingPeriod, RejectedBatch, Warehouse
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -50,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stratafold").setLevel(logging.INFO)
     with scratch_scope():
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        try:
+            result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        except (MissingPeriod, RejectedBatch, SchemaMismatch) as refusal:
+            raise SystemExit(f"stratafold: {refusal}") from refusal
         if result is not None and args.output:
             result.write.parquet(args.output)
         elif result is not None:
@@ -112,7 +115,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small files, and print the folders that no table uses any more."""
     for table in catalog.stored_tables(Warehouse(spark, args.warehouse)):
         table.compact()
-        for folder in table.unused_batches():
+        for folder in table.unused_folders():
             print(folder)
 
 

@@ -14,11 +14,12 @@ class Folder:
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(self._location).toString()
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder does not exist."""
+    def names(self, prefix: str) -> list[str]:
+        """The entries that start with `prefix`, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern. The others never leave the JVM."""

@@ -21,7 +21,11 @@ def split_record(line: str, width: int) -> Column:
     """The fields of a line without their outer quotes; null unless it has `width` sound ones."""
     well_formed = F.col(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CONTENT), 1)
-    return F.when(well_formed, fields)
+    # Most lines have no quotes, and splitting those needs no regular expression.
+    plain = F.split(line, ",")
+    return F.when(F.col(line).contains('"'), F.when(well_formed, fields)).when(
+        F.size(plain) == width, plain
+    )
 
 
 def typed_field(field: Column, kind: str) -> Column:

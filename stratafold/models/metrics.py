@@ -1,6 +1,7 @@
 """Reduced facts of the web log: a month of daily values per user or host in one row."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -19,29 +20,29 @@ USER_METRICS = {
     "devices_used": "count(DISTINCT device_id)",
 }
 
-# The marks under which a table records its last day, and the late deliveries that it has counted.
+# The marks of these tables: the last day taken in, the metrics that were added after the first
+# load, and the deliveries of late hits that have been counted.
 LOADED_THROUGH = "loaded_through"
+ADDED_METRICS = "added_metrics"
 LATE_DELIVERIES = "late_deliveries"
 
 
 @dataclass(frozen=True)
-class ArrayModel:
-    """A stored table of monthly arrays with one partition per month.
-
-    `daily` turns the web events that have all `required` columns into one row of values per
-    entity and day.
-    """
+class ArrayModel(ABC):
+    """A stored table of monthly arrays with one partition per month."""
 
     spec: TableSpec
     arrays: MonthlyArrays
-    daily: Callable[[DataFrame], DataFrame]
-    required: Sequence[str]
 
+    @abstractmethod
+    def daily(self, events: DataFrame) -> DataFrame:
+        """One row of values per entity and day of `events`."""
+
+    @abstractmethod
     def latest_day(self, events: DataFrame) -> date | None:
         """The last day with a hit that counts for this table, if there is any."""
-        return traffic.latest_day(events, *self.required)
 
-    def rows(self, events: DataFrame, through: date | None) -> DataFrame:
+    def rows(self, events: DataFrame, through: date | None = date.max) -> DataFrame:
         """The table as of a day, computed from the whole log. Counts are still exact integers."""
         return self.arrays.build(self.daily(traffic.through_day(events, through)), through)
 
@@ -63,7 +64,7 @@ class ArrayModel:
             raise MissingPeriod(f"{self.spec.name} is loaded only through {loaded}")
         if loaded is None or day > loaded:
             month = day.replace(day=1)
-            today = self.daily(traffic.on_day(events, day))
+            today = self._as_stored(table).daily(traffic.on_day(events, day))
             rows = self.arrays.step(table.read([month]), today, day)
             table.replace_partitions(rows, [month], {LOADED_THROUGH: day.isoformat()})
         return table
@@ -78,27 +79,69 @@ class ArrayModel:
         month = table.read([day.replace(day=1)])
         return month.selectExpr(f"size({self.arrays.arrays[0]}) AS elements")
 
+    def _as_stored(self, table: Table) -> "ArrayModel":
+        """This model with whatever has been added to `table` since its first load."""
+        return self
 
-def daily_user_metrics(events: DataFrame, names: Sequence[str] = ("site_hits",)) -> DataFrame:
-    """One row per user, active day and metric, all from one pass over the events."""
-    values = (F.expr(f"{USER_METRICS[name]} AS {name}") for name in names)
-    wide = traffic.hits(events, "user_id").groupBy("user_id", "day").agg(*values)
-    return wide.unpivot(["user_id", "day"], list(names), "metric_name", "metric_array")
 
+@dataclass(frozen=True)
+class UserArrays(ArrayModel):
+    """One array per user, month and metric. `metrics` are names in `USER_METRICS`."""
 
-def host_visits(events: DataFrame) -> DataFrame:
-    """The `hits` of each host, day and user. Grouping by the user as well spreads a hot host."""
-    visits = traffic.hits(events, "host", "user_id").groupBy("host", "day", "user_id")
-    return visits.agg(F.count("*").alias("hits"))
+    metrics: Sequence[str] = ("site_hits",)
+
+    def daily(self, events: DataFrame) -> DataFrame:
+        values = (F.expr(f"{USER_METRICS[name]} AS {name}") for name in self.metrics)
+        wide = traffic.hits(events, "user_id").groupBy("user_id", "day").agg(*values)
+        return wide.unpivot(["user_id", "day"], list(self.metrics), "metric_name", "metric_array")
+
+    def latest_day(self, events: DataFrame) -> date | None:
+        return traffic.latest_day(events, "user_id")
+
+    def add_metrics(self, warehouse: Warehouse, events: DataFrame, names: Sequence[str]) -> Table:
+        """Upsert further metrics up to the table's last day. Daily loads then carry them on."""
+        table = warehouse.table(self.spec)
+        if not table.exists:
+            raise MissingPeriod(f"{self.spec.name} has not been loaded yet")
+        rows = replace(self, metrics=names).rows(events, self.loaded_through(table))
+        added = sorted({*table.marks.get(ADDED_METRICS, ()), *names})
+        table.upsert(rows, marks={ADDED_METRICS: added})
+        return table
+
+    def add_late_hits(self, warehouse: Warehouse, late_events: DataFrame, delivery: str) -> Table:
+        """Add late hits to `site_hits` at their own days, without reading the log.
+
+        Counts cannot tell whether they already hold a hit, so the name of the `delivery` is
+        recorded together with them and a second run adds nothing. Hits of days that the table has
+        not reached are left to those days' own loads. Distinct counts cannot be added to; have
+        `add_metrics` work those out again.
+        """
+        table = warehouse.table(self.spec)
+        counted, through = table.marks.get(LATE_DELIVERIES, []), self.loaded_through(table)
+        if through is not None and delivery not in counted:
+            stored = table.read(traffic.months(late_events, "user_id"))
+            late = replace(self, metrics=["site_hits"]).rows(late_events, through)
+            marks = {LATE_DELIVERIES: [*counted, delivery]}
+            table.upsert(self.arrays.add(stored, late), marks=marks)
+        return table
+
+    def _as_stored(self, table: Table) -> "UserArrays":
+        return replace(self, metrics=sorted({*self.metrics, *table.marks.get(ADDED_METRICS, ())}))
 
 
-def daily_host_metrics(events: DataFrame) -> DataFrame:
-    """The hits and distinct users of each host and day. Guests count for neither."""
-    days = host_visits(events).groupBy("host", "day")
-    return days.agg(F.sum("hits").alias("hit_array"), F.count("*").alias("unique_visitors"))
+@dataclass(frozen=True)
+class HostArrays(ArrayModel):
+    """Daily hits and distinct users per host and month. Guests count for neither."""
+
+    def daily(self, events: DataFrame) -> DataFrame:
+        days = _host_visits(events).groupBy("host", "day")
+        return days.agg(F.sum("hits").alias("hit_array"), F.count("*").alias("unique_visitors"))
 
+    def latest_day(self, events: DataFrame) -> date | None:
+        return traffic.latest_day(events, "host", "user_id")
 
-USER_ARRAYS = ArrayModel(
+
+USER_ARRAYS = UserArrays(
     TableSpec(
         name="array_metrics",
         columns={
@@ -111,11 +154,9 @@ USER_ARRAYS = ArrayModel(
         partition_by="month_start",
     ),
     MonthlyArrays(["user_id", "metric_name"], "month_start", ["metric_array"]),
-    daily_user_metrics,
-    required=["user_id"],
 )
 
-HOST_ARRAYS = ArrayModel(
+HOST_ARRAYS = HostArrays(
     TableSpec(
         name="host_activity_reduced",
         columns={
@@ -128,14 +169,10 @@ HOST_ARRAYS = ArrayModel(
         partition_by="month",
     ),
     MonthlyArrays(["host"], "month", ["hit_array", "unique_visitors"], dense=False),
-    daily_host_metrics,
-    required=["host", "user_id"],
 )
 
-DENSE_HOST_ARRAYS = replace(
-    HOST_ARRAYS,
-    spec=replace(HOST_ARRAYS.spec, name="host_activity_dense"),
-    arrays=replace(HOST_ARRAYS.arrays, dense=True),
+DENSE_HOST_ARRAYS = HostArrays(
+    replace(HOST_ARRAYS.spec, name="host_activity_dense"), replace(HOST_ARRAYS.arrays, dense=True)
 )
 
 HOST_MONTHS = replace(
@@ -145,36 +182,6 @@ HOST_MONTHS = replace(
 )
 
 
-def user_arrays(names: Sequence[str]) -> ArrayModel:
-    """`USER_ARRAYS` for other metrics. Daily loads must name all that the table holds."""
-    return replace(USER_ARRAYS, daily=lambda events: daily_user_metrics(events, names))
-
-
-def add_user_metrics(warehouse: Warehouse, events: DataFrame, names: Sequence[str]) -> Table:
-    """Upsert further metrics beside the stored ones, up to the day that those have reached."""
-    table = warehouse.table(USER_ARRAYS.spec)
-    if not table.exists:
-        raise MissingPeriod(f"{table.spec.name} has not been loaded yet")
-    table.upsert(user_arrays(names).rows(events, USER_ARRAYS.loaded_through(table)))
-    return table
-
-
-def add_late_hits(warehouse: Warehouse, late_events: DataFrame, delivery: str) -> Table:
-    """Add late hits to the users' arrays at their own days, without reading the log.
-
-    Counts cannot tell whether they already hold a hit, so the name of the `delivery` is recorded
-    together with them and a second run adds nothing. Hits of days that the table has not reached
-    are left to those days' own loads.
-    """
-    table = warehouse.table(USER_ARRAYS.spec)
-    counted, through = table.marks.get(LATE_DELIVERIES, []), USER_ARRAYS.loaded_through(table)
-    if through is not None and delivery not in counted:
-        stored = table.read(traffic.months(late_events, "user_id"))
-        sums = USER_ARRAYS.arrays.add(stored, USER_ARRAYS.rows(late_events, through))
-        table.upsert(sums, marks={LATE_DELIVERIES: [*counted, delivery]})
-    return table
-
-
 def backfill_host_months(warehouse: Warehouse, events: DataFrame, through: date | None) -> Table:
     """Replace `HOST_MONTHS`: dense arrays, plus the distinct users of the whole month.
 
@@ -183,7 +190,7 @@ def backfill_host_months(warehouse: Warehouse, events: DataFrame, through: date
     """
     is_first = "day = min(day) OVER (PARTITION BY host, user_id, trunc(day, 'month')) AS is_first"
     daily = (
-        host_visits(traffic.through_day(events, through))
+        _host_visits(traffic.through_day(events, through))
         .selectExpr("*", is_first)
         .groupBy("host", "day")
         .agg(
@@ -197,3 +204,9 @@ def backfill_host_months(warehouse: Warehouse, events: DataFrame, through: date
     table = warehouse.table(HOST_MONTHS)
     table.replace(months.withColumn("monthly_visitors", array_sum("newcomers")))
     return table
+
+
+def _host_visits(events: DataFrame) -> DataFrame:
+    """The `hits` of each host, day and user. Grouping by the user as well spreads a hot host."""
+    visits = traffic.hits(events, "host", "user_id").groupBy("host", "day", "user_id")
+    return visits.agg(F.count("*").alias("hits"))

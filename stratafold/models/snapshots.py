@@ -18,7 +18,8 @@ def load_next(
     """Store the partition of `period`, which `step` makes from that of the period before.
 
     A table's first period starts from no rows. Stepping over a gap would silently restart every
-    history, so that raises `MissingPeriod`. Loading a period again gives the same partition.
+    history, so that raises `MissingPeriod`. Any period can be loaded again, except that the
+    earliest stays as it is: it may cover earlier periods, and nothing stored could restore those.
     """
     table = warehouse.table(spec)
     if isinstance(period, date):
@@ -26,9 +27,11 @@ def load_next(
     else:
         previous, parse = period - 1, int
     stored = set(map(parse, table.partitions))
-    if stored and previous not in stored and period != min(stored):
+    if stored and period == min(stored):
+        return table
+    if stored and previous not in stored:
         raise MissingPeriod(f"{spec.name} has no snapshot of {previous} to build on")
-    bucketed = warehouse.bucketed and bool(spec.bucket_by) and previous in stored
+    bucketed = bool(warehouse.bucketed and spec.bucket_by and stored)
     table.replace_partitions(step(table.read([previous])), [period], bucketed=bucketed)
     return table
 

@@ -39,7 +39,7 @@ def user_multi_metric_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Add hosts visited and devices used beside each user's stored arrays of hits."""
     warehouse, events = Warehouse.scratch(spark), _events(spark, folder)
     USER_ARRAYS.seed(warehouse, events, USER_ARRAYS.latest_day(events))
-    return metrics.add_user_metrics(warehouse, events, ["hosts_visited", "devices_used"]).read()
+    return USER_ARRAYS.add_metrics(warehouse, events, ["hosts_visited", "devices_used"]).read()
 
 
 def late_hits_metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def late_hits_metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
     latest = USER_ARRAYS.latest_day(events)
     month_end = latest and latest.replace(day=monthrange(latest.year, latest.month)[1])
     before = USER_ARRAYS.seed(warehouse, events.where(f"NOT {traffic.IS_LATE}"), month_end).read()
-    after = metrics.add_late_hits(warehouse, events.where(traffic.IS_LATE), "backlog").read()
+    after = USER_ARRAYS.add_late_hits(warehouse, events.where(traffic.IS_LATE), "backlog").read()
     outcome = """
         CASE WHEN earlier IS NULL THEN 'inserted'
              WHEN earlier = metric_array THEN 'untouched'
@@ -61,14 +61,15 @@ def late_hits_metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_arrays_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The users' monthly arrays summed position by position and turned back into days."""
-    arrays = _user_arrays(spark, folder)
+    events = _events(spark, folder)
+    arrays = USER_ARRAYS.rows(events, USER_ARRAYS.latest_day(events))
     totals = USER_ARRAYS.arrays.daily_totals(arrays, "metric_array", by=["metric_name"])
     return totals.toDF("metric_name", "month_date", "hits")
 
 
 def user_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's month against the one before, from the monthly arrays."""
-    return engagement.monthly_trend(_user_arrays(spark, folder))
+    return engagement.monthly_trend(USER_ARRAYS.rows(_events(spark, folder)))
 
 
 def host_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +86,5 @@ def _latest_day_load(model: metrics.ArrayModel, events: DataFrame) -> DataFrame:
     return warehouse.table(model.spec).read()
 
 
-def _user_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
-    return USER_ARRAYS.rows(events, USER_ARRAYS.latest_day(events))
-
-
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return Sources(spark, folder).read("web_events")

@@ -37,5 +37,6 @@ def offer_batches(table: Table, rows: DataFrame) -> DataFrame:
     )
     report = stage_with_totals(verdicts, batches="count_if(accepted)")
     if report.totals["batches"]:
-        table.append(rows.join(report.rows.where("accepted"), batch, "left_semi"))
+        sound = report.rows.where("accepted").select(F.col(batch).alias("_sound"))
+        table.append(rows.join(sound, F.col(batch).eqNullSafe(F.col("_sound")), "left_semi"))
     return report.rows

@@ -123,11 +123,17 @@ class Table:
         if scattered:
             self._swap(scattered, self._rewrite(self._rebalanced(self._scan(scattered))), None)
 
-    def unused_batches(self) -> list[str]:
-        """Folders of replaced or unfinished batches, for a retention job to clear when idle."""
-        used = {folder.partition("/")[0] for folder in self._folders}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith(_BATCH) and n not in used]
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced or unfinished rows, for a retention job to clear while idle."""
+        batches = Folder(self.spark, self.path).names(_BATCH)
+        written = (folder for batch in batches for folder in self._folders_in(batch) or [batch])
+        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self._folders))]
+
+    def _folders_in(self, batch: str) -> list[str]:
+        if self.spec.partition_by is None:
+            return [batch]
+        names = Folder(self.spark, f"{self.path}/{batch}").names(f"{self.spec.partition_by}=")
+        return [f"{batch}/{name}" for name in names]
 
     def _folders_of(self, partitions: Iterable[Any]) -> list[str]:
         wanted = set(map(_as_text, partitions))
@@ -156,16 +162,12 @@ class Table:
     def _new_batch(self, rows: DataFrame, bucketed: bool = False) -> Iterator[list[str]]:
         """Write `rows` and yield their folders, which are removed again if anything fails."""
         batch = NewFolder(self.spark, self.path, self._batch_prefix(bucketed))
-        column = self.spec.partition_by
         try:
             if bucketed:
                 write_bucketed(rows, batch.path, self.spec, self._buckets)
             else:
-                rows.write.parquet(batch.path, partitionBy=column)
-            if column is None:
-                yield [batch.name]
-            else:
-                yield [f"{batch.name}/{n}" for n in batch.names() if n.startswith(f"{column}=")]
+                rows.write.parquet(batch.path, partitionBy=self.spec.partition_by)
+            yield self._folders_in(batch.name)
         except Exception:
             batch.discard()
             raise

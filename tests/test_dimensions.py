@@ -59,6 +59,12 @@ def test_a_load_refuses_a_gap_and_a_repeated_player(spark, warehouse):
     assert warehouse.table(players.PLAYERS).partitions == {"2000"}
 
 
+def test_loading_a_seeded_season_does_not_lose_the_earlier_ones(spark, warehouse):
+    seasons = seasons_of(spark, ("a", 2000, 1), ("b", 2001, 2))
+    seeded = rows_of(players.seed(warehouse, seasons, 2001).read())
+    assert rows_of(players.load_season(warehouse, seasons, 2001).read()) == seeded
+
+
 def test_extending_a_history_copes_with_null_states_and_absent_entities(spark):
     history = History(["id"], ["state"], "since", "until")
     # One character per period: a letter is a state, a dot is a null state, and a space is no row.

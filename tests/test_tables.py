@@ -61,7 +61,7 @@ def test_a_bad_batch_leaves_no_trace(spark, warehouse, table):
             table.append(things(spark, [(9, 2022, "big"), row]), {"note": "second"})
     reopened = warehouse.table(SPEC)
     assert (rows_of(reopened.read()), reopened.marks) == (STORED, {"note": "first"})
-    assert reopened.unused_batches() == []
+    assert reopened.unused_folders() == []
 
 
 def test_replacing_partitions_can_empty_one_and_refuses_strays(spark, table):
@@ -92,7 +92,7 @@ def test_a_stop_just_before_publishing_changes_nothing(spark, warehouse, table,
         table.replace(things(spark, [(8, 2020, "big")]))
     reopened = warehouse.table(SPEC)
     assert rows_of(reopened.read()) == STORED
-    assert len(reopened.unused_batches()) == 1
+    assert len(reopened.unused_folders()) == 1
 
 
 def test_a_writer_with_an_outdated_view_cannot_publish(spark, warehouse, table):
@@ -108,7 +108,8 @@ def test_compacting_keeps_rows_and_marks_and_removes_nothing(spark, table):
     table.compact()
     assert (rows_of(table.read()), table.marks) == (before, {"note": "first"})
     assert len(table.read([2020]).inputFiles()) == 1
-    assert [Path(folder).is_dir() for folder in table.unused_batches()] == [True]
+    unused = [Path(folder.removeprefix("file:")) for folder in table.unused_folders()]
+    assert [(folder.name, folder.is_dir()) for folder in unused] == [("year=2020", True)] * 2
 
 
 def test_offered_batches_are_judged_one_by_one(spark, table):

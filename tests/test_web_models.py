@@ -1,5 +1,6 @@
 """Date lists, masks and monthly arrays: first loads, month ends, reruns and late hits."""
 
+from dataclasses import replace
 from datetime import date, datetime, time
 
 import pytest
@@ -41,11 +42,7 @@ def test_daily_date_lists_equal_their_backfill(spark, warehouse, odd_folder, rec
     assert model.loaded_through(table) == DAYS[-1]
 
 
-@pytest.mark.parametrize(
-    "model",
-    [metrics.user_arrays(list(metrics.USER_METRICS)), metrics.HOST_ARRAYS],
-    ids=["dense", "sparse"],
-)
+@pytest.mark.parametrize("model", [metrics.USER_ARRAYS, metrics.HOST_ARRAYS], ids=["user", "host"])
 def test_daily_arrays_equal_their_backfill_across_a_month_end(warehouse, recent_events, model):
     for day in (*DAYS, DAYS[1], DAYS[2]):
         table = model.load_day(warehouse, recent_events, day)
@@ -54,6 +51,15 @@ def test_daily_arrays_equal_their_backfill_across_a_month_end(warehouse, recent_
         model.load_day(warehouse, recent_events, date(2023, 2, 4))
 
 
+def test_daily_loads_carry_on_the_metrics_that_were_added(warehouse, recent_events):
+    users = metrics.USER_ARRAYS
+    users.seed(warehouse, recent_events, DAYS[0])
+    users.add_metrics(warehouse, recent_events, ["hosts_visited", "devices_used"])
+    table = users.load_day(warehouse, recent_events, DAYS[1])
+    rebuilt = replace(users, metrics=list(metrics.USER_METRICS)).rows(recent_events, DAYS[1])
+    assert rows_of(table.read()) == rows_of(users.spec.conform(rebuilt))
+
+
 def test_dense_arrays_pad_idle_days_and_sparse_ones_skip_them(spark):
     events = hits_on(spark, (1, 1), (1, 1), (1, 3), *[(2, 3)] * 4)
     users = metrics.USER_ARRAYS.rows(events, january(3))
@@ -68,7 +74,7 @@ def test_a_delivery_of_late_hits_is_counted_once(spark, warehouse):
     metrics.USER_ARRAYS.seed(warehouse, hits_on(spark, (1, 1), (2, 2)), january(3))
     late = hits_on(spark, (1, 1), (3, 2), (3, 9))
     for delivery in ("monday", "monday", "tuesday"):
-        table = metrics.add_late_hits(warehouse, late, delivery)
+        table = metrics.USER_ARRAYS.add_late_hits(warehouse, late, delivery)
     stored = rows_of(table.read().select("user_id", "metric_array"))
     assert stored == [(1, [3, 0, 0]), (2, [0, 1, 0]), (3, [0, 2, 0])]
 
