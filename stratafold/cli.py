@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold import catalog
-from stratafold.models import actors, players
+from stratafold.models import actors, graph, players, traffic
 from stratafold.models.deliveries import TEAM_FIELDS
 from stratafold.plans.catch_up import catch_up
+from stratafold.plans.late_hits import absorb_late_hits
 from stratafold.plans.rebuild import RAW_TABLES, Periods, rebuild
 from stratafold.queries import all_queries
 from stratafold.scratch import scratch_scope
@@ -88,6 +89,12 @@ def _load_year(spark: SparkSession, args: Namespace) -> None:
     actors.ACTORS_SCD.load(warehouse, snapshot, args.year)
 
 
+def _add_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Add a finished season to the teammate and opponent edges."""
+    details, games = map(Sources(spark, args.sources).read, ("game_details", "games"))
+    graph.add_season_pairs(Warehouse(spark, args.warehouse), details, games, args.season)
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a range of days into all web models, resuming where the last run stopped."""
     events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
@@ -95,6 +102,20 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return catch_up(warehouse, events, devices, args.first, args.last, args.max_loads)
 
 
+def _late_hits(spark: SparkSession, args: Namespace) -> None:
+    """Repair all web models for the late hits that were received since a day."""
+    events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
+    late = events.where(f"{traffic.IS_LATE} AND received_at >= TIMESTAMP_NTZ '{args.since}'")
+    absorb_late_hits(Warehouse(spark, args.warehouse), events, devices, late)
+
+
+def _late_credits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restate a stored version of the actor history for credits that came late."""
+    credits = Sources(spark, args.sources).read("actor_films")
+    warehouse = Warehouse(spark, args.warehouse)
+    return actors.restate_history(warehouse, credits, args.first_year, args.as_of)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in an inbox."""
     warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
@@ -157,12 +178,20 @@ def _parser() -> ArgumentParser:
 
     add("load-season", _load_season, "sources", "warehouse").add_argument("season", type=int)
     add("load-year", _load_year, "sources", "warehouse").add_argument("year", type=int)
+    add("add-pairs", _add_pairs, "sources", "warehouse").add_argument("season", type=int)
 
     command = add("catch-up", _catch_up, "sources", "warehouse")
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
     command.add_argument("--max-loads", type=int, help="stop after this many table loads")
 
+    command = add("late-hits", _late_hits, "sources", "warehouse")
+    command.add_argument("since", type=date.fromisoformat)
+
+    command = add("late-credits", _late_credits, "sources", "warehouse")
+    command.add_argument("as_of", type=int)
+    command.add_argument("--first-year", type=int, default=Periods.first_year)
+
     command = add("stream", _stream, "sources", "inbox", "warehouse")
     command.add_argument("job", choices=STREAM_SOURCES)
     command.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")

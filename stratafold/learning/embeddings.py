@@ -44,13 +44,13 @@ def _links(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
     player, game, team = (f"{VERTEX_TYPES.index(k)}, {k}_id" for k in ("player", "game", "team"))
     sides = games.selectExpr("game_id", "explode(array(home_team_id, visitor_team_id)) AS team_id")
 
-    def all_to_all(rows: DataFrame, *vertices: str) -> DataFrame:
+    def linked(rows: DataFrame, *vertices: str) -> DataFrame:
         ends = [f"{one}, {other}" for one in vertices for other in vertices]
         stacked = f"stack({len(ends)}, {', '.join(ends)})"
         return rows.selectExpr(f"{stacked} AS (kind, id, to_kind, to_id)")
 
-    links = [all_to_all(details, player, game), all_to_all(details, player, team)]
-    links += [all_to_all(sides, game, team), all_to_all(teams, team)]
+    links = [linked(details, player, game), linked(details, player, team)]
+    links += [linked(sides, game, team), linked(teams, team)]
     return union_all(links).dropna().distinct()
 
 

@@ -1,10 +1,11 @@
 """Daily snapshots of the days on which each user, user's browser and host was active."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratafold.models import traffic
 from stratafold.models.snapshots import load_next
@@ -17,82 +18,62 @@ from stratafold.tables import Table, TableSpec, Warehouse
 class DateListModel:
     """A stored date-list table with one partition per snapshot.
 
-    `activity` turns web events, and devices where the model needs them, into keys and days.
+    `activity` turns web events into rows of the lists' keys and a `day`.
     """
 
     spec: TableSpec
     lists: DateLists
-    activity: Callable[[DataFrame, DataFrame | None], DataFrame]
+    activity: Callable[[DataFrame], DataFrame]
 
-    def snapshots(
-        self, events: DataFrame, first: date, last: date, devices: DataFrame | None = None
-    ) -> DataFrame:
+    def snapshots(self, events: DataFrame, first: date, last: date) -> DataFrame:
         """The table's rows for the days `first` to `last`, computed from the whole log."""
-        activity = self.activity(traffic.through_day(events, last), devices)
+        activity = self.activity(traffic.through_day(events, last))
         return self.spec.conform(self.lists.snapshots(activity, first, last))
 
-    def backfill(
-        self,
-        warehouse: Warehouse,
-        events: DataFrame,
-        first: date,
-        last: date,
-        devices: DataFrame | None = None,
-    ) -> Table:
+    def backfill(self, warehouse: Warehouse, events: DataFrame, first: date, last: date) -> Table:
         """Replace the snapshots of the days `first` to `last`."""
         table = warehouse.table(self.spec)
-        rows = self.snapshots(events, first, last, devices)
+        rows = self.snapshots(events, first, last)
         table.replace_partitions(rows, traffic.days_between(first, last))
         return table
 
-    def seed(
-        self, warehouse: Warehouse, events: DataFrame, day: date, devices: DataFrame | None = None
-    ) -> Table:
+    def seed(self, warehouse: Warehouse, events: DataFrame, day: date) -> Table:
         """Store one snapshot that covers all days up to `day`, for daily loads to build on."""
-        return self.backfill(warehouse, events, day, day, devices)
+        return self.backfill(warehouse, events, day, day)
 
-    def load_day(
-        self, warehouse: Warehouse, events: DataFrame, day: date, devices: DataFrame | None = None
-    ) -> Table:
+    def load_day(self, warehouse: Warehouse, events: DataFrame, day: date) -> Table:
         """Add the snapshot of `day`, reading only the stored one before it and that day's hits."""
         keys = (f"CAST({key} AS {self.spec.columns[key]}) AS {key}" for key in self.lists.keys)
-        today = self.activity(traffic.on_day(events, day), devices).selectExpr(*keys, "day")
+        today = self.activity(traffic.on_day(events, day)).selectExpr(*keys, "day")
         return load_next(warehouse, self.spec, day, lambda old: self.lists.step(old, today, day))
 
-    def loaded_through(self, table: Table) -> date | None:
-        """The day of the last stored snapshot; None before the first."""
-        return max(map(date.fromisoformat, table.partitions), default=None)
-
     def repair(
-        self,
-        warehouse: Warehouse,
-        late_events: DataFrame,
-        first: date,
-        last: date,
-        devices: DataFrame | None = None,
+        self, warehouse: Warehouse, late_events: DataFrame, days: Collection[date]
     ) -> DataFrame:
-        """Work late hits into the stored snapshots of `first` to `last`, without reading the log.
+        """Work late hits into the snapshots that were loaded for `days`, without reading the log.
 
         Returns the rows that were added or changed, with their `added_dates` and `is_new_row`.
         Snapshots that gain nothing are not rewritten.
         """
         table = warehouse.table(self.spec)
-        stored = table.read().where(f"date BETWEEN DATE '{first}' AND DATE '{last}'")
-        arrived = self.snapshots(late_events, first, last, devices)
-        changed = stage(self.lists.merge(stored, arrived, on=self.spec.key))
+        arrived = self.snapshots(late_events, min(days), max(days)).where(F.col("date").isin(*days))
+        changed = stage(self.lists.merge(table.read(days), arrived, on=self.spec.key))
         table.upsert(changed)
         return changed
 
+    def stored_days(self, table: Table) -> list[date]:
+        """The days whose snapshots hold rows, in order."""
+        return sorted(map(date.fromisoformat, table.partitions))
+
+    def loaded_through(self, table: Table) -> date | None:
+        """The day of the last stored snapshot; None before the first."""
+        return max(self.stored_days(table), default=None)
+
     def element_counts(self, table: Table, day: date) -> DataFrame:
         """The number of `elements` in each stored row that the load of `day` wrote."""
         return table.read([day]).selectExpr(f"size({self.lists.dates}) AS elements")
 
 
-def _browser_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
-    used = traffic.hits(events, "user_id").select("user_id", "device_id", "day").distinct()
-    return traffic.with_browser_name(used, devices)
-
-
 USERS = DateListModel(
     TableSpec(
         name="users_cumulated",
@@ -102,24 +83,7 @@ USERS = DateListModel(
         bucket_by=("user_id",),
     ),
     DateLists(["user_id"], "dates_active", newest_first=True),
-    lambda events, _: traffic.hits(events, "user_id"),
-)
-
-USER_DEVICES = DateListModel(
-    TableSpec(
-        name="user_devices_cumulated",
-        columns={
-            "user_id": "string",
-            "date": "date",
-            "browser_type": "string",
-            "device_activity_datelist": "array<date>",
-        },
-        key=("user_id", "browser_type", "date"),
-        partition_by="date",
-        bucket_by=("user_id", "browser_type"),
-    ),
-    DateLists(["user_id", "browser_type"], "device_activity_datelist"),
-    _browser_activity,
+    lambda events: traffic.hits(events, "user_id"),
 )
 
 HOSTS = DateListModel(
@@ -131,5 +95,29 @@ HOSTS = DateListModel(
         bucket_by=("host",),
     ),
     DateLists(["host"], "host_activity_datelist"),
-    lambda events, _: traffic.hits(events, "host"),
+    lambda events: traffic.hits(events, "host"),
+)
+
+USER_DEVICES = TableSpec(
+    name="user_devices_cumulated",
+    columns={
+        "user_id": "string",
+        "date": "date",
+        "browser_type": "string",
+        "device_activity_datelist": "array<date>",
+    },
+    key=("user_id", "browser_type", "date"),
+    partition_by="date",
+    bucket_by=("user_id", "browser_type"),
 )
+
+
+def user_devices(devices: DataFrame) -> DateListModel:
+    """The model of `USER_DEVICES`, which takes each hit's browser from `devices`."""
+
+    def activity(events: DataFrame) -> DataFrame:
+        used = traffic.hits(events, "user_id").select("user_id", "device_id", "day").distinct()
+        return traffic.with_browser_name(used, devices)
+
+    lists = DateLists(["user_id", "browser_type"], "device_activity_datelist")
+    return DateListModel(USER_DEVICES, lists, activity)

@@ -8,7 +8,7 @@ from stratafold.models.snapshots import HistoryModel, load_next
 from stratafold.operators.cumulative import Cumulative, carry_forward
 from stratafold.operators.scd import History
 from stratafold.operators.skew import HotKeys
-from stratafold.tables import Table, TableSpec, Warehouse
+from stratafold.tables import MissingPeriod, Table, TableSpec, Warehouse
 
 # Mean film rating above which a year counts as star, good and average.
 QUALITY = Tiers(star=8, good=7, average=6)
@@ -113,6 +113,8 @@ def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> Table:
 def restate_history(warehouse: Warehouse, credits: DataFrame, first: int, as_of: int) -> DataFrame:
     """Recompute the stored runs of the actors with late credits, and return what changed."""
     table = warehouse.table(ACTORS_SCD.spec)
+    if not table.exists or (table.partitions and str(as_of) not in table.partitions):
+        raise MissingPeriod(f"{table.spec.name} has no version as of {as_of} to restate")
     before = table.read([as_of])
     affected = credits.where(IS_LATE).select("actor").distinct()
     tallies = yearly_tallies(credits).join(affected, "actor", "left_semi")

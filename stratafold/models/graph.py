@@ -129,27 +129,33 @@ def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
     return PLAYS_ON.pack(spells.withColumn("edge_type", F.lit("plays_on")), "player_id", "team_id")
 
 
-def player_pairs(details: DataFrame, with_points: bool = True) -> DataFrame:
-    """The games, and optionally points, of each two players as teammates and as opponents.
+def meetings(details: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Each two players of a game once, with `same_team` and either side's `measures`.
 
     The subject is the player with the larger id. Lines without a name, or with the same name,
     do not meet: they may be one person under two ids.
     """
-    columns = ["team_abbreviation", "player_name"]
-    totals = [F.count("*").alias("num_games")]
-    if with_points:
-        columns.append("pts")
-        totals += [F.sum("a.pts").alias("subject_points"), F.sum("b.pts").alias("object_points")]
-    named = appearances(details, columns).where("player_name IS NOT NULL")
+    lines = appearances(details, ["team_abbreviation", "player_name", *measures])
+    pairs = member_pairs(lines.where("player_name IS NOT NULL"), ["game_id"], "player_id")
+    return pairs.where("a.player_name != b.player_name").selectExpr(
+        "a.player_id AS subject_id",
+        "b.player_id AS object_id",
+        "(a.team_abbreviation = b.team_abbreviation) IS TRUE AS same_team",
+        *(f"a.{name} AS subject_{name}" for name in measures),
+        *(f"b.{name} AS object_{name}" for name in measures),
+    )
+
+
+def player_pairs(details: DataFrame) -> DataFrame:
+    """The games and points of each two players, as teammates and as opponents."""
     return (
-        member_pairs(named, ["game_id"], "player_id")
-        .where("a.player_name != b.player_name")
-        .groupBy(
-            F.expr("a.player_id AS subject_id"),
-            F.expr("b.player_id AS object_id"),
-            F.expr("(a.team_abbreviation = b.team_abbreviation) IS TRUE AS same_team"),
+        meetings(details, ["pts"])
+        .groupBy("subject_id", "object_id", "same_team")
+        .agg(
+            F.count("*").alias("num_games"),
+            F.sum("subject_pts").alias("subject_points"),
+            F.sum("object_pts").alias("object_points"),
         )
-        .agg(*totals)
         .withColumn("edge_type", F.expr("if(same_team, 'shares_team', 'plays_against')"))
         .drop("same_team")
     )

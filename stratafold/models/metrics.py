@@ -69,6 +69,18 @@ class ArrayModel(ABC):
             table.replace_partitions(rows, [month], {LOADED_THROUGH: day.isoformat()})
         return table
 
+    def restate(self, warehouse: Warehouse, events: DataFrame, late_events: DataFrame) -> Table:
+        """Work out again, from the log, the stored months of the entities that have late hits."""
+        table = warehouse.table(self.spec)
+        through, months = self.loaded_through(table), traffic.months(late_events)
+        if through is not None and months:
+            model, month = self._as_stored(table), F.trunc("day", "month").alias(self.arrays.month)
+            touched = model.daily(late_events).select(*self.arrays.keys, month)
+            recent = traffic.through_day(traffic.from_day(events, min(months)), through)
+            daily = model.daily(recent).select("*", month).join(touched, touched.columns, "semi")
+            table.upsert(self.arrays.build(daily, through))
+        return table
+
     def loaded_through(self, table: Table) -> date | None:
         """The last day that the table has taken in; None before the first."""
         mark = table.marks.get(LOADED_THROUGH)
@@ -113,8 +125,8 @@ class UserArrays(ArrayModel):
 
         Counts cannot tell whether they already hold a hit, so the name of the `delivery` is
         recorded together with them and a second run adds nothing. Hits of days that the table has
-        not reached are left to those days' own loads. Distinct counts cannot be added to; have
-        `add_metrics` work those out again.
+        not reached are left to those days' own loads. Distinct counts cannot be added to; those
+        take `restate`.
         """
         table = warehouse.table(self.spec)
         counted, through = table.marks.get(LATE_DELIVERIES, []), self.loaded_through(table)

@@ -26,12 +26,17 @@ def hits(events: DataFrame, *required: str) -> DataFrame:
 
 def on_day(events: DataFrame, day: date) -> DataFrame:
     """The events of one day. Spark passes this to the scan as a range of times."""
-    return events.where(F.expr("CAST(event_time AS DATE)") == day)
+    return events.where(F.to_date("event_time") == day)
+
+
+def from_day(events: DataFrame, day: date) -> DataFrame:
+    """The events from the start of a day on."""
+    return events.where(F.to_date("event_time") >= day)
 
 
 def through_day(events: DataFrame, day: date | None) -> DataFrame:
     """The events up to the end of a day; none for None, the latest day of an empty log."""
-    return events.where(F.expr("CAST(event_time AS DATE)") <= day)
+    return events.where(F.to_date("event_time") <= day)
 
 
 def latest_day(events: DataFrame, *required: str) -> date | None:

@@ -47,6 +47,7 @@ def solve_scores(
 
 
 def _moved(state: DataFrame, keys: Sequence[str], turn: float, step: float) -> DataFrame:
+    """Turn the search `direction`, and step along it. Its `effect` is the system applied to it."""
     direction = f"(residual / diagonal + {turn!r}D * direction)"
     effect = f"(residual - received + {turn!r}D * effect)"
     return state.selectExpr(
@@ -62,6 +63,7 @@ def _moved(state: DataFrame, keys: Sequence[str], turn: float, step: float) -> D
 def _exchange(
     state: DataFrame, keys: Sequence[str], send: Callable[[DataFrame], DataFrame]
 ) -> Staged:
+    """Send the scaled residuals along the links, and total what the next step's length needs."""
     messages = send(state.selectExpr(*keys, "residual / diagonal AS value"))
     own = (F.expr(f"max({name}) AS {name}") for name in _VECTORS)
     received = (

@@ -37,15 +37,16 @@ def member_pairs(
         .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _other")
         .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
     )
-    # The partition count is fixed because adaptive execution would size the tasks by their
-    # input, which is far smaller than the pairs that they produce.
-    tiles = (
-        placed.repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct(*payload, "_block")).alias("_members"))
+    tiles = placed.groupBy(*tile).agg(
+        F.collect_list(F.struct(*payload, "_block")).alias("_members"),
+        F.min(F.xxhash64(member, "_low", "_high")).alias("_minhash"),
     )
+    # Groups with many members in common tend to share their least member hash. Placed side by side,
+    # their repeated pairs meet in one task. The partition count is fixed because adaptive
+    # execution would size the tasks by their input, which is far smaller than the pairs.
     return (
-        tiles.selectExpr("*", "explode(_members) AS a")
+        tiles.repartitionByRange(shuffle_partitions(members.sparkSession), "_minhash", *tile)
+        .selectExpr("*", "explode(_members) AS a")
         .selectExpr("*", "explode(_members) AS b")
         .where(f"a.`{member}` > b.`{member}` AND (_low = _high OR a._block != b._block)")
         .select(*group, "a", "b")

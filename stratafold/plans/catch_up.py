@@ -12,14 +12,6 @@ from stratafold.tables import Table, TableSpec, Warehouse
 
 WebModel = activity.DateListModel | metrics.ArrayModel
 
-WEB_MODELS = (
-    activity.USERS,
-    activity.USER_DEVICES,
-    activity.HOSTS,
-    metrics.USER_ARRAYS,
-    metrics.HOST_ARRAYS,
-)
-
 # One row per finished load. Its marks hold the last logged day of each table.
 LOAD_LOG = TableSpec(
     name="web_load_log",
@@ -32,6 +24,12 @@ LOAD_LOG = TableSpec(
 )
 
 
+def web_models(devices: DataFrame) -> list[WebModel]:
+    """The five models that are loaded daily from the web log."""
+    date_lists = [activity.USERS, activity.user_devices(devices), activity.HOSTS]
+    return [*date_lists, metrics.USER_ARRAYS, metrics.HOST_ARRAYS]
+
+
 def catch_up(
     warehouse: Warehouse,
     events: DataFrame,
@@ -52,33 +50,27 @@ def catch_up(
     backlog = [
         (day, model)
         for day in traffic.days_between(first, last)
-        for model in WEB_MODELS
+        for model in web_models(devices)
         if day.isoformat() > log.marks.get(model.spec.name, "")
     ][:max_loads]
     for day in sorted({day for day, _ in backlog}):
         due = [model for when, model in backlog if when == day]
-        _load_and_log(warehouse, log, events, devices, day, due)
+        _load_and_log(warehouse, log, events, day, due)
     return log.read().where(f"load_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
 def _load_and_log(
-    warehouse: Warehouse,
-    log: Table,
-    events: DataFrame,
-    devices: DataFrame,
-    day: date,
-    models: Sequence[WebModel],
+    warehouse: Warehouse, log: Table, events: DataFrame, day: date, models: Sequence[WebModel]
 ) -> None:
     def load(model: WebModel) -> DataFrame:
-        inputs = {"devices": devices} if isinstance(model, activity.DateListModel) else {}
         table = warehouse.table(model.spec)
         if not table.exists:
-            table = model.seed(warehouse, events, day - timedelta(days=1), **inputs)
+            table = model.seed(warehouse, events, day - timedelta(days=1))
         reached = model.loaded_through(table) or date.min
         if reached > day:
             return log.read(partitions=[])
         if reached < day:
-            table = model.load_day(warehouse, events, day, **inputs)
+            table = model.load_day(warehouse, events, day)
         return model.element_counts(table, day).selectExpr(
             f"DATE '{day}' AS load_date",
             f"'{model.spec.name}' AS table_name",

@@ -4,13 +4,16 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.models import activity, actors, game_facts, graph, metrics, players
+from stratafold.models import actors, game_facts, graph, players
+from stratafold.models.metrics import ArrayModel
 from stratafold.operators.unions import union_all
 from stratafold.parallel import side_by_side
+from stratafold.plans.catch_up import WebModel, web_models
 from stratafold.sources import Sources
 from stratafold.tables import TableSpec, Warehouse
 
@@ -31,7 +34,8 @@ RAW_TABLES = (
 class Periods:
     """The periods that a rebuild covers.
 
-    The type 2 histories stop one period short of their dimension, ready for their next load.
+    The type 2 histories stop one period short of their dimension, ready for their next load. The
+    date lists get the one snapshot of `snapshot_day`, and the monthly arrays cover the whole log.
     """
 
     first_season: int = 1996
@@ -113,13 +117,8 @@ def _game_chains(sources: Sources, warehouse: Warehouse) -> list[list[_Step]]:
 def _web_chains(sources: Sources, warehouse: Warehouse, day: date) -> list[list[_Step]]:
     events, devices = sources.read("web_events"), sources.read("devices")
 
-    def date_lists(model: activity.DateListModel) -> list[_Step]:
-        return [_Step(model.spec, lambda: model.seed(warehouse, events, day, devices))]
+    def load(model: WebModel) -> None:
+        as_of = model.latest_day(events) if isinstance(model, ArrayModel) else day
+        model.seed(warehouse, events, as_of)
 
-    def arrays(model: metrics.ArrayModel) -> list[_Step]:
-        return [_Step(model.spec, lambda: model.seed(warehouse, events, model.latest_day(events)))]
-
-    return [
-        *map(date_lists, (activity.USERS, activity.USER_DEVICES, activity.HOSTS)),
-        *map(arrays, (metrics.USER_ARRAYS, metrics.HOST_ARRAYS)),
-    ]
+    return [[_Step(model.spec, partial(load, model))] for model in web_models(devices)]

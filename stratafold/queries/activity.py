@@ -21,7 +21,7 @@ def users_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_devices_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Advance the stored list of active dates of each user and browser by one day."""
-    return _daily_load(activity.USER_DEVICES, _events(spark, folder), _devices(spark, folder))
+    return _daily_load(_user_devices(spark, folder), _events(spark, folder))
 
 
 def hosts_daily_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +39,13 @@ def late_hits_datelist_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Repair a month of user snapshots that missed late hits, and list the rows that changed."""
     warehouse, events = Warehouse.scratch(spark), _events(spark, folder)
     activity.USERS.backfill(warehouse, events.where(f"NOT {traffic.IS_LATE}"), MONTH_START, DAY)
-    return activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), MONTH_START, DAY)
+    days = traffic.days_between(MONTH_START, DAY)
+    return activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), days)
 
 
 def events_browser_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One hit per user, device and instant, with its browser."""
-    return traffic.browser_hits(_events(spark, folder), _devices(spark, folder))
+    return traffic.browser_hits(_events(spark, folder), Sources(spark, folder).read("devices"))
 
 
 def user_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +55,14 @@ def user_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's per-browser date lists combined into one 32-bit mask."""
-    events, devices = _events(spark, folder), _devices(spark, folder)
-    return engagement.device_masks(activity.USER_DEVICES.snapshots(events, DAY, DAY, devices))
+    snapshot = _user_devices(spark, folder).snapshots(_events(spark, folder), DAY, DAY)
+    return engagement.device_masks(snapshot)
 
 
 def browser_activity_masks(spark: SparkSession, folder: str) -> DataFrame:
     """A 32-bit mask for each browser of each user, which shows where on a day they were active."""
-    events, devices = _events(spark, folder), _devices(spark, folder)
-    return engagement.browser_masks(activity.USER_DEVICES.snapshots(events, DAY, DAY, devices))
+    snapshot = _user_devices(spark, folder).snapshots(_events(spark, folder), DAY, DAY)
+    return engagement.browser_masks(snapshot)
 
 
 def user_engagement_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,17 +101,15 @@ def user_hits_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return audience.hits_per_user_quantiles(_events(spark, folder))
 
 
-def _daily_load(
-    model: activity.DateListModel, events: DataFrame, devices: DataFrame | None = None
-) -> DataFrame:
+def _daily_load(model: activity.DateListModel, events: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(events.sparkSession)
-    model.seed(warehouse, events, DAY - timedelta(days=1), devices)
-    return model.load_day(warehouse, events, DAY, devices).read([DAY])
+    model.seed(warehouse, events, DAY - timedelta(days=1))
+    return model.load_day(warehouse, events, DAY).read([DAY])
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return Sources(spark, folder).read("web_events")
 
 
-def _devices(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources(spark, folder).read("devices")
+def _user_devices(spark: SparkSession, folder: str) -> activity.DateListModel:
+    return activity.user_devices(Sources(spark, folder).read("devices"))

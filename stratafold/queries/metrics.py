@@ -59,6 +59,14 @@ def late_hits_metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return compared.withColumn("outcome", F.expr(outcome)).drop("earlier")
 
 
+def late_hits_host_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate the host months that late hits touch, in stored arrays of on-time hits."""
+    warehouse, events = Warehouse.scratch(spark), _events(spark, folder)
+    on_time, late = events.where(f"NOT {traffic.IS_LATE}"), events.where(traffic.IS_LATE)
+    HOST_ARRAYS.seed(warehouse, on_time, HOST_ARRAYS.latest_day(events))
+    return HOST_ARRAYS.restate(warehouse, events, late).read()
+
+
 def metric_arrays_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The users' monthly arrays summed position by position and turned back into days."""
     events = _events(spark, folder)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.plans.catch_up import WEB_MODELS, catch_up
+from stratafold.plans.catch_up import catch_up, web_models
 from stratafold.plans.rebuild import rebuild
 from stratafold.queries import PERIODS
 from stratafold.sources import Sources
@@ -21,5 +21,5 @@ def web_models_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, sources = Warehouse.scratch(spark), Sources(spark, folder)
     events, devices = sources.read("web_events"), sources.read("devices")
     first, last = PERIODS.snapshot_day, PERIODS.snapshot_day + timedelta(days=2)
-    catch_up(warehouse, events, devices, first, last, max_loads=len(WEB_MODELS) + 2)
+    catch_up(warehouse, events, devices, first, last, max_loads=len(web_models(devices)) + 2)
     return catch_up(warehouse, events, devices, first, last)

@@ -1,9 +1,9 @@
 """The network of players who appear in the same games."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.models.graph import appearances, player_pairs
+from stratafold.models.graph import appearances, meetings
 from stratafold.operators.graph.components import connected_components
 from stratafold.operators.graph.elements import unpack
 from stratafold.operators.graph.equilibrium import solve_scores
@@ -59,25 +59,27 @@ def integrity_problems(details: DataFrame, games: DataFrame, teams: DataFrame) -
 
 def summary(details: DataFrame) -> DataFrame:
     """Each player's numbers of teammates and opponents, and whom they met most in either way."""
-    pairs = player_pairs(details, with_points=False).groupBy("subject_id", "object_id")
+    pairs = meetings(details).groupBy("subject_id", "object_id")
     met = pairs.agg(
-        F.expr("sum(num_games) FILTER (WHERE edge_type = 'shares_team') AS together"),
-        F.expr("sum(num_games) FILTER (WHERE edge_type = 'plays_against') AS against"),
+        F.expr("count_if(same_team) AS together"), F.expr("count_if(NOT same_team) AS against")
     ).selectExpr(
         "stack(2, subject_id, object_id, object_id, subject_id) AS (player_id, other)",
         "together",
         "against",
     )
-    most_met = "(min(struct(-{0}, other)) FILTER (WHERE {0} > 0)).other"
+
+    def most_met(games: str) -> Column:
+        return F.expr(f"min(struct(-{games}, other)) FILTER (WHERE {games} > 0)")["other"]
+
     return (
         met.unionByName(details.select("player_id").distinct(), allowMissingColumns=True)
         .groupBy("player_id")
         .agg(
-            F.expr("count(together) AS teammates"),
-            F.expr("count(against) AS opponents"),
-            F.expr("count(together, against) AS both_ways"),
-            F.expr(most_met.format("together")).alias("top_teammate_id"),
-            F.expr(most_met.format("against")).alias("top_rival_id"),
+            F.expr("count_if(together > 0) AS teammates"),
+            F.expr("count_if(against > 0) AS opponents"),
+            F.expr("count_if(together > 0 AND against > 0) AS both_ways"),
+            most_met("together").alias("top_teammate_id"),
+            most_met("against").alias("top_rival_id"),
         )
     )
 
@@ -128,13 +130,12 @@ def rank(details: DataFrame, damping: float = 0.85, relative_error: float = 5e-4
     group = ["game_id", "namesake_of", "sign"]
     with Links(members, ["player_id"]) as by_player, Links(members, group) as by_group:
 
-        def exchange(values: DataFrame) -> DataFrame:
-            sums = by_player.join(values).groupBy(group).agg(F.sum("value").alias("value"))
-            return by_group.join(sums)
-
         def send(values: DataFrame) -> DataFrame:
-            return exchange(values).selectExpr("player_id", f"{damping}D * sign * value AS value")
+            groups = by_player.join(values).groupBy(group)
+            sums = groups.agg(F.expr(f"{damping}D * sign * sum(value) AS value"))
+            return by_group.join(sums).select("player_id", "value")
 
+        # The sums include a player's own value `own_parts` times; the diagonal cancels that.
         weights = stage(
             by_group.join(members.groupBy(group).count())
             .groupBy("player_id")

@@ -49,9 +49,8 @@ def parse_lines(
     fields, holds a value that does not fit its type or lacks a `required` one. Spark's own
     parser repairs such lines silently, which would let damaged ids into a table.
     """
-    fields = F.col("_fields")
     values = [
-        typed_field(fields[place], kind).alias(name)
+        typed_field(F.get("_fields", place), kind).alias(name)
         for place, (name, kind) in enumerate(columns.items())
     ]
     sound = ["_fields IS NOT NULL", *(f"_record.`{name}` IS NOT NULL" for name in required)]

@@ -15,6 +15,7 @@ NAMES = [text for text in TEXTS if text is not None] + [f"name {n}" for n in ran
 COMMENTS = [None, None, "", "DNP - rest", "dnp", "NWT", 'DND, "sore"\r\nNWT\\', " x\n", "\r"]
 CLOCKS = [None, "", "12:30", "34", "34.000000:07", "0:59.5", "1:02:03", "12:", "n/a", "7\n", "٣"]
 BIG_ID = 2**63 - 1
+HIT_HEADER = "user_id,device_id,host,url,event_time"
 
 
 def odd_tables(seed=7):
@@ -28,6 +29,8 @@ def odd_tables(seed=7):
         "game_details": _with_copies(random, _game_details(random)),
         "web_events": _with_copies(random, _web_events(random)),
         "devices": _rows(random, 14, device_id=[None, *range(1, 7), BIG_ID], browser_type=TEXTS),
+        "team_lines": _lines(random, '1,2,1990,2020,AB,"O""s",1990,"A, b",,9,é,m,c,'),
+        "event_lines": _lines(random, f'{BIG_ID},,h,"/a,b",2023-01-05 17:04:09.25', HIT_HEADER),
     }
 
 
@@ -143,3 +146,15 @@ def _web_events(random):
         if delay is not None and row["event_time"] is not None:
             row["received_at"] = row["event_time"] + timedelta(hours=delay)
     return [*rows, {"host": "guests.example", "event_time": datetime(2023, 2, 9)}]
+
+
+def _lines(random, sound, *others):
+    """Copies of a sound CSV line, most with one character replaced, dropped or added."""
+    texts = [sound, sound, None, "", *others, *others]
+    for place in range(len(sound)):
+        damage = random.choice(["", '"', ",", " ", "9", "00"])
+        texts.append(sound[:place] + damage + sound[place + 1 :])
+    return [
+        {"line_id": number, "file_name": random.choice(["a.csv", "b.csv"]), "raw_line": text}
+        for number, text in enumerate(texts)
+    ]

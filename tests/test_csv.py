@@ -7,13 +7,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from stratafold import Sources, Table
+from stratafold.cli import main
 from stratafold.models import deliveries
 from stratafold.queries import intake
 from stratafold.sources.csv import parse_lines, read_csv, write_csv
 from stratafold.sources.schemas import ddl
+from tests.odd_tables import HIT_HEADER
 from tests.support import duck, frame, in_order, raw_frame, rows_of
 
-HEADER = "user_id,device_id,host,url,event_time"
+
+@pytest.fixture(params=["odd", "sample"])
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_folder")
 
 
 def split_by_hand(line):
@@ -87,24 +92,24 @@ def test_random_lines_parse_as_they_do_by_hand(spark):
     assert rows_of(parse_lines(rows, columns, ["id"]).drop("raw_line")) == in_order(expected)
 
 
-def test_the_team_delivery_loads_as_it_parses_by_hand(spark, sample_folder):
-    lines = duck(sample_folder).sql("FROM team_lines").fetchall()
+def test_the_team_delivery_loads_as_it_parses_by_hand(spark, folder):
+    lines = duck(folder).sql("FROM team_lines").fetchall()
     expected = [(n, *parse_by_hand(line, deliveries.TEAM_FIELDS, "team_id")) for n, line in lines]
-    assert rows_of(intake.teams_csv_load(spark, sample_folder)) == in_order(expected)
+    assert rows_of(intake.teams_csv_load(spark, folder)) == in_order(expected)
 
 
-def test_the_hit_delivery_loads_as_it_parses_by_hand(spark, sample_folder):
+def test_the_hit_delivery_loads_as_it_parses_by_hand(spark, folder):
     expected = [
         (number, file, *parse_by_hand(line, deliveries.HIT_FIELDS, "event_time"))
-        for number, file, line in duck(sample_folder).sql("FROM event_lines").fetchall()
-        if line != HEADER
+        for number, file, line in duck(folder).sql("FROM event_lines").fetchall()
+        if line != HIT_HEADER
     ]
-    assert rows_of(intake.events_csv_load(spark, sample_folder)) == in_order(expected)
+    assert rows_of(intake.events_csv_load(spark, folder)) == in_order(expected)
 
 
 def test_no_file_is_loaded_twice_after_a_stop_between_the_tables(spark, warehouse, monkeypatch):
     def files(*names):
-        texts = [HEADER, "1,2,h,/,2023-01-05 00:00:00", "1,2,h,/,never"]
+        texts = [HIT_HEADER, "1,2,h,/,2023-01-05 00:00:00", "1,2,h,/,never"]
         rows = [{"file_name": name, "raw_line": text} for name in names for text in texts]
         numbered = [{"line_id": number, **row} for number, row in enumerate(rows)]
         return raw_frame(spark, "event_lines", numbered)
@@ -143,3 +148,11 @@ def test_a_malformed_file_leaves_the_table_as_it_was(spark, warehouse, tmp_path,
         with pytest.raises(Py4JJavaError):
             deliveries.load_csv_folder(warehouse, "devices", f"{tmp_path}/{number}.csv")
     assert warehouse.table(table.spec).version == 1
+
+
+def test_the_command_line_turns_a_headerless_file_into_a_raw_table(spark, tmp_path):
+    (tmp_path / "teams.csv").write_bytes(b'3,7,1990,2020,AB,Owls,1990,"A, b",Barn,,o,m,c,\r\n' * 2)
+    command = ["read-csv", "teams", f"{tmp_path}/teams.csv", "--no-header", "--crlf"]
+    main(["--output", f"{tmp_path}/teams.parquet", *command])
+    team = (7, 3, 1990, 2020, "AB", "Owls", 1990, "A, b", "Barn", None, "o", "m", "c", None)
+    assert rows_of(Sources(spark, str(tmp_path)).read("teams")) == [team, team]

@@ -8,8 +8,8 @@ import pytest
 
 from stratafold import Sources, Table, Warehouse, catalog
 from stratafold.cli import main
-from stratafold.models import activity, metrics, players
-from stratafold.plans.catch_up import LOAD_LOG, catch_up
+from stratafold.models import activity, metrics, players, traffic
+from stratafold.plans.catch_up import LOAD_LOG, catch_up, web_models
 from stratafold.plans.rebuild import rebuild
 from stratafold.queries import sql_definitions
 from stratafold.sources import SchemaMismatch
@@ -109,3 +109,22 @@ def test_catching_up_survives_stops_at_a_table_and_at_the_log(spark, warehouse,
     hosts = metrics.HOST_ARRAYS
     stored = warehouse.table(hosts.spec).read()
     assert rows_of(stored) == rows_of(hosts.spec.conform(hosts.rows(events, last)))
+
+
+def test_after_late_hits_every_web_table_equals_a_rebuild(spark, warehouse, odd_folder):
+    events, devices = map(Sources(spark, odd_folder).read, ("web_events", "devices"))
+    seeded, loaded = date(2023, 1, 30), date(2023, 1, 31)
+    catch_up(warehouse, events.where(f"NOT {traffic.IS_LATE}"), devices, loaded, loaded)
+    for since in ("2023-01-20", "2022-01-01"):
+        main(["late-hits", since, "--sources", odd_folder, "--warehouse", warehouse.path])
+    for model in web_models(devices):
+        if isinstance(model, metrics.ArrayModel):
+            expected = model.spec.conform(model.rows(events, loaded))
+        else:
+            expected = model.snapshots(events, seeded, loaded)
+        assert rows_of(warehouse.table(model.spec).read()) == rows_of(expected)
+
+
+def test_the_command_line_reports_a_refused_load(warehouse, odd_folder):
+    with pytest.raises(SystemExit, match="no version as of 2021"):
+        main(["late-credits", "2021", "--sources", odd_folder, "--warehouse", warehouse.path])

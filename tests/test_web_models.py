@@ -32,12 +32,13 @@ def recent_events(spark, odd_folder):
     return Sources(spark, odd_folder).read("web_events").where(f"event_time >= '{DAYS[0]}'")
 
 
-@pytest.mark.parametrize("model", [activity.USERS, activity.USER_DEVICES], ids=["users", "devices"])
-def test_daily_date_lists_equal_their_backfill(spark, warehouse, odd_folder, recent_events, model):
+@pytest.mark.parametrize("by_browser", [False, True])
+def test_daily_lists_equal_their_backfill(spark, warehouse, odd_folder, recent_events, by_browser):
     devices = Sources(spark, odd_folder).read("devices")
+    model = activity.user_devices(devices) if by_browser else activity.USERS
     for day in (*DAYS, DAYS[1]):
-        table = model.load_day(warehouse, recent_events, day, devices)
-    rebuilt = model.snapshots(recent_events, DAYS[0], DAYS[-1], devices)
+        table = model.load_day(warehouse, recent_events, day)
+    rebuilt = model.snapshots(recent_events, DAYS[0], DAYS[-1])
     assert rows_of(table.read()) == rows_of(rebuilt)
     assert model.loaded_through(table) == DAYS[-1]
 
@@ -82,8 +83,9 @@ def test_a_delivery_of_late_hits_is_counted_once(spark, warehouse):
 def test_repaired_date_lists_equal_a_rebuild_and_stay_so(spark, warehouse, odd_folder):
     events, span = Sources(spark, odd_folder).read("web_events"), (january(16), january(18))
     activity.USERS.backfill(warehouse, events.where(f"NOT {traffic.IS_LATE}"), *span)
-    assert not activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), *span).isEmpty()
-    assert activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), *span).isEmpty()
+    days = traffic.days_between(*span)
+    assert not activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), days).isEmpty()
+    assert activity.USERS.repair(warehouse, events.where(traffic.IS_LATE), days).isEmpty()
     stored = warehouse.table(activity.USERS.spec).read()
     assert rows_of(stored) == rows_of(activity.USERS.snapshots(events, *span))
 
