@@ -129,14 +129,19 @@ def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
     return PLAYS_ON.pack(spells.withColumn("edge_type", F.lit("plays_on")), "player_id", "team_id")
 
 
-def meetings(details: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """Each two players of a game once, with `same_team` and either side's `measures`.
+def named_appearances(details: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """The appearances that can meet others: those with a name."""
+    lines = appearances(details, ["team_abbreviation", "player_name", *measures])
+    return lines.where("player_name IS NOT NULL")
+
 
-    The subject is the player with the larger id. Lines without a name, or with the same name,
-    do not meet: they may be one person under two ids.
+def meetings(named: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Each two `named` appearances of a game once, with `same_team` and either one's `measures`.
+
+    The subject is the player with the larger id. Lines with the same name do not meet: they may
+    be one person under two ids.
     """
-    lines = appearances(details, ["team_abbreviation", "player_name", *measures])
-    pairs = member_pairs(lines.where("player_name IS NOT NULL"), ["game_id"], "player_id")
+    pairs = member_pairs(named, ["game_id"], "player_id")
     return pairs.where("a.player_name != b.player_name").selectExpr(
         "a.player_id AS subject_id",
         "b.player_id AS object_id",
@@ -149,7 +154,7 @@ def meetings(details: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 def player_pairs(details: DataFrame) -> DataFrame:
     """The games and points of each two players, as teammates and as opponents."""
     return (
-        meetings(details, ["pts"])
+        meetings(named_appearances(details, ["pts"]), ["pts"])
         .groupBy("subject_id", "object_id", "same_team")
         .agg(
             F.count("*").alias("num_games"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.operators.joins import lookup
+from stratafold.operators.joins import with_group_totals
 from stratafold.scratch import Staged, stage, stage_with_totals
 
 
@@ -24,11 +24,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         graph.folder.discard()
         graph, passes = contracted, passes + 1
 
-    labels = stage(labels)
-    components = labels.groupBy("label").agg(
-        F.min("id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup(labels, components, ["label"]).drop("label")
+    totals = {("label",): ["min(id) AS component_id", "count(*) AS component_size"]}
+    return with_group_totals(stage(labels), totals).drop("label")
 
 
 def _simplified(edges: DataFrame) -> Staged:

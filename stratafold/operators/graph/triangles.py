@@ -3,18 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.operators.joins import with_group_totals
+from stratafold.operators.unions import union_all
 from stratafold.scratch import stage
 
 
-def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def triangle_counts(
+    vertices: DataFrame, edges: DataFrame, crowds: DataFrame | None = None
+) -> DataFrame:
     """The `degree` and number of `triangles` of each vertex `id`.
 
-    `edges` has each undirected link once, as `src` and `dst`. Every link is pointed at its
-    better-connected end, so a hub lists almost nobody and no list exceeds the square root of
-    twice the number of links. A triangle is then found once, by intersecting the lists at the
-    two ends of a link, and the pairs of a vertex's neighbours are never formed.
+    `edges` has each undirected link once, as `src` and `dst`. `crowds` stands for links that are
+    too many to list: it puts an `id` into at most one `crowd` and a `part` of that, and any two
+    members of a crowd are linked unless they are in the same part.
+    """
+    tallies = [vertices.selectExpr("id", "0L AS degree", "0L AS triangles")]
+    if crowds is None:
+        edges = stage(edges)
+    else:
+        edges = stage(_beyond_crowds(edges, crowds))
+        tallies += [_one_side_in_a_crowd(edges), _within_crowds(edges, crowds)]
+    totals = union_all([*tallies, _listed(edges)]).groupBy("id")
+    return totals.agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+
+
+def _listed(edges: DataFrame) -> DataFrame:
+    """The degrees and triangles that the listed links make by themselves.
+
+    Every link is pointed at its better-connected end, so a hub lists almost nobody and no list
+    exceeds the square root of twice the number of links. A triangle is then found once, by
+    intersecting the lists at the two ends of a link.
     """
-    edges = stage(edges)
     ends = edges.selectExpr("explode(array(src, dst)) AS id")
     degrees = stage(ends.groupBy("id").agg(F.count("*").alias("degree")))
     upward = "(src_degree, src) < (dst_degree, dst)"
@@ -31,9 +50,47 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .selectExpr("size(tops) AS found", "posexplode(array(low, middle) || tops) AS (place, id)")
         .selectExpr("id", "0L AS degree", "if(place < 2, found, 1) AS triangles")
     )
-    return (
-        corners.union(degrees.selectExpr("id", "degree", "0"))
-        .union(vertices.selectExpr("id", "0L", "0"))
-        .groupBy("id")
-        .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+    return corners.union(degrees.selectExpr("id", "degree", "0 AS triangles"))
+
+
+def _beyond_crowds(edges: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The links that no crowd implies, with the crowd and part of either end."""
+    seats = crowds.select("id", F.struct("crowd", "part"))
+    for end in ("src", "dst"):
+        edges = edges.join(seats.toDF(end, f"{end}_in"), end, "left")
+    return edges.where("(src_in.crowd = dst_in.crowd AND src_in.part != dst_in.part) IS NOT TRUE")
+
+
+def _one_side_in_a_crowd(edges: DataFrame) -> DataFrame:
+    """Triangles of an apex with listed links to two members of a crowd, in different parts."""
+    both_ways = "stack(2, src, dst, dst_in, dst, src, src_in) AS (apex, id, seat)"
+    spokes = edges.selectExpr(both_ways).where("seat IS NOT NULL").select("apex", "id", "seat.*")
+    spokes = with_group_totals(
+        stage(spokes),
+        {
+            ("apex", "crowd"): ["count(*) AS in_crowd"],
+            ("apex", "crowd", "part"): ["count(*) AS in_part"],
+        },
+    ).selectExpr("apex", "id", "0L AS degree", "in_crowd - in_part AS triangles")
+    apexes = spokes.groupBy(F.col("apex").alias("id"), "degree")
+    return spokes.drop("apex").union(apexes.agg(F.expr("sum(triangles) DIV 2")))
+
+
+def _within_crowds(edges: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The implied links, and the triangles that have at least two of them as sides.
+
+    The third side is implied as well, or else is an `inner` link: a listed one inside a part.
+    """
+    inner_ends = edges.where("src_in = dst_in").selectExpr("explode(array(src, dst)) AS id")
+    inner = inner_ends.groupBy("id").agg(F.count("*").alias("inner"))
+    members = stage(crowds.join(inner, "id", "left").fillna({"inner": 0}))
+    by_part = ["count(*) AS part_size", "sum(inner) AS part_inner"]
+    by_crowd = ["count(*) AS size", "sum(part_size) AS squares", "sum(inner) AS crowd_inner"]
+    members = stage(with_group_totals(members, {("crowd", "part"): by_part}))
+    members = with_group_totals(members, {("crowd",): by_crowd})
+
+    across_parts = "(degree * degree - (squares - part_size * part_size)) DIV 2"
+    inside_other_parts = "(crowd_inner - part_inner) DIV 2"
+    return members.selectExpr("*", "size - part_size AS degree").selectExpr(
+        "id", "degree", f"{across_parts} + {inside_other_parts} + inner * degree AS triangles"
     )

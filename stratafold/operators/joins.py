@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 that was just aggregated by the join key does not, so those joins go through this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,20 @@ def lookup(
     return joined.drop(LANE, *theirs.values())
 
 
+def with_group_totals(
+    rows: DataFrame, totals: Mapping[tuple[str, ...], Sequence[str]]
+) -> DataFrame:
+    """Give each row named SQL aggregates over its groups, listed by the groups' non-null keys.
+
+    A window would do the same by gathering each group in one task. `rows` is read once for every
+    grouping and once more, so it should be stored.
+    """
+    result = rows
+    for keys, aggregates in totals.items():
+        result = lookup(result, rows.groupBy(*keys).agg(*map(F.expr, aggregates)), keys)
+    return result
+
+
 class Links:
     """Distinct rows that an iterative job joins again and again on the same keys.
 

@@ -1,13 +1,15 @@
-"""Co-occurrence pairs, for the jobs whose very result is one row per pair."""
+"""Co-occurrence pairs, and setting aside the groups that have too many of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.scratch import stage, stage_with_totals
 from stratafold.session import shuffle_partitions
 
 BLOCK_SIZE = 256
+CROWD_SIZE = 512
 
 
 def member_pairs(
@@ -51,3 +53,24 @@ def member_pairs(
         .where(f"a.`{member}` > b.`{member}` AND (_low = _high OR a._block != b._block)")
         .select(*group, "a", "b")
     )
+
+
+def split_crowds(
+    members: DataFrame, group: Sequence[str], member: str, crowd_size: int = CROWD_SIZE
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split `members` into the rows of ordinary groups and those of crowds, if there are any.
+
+    A crowd is a group above `crowd_size` that is the largest group of each of its members. Crowds
+    therefore share nobody, which lets a job reason about them by counting instead of pairing.
+    """
+    members, group = stage(members), list(group)
+    sizes = members.groupBy(group).agg(F.count("*").alias("_size"))
+    large = stage_with_totals(sizes.where(F.col("_size") > crowd_size), groups="count(*)")
+    if not large.totals["groups"]:
+        return members, None
+    standing = F.struct("_size", *group)
+    seats = members.join(large.rows, group)
+    largest = stage(seats.groupBy(member).agg(F.max(standing).alias("_largest")))
+    loyal = largest.groupBy("_largest").count().where("count = _largest._size")
+    crowds = stage(loyal.select("_largest.*"))
+    return members.join(crowds, group, "left_anti"), stage(members.join(crowds, group, "left_semi"))

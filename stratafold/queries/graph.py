@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratafold.models import graph
 from stratafold.operators.graph.elements import unpack
 from stratafold.queries import PERIODS
-from stratafold.reports import player_network
+from stratafold.reports import player_contacts, player_network
 from stratafold.sources import Sources
 from stratafold.tables import Warehouse
 
@@ -64,7 +64,7 @@ def graph_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_network_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's teammates and opponents, closest teammate and most frequent rival."""
-    return player_network.summary(_details(spark, folder))
+    return player_contacts.summary(_details(spark, folder))
 
 
 def teammate_triangles(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stratafold.operators.graph.communities import propagate_labels
 from stratafold.operators.graph.distances import hops_from
-from stratafold.operators.joins import lookup
+from stratafold.operators.joins import lookup, with_group_totals
 from stratafold.operators.pairs import member_pairs
 from stratafold.scratch import stage
 
@@ -38,8 +38,8 @@ def distances_from_busiest(credits: DataFrame) -> DataFrame:
 def communities(credits: DataFrame, steps: int = 10) -> DataFrame:
     """Every actor's community by label propagation over shared films, and its size."""
     labels = propagate_labels(_actors(credits), _casts(credits), steps)
-    sized = lookup(labels, labels.groupBy("label").count(), ["label"])
-    return sized.selectExpr("member AS actor", "label AS community", "count AS community_size")
+    sized = with_group_totals(labels, {("label",): ["count(*) AS community_size"]})
+    return sized.selectExpr("member AS actor", "label AS community", "community_size")
 
 
 def _actors(credits: DataFrame) -> DataFrame:

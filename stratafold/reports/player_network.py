@@ -1,15 +1,15 @@
 """The network of players who appear in the same games."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.models.graph import appearances, meetings
+from stratafold.models.graph import appearances, named_appearances
 from stratafold.operators.graph.components import connected_components
 from stratafold.operators.graph.elements import unpack
 from stratafold.operators.graph.equilibrium import solve_scores
 from stratafold.operators.graph.triangles import triangle_counts
 from stratafold.operators.joins import Links, lookup
-from stratafold.operators.pairs import member_pairs
+from stratafold.operators.pairs import CROWD_SIZE, member_pairs, split_crowds
 from stratafold.scratch import stage
 
 _ROSTER = ["game_id", "team_abbreviation"]
@@ -57,42 +57,22 @@ def integrity_problems(details: DataFrame, games: DataFrame, teams: DataFrame) -
     )
 
 
-def summary(details: DataFrame) -> DataFrame:
-    """Each player's numbers of teammates and opponents, and whom they met most in either way."""
-    pairs = meetings(details).groupBy("subject_id", "object_id")
-    met = pairs.agg(
-        F.expr("count_if(same_team) AS together"), F.expr("count_if(NOT same_team) AS against")
-    ).selectExpr(
-        "stack(2, subject_id, object_id, object_id, subject_id) AS (player_id, other)",
-        "together",
-        "against",
-    )
-
-    def most_met(games: str) -> Column:
-        return F.expr(f"min(struct(-{games}, other)) FILTER (WHERE {games} > 0)")["other"]
-
-    return (
-        met.unionByName(details.select("player_id").distinct(), allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(
-            F.expr("count_if(together > 0) AS teammates"),
-            F.expr("count_if(against > 0) AS opponents"),
-            F.expr("count_if(together > 0 AND against > 0) AS both_ways"),
-            most_met("together").alias("top_teammate_id"),
-            most_met("against").alias("top_rival_id"),
-        )
-    )
+def teammate_triangles(details: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Each player's teammates, the pairs of those who were teammates too, and their share.
 
-
-def teammate_triangles(details: DataFrame) -> DataFrame:
-    """Each player's teammates, the pairs of those who were teammates too, and their share."""
+    A roster of more than `crowd_size` players is counted instead of paired, with the same result.
+    """
+    ordinary, crowds = split_crowds(_rosters(details), _ROSTER, "player_id", crowd_size)
+    if crowds is not None:
+        crowds = crowds.select("player_id", F.struct(*_ROSTER), "player_name")
+        crowds = crowds.toDF("id", "crowd", "part")
     links = (
-        member_pairs(_rosters(details), _ROSTER, "player_id")
+        member_pairs(ordinary, _ROSTER, "player_id")
         .where("a.player_name != b.player_name")
         .selectExpr("a.player_id AS src", "b.player_id AS dst")
         .distinct()
     )
-    return triangle_counts(details.selectExpr("player_id AS id"), links).selectExpr(
+    return triangle_counts(details.selectExpr("player_id AS id"), links, crowds).selectExpr(
         "id AS player_id",
         "degree",
         "triangles",
@@ -155,8 +135,7 @@ def rank(details: DataFrame, damping: float = 0.85, relative_error: float = 5e-4
 
 
 def _rosters(details: DataFrame) -> DataFrame:
-    listed = appearances(details, ["team_abbreviation", "player_name"])
-    return listed.where("team_abbreviation IS NOT NULL AND player_name IS NOT NULL")
+    return named_appearances(details).where("team_abbreviation IS NOT NULL")
 
 
 def _signed_groups(named: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """The paths taken when a key is hot or a side is too large to broadcast give the same rows."""
 
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from stratafold import Sources
 from stratafold.operators.joins import Links, lookup
-from stratafold.operators.pairs import member_pairs
+from stratafold.operators.pairs import member_pairs, split_crowds
 from stratafold.operators.skew import HotKeys
 from stratafold.parallel import side_by_side
 from stratafold.queries import all_queries, sql_definitions
+from stratafold.reports import player_contacts, player_network
 from stratafold.scratch import stage
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, frame, in_order, rows_of, write_sources
@@ -66,6 +69,51 @@ def test_tiles_give_every_pair_of_a_large_group_once(spark):
     assert rows_of(pairs.selectExpr("team", "a.id AS high", "b.id AS low")) == in_order(expected)
 
 
+def test_a_large_group_is_a_crowd_unless_it_overlaps_a_larger_one(spark):
+    groups = dict(largest=range(9), overlapping=range(8, 14), apart=range(20, 25), small=[0])
+    rows = [(group, member) for group, members in groups.items() for member in members]
+    members = frame(spark, "team string, id int", rows)
+    ordinary, crowds = split_crowds(members, ["team"], "id", crowd_size=3)
+    assert {team for team, _ in rows_of(crowds)} == {"largest", "apart"}
+    assert {team for team, _ in rows_of(ordinary)} == {"overlapping", "small"}
+
+
+@pytest.mark.parametrize(("names", "sides"), [("ab", "XY"), ("abcdefgh", "XXY"), ("aabc", "WXYZ")])
+def test_counting_crowds_gives_the_same_network_as_pairing_them(spark, tmp_path, names, sides):
+    random = Random(names)
+    games = [range(30), range(30, 52), range(45, 58)]
+    games += [random.sample(range(64), random.randrange(2, 7)) for _ in range(40)]
+    lines = [
+        {"game_id": game, "team_id": 1, "player_id": player}
+        | {"player_name": random.choice([None, *names * 4])}
+        | {"team_abbreviation": random.choice([None, *sides * 4])}
+        for game, players in enumerate(games)
+        for player in players
+    ]
+    folder = write_sources(tmp_path, game_details=lines)
+    reports = {
+        "player_network_summary": player_contacts.summary,
+        "teammate_triangles": player_network.teammate_triangles,
+    }
+
+    def compare(name):
+        result = reports[name](Sources(spark, folder).read("game_details"), crowd_size=3)
+        assert_matches_sql(result, sql_definitions()[name], folder)
+
+    side_by_side(spark, compare, list(reports))
+
+
+def test_a_game_with_billions_of_pairs_is_counted(spark):
+    side = 40_000
+    details = spark.range(2 * side).selectExpr(
+        "1 AS game_id", "string(id % 2) team_abbreviation", "id player_id", "string(id) player_name"
+    )
+    summary = player_contacts.summary(details).where("player_id > 1").drop("player_id")
+    assert rows_of(summary.distinct()) == [(side - 1, side, 0, 0, 1), (side - 1, side, 0, 1, 0)]
+    triangles = player_network.teammate_triangles(details).drop("player_id")
+    assert rows_of(triangles.distinct()) == [(side - 1, (side - 1) * (side - 2) // 2, 1.0)]
+
+
 def compare_all(spark, names, folder):
     def compare(name):
         assert_matches_sql(all_queries()[name](spark, folder), sql_definitions()[name], folder)
