@@ -75,7 +75,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_season(spark: SparkSession, args: Namespace) -> None:
     """Advance the player dimension and its history by one season."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     seasons = Sources(spark, args.sources).read("player_seasons")
     snapshot = players.load_season(warehouse, seasons, args.season).read([args.season])
     players.PLAYERS_SCD.load(warehouse, players.states(snapshot), args.season)
@@ -83,7 +83,7 @@ def _load_season(spark: SparkSession, args: Namespace) -> None:
 
 def _load_year(spark: SparkSession, args: Namespace) -> None:
     """Advance the actor dimension and its history by one year."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     credits = Sources(spark, args.sources).read("actor_films")
     snapshot = actors.load_year(warehouse, credits, args.year).read([args.year])
     actors.ACTORS_SCD.load(warehouse, snapshot, args.year)
@@ -92,13 +92,13 @@ def _load_year(spark: SparkSession, args: Namespace) -> None:
 def _add_pairs(spark: SparkSession, args: Namespace) -> None:
     """Add a finished season to the teammate and opponent edges."""
     details, games = map(Sources(spark, args.sources).read, ("game_details", "games"))
-    graph.add_season_pairs(Warehouse(spark, args.warehouse), details, games, args.season)
+    graph.add_season_pairs(_warehouse(spark, args), details, games, args.season)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a range of days into all web models, resuming where the last run stopped."""
     events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return catch_up(warehouse, events, devices, args.first, args.last, args.max_loads)
 
 
@@ -106,19 +106,19 @@ def _late_hits(spark: SparkSession, args: Namespace) -> None:
     """Repair all web models for the late hits that were received since a day."""
     events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
     late = events.where(f"{traffic.IS_LATE} AND received_at >= TIMESTAMP_NTZ '{args.since}'")
-    absorb_late_hits(Warehouse(spark, args.warehouse), events, devices, late)
+    absorb_late_hits(_warehouse(spark, args), events, devices, late)
 
 
 def _late_credits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restate a stored version of the actor history for credits that came late."""
     credits = Sources(spark, args.sources).read("actor_films")
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return actors.restate_history(warehouse, credits, args.first_year, args.as_of)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in an inbox."""
-    warehouse, sources = Warehouse(spark, args.warehouse), Sources(spark, args.sources)
+    warehouse, sources = _warehouse(spark, args), Sources(spark, args.sources)
     every = args.every
     rows = read_inbox(spark, STREAM_SOURCES[args.job], args.inbox, args.files_per_batch)
     jobs = {
@@ -134,7 +134,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small files, and print the folders that no table uses any more."""
-    for table in catalog.stored_tables(Warehouse(spark, args.warehouse)):
+    for table in catalog.stored_tables(_warehouse(spark, args)):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -142,7 +142,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the stored tables."""
-    catalog.register_views(Warehouse(spark, args.warehouse))
+    catalog.register_views(_warehouse(spark, args))
     return spark.sql(args.statement)
 
 
@@ -151,10 +151,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.sources)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, bucketed=not args.no_buckets)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stratafold", description=__doc__)
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=20, help="rows of the result to show otherwise")
+    parser.add_argument("--no-buckets", action="store_true", help="keep out of Spark's catalog")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *folders: str) -> ArgumentParser:

@@ -79,16 +79,30 @@ _FROM_GAME = {
 }
 
 
-def facts(
-    details: DataFrame, games: DataFrame, columns: Sequence[str] = tuple(GAME_FACTS.columns)
-) -> DataFrame:
-    """The facts of all known games, each from the greatest of its box-score lines.
+class FactView(NamedTuple):
+    """The fact table as derived from the raw tables on demand. Reports take it like a stored one.
 
-    Naming only the needed `columns` narrows the scan and both shuffles; Spark cannot prune
-    through the choice of the greatest line by itself.
+    Spark cannot prune columns through the choice of the greatest line, so the wanted ones are
+    named first. That narrows the scan and both shuffles.
     """
-    needed = {_FROM_LINE[name].source for name in columns if name in _FROM_LINE}
-    return describe_lines(greatest_rows(details, GRAIN, sorted(needed)), games, columns)
+
+    details: DataFrame
+    games: DataFrame
+
+    def select(self, *columns: str) -> DataFrame:
+        """The `columns` of the facts of all known games, each from the greatest of its lines."""
+        needed = {_FROM_LINE[name].source for name in columns if name in _FROM_LINE}
+        lines = greatest_rows(self.details, GRAIN, sorted(needed))
+        return describe_lines(lines, self.games, columns)
+
+
+Facts = DataFrame | FactView
+
+
+def unprefixed(facts: Facts, dimensions: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    """Some columns of the facts, under their names without `dim_` and `m_`."""
+    columns = [*(f"dim_{name}" for name in dimensions), *(f"m_{name}" for name in measures)]
+    return facts.select(*columns).toDF(*dimensions, *measures)
 
 
 def describe_lines(lines: DataFrame, games: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,5 +127,5 @@ def daily_appearances(details: DataFrame, games: DataFrame) -> DataFrame:
 def load(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Table:
     """Replace the fact table."""
     table = warehouse.table(GAME_FACTS)
-    table.replace(facts(details, games))
+    table.replace(FactView(details, games).select(*GAME_FACTS.columns))
     return table

@@ -154,7 +154,7 @@ def meetings(named: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 def player_pairs(details: DataFrame) -> DataFrame:
     """The games and points of each two players, as teammates and as opponents."""
     return (
-        meetings(named_appearances(details, ["pts"]), ["pts"])
+        meetings(stage(named_appearances(details, ["pts"])), ["pts"])
         .groupBy("subject_id", "object_id", "same_team")
         .agg(
             F.count("*").alias("num_games"),

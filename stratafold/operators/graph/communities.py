@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.operators.joins import Links
-from stratafold.operators.pairs import member_pairs
-from stratafold.scratch import stage, stage_with_totals
+from stratafold.operators.joins import Links, lookup
+from stratafold.operators.pairs import large_groups, member_pairs
+from stratafold.scratch import stage
 
 LARGEST_PAIRED_GROUP = 64
 STEPS_PER_STAGE = 5
@@ -26,12 +26,10 @@ def propagate_labels(
     Small groups become weighted links once. Larger ones are never paired: their votes are
     tallied per label, with exactly the same outcome.
     """
-    sizes = memberships.groupBy("group").count().where(f"count > {largest_paired_group}")
-    large = stage_with_totals(sizes.select("group"), groups="count(*)")
     crowds = None
-    if large.totals["groups"]:
-        crowds = _Crowds(stage(memberships.join(large.rows, "group", "left_semi")))
-        memberships = memberships.join(large.rows, "group", "left_anti")
+    if (large := large_groups(memberships, ["group"], largest_paired_group)) is not None:
+        crowds = _Crowds(stage(lookup(memberships, large, ["group"], "left_semi")))
+        memberships = lookup(memberships, large, ["group"], "left_anti")
 
     labels = members.selectExpr("member", "member AS label")
     with Links(stage(_ballots(members, memberships)), ["voter"]) as ballots:
@@ -82,11 +80,9 @@ class _Crowds:
         place = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("votes"), "label"))
         leading = stage(tallies.withColumn("place", place).where("place <= 2"))
 
-        favourites = self._circles.join(leading, "circle").selectExpr("member", "label", "0")
+        favourites = lookup(self._circles, leading, ["circle"], "inner")
         own = self._circles.join(labels, "member").selectExpr("member", "label", "-own_votes")
-        return (
-            _summed(votes.union(favourites).union(own), "member")
-            .join(self._circles, "member", "left")
-            .join(tallies.withColumnRenamed("votes", "crowd"), ["circle", "label"], "left")
-            .selectExpr("member", "label", "votes + coalesce(crowd, 0) AS votes")
-        )
+        cast = votes.union(own).union(favourites.selectExpr("member", "label", "0"))
+        candidates = _summed(cast, "member").join(self._circles, "member", "left")
+        counted = lookup(candidates, tallies.toDF("circle", "label", "crowd"), ["circle", "label"])
+        return counted.selectExpr("member", "label", "votes + coalesce(crowd, 0) AS votes")

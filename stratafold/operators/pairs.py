@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.operators.joins import lookup
 from stratafold.scratch import stage, stage_with_totals
 from stratafold.session import shuffle_partitions
 
@@ -12,30 +13,31 @@ BLOCK_SIZE = 256
 CROWD_SIZE = 512
 
 
+def large_groups(members: DataFrame, group: Sequence[str], above: int) -> DataFrame | None:
+    """The groups with more than `above` rows, staged with their `_size`; None if there are none."""
+    sizes = members.groupBy(*group).agg(F.count("*").alias("_size"))
+    large = stage_with_totals(sizes.where(F.col("_size") > above), groups="count(*)")
+    return large.rows if large.totals["groups"] else None
+
+
 def member_pairs(
     members: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each two members of a group once, as structs `a` and `b` with the greater `member` in `a`.
 
-    `members` has one row per group and member; the structs hold its columns outside `group`.
-    A group above `block_size` is hashed into blocks of about that size, and each two blocks form
-    a tile that is shuffled on its own. No task holds more than two blocks of a group at a time,
-    and a huge group is worked on by the whole cluster. Pairs arise after the shuffle, so an
-    aggregation that follows combines them before any is sent anywhere.
+    `members` has one row per group and member, and is read twice, so it should be stored. The
+    structs hold its columns outside `group`. A group above `block_size` is hashed into blocks of
+    about that size, and each two blocks form a tile that is shuffled on its own. No task holds
+    more than two blocks of a group at a time, and a huge group is worked on by the whole cluster.
     """
-    # With the same filter on both of its uses, Spark computes `members` only once.
-    members = members.where(" AND ".join(f"`{name}` IS NOT NULL" for name in group))
     payload = [name for name in members.columns if name not in group]
-    large = (
-        members.groupBy(*group)
-        .agg(F.expr(f"CAST(ceil(count(*) / {block_size}) AS INT) AS _blocks"))
-        .where("_blocks > 1")
-    )
+    blocks = F.lit(1)
+    if (large := large_groups(members, group, block_size)) is not None:
+        members = lookup(members, large, group)
+        blocks = F.expr(f"int(ceil(coalesce(_size, 1) / {block_size}))")
     tile = [*group, "_low", "_high"]
     placed = (
-        members.join(large, list(group), "left")
-        .withColumn("_blocks", F.expr("coalesce(_blocks, 1)"))
-        .withColumn("_block", F.pmod(F.hash(member), "_blocks"))
+        members.withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(member), blocks)})
         .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _other")
         .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
     )
@@ -64,13 +66,12 @@ def split_crowds(
     therefore share nobody, which lets a job reason about them by counting instead of pairing.
     """
     members, group = stage(members), list(group)
-    sizes = members.groupBy(group).agg(F.count("*").alias("_size"))
-    large = stage_with_totals(sizes.where(F.col("_size") > crowd_size), groups="count(*)")
-    if not large.totals["groups"]:
+    if (large := large_groups(members, group, crowd_size)) is None:
         return members, None
     standing = F.struct("_size", *group)
-    seats = members.join(large.rows, group)
+    seats = lookup(members, large, group, "inner")
     largest = stage(seats.groupBy(member).agg(F.max(standing).alias("_largest")))
     loyal = largest.groupBy("_largest").count().where("count = _largest._size")
     crowds = stage(loyal.select("_largest.*"))
-    return members.join(crowds, group, "left_anti"), stage(members.join(crowds, group, "left_semi"))
+    ordinary = lookup(members, crowds, group, "left_anti")
+    return ordinary, stage(lookup(members, crowds, group, "left_semi"))

@@ -38,7 +38,7 @@ def game_facts_checked_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_with_team_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Player names by the number of games in which they were not with their team."""
-    return box_scores.not_with_team_counts(*_details_and_games(spark, folder))
+    return box_scores.not_with_team_counts(_facts(spark, folder))
 
 
 def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_facts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The facts totalled by player and team, by player and season, and by team."""
-    return box_scores.rollup(*_details_and_games(spark, folder))
+    return box_scores.rollup(_facts(spark, folder))
 
 
 def game_facts_scd_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,23 +56,23 @@ def game_facts_scd_lookup(spark: SparkSession, folder: str) -> DataFrame:
     seasons = Sources(spark, folder).read("player_seasons")
     states = players.states(players.snapshots(seasons, PERIODS.first_season, PERIODS.last_season))
     runs = players.PLAYERS_SCD.runs(states, PERIODS.last_season)
-    return box_scores.with_player_history(*_details_and_games(spark, folder), runs)
+    return box_scores.with_player_history(_facts(spark, folder), runs)
 
 
 def team_absence_trends(spark: SparkSession, folder: str) -> DataFrame:
     """How often each team's listed players sit out, per season, at home and away."""
-    return box_scores.absence_trends(*_details_and_games(spark, folder))
+    return box_scores.absence_trends(_facts(spark, folder))
 
 
 def season_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest scorers of each league and season."""
     listed = Sources(spark, folder).read("teams")
-    return box_scores.top_scorers(*_details_and_games(spark, folder), listed)
+    return box_scores.top_scorers(_facts(spark, folder), listed)
 
 
 def player_scoring_form(spark: SparkSession, folder: str) -> DataFrame:
     """Every game played, with the player's rolling mean and streak of games above ten points."""
-    return form.scoring_form(*_details_and_games(spark, folder))
+    return form.scoring_form(_facts(spark, folder))
 
 
 def player_team_stints(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,7 @@ def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def _details_and_games(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     sources = Sources(spark, folder)
     return sources.read("game_details"), sources.read("games")
+
+
+def _facts(spark: SparkSession, folder: str) -> game_facts.FactView:
+    return game_facts.FactView(*_details_and_games(spark, folder))

@@ -7,6 +7,7 @@ from stratafold.models import graph
 from stratafold.operators.graph.elements import unpack
 from stratafold.queries import PERIODS
 from stratafold.reports import player_contacts, player_network
+from stratafold.reports.graph import best_points_by_name, integrity_problems
 from stratafold.sources import Sources
 from stratafold.tables import Warehouse
 
@@ -53,13 +54,14 @@ def graph_player_max_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each player name's best single game, read off the vertices and their outgoing edges."""
     details = _details(spark, folder)
     vertices, edges = graph.player_vertices(details), graph.plays_in_edges(details)
-    return player_network.best_points_by_name(vertices, edges)
+    return best_points_by_name(vertices, edges)
 
 
 def graph_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Edge targets that have no vertex, and vertices that no edge reaches."""
-    tables = map(Sources(spark, folder).read, ("game_details", "games", "teams"))
-    return player_network.integrity_problems(*tables)
+    details, games, teams = map(Sources(spark, folder).read, ("game_details", "games", "teams"))
+    edges = graph.plays_in_edges(details).union(graph.plays_on_edges(details, games))
+    return integrity_problems(graph.vertices(games, details, teams), edges, ["game", "team"])
 
 
 def player_network_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,33 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.models.game_facts import ABSENCE_CODES, GRAIN, facts
+from stratafold.models.game_facts import ABSENCE_CODES, GRAIN, Facts, FactView, unprefixed
 from stratafold.models.players import PLAYERS_SCD
 from stratafold.operators.dedupe import greatest_rows
 from stratafold.operators.joins import lookup
 from stratafold.reports.teams import leagues
 
 
-def _facts(details: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
-    """The fact `columns` without their `dim_` and `m_` prefixes."""
-    return facts(details, games, columns).toDF(*(name.partition("_")[2] for name in columns))
-
-
-def not_with_team_counts(details: DataFrame, games: DataFrame) -> DataFrame:
+def not_with_team_counts(facts: Facts) -> DataFrame:
     """The number of games in which each player name was not with the team, highest first."""
     return (
-        facts(details, games, ["dim_player_name", "dim_not_with_team"])
+        facts.select("dim_player_name", "dim_not_with_team")
         .groupBy("dim_player_name")
         .agg(F.count_if("dim_not_with_team").alias("bailed_num"))
         .orderBy(F.desc("bailed_num"), "dim_player_name")
     )
 
 
-def absence_trends(details: DataFrame, games: DataFrame) -> DataFrame:
+def absence_trends(facts: Facts) -> DataFrame:
     """How often each team's listed players sat out, per season, at home and away."""
-    flags = [f"dim_{name}" for name in ABSENCE_CODES]
     return (
-        _facts(details, games, "dim_team_id", "dim_season", "dim_is_playing_at_home", *flags)
+        unprefixed(facts, ["team_id", "season", "is_playing_at_home", *ABSENCE_CODES])
         .groupBy("team_id", "season", F.col("is_playing_at_home").alias("at_home"))
         .agg(
             F.count("*").alias("listed"),
@@ -39,7 +33,7 @@ def absence_trends(details: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def rollup(details: DataFrame, games: DataFrame) -> DataFrame:
+def rollup(facts: FactView) -> DataFrame:
     """Games, wins, points, rebounds and assists by player and team, player and season, and team.
 
     Two levels can hold a game more than once, so they are first totalled per game. That counts
@@ -47,9 +41,7 @@ def rollup(details: DataFrame, games: DataFrame) -> DataFrame:
     """
     measures = ("pts", "reb", "ast")
     ids = ("game_id", "team_id", "player_id", "season")
-    rows = _facts(
-        details, games, *(f"dim_{name}" for name in (*ids, "won")), *(f"m_{m}" for m in measures)
-    )
+    rows = unprefixed(facts, [*ids, "won"], measures)
     levels = [["player_id", "team_id"], ["player_id", "season", "game_id"], ["team_id", "game_id"]]
     level = """
         CASE WHEN grouping(game_id) = 1 THEN 'player_team'
@@ -67,12 +59,10 @@ def rollup(details: DataFrame, games: DataFrame) -> DataFrame:
     return groups.agg(*(F.sum(name).alias(name) for name in totals))
 
 
-def top_scorers(
-    details: DataFrame, games: DataFrame, teams: DataFrame, places: int = 10
-) -> DataFrame:
+def top_scorers(facts: Facts, teams: DataFrame, places: int = 10) -> DataFrame:
     """The highest scorers of each league and season. Each task sends on only its own leaders."""
     per_team = (
-        _facts(details, games, "dim_team_id", "dim_season", "dim_player_id", "m_pts")
+        unprefixed(facts, ["team_id", "season", "player_id"], ["pts"])
         .where("season IS NOT NULL AND pts IS NOT NULL")
         .groupBy("team_id", "season", "player_id")
         .agg(F.sum("pts").alias("pts"), F.count("*").alias("games"))
@@ -89,9 +79,9 @@ def top_scorers(
     )
 
 
-def with_player_history(details: DataFrame, games: DataFrame, runs: DataFrame) -> DataFrame:
+def with_player_history(facts: Facts, runs: DataFrame) -> DataFrame:
     """Every fact with the run of the type 2 player history that covers its season, or nulls."""
-    rows = _facts(details, games, *(f"dim_{name}" for name in (*GRAIN, "season", "player_name")))
+    rows = unprefixed(facts, [*GRAIN, "season", "player_name"])
     return PLAYERS_SCD.history.label(rows, runs, "season").drop("player_name")
 
 

@@ -16,7 +16,7 @@ def edges(credits: DataFrame) -> DataFrame:
     years = filmed.groupBy("filmid").agg(F.min("film_year").alias("year"))
     casts = lookup(filmed.select("filmid", "actor").distinct(), years, ["filmid"])
     return (
-        member_pairs(casts, ["filmid"], "actor")
+        member_pairs(stage(casts), ["filmid"], "actor")
         .groupBy(F.expr("a.actor AS subject_actor"), F.expr("b.actor AS object_actor"))
         .agg(
             F.count("*").alias("num_films"),

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratafold.models.game_facts import facts
+from stratafold.models.game_facts import Facts, unprefixed
 from stratafold.operators.scan import running_state
 
 
-def scoring_form(
-    details: DataFrame, games: DataFrame, form_games: int = 10, streak_above: int = 10
-) -> DataFrame:
+def scoring_form(facts: Facts, form_games: int = 10, streak_above: int = 10) -> DataFrame:
     """Each scored game with the player's recent mean, career total and run of good games."""
 
     def summarize(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -32,9 +30,8 @@ def scoring_form(
             F.reverse(F.slice(newest_first, 1, form_games)).alias("recent"),
         )
 
-    names = ("player_id", "game_id", "team_id", "game_date")
-    scored = facts(details, games, [*(f"dim_{name}" for name in names), "m_pts"])
-    scored = scored.toDF(*names, "pts").where("game_date IS NOT NULL AND pts IS NOT NULL")
+    listed = unprefixed(facts, ["player_id", "game_id", "team_id", "game_date"], ["pts"])
+    scored = listed.where("game_date IS NOT NULL AND pts IS NOT NULL")
     order = ["game_date", "game_id", "team_id"]
     return running_state(scored, ["player_id"], order, summarize, combine).selectExpr(
         *scored.columns,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stratafold.models.graph import appearances, named_appearances
 from stratafold.operators.graph.components import connected_components
-from stratafold.operators.graph.elements import unpack
 from stratafold.operators.graph.equilibrium import solve_scores
 from stratafold.operators.graph.triangles import triangle_counts
 from stratafold.operators.joins import Links, lookup
@@ -15,48 +14,6 @@ from stratafold.scratch import stage
 _ROSTER = ["game_id", "team_abbreviation"]
 
 
-def best_points_by_name(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The highest `pts` on the outgoing edges of each vertex name, highest and unknown first.
-
-    Edges are reduced to one row per subject before the join, so a hub weighs no more than a leaf.
-    """
-    best = (
-        unpack(edges, {"pts": "int"})
-        .groupBy(F.expr("subject_identifier AS identifier"), F.expr("subject_type AS type"))
-        .agg(F.max("pts").alias("pts"))
-    )
-    return (
-        unpack(vertices, {"player_name": "string"})
-        .join(best, ["identifier", "type"])
-        .groupBy("player_name")
-        .agg(F.max("pts").alias("max_pts"))
-        .orderBy(F.desc_nulls_first("max_pts"), "player_name")
-    )
-
-
-def integrity_problems(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The games and teams that edges reach without a vertex, or that no edge reaches."""
-
-    def evidence(kind: str, listed: DataFrame) -> DataFrame:
-        target = (f"{kind}_id AS id", f"'{kind}' AS type")
-        edges = details.select("player_id", f"{kind}_id").distinct()
-        vertices = listed.selectExpr(*target, "false AS is_edge")
-        return vertices.union(edges.selectExpr(*target, "true AS is_edge"))
-
-    problem = """
-        CASE WHEN bool_and(is_edge) THEN 'missing_vertex'
-             WHEN NOT bool_or(is_edge) THEN 'no_edges'
-        END"""
-    return (
-        evidence("game", games)
-        .union(evidence("team", teams))
-        .groupBy("id", "type")
-        .agg(F.expr(f"{problem} AS problem"), F.count_if("is_edge").alias("edge_count"))
-        .where("problem IS NOT NULL")
-        .selectExpr("CAST(id AS STRING) AS identifier", "type", "problem", "edge_count")
-    )
-
-
 def teammate_triangles(details: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Each player's teammates, the pairs of those who were teammates too, and their share.
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stratafold.operators.graph.communities import propagate_labels
 from stratafold.operators.graph.components import connected_components
@@ -157,3 +158,17 @@ def test_strength_ratings(spark, folder):
     expected = [(*team, wins[team], losses[team], ratings[n]) for team, n in place.items()]
     actual = rows_of(games.team_strength_ratings(spark, folder))
     assert_same_rows(actual, in_order(expected), tolerance=5e-4)
+
+
+def test_iterations_survive_losing_all_that_executors_hold(spark, odd_folder, monkeypatch):
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    write = DataFrameWriter.parquet
+
+    def write_after_a_loss(*args, **options):
+        engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+            engine.blockManager().master().removeRdd(cached, True)
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    test_distances(spark, odd_folder)

@@ -8,10 +8,12 @@ import pytest
 
 from stratafold import Sources, Table, Warehouse, catalog
 from stratafold.cli import main
-from stratafold.models import activity, metrics, players, traffic
+from stratafold.models import activity, game_facts, graph, metrics, players, traffic
 from stratafold.plans.catch_up import LOAD_LOG, catch_up, web_models
 from stratafold.plans.rebuild import rebuild
 from stratafold.queries import sql_definitions
+from stratafold.reports import box_scores, engagement
+from stratafold.reports.graph import best_points_by_name
 from stratafold.sources import SchemaMismatch
 from tests.support import assert_matches_sql, duck, rows_of, write_sources
 
@@ -74,6 +76,21 @@ def test_a_restarted_rebuild_writes_each_table_once_and_right(rebuilt, odd_folde
             assert_matches_sql(table.read(), SQL[CONTENTS[table.spec.name][0]], odd_folder)
 
 
+def test_reports_read_the_stored_tables_as_well_as_derived_ones(rebuilt, odd_folder):
+    def stored(spec):
+        return rebuilt[0].table(spec).read()
+
+    reports = {
+        "not_with_team_counts": box_scores.not_with_team_counts(stored(game_facts.GAME_FACTS)),
+        "team_absence_trends": box_scores.absence_trends(stored(game_facts.GAME_FACTS)),
+        "graph_player_max_points": best_points_by_name(stored(graph.VERTICES), stored(graph.EDGES)),
+        "device_activity_masks": engagement.device_masks(stored(activity.USER_DEVICES)),
+        "user_monthly_trend": engagement.monthly_trend(stored(metrics.USER_ARRAYS.spec)),
+    }
+    for name, report in reports.items():
+        assert_matches_sql(report, SQL[name], odd_folder)
+
+
 def test_the_command_line_carries_on_from_a_rebuild(spark, rebuilt, odd_folder, tmp_path):
     warehouse = ["--warehouse", rebuilt[0].path]
     loads = [

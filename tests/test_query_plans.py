@@ -44,7 +44,7 @@ def test_the_actor_history_never_builds_filmographies(sources):
 
 def test_facts_read_only_the_columns_that_decide_the_wanted_ones(sources):
     details, games = sources.read("game_details"), sources.read("games")
-    plan = physical_plan(game_facts.facts(details, games, ["dim_player_name"]))
+    plan = physical_plan(game_facts.FactView(details, games).select("dim_player_name"))
     assert columns_read(plan) == {*game_facts.GRAIN, "team_abbreviation", "player_name"}
     assert "partial_max" in plan
 
@@ -69,11 +69,10 @@ def test_from_the_second_daily_load_on_the_stored_snapshot_is_not_shuffled(sourc
     assert not [table for table in sources.spark.catalog.listTables() if not table.isTemporary]
 
 
-def test_pairing_deduplicates_the_box_scores_only_once(sources):
-    pairs = graph.player_pairs(sources.read("game_details"))
-    pairs.collect()
-    executed = physical_plan(pairs).partition("== Initial Plan ==")[0]
-    assert executed.count("FileScan") == 1
+def test_ordinary_games_are_paired_from_one_scan_without_a_join(sources):
+    plan = physical_plan(graph.player_pairs(sources.read("game_details")))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
 
 
 def test_intermediate_results_stay_in_the_shared_folder_until_their_scope_ends(spark):

@@ -77,7 +77,7 @@ def test_host_arrays(run, warehouse, sources):
 def test_game_facts(run, warehouse, sources):
     headers = sources.read("games")
     run("game_details", lambda details: games.game_facts(details, headers, warehouse))
-    expected = game_facts.facts(sources.read("game_details"), headers)
+    expected = game_facts.load(warehouse, sources.read("game_details"), headers).read()
     assert rows_of(warehouse.table(games.LIVE_GAME_FACTS).read()) == rows_of(expected)
 
 
