@@ -4,6 +4,7 @@ Scoring then runs in generated code, and a history too short to learn from can g
 stand-in of the same kind.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +16,9 @@ from stratafold.scratch import Staged, stage_with_totals
 
 MIN_EXAMPLES_PER_FEATURE = 10
 
+# Spark sorts NaN above infinity, so one comparison with this rules out both.
+_LARGEST_FINITE = sys.float_info.max
+
 
 def stage_examples(examples: DataFrame) -> Staged:
     """Write rows with features, a `label` and `is_training` once, for fitting and scoring."""
@@ -38,7 +42,7 @@ def fit_probability(examples: Staged, features: Sequence[str], penalty: float) -
 def fit_amount(
     examples: Staged, features: Sequence[str], penalty: float, otherwise: str, **options: object
 ) -> Column:
-    """A `label` that is never negative, by ridge regression or else the column `otherwise`.
+    """A finite `label` of 0 or more, by ridge regression or else the column `otherwise`.
 
     `options` go to MLlib's `GeneralizedLinearRegression`.
     """
@@ -46,7 +50,8 @@ def fit_amount(
     if _can_learn(examples, features):
         learner = GeneralizedLinearRegression(regParam=penalty, **options)
         estimate = _fit(learner, examples, features)
-    return F.expr(f"greatest({estimate}, 0D)")
+    amount = F.expr(estimate).cast("double")
+    return F.when(amount.between(0, _LARGEST_FINITE), amount).otherwise(0.0)
 
 
 def _can_learn(examples: Staged, features: Sequence[str]) -> bool:
@@ -56,6 +61,7 @@ def _can_learn(examples: Staged, features: Sequence[str]) -> bool:
 
 def _fit(learner: GeneralizedLinearRegression, examples: Staged, features: Sequence[str]) -> str:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = learner.fit(assembler.transform(examples.rows.where("is_training")))
+    finite = F.expr(" + ".join(f"abs({name})" for name in (*features, "label"))) <= _LARGEST_FINITE
+    model = learner.fit(assembler.transform(examples.rows.where("is_training").where(finite)))
     terms = (f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.tolist(), features))
     return " + ".join([f"{model.intercept!r}D", *terms])

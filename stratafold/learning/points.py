@@ -1,12 +1,15 @@
 """Each player's points per game in the next season."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafold.learning.linear import fit_amount, stage_examples
 
 GAMES_PER_SEASON = 82
 
+# A mean per game above this is an error in the data, and counts as unknown.
+MAX_PER_GAME = 1000
+
 
 def predict_points(seasons: DataFrame, season: int) -> DataFrame:
     """Predicted and actual points in `season` of the players who also scored in the one before.
@@ -15,19 +18,20 @@ def predict_points(seasons: DataFrame, season: int) -> DataFrame:
     falls back to the career's level, and how it changes with experience.
     """
     career = Window.partitionBy("player_name").orderBy("season")
-    lately = F.avg("pts").over(career.rowsBetween(-2, 0))
+    pts = _plausible("pts")
+    lately = F.avg(pts).over(career.rowsBetween(-2, 0))
     experience = F.col("season") - F.min("season").over(career)
-    share_played = F.expr(f"coalesce(least(gp / {GAMES_PER_SEASON}, 1), 0.5)")
+    share_played = F.expr(f"least(coalesce(gp / {GAMES_PER_SEASON}, 0.5), 1)")
     features = {
-        "latest": F.col("pts"),
-        "before": F.coalesce(F.lag("pts").over(career), "pts"),
+        "latest": F.coalesce(pts, lately),
+        "before": F.coalesce(F.lag(pts).over(career), pts),
         "lately": lately,
-        "career_mean": F.avg("pts").over(career),
-        "proven_change": (F.col("pts") - lately) * share_played,
+        "career_mean": F.avg(pts).over(career),
+        "proven_change": (pts - lately) * share_played,
         "experience": experience,
         "log_experience": F.log1p(experience),
-        "rebounds": F.expr("coalesce(nanvl(reb, NULL), 0)"),
-        "assists": F.expr("coalesce(nanvl(ast, NULL), 0)"),
+        "rebounds": _plausible("reb"),
+        "assists": _plausible("ast"),
     }
     examples = stage_examples(
         seasons.where(f"pts IS NOT NULL AND season <= {season}")
@@ -36,7 +40,7 @@ def predict_points(seasons: DataFrame, season: int) -> DataFrame:
             "pts",
             F.max("pts").over(career.rangeBetween(1, 1)).alias("label"),
             F.expr(f"season < {season - 1} AS is_training"),
-            *(value.alias(name) for name, value in features.items()),
+            *(F.zeroifnull(value).alias(name) for name, value in features.items()),
         )
         .where("label IS NOT NULL")
     )
@@ -47,3 +51,7 @@ def predict_points(seasons: DataFrame, season: int) -> DataFrame:
         F.col("label").alias("actual_pts"),
         predicted.alias("predicted_pts"),
     )
+
+
+def _plausible(per_game: str) -> Column:
+    return F.when(F.col(per_game).between(0, MAX_PER_GAME), F.col(per_game))

@@ -131,7 +131,8 @@ def test_no_file_is_loaded_twice_after_a_stop_between_the_tables(spark, warehous
 @pytest.mark.parametrize("header", [True, False])
 def test_any_text_survives_a_trip_through_files(spark, tmp_path, header):
     random = Random(2)
-    texts = ["".join(random.choices('",\\\n\r \t#aé\U0001f3c0', k=n % 7)) for n in range(3000)]
+    letters = '",\\\n\r \t#aé\U0001f3c0\x00\x1a\x85\u2028\ufeff'
+    texts = ["".join(random.choices(letters, k=n % 7)) for n in range(6000)]
     rows = list(zip(texts, range(len(texts)), [None, *reversed(texts)]))
     columns = {"first": "string", "number": "int", "second": "string"}
     write_csv(frame(spark, ddl(columns), rows), f"{tmp_path}/x", header)

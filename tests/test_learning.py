@@ -120,6 +120,16 @@ def test_points_beat_last_season_and_ignore_the_future(spark, sample_folder):
     assert_same_rows(rows_of(blind.drop("actual_pts")), rows_of(result.drop("actual_pts")), 1e-6)
 
 
+def test_a_few_impossible_scores_do_not_spoil_the_points_model(spark, sample_folder):
+    seasons = Sources(spark, sample_folder).read("player_seasons")
+    spoilt = "float(decode(pmod(hash(player_name, season), 50), 0, 'NaN', 1, 'Infinity', pts))"
+    result = points.predict_points(seasons.withColumn("pts", F.expr(spoilt)), 2022)
+    previous, actual, predicted = columns_of(result, *result.columns[1:])
+    assert np.isfinite(predicted).all()
+    sound = np.isfinite(previous + actual)
+    assert np.linalg.norm((predicted - actual)[sound]) < np.linalg.norm((previous - actual)[sound])
+
+
 def test_winners_beat_the_home_advantage_and_ignore_the_future(spark, large_folder):
     games = Sources(spark, large_folder).read("games")
     result = predictions.game_winner_prediction(spark, large_folder)
