@@ -20,7 +20,7 @@ def predict_points(seasons: DataFrame, season: int) -> DataFrame:
     career = Window.partitionBy("player_name").orderBy("season")
     pts = _plausible("pts")
     lately = F.avg(pts).over(career.rowsBetween(-2, 0))
-    experience = F.col("season") - F.min("season").over(career)
+    experience = F.col("season").cast("bigint") - F.min("season").over(career)
     share_played = F.expr(f"least(coalesce(gp / {GAMES_PER_SEASON}, 0.5), 1)")
     features = {
         "latest": F.coalesce(pts, lately),

@@ -26,12 +26,12 @@ def hits(events: DataFrame, *required: str) -> DataFrame:
 
 def on_day(events: DataFrame, day: date) -> DataFrame:
     """The events of one day. Spark passes this to the scan as a range of times."""
-    return events.where(F.to_date("event_time") == day)
+    return events.where(f"to_date(event_time) = DATE '{day}'")
 
 
 def from_day(events: DataFrame, day: date) -> DataFrame:
     """The events from the start of a day on."""
-    return events.where(F.to_date("event_time") >= day)
+    return events.where(f"to_date(event_time) >= DATE '{day}'")
 
 
 def through_day(events: DataFrame, day: date | None) -> DataFrame:

@@ -119,7 +119,8 @@ def user_sessions(
 
 def _merge_sessions(table: Table, hits: DataFrame, marks: Marks) -> None:
     """Sessions are stored by their end, so those that ended before the batch are not even read."""
-    within_reach = f"array(event_time - INTERVAL {SESSION_GAP_MINUTES} MINUTES, event_time)"
+    before = f"event_time - INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+    within_reach = f"array(greatest({before}, TIMESTAMP_NTZ '{date.min}'), event_time)"
     months = traffic.months(hits.selectExpr(f"explode({within_reach}) AS event_time"))
     if not months:
         return

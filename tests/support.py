@@ -91,9 +91,10 @@ def physical_plan(rows):
 
 
 def _close(one, other, tolerance):
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-12)
-    return one == other
+    floats = isinstance(one, float) and isinstance(other, float)
+    near = floats and math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-12)
+    # NaN equals nothing, but it is spelt the same on both sides.
+    return near or one == other or repr(one) == repr(other)
 
 
 def _shape(fields):

@@ -93,9 +93,11 @@ def test_a_late_hit_joins_two_sessions_across_a_month_end(run, warehouse):
         return datetime(2023, 2, 1) + timedelta(minutes=minutes, microseconds=microseconds)
 
     times = [[at(-40), at(20), at(20), at(50, 1), at(-90_000)], [None], [at(-10)]]
+    times[-1].append(datetime.min)
     deliveries = [[{"user_id": 1, "event_time": time} for time in some] for some in times]
     run("web_events", lambda events: web.user_sessions(events, warehouse), deliveries)
     assert rows_of(warehouse.table(web.SESSIONS).read().drop("end_month")) == [
+        (1, datetime.min, datetime.min, 1),
         (1, at(-90_000), at(-90_000), 1),
         (1, at(-40), at(20), 4),
         (1, at(50, 1), at(50, 1), 1),
