@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stratafold.operators.dedupe import greatest_rows
 from stratafold.operators.graph.elements import EdgeKind, VertexKind, unpack
 from stratafold.operators.pairs import member_pairs
-from stratafold.scratch import stage
+from stratafold.scratch import stage, stage_with_totals
 from stratafold.tables import Table, TableSpec, Warehouse
 
+# The kinds of vertex and edge, with the properties in their JSON.
 GAME = VertexKind("game", {"pts_home": "int", "pts_away": "int", "winning team": "bigint"})
 PLAYER = VertexKind(
     "player",
@@ -44,6 +45,7 @@ MEETS = EdgeKind(
     PLAYER, PLAYER, {"num_games": "bigint", "subject_points": "bigint", "object_points": "bigint"}
 )
 
+# The labels that the type columns may hold.
 VERTEX_TYPES = (PLAYER.label, TEAM.label, GAME.label)
 PAIR_EDGE_TYPES = ("plays_against", "shares_team")
 EDGE_TYPES = (*PAIR_EDGE_TYPES, "plays_in", "plays_on")
@@ -234,8 +236,8 @@ def add_season_pairs(
     if paired is None:
         raise ValueError("the pair edges were loaded without stating which seasons they cover")
     lines = details.join(games.where(F.col("season") == season), "game_id", "left_semi")
-    new = stage(player_pairs(lines))
-    if season not in paired:
+    new, found, _ = stage_with_totals(player_pairs(lines), pairs="count(*)")
+    if found["pairs"] and season not in paired:
         both = new.unionByName(_stored_totals(table, new.select(PAIR_KEY)))
         totals = both.groupBy(PAIR_KEY).agg(*(F.sum(name).alias(name) for name in MEETS.properties))
         marks = {PAIRED_SEASONS: sorted([*paired, season])}

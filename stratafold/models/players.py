@@ -12,6 +12,7 @@ from stratafold.tables import Table, TableSpec, Warehouse
 # Points per game above which a season counts as star, good and average.
 SCORING = Tiers(star=20, good=15, average=10)
 
+# What describes a player apart from any one season.
 ATTRIBUTES = ("height", "college", "country", "draft_year", "draft_round", "draft_number")
 
 PLAYERS = TableSpec(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratafold.operators.joins import lookup
 
+# The browser of a hit whose device is missing, unknown or has none.
 UNKNOWN_BROWSER = "NA"
 
 # A hit that reached the warehouse after its day had been loaded.

@@ -105,8 +105,9 @@ class Table:
     ) -> None:
         """Store `rows` in place of the stored rows that match them on `by` (default: the key).
 
-        Only the partitions that `rows` fall into are searched and rewritten. The new rows are
-        written first, so they are computed once and the search knows their true size.
+        Only the partitions that `rows` fall into are searched and rewritten, so an upsert cannot
+        move a row to another partition. The new rows are written first: they are computed once,
+        and the search knows their true size.
         """
         by = list(by or self.spec.key)
         added = self._write_checked(rows)

@@ -51,9 +51,10 @@ def test_each_load_replaces_only_its_own_edge_types(warehouse, details, games):
         graph.add_season_pairs(warehouse, details, games, 2022)
 
 
-def test_adding_a_season_even_twice_equals_a_rebuild(warehouse, details, games):
+def test_adding_a_season_too_early_and_then_twice_equals_a_rebuild(warehouse, details, games):
     earlier = details.join(games.where("season = 2022"), "game_id", "left_anti")
     graph.load_edges(warehouse, earlier, games)
+    assert graph.add_season_pairs(warehouse, earlier, games, 2022).isEmpty()
     first = rows_of(graph.add_season_pairs(warehouse, details, games, 2022))
     assert rows_of(graph.add_season_pairs(warehouse, details, games, 2022)) == first
     stored = warehouse.table(graph.EDGES).read(graph.PAIR_EDGE_TYPES)

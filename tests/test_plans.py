@@ -15,6 +15,7 @@ from stratafold.queries import sql_definitions
 from stratafold.reports import box_scores, engagement
 from stratafold.reports.graph import best_points_by_name
 from stratafold.sources import SchemaMismatch
+from stratafold.streaming.actors import LIVE_ACTOR_HISTORY
 from tests.support import assert_matches_sql, duck, rows_of, write_sources
 
 SQL = sql_definitions()
@@ -103,6 +104,13 @@ def test_the_command_line_carries_on_from_a_rebuild(spark, rebuilt, odd_folder,
         main(["--output", output, "sql", f"SELECT * FROM {version} = {period}", *warehouse])
         assert_matches_sql(spark.read.parquet(output), SQL[query], odd_folder)
 
+    # The rebuild saw every game and credit, so there is nothing left to add or restate.
+    main(["add-pairs", "2022", "--sources", odd_folder, *warehouse])
+    assert rebuilt[0].table(graph.EDGES).version == 1
+    changes = f"{tmp_path}/changes"
+    main(["--output", changes, "late-credits", "2021", "--sources", odd_folder, *warehouse])
+    assert spark.read.parquet(changes).isEmpty()
+
 
 def test_a_rebuild_checks_its_sources_before_writing_anything(spark, tmp_path):
     folder = write_sources(tmp_path / "raw")
@@ -145,3 +153,18 @@ def test_after_late_hits_every_web_table_equals_a_rebuild(spark, warehouse, odd_
 def test_the_command_line_reports_a_refused_load(warehouse, odd_folder):
     with pytest.raises(SystemExit, match="no version as of 2021"):
         main(["late-credits", "2021", "--sources", odd_folder, "--warehouse", warehouse.path])
+
+
+def test_the_command_line_streams_and_compacts(warehouse, odd_folder, tmp_path, capsys):
+    credits, inbox = pq.read_table(f"{odd_folder}/actor_films.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    folders = ["--sources", odd_folder, "--inbox", str(inbox), "--warehouse", warehouse.path]
+    for number, delivery in enumerate([credits[:90], credits[90:]]):
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+        main(["stream", "actor-history", *folders])
+    main(["compact", "--warehouse", warehouse.path])
+    history = warehouse.table(LIVE_ACTOR_HISTORY).read()
+    assert_matches_sql(history, SQL["actors_scd_year_load"], odd_folder)
+    unused = [folder.removeprefix("file:") for folder in capsys.readouterr().out.splitlines()]
+    assert unused
+    assert not [file for file in history.inputFiles() for folder in unused if folder in file]
