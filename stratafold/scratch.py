@@ -65,7 +65,7 @@ class Staged(NamedTuple):
     folder: NewFolder
 
 
-def stage_with_totals(rows: DataFrame, **aggregates: str) -> Staged:
+def stage_with_totals(rows: DataFrame, /, **aggregates: str) -> Staged:
     """Write `rows` once and evaluate the SQL `aggregates` over them in the same job."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
