@@ -8,7 +8,7 @@ Words repeat, so a task hands each distinct piece to the tokenizer only once.
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stratafold.llm.ragged import Ragged, running_totals
 
 BATCH_BYTES = 4 << 20
-_CALL_BYTES = 2 << 10
+_CALL_BYTES = 8 << 10
 _MEMO_BYTES = 48 << 20
 
 # It holds a safe boundary, so it can never occur inside a piece.
@@ -119,9 +119,11 @@ class Encoder:
             self._forget()
         known = len(self._known)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._known, pieces.to_binary()]))
+        fresh = numbered.dictionary[known:]
+        strings = iter(fresh.view(pa.large_string()).to_numpy(zero_copy_only=False))
         encoded = [
-            self.encode_uncut(call.to_binary().view(pa.large_string()).to_pylist()).to_lists()
-            for call in Ragged.of_texts(numbered.dictionary[known:]).batches(_CALL_BYTES)
+            self.encode_uncut(list(islice(strings, len(call)))).to_lists()
+            for call in Ragged.of_texts(fresh).batches(_CALL_BYTES)
         ]
         self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
         return numbered.indices[known:]
