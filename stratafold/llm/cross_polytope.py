@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _ROTATION_STEPS = 3
+# Shorter vectors are padded, since sign flips in few dimensions give too few distinct rotations.
+_LEAST_AXES = 64
 # An odd multiplier that folds the vertices of one table into a 32-bit bucket code.
 _FOLD = 0x9E3779B1
 
@@ -26,7 +28,7 @@ class CrossPolytope:
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket codes by vector, table and probe. Probe 0 is the vector's own bucket."""
         count, dimensions = vectors.shape
-        axes = 1 << (max(dimensions, self.probes, 16) - 1).bit_length()
+        axes = 1 << (max(dimensions, self.probes, _LEAST_AXES) - 1).bit_length()
         padded = np.zeros((axes, count), np.float32)
         padded[:dimensions] = vectors.T
         shape = (self.tables, self.hashes, _ROTATION_STEPS, axes, 1)

@@ -53,9 +53,10 @@ def pack(
     """Give every piece a `sequence_id` and an `offset` there, using as few sequences as possible.
 
     `pieces` needs a `length` of 1 to `capacity`; any other, or null, raises a ValueError. A full
-    piece is a sequence by itself and is never shuffled. The others are dealt at random into groups
-    of about `group_size`, and each group is packed by bin completion, which gives up looking for
-    a still better packing after `max_steps` dead ends. Only lengths reach the Python workers.
+    piece is a sequence by itself and is never shuffled. The others are dealt in order of length
+    into groups of about `group_size`, so that every group has the same mix. Each is packed by bin
+    completion, which gives up looking for a still better packing after `max_steps` dead ends. Only
+    lengths reach the Python workers.
 
     Pieces of equal length are interchangeable, and repeated rows are each placed. An empty table
     gives an empty result. Other columns pass through, except those that the two new ones replace.
@@ -75,8 +76,11 @@ def pack(
 
     groups = max(1, -(-numbered.totals["partial"] // group_size))
     partial = numbered.rows.where(F.col("length") < capacity)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
     placements = (
-        partial.select("number", "length", F.pmod(F.xxhash64("number"), groups).alias("group"))
+        partial.select("number", "length")
+        .sortWithinPartitions("length", "number")
+        .withColumn("group", F.pmod(turn, groups))
         .repartition(groups, "group")
         .groupBy("group")
         .applyInArrow(place, "number bigint, sequence_id bigint, offset bigint")
