@@ -5,35 +5,44 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.learning.linear import fit_probability, stage_examples
+from stratafold.learning.linear import fit_probability
+from stratafold.learning.replays import LOOK_BACK_DAYS, replayed
+from stratafold.scratch import stage
 
 HORIZON_DAYS = 14
 
 # Training replays the question as of these many days earlier, when its answer is already known.
 REPLAYS = tuple(HORIZON_DAYS + 7 * week for week in range(4))
 
+# Before anything is known of them, users come about once a week and stay for about two months.
+USUAL_PAUSE_DAYS = 7
+USUAL_STAY_DAYS = 60
+
 FEATURES = {
-    "idle_days": "newest",
-    "last_two_weeks": "log1p(in_14)",
-    "last_four_weeks": "log1p(in_28)",
-    "return_rate": "log((days - 0.5D) / (oldest + 4))",
-    "missed_visits": "newest * (days - 0.5D) / (oldest - newest + 4)",
-    "came_once": "int(days = 1)",
-    "tenure": "log1p(least(oldest, 28))",
+    "1": 0.5,
+    "newest": 0.1,
+    "log1p(in_14)": 0.5,
+    f"log1p(in_28 * {LOOK_BACK_DAYS} / observed)": 0.5,
+    "log((days - 0.5D) / (oldest + 4))": 0.5,
+    "newest * days / span": 0.2,
+    "int(days = 1)": 0.5,
+    "least(oldest / observed, 1)": 0.5,
 }
 
 
 def predict_churn(user_days: DataFrame, today: date) -> DataFrame:
     """For each user active in the two weeks to `today`, the chance of no hit in the next two.
 
+    The baseline has users come at a rate of their own until, after some visit, they leave for
+    good (Fader, Hardie and Lee, 2005). The model learns a correction from the replays, each
+    weighted by how much of its four weeks the log covers.
+
     `user_days` holds distinct `user_id` and `day`. Days after `today` only fill in `churned`,
     the true outcome: they reach neither the features nor the training labels.
     """
-    histories = (
-        user_days.repartition("user_id")
-        .selectExpr("*", f"explode(array{(0, *REPLAYS)}) AS replay")
-        .selectExpr("user_id", "replay", f"datediff(DATE '{today}', day) - replay AS age")
-        .groupBy("user_id", "replay")
+    days, observed = replayed(user_days, today, REPLAYS)
+    histories = stage(
+        days.groupBy("user_id", "replay")
         .agg(
             F.expr("min(age) FILTER (WHERE age >= 0) AS newest"),
             F.expr("max(age) AS oldest"),
@@ -43,12 +52,18 @@ def predict_churn(user_days: DataFrame, today: date) -> DataFrame:
             F.expr(f"int(count_if(age BETWEEN -{HORIZON_DAYS} AND -1) = 0) AS label"),
         )
         .where(f"newest < {HORIZON_DAYS}")
+        .selectExpr("*", f"size({observed}) AS observed")
+        .selectExpr("*", f"oldest - newest + {USUAL_PAUSE_DAYS} AS span")
     )
-    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
-    examples = stage_examples(
-        histories.selectExpr("user_id", "label", "replay > 0 AS is_training", *features)
+    stayed = f"exp(-least(span / days / {USUAL_STAY_DAYS}, 30))"
+    quiet_so_far, quiet_throughout = (
+        f"pow(span / (span + newest + {ahead}), days)" for ahead in (0, HORIZON_DAYS)
     )
-    chance = fit_probability(examples, list(FEATURES), penalty=0.003)
-    return examples.rows.where("NOT is_training").select(
+    baseline = f"""
+        log(1 - {stayed} + {stayed} * {quiet_throughout})
+        - log({stayed} * ({quiet_so_far} - {quiet_throughout}))"""
+    coverage = f"pow(observed / {LOOK_BACK_DAYS}, 2)"
+    chance = fit_probability(histories.where("replay > 0"), baseline, FEATURES, coverage)
+    return histories.where("replay = 0").select(
         "user_id", F.expr("label = 1 AS churned"), chance.alias("churn_probability")
     )

@@ -5,51 +5,57 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.learning.linear import fit_amount, stage_examples
+from stratafold.learning.linear import fit_amount
+from stratafold.learning.replays import LOOK_BACK_DAYS, replayed
 from stratafold.models import traffic
+from stratafold.scratch import stage
 
 # Training replays the forecast as of these many days earlier, when its week is already over.
 REPLAYS = tuple(7 * week for week in range(1, 8))
 
 # Replays lie whole weeks back, so days ahead stand for weekdays and their weights are the rhythm.
 FEATURES = {
-    "week_surplus": "last_week - level",
-    "weekday_surplus": "same_weekday - level",
-    **{f"level_{ahead}": f"if(ahead = {ahead}, level, 0)" for ahead in range(1, 8)},
+    "coalesce(last_week - level, 0)": 0.3,
+    "coalesce(same_weekday - level, 0)": 0.3,
+    **{f"if(ahead = {ahead}, level, 0)": 0.2 for ahead in range(1, 8)},
 }
 
 
 def forecast_hits(events: DataFrame, today: date) -> DataFrame:
     """For each host seen by `today`, the predicted hits on each of the next seven days.
 
-    One model is shared by all hosts, and weighs each by the inverse of its noise so that the
-    largest do not decide it alone. Days after `today` only fill in `actual_hits`.
+    The baseline is the host's mean over the days of the last four weeks that the log covers. One
+    correction is shared by all hosts. It weighs each by the inverse of its noise, so that the
+    largest do not decide it alone, and trusts a replay as far as the log covers it. Days after
+    `today` only fill in `actual_hits`.
     """
     daily = traffic.hits(events, "host", "user_id").groupBy("host", "day").count()
-    month = "age BETWEEN 0 AND 27"
+    rows, observed = replayed(daily, today, REPLAYS)
+
+    def mean(wanted: str) -> str:
+        hits = f"sum(if(age BETWEEN 0 AND {LOOK_BACK_DAYS - 1} AND {wanted}, count, 0))"
+        return f"try_divide({hits}, size(filter({observed}, age -> {wanted})))"
+
     days = ", ".join(
         f"""struct({ahead} AS ahead, sum(if(age = -{ahead}, count, 0)) AS label,
-                   sum(if({month} AND age % 7 = {7 - ahead}, count, 0)) / 4 AS same_weekday)"""
+                   {mean(f"age % 7 = {7 - ahead}")} AS same_weekday)"""
         for ahead in range(1, 8)
     )
-    examples = stage_examples(
-        daily.selectExpr("*", f"explode(array{(0, *REPLAYS)}) AS replay")
-        .selectExpr("*", f"datediff(DATE '{today}', day) - replay AS age")
-        .groupBy("host", "replay")
+    examples = stage(
+        rows.groupBy("host", "replay")
         .agg(
             F.expr("max(age) >= 0 AS is_known"),
-            F.expr(f"sum(if({month}, count, 0)) / 28 AS level"),
-            F.expr("sum(if(age BETWEEN 0 AND 6, count, 0)) / 7 AS last_week"),
+            F.expr(f"coalesce({mean('true')}, 0) AS level"),
+            F.expr(f"{mean('age < 7')} AS last_week"),
+            F.expr(f"greatest(size({observed}), 1) / {LOOK_BACK_DAYS} AS coverage"),
             F.expr(f"array({days}) AS days"),
         )
         .where("is_known")
-        .selectExpr("host", "replay > 0 AS is_training", "level", "last_week", "inline(days)")
-        .selectExpr("*", "1 / (1 + level) AS weight", *(f"{v} AS {k}" for k, v in FEATURES.items()))
-    )
-    predicted = fit_amount(
-        examples, list(FEATURES), 1e-4, otherwise="level", weightCol="weight", fitIntercept=False
+        .selectExpr("host", "replay", "level", "last_week", "coverage", "inline(days)")
     )
-    return examples.rows.where("NOT is_training").select(
+    noise = "3 * sqrt(1 + level) / coverage"
+    predicted = fit_amount(examples.where("replay > 0"), "level", FEATURES, noise)
+    return examples.where("replay = 0").select(
         "host",
         F.date_add(F.lit(today), "ahead").alias("forecast_date"),
         F.col("label").alias("actual_hits"),

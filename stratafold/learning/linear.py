@@ -1,67 +1,82 @@
-"""Fitting linear models, and returning them as plain column expressions.
+"""Linear corrections to a baseline, returned as plain column expressions.
 
-Scoring then runs in generated code, and a history too short to learn from can get a sensible
-stand-in of the same kind.
+Every model starts from a baseline that is sensible without any training, and each weight is drawn
+towards 0 by a prior. The fit is the same at every size: with no history the result is the
+baseline, and with more the data takes over. Scoring runs in generated code.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.scratch import Staged, stage_with_totals
+# For each SQL expression that is a feature, how far its weight is expected to lie from 0.
+Features = Mapping[str, float]
 
-MIN_EXAMPLES_PER_FEATURE = 10
+_REWEIGHTINGS = 3
 
 # Spark sorts NaN above infinity, so one comparison with this rules out both.
 _LARGEST_FINITE = sys.float_info.max
 
 
-def stage_examples(examples: DataFrame) -> Staged:
-    """Write rows with features, a `label` and `is_training` once, for fitting and scoring."""
-    return stage_with_totals(
-        examples,
-        training="count_if(is_training)",
-        label_sum="coalesce(sum(if(is_training, label, NULL)), 0)",
-        varied="min(if(is_training, label, NULL)) < max(if(is_training, label, NULL))",
-    )
-
-
-def fit_probability(examples: Staged, features: Sequence[str], penalty: float) -> Column:
-    """The chance that `label` is 1, by logistic regression or else the smoothed overall rate."""
-    if not _can_learn(examples, features):
-        return F.lit((examples.totals["label_sum"] + 1) / (examples.totals["training"] + 2))
-    learner = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+def fit_probability(
+    training: DataFrame, baseline: str, features: Features, weight: str = "1"
+) -> Column:
+    """The chance that `label` is 1, by logistic regression on top of the `baseline` log odds."""
+    examples = _examples(training, features, F.col("label"), F.expr(baseline), F.expr(weight))
+    # An even chance carries a quarter of the information of a measurement with unit noise.
+    prior = _prior(training, features, label=0.5, weight=4)
+    odds = F.expr(baseline) + _correction(examples.union(prior), features, "binomial")
     # The bounds keep the result strictly between 0 and 1 in floating point.
-    return F.expr(f"1 / (1 + exp(-greatest(-30, least(30, {_fit(learner, examples, features)}))))")
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30), F.least(F.lit(30), odds))))
 
 
-def fit_amount(
-    examples: Staged, features: Sequence[str], penalty: float, otherwise: str, **options: object
-) -> Column:
-    """A finite `label` of 0 or more, by ridge regression or else the column `otherwise`.
+def fit_amount(training: DataFrame, baseline: str, features: Features, noise: str) -> Column:
+    """A finite `label` of 0 or more, by Huber regression on top of the `baseline`.
 
-    `options` go to MLlib's `GeneralizedLinearRegression`.
+    `noise` is the usual error of a row. Errors beyond twice that pull no harder than it does, so
+    a wrong label cannot take over the model.
     """
-    estimate = otherwise
-    if _can_learn(examples, features):
-        learner = GeneralizedLinearRegression(regParam=penalty, **options)
-        estimate = _fit(learner, examples, features)
-    amount = F.expr(estimate).cast("double")
-    return F.when(amount.between(0, _LARGEST_FINITE), amount).otherwise(0.0)
+    estimate, target, usual = F.expr(baseline), F.expr(f"label - ({baseline})"), F.expr(noise)
+    prior = _prior(training, features, label=0, weight=1)
+    for _ in range(_REWEIGHTINGS):
+        weight = 1 / usual / F.greatest(usual, F.abs(F.col("label") - estimate) / 2)
+        examples = _examples(training, features, target, F.lit(0), weight)
+        estimate = F.expr(baseline) + _correction(examples.union(prior), features, "gaussian")
+    return F.when(estimate.between(0, _LARGEST_FINITE), estimate).otherwise(0.0)
+
+
+def finite(value: Column) -> Column:
+    """The value, or null in place of NaN and infinity."""
+    return F.when(F.abs(value) <= _LARGEST_FINITE, value)
+
+
+def _examples(
+    rows: DataFrame, features: Features, label: Column, offset: Column, weight: Column
+) -> DataFrame:
+    values = F.array(*map(F.expr, features)).cast("array<double>")
+    examples = rows.select(values, *(column.cast("double") for column in (label, offset, weight)))
+    numbers = F.expr("concat(features, array(label, offset, weight))")
+    return examples.toDF("features", "label", "offset", "weight").where(
+        F.forall(numbers, lambda number: finite(number).isNotNull())
+    )
 
 
-def _can_learn(examples: Staged, features: Sequence[str]) -> bool:
-    enough = examples.totals["training"] >= MIN_EXAMPLES_PER_FEATURE * len(features)
-    return enough and examples.totals["varied"]
+def _prior(training: DataFrame, features: Features, label: float, weight: float) -> DataFrame:
+    """One imagined example per feature, in which that feature alone makes no difference."""
+    values = (f"if(id = {at}, 1 / {spread}D, 0D)" for at, spread in enumerate(features.values()))
+    return training.sparkSession.range(0, len(features), 1, 1).selectExpr(
+        f"array({', '.join(values)})", f"{label}D", "0D", f"{weight}D"
+    )
 
 
-def _fit(learner: GeneralizedLinearRegression, examples: Staged, features: Sequence[str]) -> str:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    finite = F.expr(" + ".join(f"abs({name})" for name in (*features, "label"))) <= _LARGEST_FINITE
-    model = learner.fit(assembler.transform(examples.rows.where("is_training").where(finite)))
-    terms = (f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.tolist(), features))
-    return " + ".join([f"{model.intercept!r}D", *terms])
+def _correction(examples: DataFrame, features: Features, family: str) -> Column:
+    learner = GeneralizedLinearRegression(
+        family=family, fitIntercept=False, weightCol="weight", offsetCol="offset", tol=1e-3
+    )
+    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    weights = zip(model.coefficients.tolist(), features, strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * ({feature})" for weight, feature in weights))

@@ -1,57 +1,66 @@
 """Each player's points per game in the next season."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.learning.linear import fit_amount, stage_examples
+from stratafold.learning.linear import finite, fit_amount
+from stratafold.scratch import stage
 
 GAMES_PER_SEASON = 82
 
-# A mean per game above this is an error in the data, and counts as unknown.
-MAX_PER_GAME = 1000
+# The usual change in points per game from one season to the next.
+USUAL_CHANGE = 3
+
+# Each is close to linear over real seasons and bounded beyond them, so that one wrong figure
+# neither dominates the fit nor carries into the player's later predictions.
+FEATURES = {
+    "1": 3,
+    "tanh(latest / 40)": 10,
+    "tanh((before - latest) / 10)": 3,
+    "tanh((lately - latest) / 10)": 3,
+    "tanh((lately - latest) / 10) * share_played": 3,
+    "tanh((career - latest) / 10)": 3,
+    "tanh(experience / 20)": 5,
+    "tanh(experience / 3)": 2,
+    "tanh(rebounds / 20)": 2,
+    "tanh(assists / 20)": 2,
+}
 
 
 def predict_points(seasons: DataFrame, season: int) -> DataFrame:
     """Predicted and actual points in `season` of the players who also scored in the one before.
 
-    The model learns from all earlier pairs of consecutive seasons how far a season's scoring
-    falls back to the career's level, and how it changes with experience.
+    The baseline repeats the latest season. The model learns from all earlier pairs of consecutive
+    seasons how far scoring falls back to the career's level, and how it changes with experience.
     """
     career = Window.partitionBy("player_name").orderBy("season")
-    pts = _plausible("pts")
-    lately = F.avg(pts).over(career.rowsBetween(-2, 0))
-    experience = F.col("season").cast("bigint") - F.min("season").over(career)
-    share_played = F.expr(f"least(coalesce(gp / {GAMES_PER_SEASON}, 0.5), 1)")
-    features = {
+    pts = finite(F.col("pts"))
+    lately = F.percentile(pts, 0.5).over(career.rowsBetween(-2, 0))
+    figures = {
         "latest": F.coalesce(pts, lately),
         "before": F.coalesce(F.lag(pts).over(career), pts),
         "lately": lately,
-        "career_mean": F.avg(pts).over(career),
-        "proven_change": (pts - lately) * share_played,
-        "experience": experience,
-        "log_experience": F.log1p(experience),
-        "rebounds": _plausible("reb"),
-        "assists": _plausible("ast"),
+        "career": F.percentile(pts, 0.5).over(career),
+        "share_played": F.expr(f"greatest(0, least(coalesce(gp / {GAMES_PER_SEASON}, 0.5), 1))"),
+        "experience": F.col("season").cast("bigint") - F.min("season").over(career),
+        "rebounds": finite(F.col("reb")),
+        "assists": finite(F.col("ast")),
     }
-    examples = stage_examples(
+    examples = stage(
         seasons.where(f"pts IS NOT NULL AND season <= {season}")
         .select(
             "player_name",
             "pts",
             F.max("pts").over(career.rangeBetween(1, 1)).alias("label"),
             F.expr(f"season < {season - 1} AS is_training"),
-            *(F.zeroifnull(value).alias(name) for name, value in features.items()),
+            *(F.zeroifnull(value).alias(name) for name, value in figures.items()),
         )
         .where("label IS NOT NULL")
     )
-    predicted = fit_amount(examples, list(features), penalty=0.01, otherwise="pts")
-    return examples.rows.where("NOT is_training").select(
+    predicted = fit_amount(examples.where("is_training"), "latest", FEATURES, str(USUAL_CHANGE))
+    return examples.where("NOT is_training").select(
         "player_name",
         F.col("pts").alias("previous_pts"),
         F.col("label").alias("actual_pts"),
         predicted.alias("predicted_pts"),
     )
-
-
-def _plausible(per_game: str) -> Column:
-    return F.when(F.col(per_game).between(0, MAX_PER_GAME), F.col(per_game))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratafold.learning.linear import fit_probability, stage_examples
+from stratafold.learning.linear import fit_probability
 from stratafold.reports.teams import results
+from stratafold.scratch import stage
 
 # About the length of a season.
 RECENT_DAYS = 200
@@ -12,7 +13,10 @@ RECENT_DAYS = 200
 # Every mean counts this many even games on top, so that a short record says little.
 PRIOR_GAMES = 8
 
-FEATURES = ("recent_margin", "overall_margin", "recent_lead", "overall_lead")
+# The log odds of a home win before any training: a small edge, and more for each point of form.
+BASELINE = "0.3D + 0.04D * (recent_margin + overall_margin)"
+
+FORM = {"recent_margin": 0.04, "overall_margin": 0.04, "recent_lead": 0.3, "overall_lead": 0.3}
 
 _IS_USABLE = """
     game_date_est IS NOT NULL AND season IS NOT NULL AND home_team_wins IN (0, 1)
@@ -29,16 +33,16 @@ def predict_winners(games: DataFrame, season: int) -> DataFrame:
     for side in ("home", "visitor"):
         own = form.toDF(f"{side}_team_id", "game_date_est", side)
         rows = rows.join(own, [f"{side}_team_id", "game_date_est"])
-    examples = stage_examples(
+    examples = stage(
         rows.where(F.col("season") <= season).selectExpr(
             "game_id",
             "home_team_wins AS label",
             f"season < {season} AS is_training",
-            *(f"home.{name} - visitor.{name} AS {name}" for name in FEATURES),
+            *(f"home.{name} - visitor.{name} AS {name}" for name in FORM),
         )
     )
-    chance = fit_probability(examples, FEATURES, penalty=0.02)
-    return examples.rows.where("NOT is_training").select(
+    chance = fit_probability(examples.where("is_training"), BASELINE, {"1": 0.3, **FORM})
+    return examples.where("NOT is_training").select(
         "game_id", F.expr("label = 1 AS home_won"), chance.alias("home_win_probability")
     )
 

@@ -80,6 +80,17 @@ def test_churn_beats_recency_and_ignores_the_future(spark, sample_folder):
     assert_same_rows(rows_of(blind.drop("churned")), rows_of(result.drop("churned")), 1e-6)
 
 
+@pytest.mark.parametrize("start", ["2023-01-01", "2023-01-04"])
+def test_churn_holds_on_a_log_too_short_for_full_replays(spark, sample_folder, start):
+    days = user_days(Sources(spark, sample_folder).read("web_events")).where(f"day >= '{start}'")
+    idle = F.expr("min(datediff('2023-01-17', day)) AS idle")
+    recency = days.where("day <= '2023-01-17'").groupBy("user_id").agg(idle)
+    result = churn.predict_churn(days, date(2023, 1, 17)).join(recency, "user_id")
+    churned, chance, idle = columns_of(result, *result.columns[1:])
+    assert area_under_curve(chance, churned) > area_under_curve(idle, churned) + 0.02
+    assert np.mean((chance - churned) ** 2) < 0.85 * churned.var()
+
+
 def test_segments_are_tight_and_ordered_by_activity(spark, sample_folder):
     result = predictions.user_activity_segments(spark, sample_folder)
     users, segment = columns_of(result, "user_id", "segment")
@@ -109,6 +120,16 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, large_folder
     assert_same_rows(rows_of(blind.drop("actual_hits")), rows_of(result.drop("actual_hits")), 1e-6)
 
 
+@pytest.mark.parametrize("start", ["2023-01-01", "2023-01-04"])
+def test_the_forecast_holds_on_a_log_of_under_four_weeks(spark, large_folder, start):
+    events = Sources(spark, large_folder).read("web_events").where(f"event_time >= '{start}'")
+    rows = rows_of(forecast.forecast_hits(events, date(2023, 1, 24)))
+    counts = duck(large_folder).sql(f"SELECT (host, day + 7), count(*) FROM {_HITS} GROUP BY 1")
+    week_before = dict(counts.fetchall())
+    naive = sum(abs(week_before.get((host, day), 0) - hits) for host, day, hits, _ in rows)
+    assert sum(abs(predicted - hits) for *_, hits, predicted in rows) < 0.92 * naive
+
+
 def test_points_beat_last_season_and_ignore_the_future(spark, sample_folder):
     result = predictions.player_points_prediction(spark, sample_folder)
     previous, actual, predicted = columns_of(result, *result.columns[1:])
@@ -130,6 +151,20 @@ def test_a_few_impossible_scores_do_not_spoil_the_points_model(spark, sample_fol
     assert np.linalg.norm((predicted - actual)[sound]) < np.linalg.norm((previous - actual)[sound])
 
 
+def test_finite_outliers_do_not_spoil_the_points_model(spark, sample_folder):
+    seasons = Sources(spark, sample_folder).read("player_seasons")
+    spoilt = "if(season < 2021 AND pmod(hash(player_name, season), 100) = 0, float(9999), pts)"
+    result = points.predict_points(seasons.withColumn("pts", F.expr(spoilt)), 2022)
+    previous, actual, predicted = columns_of(result, *result.columns[1:])
+    assert np.linalg.norm(predicted - actual) < 0.93 * np.linalg.norm(previous - actual)
+
+
+def test_a_short_history_still_tells_games_apart(spark, tiny_folder):
+    result = predictions.game_winner_prediction(spark, tiny_folder)
+    [chance] = columns_of(result, "home_win_probability")
+    assert len(set(chance)) > len(chance) / 2
+
+
 def test_winners_beat_the_home_advantage_and_ignore_the_future(spark, large_folder):
     games = Sources(spark, large_folder).read("games")
     result = predictions.game_winner_prediction(spark, large_folder)
