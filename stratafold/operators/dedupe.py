@@ -11,6 +11,13 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two DataFrames with the same columns hold the same rows, equally often."""
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance != 0").isEmpty()
+
+
 def greatest_rows(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:

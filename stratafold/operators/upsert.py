@@ -1,4 +1,4 @@
-"""Updates that change only some columns of a stored row."""
+"""Updates that change only some columns of a stored row, and telling what an update did."""
 
 from collections.abc import Sequence
 
@@ -15,3 +15,11 @@ def patched_rows(
     unchanged = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in kept}
     known = stored.select(*keys, F.struct(*kept).alias("_stored"))
     return updates.join(known, list(keys), "left").withColumns(unchanged).select(*stored.columns)
+
+
+def with_outcome(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark each row's `outcome` as 'inserted', 'updated' or 'untouched' against earlier rows."""
+    content, earlier = F.struct(*after.drop(*keys).columns), F.col("_earlier")
+    outcome = F.when(earlier.isNull(), "inserted").when(earlier == content, "untouched")
+    compared = after.join(before.select(*keys, content.alias("_earlier")), list(keys), "left")
+    return compared.select(*after.columns, outcome.otherwise("updated").alias("outcome"))

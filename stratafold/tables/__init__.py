@@ -1,7 +1,7 @@
 """Stored model tables: declared schemas, key checks and all-or-nothing Parquet writes."""
 
 from stratafold.tables.spec import TableSpec
-from stratafold.tables.table import MissingPeriod, RejectedBatch, Table
+from stratafold.tables.table import ChangedPeriod, MissingPeriod, RejectedBatch, Table
 from stratafold.tables.warehouse import Warehouse
 
-__all__ = ["MissingPeriod", "RejectedBatch", "Table", "TableSpec", "Warehouse"]
+__all__ = ["ChangedPeriod", "MissingPeriod", "RejectedBatch", "Table", "TableSpec", "Warehouse"]

@@ -17,6 +17,8 @@ from stratafold.tables.spec import TableSpec
 def write_bucketed(rows: DataFrame, path: str, spec: TableSpec, buckets: int) -> None:
     """Write `rows` to a new folder. Each task makes one file per bucket that it holds rows of."""
     writer = rows.write.partitionBy(spec.partition_by).bucketBy(buckets, *spec.bucket_by)
+    if spec.sort_by:
+        writer = writer.sortBy(*spec.sort_by)
     with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=path)
 

@@ -1,9 +1,9 @@
 """What a stored table must look like."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,9 @@ class TableSpec:
         rebalance: Whether a batch spans so many partitions that it is worth a shuffle to
             give each a few full files instead of a sliver from every task.
         bucket_by: The columns on which each load joins the previous load's partition.
+        sort_by: The order of the rows in each file, which lets a look-up skip most row groups.
+        current: For a table that takes revisions, the function that picks the rows in force from
+            all that were written. It is given their `batch`, which is greater for later ones.
     """
 
     name: str
@@ -29,6 +32,8 @@ class TableSpec:
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     rebalance: bool = False
     bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    current: Callable[[DataFrame], DataFrame] | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them to their declared types."""
@@ -52,3 +57,13 @@ class TableSpec:
                  WHEN bool_or({' OR '.join(unknown) or 'false'}) THEN 'unknown label'
             END AS problem"""
         return rows.groupBy(*self.key).agg(F.expr(problem)).where("problem IS NOT NULL")
+
+
+def latest_batch_of(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    """The rule that a batch replaces all earlier rows that agree with its own in `columns`."""
+
+    def current(revisions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*columns).orderBy(F.desc("batch")))
+        return revisions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    return current

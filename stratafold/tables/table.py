@@ -3,7 +3,7 @@
 Spark writes each batch into a folder of its own, the written files are checked against the
 table's declaration, and only then does one small file name the folders that make up the table::
 
-    players/batch=plain-3f9c.../current_season=2021/part-....parquet
+    players/batch=plain-00000007-3f9c.../current_season=2021/part-....parquet
     players/_published/00000007.json
 
 A job that stops before that file appears has changed nothing. No stored file is ever
@@ -43,6 +43,10 @@ class MissingPeriod(ValueError):
     """An incremental load found that the period before its own was never loaded."""
 
 
+class ChangedPeriod(ValueError):
+    """A period was loaded again with other rows, and replacing it alone would not be right."""
+
+
 class Table:
     """A table as it was when opened, plus whatever was written through this object since.
 
@@ -75,7 +79,22 @@ class Table:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The stored rows; naming `partitions` spares even the listing of the others."""
-        return self._scan(self._folders if partitions is None else self._folders_of(partitions))
+        if self.spec.current is None:
+            return self._scan(self._folders if partitions is None else self._folders_of(partitions))
+        if len({folder.partition("/")[0] for folder in self._folders}) <= 1:
+            rows = self._scan(self._folders)
+        else:
+            rows = self.spec.conform(self.spec.current(self.revisions(self.partitions)))
+        if partitions is None or self.spec.partition_by is None:
+            return rows
+        wanted, value = set(map(_as_text, partitions)), F.col(self.spec.partition_by).cast("string")
+        return rows.where(value.isin(*wanted - {None}) | (value.isNull() & F.lit(None in wanted)))
+
+    def revisions(self, partitions: Iterable[Any]) -> DataFrame:
+        """All rows that were written to `partitions`, superseded or not, with their `batch`."""
+        if folders := self._folders_of(partitions):
+            return self._read_files(folders)
+        return self._scan([]).withColumn("batch", F.lit(""))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, and forget earlier marks."""
@@ -117,12 +136,35 @@ class Table:
             added += self._rewrite(kept)
         self._swap(touched, added, marks)
 
+    def revise(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add `rows` that supersede stored ones by the table's `current` rule.
+
+        Unlike an upsert this writes nothing else, so its cost follows the batch. Readers apply the
+        rule until `compact` folds the revisions in.
+        """
+        if self.spec.current is None:
+            raise ValueError(f"{self.spec.name} does not take revisions")
+        self._swap([], self._write_checked(rows), marks)
+
+    def replace_entities(self, entities: DataFrame, rows: DataFrame | None = None) -> None:
+        """Delete the rows that match `entities` on all its columns, and store `rows` instead.
+
+        Only the partitions that hold such a row are rewritten.
+        """
+        by, partition = entities.columns, F.expr(self.spec.partition_by or "NULL").cast("string")
+        holding = self.read().join(entities, by, "left_semi").select(partition).distinct()
+        touched = [value for [value] in holding.collect()]
+        added = [] if rows is None else self._write_checked(rows)
+        if touched:
+            added += self._rewrite(self.read(touched).join(entities, by, "left_anti"))
+        self._swap(self._folders_of(touched), added, None)
+
     def compact(self) -> None:
-        """Rewrite the partitions that many appends have scattered, into full-sized files."""
+        """Rewrite the partitions that many batches have scattered, into full-sized files."""
         batches = Counter(map(_partition_of, self._folders))
-        scattered = self._folders_of(value for value, count in batches.items() if count > 1)
-        if scattered:
-            self._swap(scattered, self._rewrite(self._rebalanced(self._scan(scattered))), None)
+        if scattered := [value for value, count in batches.items() if count > 1]:
+            merged = self._rewrite(self._rebalanced(self.read(scattered)))
+            self._swap(self._folders_of(scattered), merged, None)
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced or unfinished rows, for a retention job to clear while idle."""
@@ -148,10 +190,13 @@ class Table:
             rows = read_bucketed(self.spark, f"{self.path}/{folders[0]}", self.spec, self._buckets)
             rows = rows.withColumn(self.spec.partition_by, F.lit(_partition_of(folders[0])))
         else:
-            reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+            rows = self._read_files(folders)
         return self.spec.conform(rows)
 
+    def _read_files(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def _batch_prefix(self, bucketed: bool) -> str:
         return f"{_BATCH}buckets{self._buckets}-" if bucketed else f"{_BATCH}plain-"
 
@@ -162,7 +207,11 @@ class Table:
     @contextmanager
     def _new_batch(self, rows: DataFrame, bucketed: bool = False) -> Iterator[list[str]]:
         """Write `rows` and yield their folders, which are removed again if anything fails."""
-        batch = NewFolder(self.spark, self.path, self._batch_prefix(bucketed))
+        prefix = f"{self._batch_prefix(bucketed)}{self.version + 1:08d}-"
+        batch = NewFolder(self.spark, self.path, prefix)
+        if self.spec.sort_by and not bucketed:
+            order = filter(None, (self.spec.partition_by, *self.spec.sort_by))
+            rows = rows.sortWithinPartitions(*order)
         try:
             if bucketed:
                 write_bucketed(rows, batch.path, self.spec, self._buckets)
@@ -191,19 +240,23 @@ class Table:
             written = set(map(_partition_of, folders))
             if partitions is not None and (strays := written - set(map(_as_text, partitions))):
                 raise RejectedBatch(f"{self.spec.name}: rows outside the load, in {strays}")
-            self._audit(folders + self._folders_of(written if against_stored else ()))
+            self._audit(folders, self._folders_of(written if against_stored else ()))
             return folders
 
-    def _audit(self, folders: Sequence[str]) -> None:
+    def _audit(self, folders: Sequence[str], stored: Sequence[str]) -> None:
         if not folders or not (self.spec.key or self.spec.labels):
             return
-        violations = self.spec.violations(self._scan(folders))
+        rows, key = self._scan(folders), list(self.spec.key)
+        if stored and key:
+            rows = rows.unionByName(self._scan(stored).join(rows, key, "left_semi"))
+        violations = self.spec.violations(rows)
         if examples := violations.orderBy("problem").take(_EXAMPLES_IN_ERROR):
             raise RejectedBatch(f"{self.spec.name}: {[row.asDict() for row in examples]}")
 
     def _swap(self, removed: Sequence[str], added: Sequence[str], marks: Marks | None) -> None:
-        folders = set(self._folders).difference(removed).union(added)
-        self._publish(sorted(folders), {**self.marks, **(marks or {})})
+        if removed or added or marks or not self.exists:
+            folders = set(self._folders).difference(removed).union(added)
+            self._publish(sorted(folders), {**self.marks, **(marks or {})})
 
     def _publish(self, folders: list[str], marks: Marks) -> None:
         version = self.version + 1

@@ -22,9 +22,9 @@ class Warehouse:
     bucketed: bool = True
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the session's shared folder, for a run that no load follows."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, bucketed=False)
+    def scratch(cls, spark: SparkSession, bucketed: bool = False) -> "Warehouse":
+        """An empty warehouse in the shared folder. Buckets pay off only from a second load on."""
+        return cls(spark, scratch_folder(spark, "warehouse").path, bucketed)
 
     def table(self, spec: TableSpec) -> Table:
         """Open the latest published version of a table, which may be empty."""

@@ -1,14 +1,17 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stratafold import Table
 from stratafold.sources.schemas import SCHEMAS, ddl
 
 _ARROW_TYPES = {
@@ -90,6 +93,24 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopped_before_publishing(name, version):
+    """Make the block die when table `name` has been written but is not yet at `version`."""
+
+    def publish_or_stop(table, *args, publish=Table._publish):
+        if (table.spec.name, table.version + 1) == (name, version):
+            raise Stopped
+        publish(table, *args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_publish", publish_or_stop)
+        yield
+
+
 def _close(one, other, tolerance):
     floats = isinstance(one, float) and isinstance(other, float)
     near = floats and math.isclose(one, other, rel_tol=tolerance, abs_tol=1e-12)
