@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stratafold.operators.joins import Links, lookup
 from stratafold.operators.pairs import large_groups, member_pairs
-from stratafold.scratch import stage
+from stratafold.scratch import Staged, stage, stage_with_totals
 
 LARGEST_PAIRED_GROUP = 64
 STEPS_PER_STAGE = 5
@@ -32,15 +32,23 @@ def propagate_labels(
         memberships = lookup(memberships, large, ["group"], "left_anti")
 
     labels = members.selectExpr("member", "member AS label")
+    superseded: list[Staged] = []
     with Links(stage(_ballots(members, memberships)), ["voter"]) as ballots:
         for step in range(1, steps + 1):
             voters = labels.withColumnRenamed("member", "voter")
             votes = ballots.join(voters).select("member", "label", "votes")
-            totals = crowds.add_votes(votes, labels) if crowds else _summed(votes, "member")
+            if crowds:
+                totals, tallies = crowds.add_votes(votes, labels)
+                superseded += tallies
+            else:
+                totals = _summed(votes, "member")
             winner = F.expr("min(struct(-votes, label)).label AS label")
             labels = totals.groupBy("member").agg(winner)
             if crowds or step == steps or step % STEPS_PER_STAGE == 0:
-                labels = stage(labels)
+                stored = stage_with_totals(labels)
+                for earlier in superseded:
+                    earlier.folder.discard()
+                labels, superseded = stored.rows, [stored]
     return labels
 
 
@@ -73,16 +81,21 @@ class _Crowds:
             memberships.join(self._circles, "member").select("circle", "group").distinct()
         )
 
-    def add_votes(self, votes: DataFrame, labels: DataFrame) -> DataFrame:
-        """The full count of every label that can win a member, given the small groups' `votes`."""
+    def add_votes(self, votes: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[Staged]]:
+        """The full count of every label that can win a member, given the small groups' `votes`.
+
+        It comes with the stored tallies that it reads, which can go once it has been used.
+        """
         held = self._memberships.join(labels, "member").withColumn("votes", F.lit(1))
-        tallies = stage(_summed(self._groups.join(_summed(held, "group"), "group"), "circle"))
-        place = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("votes"), "label"))
-        leading = stage(tallies.withColumn("place", place).where("place <= 2"))
+        by_circle = _summed(self._groups.join(_summed(held, "group"), "group"), "circle")
+        tallies = stage_with_totals(by_circle.toDF("circle", "label", "crowd"))
+        place = F.row_number().over(Window.partitionBy("circle").orderBy(F.desc("crowd"), "label"))
+        leading = stage_with_totals(tallies.rows.withColumn("place", place).where("place <= 2"))
 
-        favourites = lookup(self._circles, leading, ["circle"], "inner")
+        favourites = self._circles.join(leading.rows, "circle")
         own = self._circles.join(labels, "member").selectExpr("member", "label", "-own_votes")
         cast = votes.union(own).union(favourites.selectExpr("member", "label", "0"))
         candidates = _summed(cast, "member").join(self._circles, "member", "left")
-        counted = lookup(candidates, tallies.toDF("circle", "label", "crowd"), ["circle", "label"])
-        return counted.selectExpr("member", "label", "votes + coalesce(crowd, 0) AS votes")
+        counted = candidates.join(tallies.rows, ["circle", "label"], "left")
+        totals = counted.selectExpr("member", "label", "votes + coalesce(crowd, 0) AS votes")
+        return totals, [tallies, leading]

@@ -30,21 +30,18 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `dimension` that has few rows per key, and none of its other columns.
 
-    A dimension within the session's broadcast limit is joined as it is: Spark then leaves `rows`
-    in place, and their skew is harmless. Beyond the limit, `rows` are written once, counted, and
-    their hot keys are salted by position in the file, which separates even exact copies.
+    A dimension within the session's broadcast limit is joined as it is. Any other is written
+    first. It then has a true size, so it may still be broadcast, and otherwise it comes straight
+    from a shuffle, so adaptive execution splits the hot and null keys. `rows` are read only once.
     """
     if not fits_broadcast(dimension):
-        rows = stage(rows)
-        hot = HotKeys.find(rows, keys)
-        rows = hot.spread(rows, by=F.col("_metadata.row_index"))
-        dimension, keys = hot.replicate(dimension), hot.join_keys
+        dimension = stage(dimension)
     if condition is None:
-        return rows.join(dimension, list(keys), how).drop(LANE)
+        return rows.join(dimension, list(keys), how)
     theirs = {key: f"_their_{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in theirs.items()]
     joined = rows.join(dimension.withColumnsRenamed(theirs), [*matches, condition], how)
-    return joined.drop(LANE, *theirs.values())
+    return joined.drop(*theirs.values())
 
 
 def with_group_totals(
@@ -64,9 +61,9 @@ def with_group_totals(
 class Links:
     """Distinct rows that an iterative job joins again and again on the same keys.
 
-    They are salted, partitioned and cached once, so each iteration shuffles only its own values.
-    Pass staged rows: a lost executor's share is then rebuilt from the shared folder. Use as a
-    context manager to release the cache.
+    They are salted, partitioned, sorted and cached once, so each iteration shuffles and sorts only
+    its own values, in a merge join that can spill. Pass staged rows: a lost executor's share is
+    then rebuilt from the shared folder. Use as a context manager to release the cache.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -74,12 +71,13 @@ class Links:
         self._rows = (
             self._hot.spread(rows, by=F.xxhash64(*rows.columns))
             .repartition(shuffle_partitions(rows.sparkSession), *self._hot.join_keys)
+            .sortWithinPartitions(*self._hot.join_keys)
             .persist(StorageLevel.MEMORY_AND_DISK_DESER)
         )
 
     def join(self, values: DataFrame) -> DataFrame:
         """The links whose key has a row in `values` (at most one), with that row's columns."""
-        values = self._hot.replicate(values).hint("shuffle_hash")
+        values = self._hot.replicate(values).hint("merge")
         return self._rows.join(values, self._hot.join_keys).drop(LANE)
 
     def __enter__(self) -> "Links":

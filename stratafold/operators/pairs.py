@@ -11,6 +11,10 @@ from stratafold.session import shuffle_partitions
 
 BLOCK_SIZE = 256
 CROWD_SIZE = 512
+PAIRS_PER_TASK = 5_000_000
+
+# The column in which `split_crowds` flags the members that are counted instead of paired.
+IN_CROWD = "_in_crowd"
 
 
 def large_groups(members: DataFrame, group: Sequence[str], above: int) -> DataFrame | None:
@@ -29,30 +33,43 @@ def member_pairs(
     structs hold its columns outside `group`. A group above `block_size` is hashed into blocks of
     about that size, and each two blocks form a tile that is shuffled on its own. No task holds
     more than two blocks of a group at a time, and a huge group is worked on by the whole cluster.
+
+    Two members that `split_crowds` has both flagged are not paired, and cost no work.
     """
+    if IN_CROWD not in members.columns:
+        members = members.withColumn(IN_CROWD, F.lit(False))
     payload = [name for name in members.columns if name not in group]
-    blocks = F.lit(1)
-    if (large := large_groups(members, group, block_size)) is not None:
-        members = lookup(members, large, group)
-        blocks = F.expr(f"int(ceil(coalesce(_size, 1) / {block_size}))")
-    tile = [*group, "_low", "_high"]
-    placed = (
-        members.withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(member), blocks)})
-        .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _other")
-        .selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
+    sizes, found, _ = stage_with_totals(
+        members.groupBy(*group).agg(
+            F.count_if(~F.col(IN_CROWD)).alias("_paired"), F.count_if(IN_CROWD).alias("_counted")
+        ),
+        largest="coalesce(max(_paired + _counted), 0)",
+        pairs="coalesce(sum(_paired * (_paired / 2 + _counted)), 0)",
     )
-    tiles = placed.groupBy(*tile).agg(
-        F.collect_list(F.struct(*payload, "_block")).alias("_members"),
-        F.min(F.xxhash64(member, "_low", "_high")).alias("_minhash"),
+    if found["largest"] > block_size:
+        large = sizes.where(F.col("_paired") + F.col("_counted") > block_size)
+        placed = _in_blocks(lookup(members, large, group), member, block_size)
+    else:
+        placed = members.withColumns({"_block": F.lit(0), "_other": F.lit(0)})
+    tile = [*group, "_low", "_high"]
+    tiles = (
+        placed.selectExpr("*", "least(_block, _other) AS _low", "greatest(_block, _other) AS _high")
+        .groupBy(*tile)
+        .agg(
+            F.collect_list(F.struct(*payload, "_block")).alias("_members"),
+            F.min(F.xxhash64(member, "_low", "_high")).alias("_minhash"),
+        )
     )
     # Groups with many members in common tend to share their least member hash. Placed side by side,
-    # their repeated pairs meet in one task. The partition count is fixed because adaptive
-    # execution would size the tasks by their input, which is far smaller than the pairs.
+    # their repeated pairs meet in one task. The tasks are counted by their pairs, because adaptive
+    # execution would size them by their input, which is far smaller.
+    tasks = max(shuffle_partitions(members.sparkSession), int(found["pairs"] / PAIRS_PER_TASK))
     return (
-        tiles.repartitionByRange(shuffle_partitions(members.sparkSession), "_minhash", *tile)
+        tiles.repartitionByRange(tasks, "_minhash", *tile)
         .selectExpr("*", "explode(_members) AS a")
         .selectExpr("*", "explode(_members) AS b")
         .where(f"a.`{member}` > b.`{member}` AND (_low = _high OR a._block != b._block)")
+        .where(f"NOT (a.{IN_CROWD} AND b.{IN_CROWD})")
         .select(*group, "a", "b")
     )
 
@@ -60,18 +77,39 @@ def member_pairs(
 def split_crowds(
     members: DataFrame, group: Sequence[str], member: str, crowd_size: int = CROWD_SIZE
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Split `members` into the rows of ordinary groups and those of crowds, if there are any.
+    """The stored `members` for `member_pairs`, and the rows of the crowds if there are any.
 
-    A crowd is a group above `crowd_size` that is the largest group of each of its members. Crowds
-    therefore share nobody, which lets a job reason about them by counting instead of pairing.
+    The crowd of a group above `crowd_size` is those members who are in no larger group. Crowds
+    therefore share nobody, which lets a job reason about them by counting instead of pairing. The
+    group's other members are still paired with everyone in it.
     """
     members, group = stage(members), list(group)
     if (large := large_groups(members, group, crowd_size)) is None:
         return members, None
-    standing = F.struct("_size", *group)
-    seats = lookup(members, large, group, "inner")
-    largest = stage(seats.groupBy(member).agg(F.max(standing).alias("_largest")))
-    loyal = largest.groupBy("_largest").count().where("count = _largest._size")
-    crowds = stage(loyal.select("_largest.*"))
-    ordinary = lookup(members, crowds, group, "left_anti")
-    return ordinary, stage(lookup(members, crowds, group, "left_semi"))
+    seats, standing = lookup(members, large, group), F.struct("_size", *group)
+    largest = seats.where("_size IS NOT NULL").groupBy(member).agg(F.max(standing).alias("_home"))
+    flagged = stage(
+        lookup(seats, largest, [member]).select(
+            *members.columns, standing.eqNullSafe(F.col("_home")).alias(IN_CROWD)
+        )
+    )
+    return flagged, flagged.where(IN_CROWD).drop(IN_CROWD)
+
+
+def _in_blocks(members: DataFrame, member: str, block_size: int) -> DataFrame:
+    """Each member with its `_block`, once for every `_other` block that this one must meet.
+
+    A crowd's blocks come after the others, and meet only those.
+    """
+    paired, counted = (
+        F.expr(f"int(ceil({size} / {block_size}))")
+        for size in ("coalesce(_paired, 1)", "coalesce(_counted, 0)")
+    )
+    is_apart = F.col(IN_CROWD) & (counted > 0)
+    block = F.when(is_apart, paired + F.pmod(F.hash(member), counted))
+    others = F.array_repeat(F.lit(0), F.when(is_apart, paired).otherwise(paired + counted))
+    return members.select(
+        "*",
+        block.otherwise(F.pmod(F.hash(member), paired)).alias("_block"),
+        F.posexplode(others).alias("_other", "_unused"),
+    )

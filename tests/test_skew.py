@@ -1,12 +1,16 @@
 """The paths taken when a key is hot or a side is too large to broadcast give the same rows."""
 
 from itertools import combinations
+from math import comb
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stratafold import Sources
+from stratafold.operators.dedupe import same_rows
 from stratafold.operators.joins import Links, lookup
 from stratafold.operators.pairs import member_pairs, split_crowds
 from stratafold.operators.skew import HotKeys
@@ -34,6 +38,21 @@ def fixed_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def tiny_tasks(spark):
+    """Scale the sizes at which adaptive execution splits a join down to those of a test."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -44,13 +63,24 @@ def test_only_frequent_keys_are_hot_and_null_can_be_one(skewed):
     assert not HotKeys.find(skewed, ["id"])
 
 
-@pytest.mark.usefixtures("no_broadcast", "fixed_partitions")
+@pytest.mark.usefixtures("no_broadcast", "fixed_partitions", "tiny_tasks")
 def test_a_lookup_spreads_even_exact_copies_of_a_hot_row(spark, skewed):
-    copies = skewed.select("key")
-    dimension = spark.range(300).selectExpr("id AS key", "-id AS value")
-    joined = lookup(copies, dimension, ["key"])
-    assert rows_of(joined) == rows_of(copies.join(dimension, "key", "left"))
-    assert largest_task(joined) < ROWS / 4
+    copies = skewed.select(F.explode(F.array_repeat("key", 100)).alias("key"))
+    dimension = spark.range(300).groupBy(F.col("id").alias("key")).agg(F.min("id").alias("value"))
+    joined, plain = lookup(copies, dimension, ["key"]), copies.join(dimension, "key", "left")
+    assert same_rows(joined, plain)
+    assert largest_task(joined.where("value IS NULL OR value >= 0")) < 100 * ROWS / 4
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["events_browser_dedupe", "game_facts_scd_lookup"])
+def test_a_lookup_writes_no_copy_of_its_facts(spark, odd_folder, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    all_queries()[name](spark, odd_folder)
+    files = [file for folder in set(shared.iterdir()) - before for file in folder.glob("*.parquet")]
+    columns = {column for file in files for column in pq.read_schema(file).names}
+    assert columns and columns.isdisjoint({"user_id", "game_id"})
 
 
 @pytest.mark.usefixtures("no_broadcast", "fixed_partitions")
@@ -69,13 +99,20 @@ def test_tiles_give_every_pair_of_a_large_group_once(spark):
     assert rows_of(pairs.selectExpr("team", "a.id AS high", "b.id AS low")) == in_order(expected)
 
 
-def test_a_large_group_is_a_crowd_unless_it_overlaps_a_larger_one(spark):
-    groups = dict(largest=range(9), overlapping=range(8, 14), apart=range(20, 25), small=[0])
+@pytest.mark.parametrize("block_size", [2, 256])
+def test_only_the_members_shared_with_a_larger_group_are_paired(spark, block_size):
+    groups = dict(largest=range(9), overlapping=range(6, 14), within=range(4), small=[0, 20])
     rows = [(group, member) for group, members in groups.items() for member in members]
-    members = frame(spark, "team string, id int", rows)
-    ordinary, crowds = split_crowds(members, ["team"], "id", crowd_size=3)
-    assert {team for team, _ in rows_of(crowds)} == {"largest", "apart"}
-    assert {team for team, _ in rows_of(ordinary)} == {"overlapping", "small"}
+    members, crowds = split_crowds(frame(spark, "team string, id int", rows), ["team"], "id", 3)
+    counted = [("largest", n) for n in range(9)] + [("overlapping", n) for n in range(9, 14)]
+    assert rows_of(crowds) == in_order(counted)
+    pairs = member_pairs(members, ["team"], "id", block_size)
+    assert rows_of(pairs.selectExpr("team", "b.id AS low", "a.id AS high")) == in_order(
+        (team, low, high)
+        for team, ids in groups.items()
+        for low, high in combinations(ids, 2)
+        if (team, low) not in counted or (team, high) not in counted
+    )
 
 
 @pytest.mark.parametrize(("names", "sides"), [("ab", "XY"), ("abcdefgh", "XXY"), ("aabc", "WXYZ")])
@@ -114,6 +151,20 @@ def test_a_game_with_billions_of_pairs_is_counted(spark):
     assert rows_of(triangles.distinct()) == [(side - 1, (side - 1) * (side - 2) // 2, 1.0)]
 
 
+def test_two_huge_games_that_share_a_few_players_are_counted(spark):
+    # Players 0 to 3 are in both games; 40,000 others are in the first and 30,000 in the second.
+    details = spark.range(70_004).selectExpr(
+        "explode(if(id < 4, array(1, 2), array(if(id < 40004, 1, 2)))) AS game_id",
+        *("string(id % 2) team_abbreviation", "id player_id", "string(id) player_name"),
+    )
+    summary = player_contacts.summary(details).groupBy("teammates", "opponents").count()
+    expected = [(15_001, 15_002, 30_000), (20_001, 20_002, 40_000), (35_001, 35_002, 4)]
+    assert rows_of(summary) == expected
+    first, second = comb(20_001, 2), comb(15_001, 2)
+    triangles = player_network.teammate_triangles(details).select("degree", "triangles").distinct()
+    assert rows_of(triangles) == [(15_001, second), (20_001, first), (35_001, first + second)]
+
+
 def compare_all(spark, names, folder):
     def compare(name):
         assert_matches_sql(all_queries()[name](spark, folder), sql_definitions()[name], folder)
