@@ -15,5 +15,7 @@ SELECT game_id AS dim_game_id, game_date_est AS dim_game_date, season AS dim_sea
     (comment_text LIKE '%DND%') IS TRUE AS dim_did_not_dress,
     (comment_text LIKE '%NWT%') IS TRUE AS dim_not_with_team,
     clock[1] + clock[2] / 60 AS m_minutes, clock[1] + clock[2] AS m_minutes_literal,
-    COLUMNS('^(fg3?[ma]|ft[ma]|[od]?reb|ast|stl|blk|turnovers|pf|pts|plus_minus)$') AS 'm_\1'
+    fgm AS m_fgm, fga AS m_fga, fg3m AS m_fg3m, fg3a AS m_fg3a, ftm AS m_ftm, fta AS m_fta,
+    oreb AS m_oreb, dreb AS m_dreb, reb AS m_reb, ast AS m_ast, stl AS m_stl, blk AS m_blk,
+    turnovers AS m_turnovers, pf AS m_pf, pts AS m_pts, plus_minus AS m_plus_minus
 FROM facts

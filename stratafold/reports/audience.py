@@ -70,14 +70,21 @@ def growth_accounting(events: DataFrame) -> DataFrame:
             F.expr("count_if(pause = 1) AS retained"),
         )
     )
-    tally, bounds, _ = stage_with_totals(tally, last="max(day)")
+    # The tally has one row per active day, so a single window over the calendar holds it.
+    over = "OVER (ORDER BY day)"
     dates = (
-        tally.withColumn("date", F.explode(F.sequence("day", F.lit(bounds["last"]).cast("date"))))
-        .groupBy("date")
-        .agg(
-            *(F.expr(f"sum(if(day = date, {name}, 0)) AS {name}") for name in tally.columns[1:]),
-            F.expr("sum(if(day = date - 1, active, 0)) AS active_before"),
-            F.expr("sum(new) AS seen"),
+        tally.selectExpr(
+            "*",
+            f"sum(new) {over} AS seen",
+            f"if(lag(day) {over} + 1 = day, lag(active) {over}, 0) AS eve",
+            f"coalesce(lead(day) {over} - 1, day) AS until",
+        )
+        .selectExpr("*", "posexplode(sequence(day, until)) AS (idle, date)")
+        .selectExpr(
+            "date",
+            "seen",
+            *(f"if(idle = 0, {name}, 0) AS {name}" for name in ("active", "new", "retained")),
+            "CASE idle WHEN 0 THEN eve WHEN 1 THEN active ELSE 0 END AS active_before",
         )
     )
     return dates.selectExpr(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stratafold.operators.profile import column_profile
 from stratafold.queries import activity, intake, metrics
 from stratafold.sources.schemas import SCHEMAS
 from tests.support import duck, rows_of
@@ -69,3 +70,9 @@ def test_column_profile(spark, folder):
         [(true_total, filled, true_distinct)] = connection.sql(exact).fetchall()
         assert (total, nulls) == (true_total, true_total - filled)
         assert distinct == pytest.approx(true_distinct, rel=0.04)
+
+
+def test_the_profile_holds_for_millions_of_distinct_values(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "string(id DIV 2) AS halves")
+    estimates = {column: distinct for column, *_, distinct in rows_of(column_profile(rows))}
+    assert estimates == pytest.approx({"id": 3_000_000, "halves": 1_500_000}, rel=0.04)
