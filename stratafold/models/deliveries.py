@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.operators.joins import lookup
+from stratafold.scratch import scratch_scope, stage_with_totals
 from stratafold.sources.csv import parse_lines, read_csv
 from stratafold.sources.schemas import SCHEMAS
 from stratafold.tables import Table, TableSpec, Warehouse
+from stratafold.tables.ledger import Ledger
 
 # The fields of a delivered line, in order. A team's line starts with its league.
 TEAM_FIELDS = {"league_id": "bigint", **SCHEMAS["teams"]}
@@ -24,6 +25,8 @@ DELIVERED_HITS = TableSpec(
 )
 REJECTED_HIT_LINES = TableSpec("rejected_hit_lines", SCHEMAS["event_lines"])
 
+LOADED_FILES = Ledger("loaded_files", "file_name", "string")
+
 
 def load_team_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[Table, Table]:
     """Replace the delivered teams and their quarantine with one headerless delivery."""
@@ -37,15 +40,23 @@ def load_team_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[Table, Tabl
 def load_hit_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[Table, Table]:
     """Append the hits of whole CSV files by day, and their bad lines to the quarantine.
 
-    Each table takes a file's lines in one write and skips the files that it already holds. A
-    rerun thus loads nothing twice, even after a stop between the two tables.
+    Each table takes a file's lines in one write and keeps a ledger of its files. A rerun thus
+    loads nothing twice, even after a stop between the two tables. Known files are not parsed, new
+    ones are parsed once, and no stored hit is read.
     """
-    records = lines.where(~F.col("raw_line").eqNullSafe(",".join(HIT_FIELDS)))
-    parsed = parse_lines(records, HIT_FIELDS, required=["event_time"])
     hits, quarantine = warehouse.table(DELIVERED_HITS), warehouse.table(REJECTED_HIT_LINES)
-    dated = parsed.withColumn("event_date", F.to_date("event_time"))
-    _append_new_files(hits, dated.where("accepted"))
-    _append_new_files(quarantine, parsed.where("NOT accepted"))
+    # The quarantine is written last, so a file that it holds is finished.
+    unfinished = LOADED_FILES.unseen(quarantine, lines)
+    records = unfinished.where(~F.col("raw_line").eqNullSafe(",".join(HIT_FIELDS)))
+    parsed = parse_lines(records, HIT_FIELDS, required=["event_time"]).withColumns(
+        {"event_date": F.to_date("event_time"), "raw_line": F.expr("if(accepted, NULL, raw_line)")}
+    )
+    with scratch_scope():
+        parsed, found, _ = stage_with_totals(parsed, lines="count(*)")
+        if found["lines"]:
+            for table, belongs in ((hits, "accepted"), (quarantine, "NOT accepted")):
+                new = LOADED_FILES.unseen(table, parsed)
+                table.append(new.where(belongs), LOADED_FILES.add(table, new))
     return hits, quarantine
 
 
@@ -57,8 +68,3 @@ def load_csv_folder(warehouse: Warehouse, source: str, path: str, line_ending: s
     table = warehouse.table(TableSpec(source, SCHEMAS[source]))
     table.replace(read_csv(warehouse.spark, path, SCHEMAS[source], line_ending=line_ending))
     return table
-
-
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    loaded = table.read().select("file_name").distinct()
-    table.append(lookup(table.spec.conform(rows), loaded, ["file_name"], "left_anti"))

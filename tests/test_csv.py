@@ -114,15 +114,23 @@ def test_no_file_is_loaded_twice_after_a_stop_between_the_tables(spark, warehous
         numbered = [{"line_id": number, **row} for number, row in enumerate(rows)]
         return raw_frame(spark, "event_lines", numbered)
 
-    def append_until_quarantine(table, rows, append=Table.append):
+    def append_until_quarantine(table, rows, marks, append=Table.append):
         if table.spec is deliveries.REJECTED_HIT_LINES:
             raise KeyboardInterrupt
-        append(table, rows)
+        append(table, rows, marks)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "append", append_until_quarantine)
         deliveries.load_hit_lines(warehouse, files("a"))
-    hits, quarantine = deliveries.load_hit_lines(warehouse, files("a", "b"))
+
+    def read_no_hits(table, *args, read=Table.read):
+        assert table.spec is not deliveries.DELIVERED_HITS
+        return read(table, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read_no_hits)
+        for _ in range(2):
+            hits, quarantine = deliveries.load_hit_lines(warehouse, files("a", "b"))
     assert hits.partitions == {"2023-01-05"}
     assert rows_of(hits.read().select("line_id", "file_name")) == [(1, "a"), (4, "b")]
     assert rows_of(quarantine.read()) == [(2, "a", "1,2,h,/,never"), (5, "b", "1,2,h,/,never")]
