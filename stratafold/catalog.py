@@ -1,37 +1,20 @@
 """Every table that the jobs can store, for reading a warehouse with Spark SQL."""
 
-from stratafold.models import (
-    activity,
-    actors,
-    credits,
-    deliveries,
-    game_facts,
-    graph,
-    metrics,
-    players,
-    visitors,
-)
+from stratafold.models import corrections, credits, deliveries, game_facts, metrics, visitors
 from stratafold.plans.catch_up import LOAD_LOG
+from stratafold.plans.purge import PURGED_USERS
+from stratafold.plans.rebuild import MODELS
 from stratafold.streaming import web
-from stratafold.streaming.actors import LIVE_ACTOR_HISTORY, RATING_TALLIES
+from stratafold.streaming.actors import LIVE_ACTOR_HISTORY
 from stratafold.streaming.games import LIVE_GAME_FACTS
 from stratafold.tables import Table, Warehouse
 
 TABLES = (
-    players.PLAYERS,
-    players.PLAYERS_SCD.spec,
-    actors.ACTORS,
-    actors.ACTORS_SCD.spec,
+    *MODELS,
+    corrections.SEASON_CORRECTIONS,
     credits.CREDITS,
-    graph.VERTICES,
-    graph.EDGES,
-    game_facts.GAME_FACTS,
+    credits.REJECTED_CREDITS,
     game_facts.DAILY_APPEARANCES,
-    activity.USERS.spec,
-    activity.USER_DEVICES,
-    activity.HOSTS.spec,
-    metrics.USER_ARRAYS.spec,
-    metrics.HOST_ARRAYS.spec,
     metrics.DENSE_HOST_ARRAYS.spec,
     metrics.HOST_MONTHS,
     visitors.VISITOR_SKETCHES,
@@ -45,8 +28,8 @@ TABLES = (
     web.SESSIONS,
     LIVE_GAME_FACTS,
     LIVE_ACTOR_HISTORY,
-    RATING_TALLIES,
     LOAD_LOG,
+    PURGED_USERS,
 )
 
 

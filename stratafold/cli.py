@@ -7,14 +7,19 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratafold import catalog
 from stratafold.models import actors, graph, players, traffic
+from stratafold.models.corrections import apply_corrections, corrected_seasons
 from stratafold.models.deliveries import TEAM_FIELDS
 from stratafold.plans.catch_up import catch_up
 from stratafold.plans.late_hits import absorb_late_hits
-from stratafold.plans.rebuild import RAW_TABLES, Periods, rebuild
+from stratafold.plans.new_games import append_games
+from stratafold.plans.purge import purge_users, without_purged_users
+from stratafold.plans.rebuild import MODELS, RAW_TABLES, Periods, rebuild, reset_model
 from stratafold.queries import all_queries
+from stratafold.reports.as_of import REPORTS, reports_as_of
 from stratafold.scratch import scratch_scope
 from stratafold.session import build_session
 from stratafold.sources import SchemaMismatch, Sources
@@ -24,7 +29,7 @@ from stratafold.streaming import web
 from stratafold.streaming.actors import actor_history
 from stratafold.streaming.games import game_facts
 from stratafold.streaming.runner import read_inbox
-from stratafold.tables import MissingPeriod, RejectedBatch, Warehouse
+from stratafold.tables import ChangedPeriod, MissingPeriod, RejectedBatch, Warehouse
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -53,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with scratch_scope():
         try:
             result = args.run(SparkSession.getActiveSession() or build_session(), args)
-        except (MissingPeriod, RejectedBatch, SchemaMismatch) as refusal:
+        except (ChangedPeriod, MissingPeriod, RejectedBatch, SchemaMismatch) as refusal:
             raise SystemExit(f"stratafold: {refusal}") from refusal
         if result is not None and args.output:
             result.write.parquet(args.output)
@@ -69,48 +74,71 @@ def _read_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build all twelve model tables, or finish a build that was stopped."""
-    periods = Periods(**{field.name: getattr(args, field.name) for field in fields(Periods)})
-    return rebuild(spark, args.sources, args.warehouse, periods)
+    return rebuild(spark, args.sources, args.warehouse, _periods(args))
+
+
+def _reset(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build one model table anew, with those derived from it."""
+    return reset_model(spark, args.sources, args.warehouse, args.model, _periods(args))
 
 
 def _load_season(spark: SparkSession, args: Namespace) -> None:
     """Advance the player dimension and its history by one season."""
     warehouse = _warehouse(spark, args)
-    seasons = Sources(spark, args.sources).read("player_seasons")
-    snapshot = players.load_season(warehouse, seasons, args.season).read([args.season])
-    players.PLAYERS_SCD.load(warehouse, players.states(snapshot), args.season)
+    seasons = corrected_seasons(warehouse, Sources(spark, args.sources).read("player_seasons"))
+    snapshots = players.load_season(warehouse, seasons, args.season).read()
+    players.PLAYERS_SCD.load(warehouse, players.states(snapshots), args.season)
 
 
 def _load_year(spark: SparkSession, args: Namespace) -> None:
     """Advance the actor dimension and its history by one year."""
     warehouse = _warehouse(spark, args)
     credits = Sources(spark, args.sources).read("actor_films")
-    snapshot = actors.load_year(warehouse, credits, args.year).read([args.year])
-    actors.ACTORS_SCD.load(warehouse, snapshot, args.year)
+    snapshots = actors.load_year(warehouse, credits, args.year).read()
+    actors.ACTORS_SCD.load(warehouse, snapshots, args.year)
+
+
+def _add_games(spark: SparkSession, args: Namespace) -> None:
+    """Add the games that are new in a delivery to the facts, vertices and edges."""
+    delivery = Sources(spark, args.sources)
+    teams = delivery.read("teams") if args.with_teams else None
+    append_games(args.warehouse, delivery.read("games"), delivery.read("game_details"), teams)
 
 
 def _add_pairs(spark: SparkSession, args: Namespace) -> None:
-    """Add a finished season to the teammate and opponent edges."""
+    """Add the games of a season that the teammate and opponent edges still lack."""
     details, games = map(Sources(spark, args.sources).read, ("game_details", "games"))
-    graph.add_season_pairs(_warehouse(spark, args), details, games, args.season)
+    lines = details.join(games.where(f"season = {args.season}"), "game_id", "left_semi")
+    graph.add_pairs(_warehouse(spark, args), lines)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a range of days into all web models, resuming where the last run stopped."""
-    events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
-    warehouse = _warehouse(spark, args)
+    warehouse, (events, devices) = _warehouse(spark, args), _web_sources(spark, args)
     return catch_up(warehouse, events, devices, args.first, args.last, args.max_loads)
 
 
 def _late_hits(spark: SparkSession, args: Namespace) -> None:
     """Repair all web models for the late hits that were received since a day."""
-    events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
+    events, devices = _web_sources(spark, args)
     late = events.where(f"{traffic.IS_LATE} AND received_at >= TIMESTAMP_NTZ '{args.since}'")
     absorb_late_hits(_warehouse(spark, args), events, devices, late)
 
 
+def _purge_users(spark: SparkSession, args: Namespace) -> None:
+    """Remove users from all web models, past snapshots and host totals included."""
+    users = spark.sql("SELECT explode(:ids) AS user_id", args={"ids": F.lit(args.user_ids)})
+    purge_users(args.sources, args.warehouse, users)
+
+
+def _correct_seasons(spark: SparkSession, args: Namespace) -> None:
+    """Restate the player dimension and its history for corrected season rows."""
+    names = ("player_seasons", "player_season_corrections")
+    apply_corrections(_warehouse(spark, args), *map(Sources(spark, args.sources).read, names))
+
+
 def _late_credits(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Restate a stored version of the actor history for credits that came late."""
+    """Restate the actor tables for late credits, and show what changed in one version."""
     credits = Sources(spark, args.sources).read("actor_films")
     warehouse = _warehouse(spark, args)
     return actors.restate_history(warehouse, credits, args.first_year, args.as_of)
@@ -133,7 +161,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge small files, and print the folders that no table uses any more."""
+    """Merge small files and revisions, and print the folders that no table uses any more."""
     for table in catalog.stored_tables(_warehouse(spark, args)):
         table.compact()
         for folder in table.unused_folders():
@@ -146,6 +174,11 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report on the stored tables as of a season and a day."""
+    return reports_as_of(spark, args.warehouse, args.season, args.day)[args.name]
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over the raw tables."""
     return all_queries()[args.name](spark, args.sources)
@@ -155,6 +188,22 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, bucketed=not args.no_buckets)
 
 
+def _web_sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    events, devices = map(Sources(spark, args.sources).read, ("web_events", "devices"))
+    return without_purged_users(_warehouse(spark, args), events), devices
+
+
+def _periods(args: Namespace) -> Periods:
+    return Periods(**{field.name: getattr(args, field.name) for field in fields(Periods)})
+
+
+def _add_period_options(command: ArgumentParser) -> None:
+    for field in fields(Periods):
+        kind = date.fromisoformat if field.type is date else field.type
+        option = f"--{field.name.replace('_', '-')}"
+        command.add_argument(option, type=kind, default=field.default, help="default: %(default)s")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stratafold", description=__doc__)
     parser.add_argument("--output", help="write the result to this new Parquet folder")
@@ -175,16 +224,18 @@ def _parser() -> ArgumentParser:
     command.add_argument("--no-header", action="store_true")
     command.add_argument("--crlf", action="store_true", help="records end in CR LF")
 
-    command = add("rebuild", _rebuild, "sources", "warehouse")
-    for field in fields(Periods):
-        kind = date.fromisoformat if field.type is date else field.type
-        option = f"--{field.name.replace('_', '-')}"
-        command.add_argument(option, type=kind, default=field.default, help="default: %(default)s")
+    _add_period_options(add("rebuild", _rebuild, "sources", "warehouse"))
+    command = add("reset", _reset, "sources", "warehouse")
+    command.add_argument("model", choices=[spec.name for spec in MODELS])
+    _add_period_options(command)
 
     add("load-season", _load_season, "sources", "warehouse").add_argument("season", type=int)
     add("load-year", _load_year, "sources", "warehouse").add_argument("year", type=int)
     add("add-pairs", _add_pairs, "sources", "warehouse").add_argument("season", type=int)
 
+    command = add("add-games", _add_games, "sources", "warehouse")
+    command.add_argument("--with-teams", action="store_true", help="the delivery lists teams too")
+
     command = add("catch-up", _catch_up, "sources", "warehouse")
     command.add_argument("first", type=date.fromisoformat)
     command.add_argument("last", type=date.fromisoformat)
@@ -193,6 +244,10 @@ def _parser() -> ArgumentParser:
     command = add("late-hits", _late_hits, "sources", "warehouse")
     command.add_argument("since", type=date.fromisoformat)
 
+    command = add("purge-users", _purge_users, "sources", "warehouse")
+    command.add_argument("user_ids", type=int, nargs="+")
+
+    add("correct-seasons", _correct_seasons, "sources", "warehouse")
     command = add("late-credits", _late_credits, "sources", "warehouse")
     command.add_argument("as_of", type=int)
     command.add_argument("--first-year", type=int, default=Periods.first_year)
@@ -204,6 +259,11 @@ def _parser() -> ArgumentParser:
     years = (Periods.first_year, Periods.last_year)
     command.add_argument("--years", type=int, nargs=2, default=years, help="span of actor-history")
 
+    command = add("report", _report, "warehouse")
+    command.add_argument("name", choices=REPORTS)
+    command.add_argument("--season", type=int, default=Periods.last_season)
+    command.add_argument("--day", type=date.fromisoformat, default=Periods.snapshot_day)
+
     add("compact", _compact, "warehouse")
     add("sql", _sql, "warehouse").add_argument("statement")
     command = add("query", _query, "sources")

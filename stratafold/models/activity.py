@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.models import traffic
-from stratafold.models.snapshots import load_next
+from stratafold.models.snapshots import BUILT_FOR, STARTED_EMPTY, load_next, store_seed
 from stratafold.operators.datelists import DateLists
 from stratafold.scratch import stage
 from stratafold.tables import Table, TableSpec, Warehouse
@@ -32,9 +32,13 @@ class DateListModel:
 
     def backfill(self, warehouse: Warehouse, events: DataFrame, first: date, last: date) -> Table:
         """Replace the snapshots of the days `first` to `last`."""
-        table = warehouse.table(self.spec)
         rows = self.snapshots(events, first, last)
-        table.replace_partitions(rows, traffic.days_between(first, last))
+        return store_seed(warehouse.table(self.spec), rows, traffic.days_between(first, last))
+
+    def rebuild(self, warehouse: Warehouse, events: DataFrame, first: date, last: date) -> Table:
+        """Make the snapshots of the days `first` to `last` the whole table."""
+        table = warehouse.table(self.spec)
+        table.replace(self.snapshots(events, first, last), {BUILT_FOR: [str(first), str(last)]})
         return table
 
     def seed(self, warehouse: Warehouse, events: DataFrame, day: date) -> Table:
@@ -45,7 +49,13 @@ class DateListModel:
         """Add the snapshot of `day`, reading only the stored one before it and that day's hits."""
         keys = (f"CAST({key} AS {self.spec.columns[key]}) AS {key}" for key in self.lists.keys)
         today = self.activity(traffic.on_day(events, day)).selectExpr(*keys, "day")
-        return load_next(warehouse, self.spec, day, lambda old: self.lists.step(old, today, day))
+        return load_next(
+            warehouse,
+            self.spec,
+            day,
+            step=lambda previous: self.lists.step(previous, today, day),
+            seed=lambda: self.snapshots(events, day, day),
+        )
 
     def repair(
         self, warehouse: Warehouse, late_events: DataFrame, days: Collection[date]
@@ -58,9 +68,15 @@ class DateListModel:
         table = warehouse.table(self.spec)
         arrived = self.snapshots(late_events, min(days), max(days)).where(F.col("date").isin(*days))
         changed = stage(self.lists.merge(table.read(days), arrived, on=self.spec.key))
-        table.upsert(changed)
+        table.upsert(changed, marks={STARTED_EMPTY: None})
         return changed
 
+    def recomputed(self, table: Table, events: DataFrame) -> DataFrame:
+        """The rows that `events` alone would give in the snapshots that `table` stores."""
+        if not (days := self.stored_days(table)):
+            return table.read()
+        return self.snapshots(events, days[0], days[-1]).where(F.col("date").isin(*days))
+
     def stored_days(self, table: Table) -> list[date]:
         """The days whose snapshots hold rows, in order."""
         return sorted(map(date.fromisoformat, table.partitions))

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.functions.tiers import TIER_LABELS, Tiers
-from stratafold.models.snapshots import HistoryModel, load_next
+from stratafold.models.snapshots import (
+    BUILT_FOR,
+    HistoryModel,
+    load_next,
+    replay_years,
+    store_seed,
+)
 from stratafold.operators.cumulative import Cumulative, carry_forward
 from stratafold.operators.scd import History
 from stratafold.operators.skew import HotKeys
+from stratafold.scratch import stage
+from stratafold.session import shuffle_partitions
 from stratafold.tables import MissingPeriod, Table, TableSpec, Warehouse
 
 # Mean film rating above which a year counts as star, good and average.
@@ -31,6 +39,7 @@ ACTORS = TableSpec(
     partition_by="current_year",
     labels={"quality_class": TIER_LABELS},
     bucket_by=("actor",),
+    sort_by=("actor",),
 )
 
 ACTORS_SCD = HistoryModel(
@@ -47,6 +56,7 @@ ACTORS_SCD = HistoryModel(
         key=("actor", "start_date", "current_year"),
         partition_by="current_year",
         labels={"quality_class": TIER_LABELS},
+        sort_by=("actor", "start_date"),
     ),
     History(["actor"], ["quality_class", "is_active"], "start_date", "end_date"),
 )
@@ -54,18 +64,17 @@ ACTORS_SCD = HistoryModel(
 _FILMOGRAPHIES = Cumulative(["actor"], period="period", history="films", as_of="current_year")
 
 
-def snapshots(credits: DataFrame, first: int, last: int, hot: HotKeys | None = None) -> DataFrame:
+def snapshots(credits: DataFrame, first: int, last: int) -> DataFrame:
     """Every actor's snapshots of years `first` to `last`, listing all credits from `first` on.
 
-    An earlier credit still makes an actor known, with no films until their next one. The
-    snapshots of `hot` actors are each assembled by a task of their own.
+    An earlier credit still makes an actor known, with no films until their next one.
     """
-    return _cumulated(credits, first, last, f"film_year >= {first}", hot)
+    return _cumulated(_by_period(credits, first, last, f"film_year >= {first}"), first, last)
 
 
 def snapshot_after_loads(credits: DataFrame, year: int) -> DataFrame:
     """In one pass, the snapshot that loading every year in turn up to `year` would leave."""
-    return _cumulated(credits, year, year, _IS_TITLED)
+    return _cumulated(_by_period(credits, year, year, _IS_TITLED), year, year)
 
 
 def next_snapshot(previous: DataFrame, credits: DataFrame, year: int) -> DataFrame:
@@ -73,7 +82,7 @@ def next_snapshot(previous: DataFrame, credits: DataFrame, year: int) -> DataFra
 
     Untitled credits count towards class and activity, but are not listed.
     """
-    current = _by_period(credits.where(F.col("film_year") == year), year, _IS_TITLED)
+    current = _by_period(credits.where(F.col("film_year") == year), year, year, _IS_TITLED)
     return ACTORS.conform(_classified(_FILMOGRAPHIES.step(previous, current, year)))
 
 
@@ -93,43 +102,64 @@ def states_from_tallies(tallies: DataFrame, first: int, last: int) -> DataFrame:
 
 def backfill(warehouse: Warehouse, credits: DataFrame, first: int, last: int) -> Table:
     """Replace the actors table with the snapshots of years `first` to `last`."""
+    periods = _by_period(credits, first, last, f"film_year >= {first}")
+    # Snapshots far outnumber their input, so the tasks are not left to be sized by it.
+    spread = periods.repartition(shuffle_partitions(warehouse.spark), "actor")
+    rows = _cumulated(spread, first, last, HotKeys.find(credits, ["actor"]))
     table = warehouse.table(ACTORS)
-    table.replace(snapshots(credits, first, last, HotKeys.find(credits, ["actor"])))
+    table.replace(rows, {BUILT_FOR: [first, last]})
     return table
 
 
 def seed(warehouse: Warehouse, credits: DataFrame, year: int) -> Table:
     """Store one snapshot that covers all years up to `year`, for later loads to build on."""
-    table = warehouse.table(ACTORS)
-    table.replace_partitions(snapshot_after_loads(credits, year), [year])
-    return table
+    return store_seed(warehouse.table(ACTORS), snapshot_after_loads(credits, year), [year])
 
 
 def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> Table:
     """Add the snapshot of `year`, reading only the stored one before it and its own credits."""
-    return load_next(warehouse, ACTORS, year, lambda old: next_snapshot(old, credits, year))
+    return load_next(
+        warehouse,
+        ACTORS,
+        year,
+        step=lambda previous: next_snapshot(previous, credits, year),
+        seed=lambda: snapshot_after_loads(credits, year),
+    )
 
 
 def restate_history(warehouse: Warehouse, credits: DataFrame, first: int, as_of: int) -> DataFrame:
-    """Recompute the stored runs of the actors with late credits, and return what changed."""
-    table = warehouse.table(ACTORS_SCD.spec)
-    if not table.exists or (table.partitions and str(as_of) not in table.partitions):
-        raise MissingPeriod(f"{table.spec.name} has no version as of {as_of} to restate")
-    before = table.read([as_of])
-    affected = credits.where(IS_LATE).select("actor").distinct()
-    tallies = yearly_tallies(credits).join(affected, "actor", "left_semi")
-    table.upsert(ACTORS_SCD.runs(states_from_tallies(tallies, first, as_of), as_of), by=["actor"])
-    return ACTORS_SCD.history.changes(before, table.read([as_of]))
-
-
-def _by_period(credits: DataFrame, first: int, listed: str) -> DataFrame:
+    """Recompute every stored snapshot and run of the actors with late credits.
+
+    Later loads thus build on corrected rows. Returns what changed in the version `as_of`.
+    """
+    history = warehouse.table(ACTORS_SCD.spec)
+    if as_of not in (versions := ACTORS_SCD.versions(history)):
+        raise MissingPeriod(f"{history.spec.name} has no version as of {as_of} to restate")
+    affected = stage(credits.where(IS_LATE).select("actor").distinct())
+    careers = credits.join(affected, "actor", "left_semi")
+    if (dimension := warehouse.table(ACTORS)).exists:
+        careers = stage(careers)
+        rows = replay_years(
+            dimension,
+            backfill=lambda first, last: snapshots(careers, first, last),
+            seed=lambda year: snapshot_after_loads(careers, year),
+            step=lambda previous, year: next_snapshot(previous, careers, year),
+        )
+        dimension.upsert(rows)
+    states = states_from_tallies(yearly_tallies(careers), first, versions[-1])
+    restated = ACTORS_SCD.restate(warehouse, states)
+    return ACTORS_SCD.history.changes(history.read([as_of]), restated.read([as_of]))
+
+
+def _by_period(credits: DataFrame, first: int, last: int, listed: str) -> DataFrame:
     """Per actor and year, the `listed` credits in a fixed order and the mean rating of all.
 
     Years before `first` start no snapshot of their own, so they are gathered into its row.
     """
     entry = f"if({listed}, struct(film_year, filmid, film, votes, rating), NULL)"
     return (
-        credits.groupBy("actor", F.expr(f"greatest(film_year, {first}) AS period"))
+        credits.where(F.col("film_year") <= last)
+        .groupBy("actor", F.expr(f"greatest(film_year, {first}) AS period"))
         .agg(
             F.expr(f"sort_array(collect_list({entry})) AS entries"),
             F.expr("max(film_year) AS film_year"),
@@ -142,10 +172,7 @@ def _by_period(credits: DataFrame, first: int, listed: str) -> DataFrame:
     )
 
 
-def _cumulated(
-    credits: DataFrame, first: int, last: int, listed: str, hot: HotKeys | None = None
-) -> DataFrame:
-    periods = _by_period(credits.where(F.col("film_year") <= last), first, listed)
+def _cumulated(periods: DataFrame, first: int, last: int, hot: HotKeys | None = None) -> DataFrame:
     return ACTORS.conform(_classified(_FILMOGRAPHIES.backfill(periods, first, last, hot)))
 
 

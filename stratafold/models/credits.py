@@ -8,6 +8,7 @@ from stratafold.sources.schemas import SCHEMAS
 from stratafold.tables import Table, TableSpec, Warehouse
 
 CREDITS = TableSpec("actor_credits", SCHEMAS["actor_films"], key=("actor", "filmid"))
+REJECTED_CREDITS = TableSpec("rejected_credits", SCHEMAS["actor_films"])
 
 # What a repeated credit may correct. Title, year and day of arrival stay as first stored.
 CORRECTED_COLUMNS = ("votes", "rating")
@@ -17,8 +18,12 @@ def upsert_credits(warehouse: Warehouse, delivery: DataFrame) -> Table:
     """Insert a delivery's new credits, and correct the known ones.
 
     Of several copies in one delivery, the one received last counts. A credit without a film id
-    has no key and stays out.
+    has no key and goes to the quarantine, unless it is there already.
     """
+    quarantine = warehouse.table(REJECTED_CREDITS)
+    keyless = REJECTED_CREDITS.conform(delivery.where("filmid IS NULL"))
+    quarantine.append(keyless.exceptAll(quarantine.read()))
+
     latest_first = ("received_on", *(name for name in CREDITS.columns if name != "received_on"))
     updates = greatest_rows(delivery.where("filmid IS NOT NULL").select(*latest_first), CREDITS.key)
     table = warehouse.table(CREDITS)

@@ -33,6 +33,7 @@ GAME_FACTS = TableSpec(
     },
     key=("dim_game_id", "dim_team_id", "dim_player_id"),
     partition_by="dim_season",
+    sort_by=("dim_game_id",),
 )
 
 # Facts under the stricter rule that a player appears for a team at most once a day.
@@ -129,3 +130,13 @@ def load(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Table:
     table = warehouse.table(GAME_FACTS)
     table.replace(FactView(details, games).select(*GAME_FACTS.columns))
     return table
+
+
+def append(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Table:
+    """Add the facts of those whole games that have none stored, leaving all others as they are."""
+    table = warehouse.table(GAME_FACTS)
+    seasons = [season for [season] in games.select("season").distinct().collect()]
+    stored = table.read(seasons).selectExpr("dim_game_id AS game_id").distinct()
+    new = games.join(stored, "game_id", "left_anti")
+    table.append(FactView(details, new).select(*GAME_FACTS.columns))
+    return table

@@ -1,15 +1,17 @@
 """The property graph of players, teams and games."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.operators.dedupe import greatest_rows
 from stratafold.operators.graph.elements import EdgeKind, VertexKind, unpack
+from stratafold.operators.joins import lookup
 from stratafold.operators.pairs import member_pairs
 from stratafold.scratch import stage, stage_with_totals
 from stratafold.tables import Table, TableSpec, Warehouse
+from stratafold.tables.ledger import Ledger
 
 # The kinds of vertex and edge, with the properties in their JSON.
 GAME = VertexKind("game", {"pts_home": "int", "pts_away": "int", "winning team": "bigint"})
@@ -69,8 +71,9 @@ EDGES = TableSpec(
 
 PAIR_KEY = ["subject_id", "object_id", "edge_type"]
 
-# The mark under which the edges table lists the seasons that its pair totals include.
-PAIRED_SEASONS = "paired_seasons"
+# The games whose lines are in the totals of the player vertices, or of the pair edges.
+TOTALLED_GAMES = Ledger("totalled_games", "game_id", "bigint")
+_TOTALLED_TYPES = {PLAYER.label, *PAIR_EDGE_TYPES}
 
 
 def game_vertices(games: DataFrame) -> DataFrame:
@@ -173,25 +176,19 @@ def pair_edges(details: DataFrame) -> DataFrame:
     return MEETS.pack(player_pairs(details), "subject_id", "object_id")
 
 
-def seasons_of(details: DataFrame, games: DataFrame) -> list[int]:
-    """The seasons from which `details` holds any game."""
-    covered = games.join(details.select("game_id").distinct(), "game_id", "left_semi")
-    return sorted(covered.agg(F.collect_set("season")).first()[0])
-
-
 def load_vertices(
     warehouse: Warehouse, games: DataFrame, details: DataFrame, teams: DataFrame
 ) -> Table:
     """Replace the vertex table."""
     table = warehouse.table(VERTICES)
-    table.replace(vertices(games, details, teams))
+    table.replace(vertices(games, details, teams), TOTALLED_GAMES.restart(table, details))
     return table
 
 
-def load_edges(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> Table:
+def load_edges(warehouse: Warehouse, details: DataFrame) -> Table:
     """Replace the edge table with the player-to-game, teammate and opponent edges."""
     table = warehouse.table(EDGES)
-    marks = {PAIRED_SEASONS: seasons_of(details, games)}
+    marks = TOTALLED_GAMES.restart(table, details)
     table.replace(plays_in_edges(details).union(pair_edges(details)), marks)
     return table
 
@@ -210,39 +207,83 @@ def load_plays_on(warehouse: Warehouse, details: DataFrame, games: DataFrame) ->
     return table
 
 
-def load_pairs(
-    warehouse: Warehouse, details: DataFrame, seasons: Collection[int] | None = None
+def load_pairs(warehouse: Warehouse, details: DataFrame) -> Table:
+    """Replace the teammate and opponent edges, leaving the other types as they are."""
+    table = warehouse.table(EDGES)
+    marks = TOTALLED_GAMES.restart(table, details)
+    table.replace_partitions(pair_edges(details), PAIR_EDGE_TYPES, marks)
+    return table
+
+
+def add_vertices(
+    warehouse: Warehouse, games: DataFrame, details: DataFrame, teams: DataFrame | None = None
 ) -> Table:
-    """Replace the teammate and opponent edges, leaving the other types as they are.
+    """Add a delivery of whole games to the vertices. What is already in is left as it is."""
+    table = warehouse.table(VERTICES)
+    table.append(game_vertices(games).join(table.read([GAME.label]), "identifier", "left_anti"))
+    if teams is not None:
+        stored = table.read([TEAM.label])
+        known = unpack(stored, TEAM.properties).withColumn("team_id", F.expr("bigint(identifier)"))
+        listed = team_vertices(teams.unionByName(known, allowMissingColumns=True))
+        table.upsert(listed.subtract(stored))
+    if (lines := _uncounted(table, details)) is not None:
+        new = stage(player_vertices(lines))
+        both = new.unionByName(table.read([PLAYER.label]).join(new, "identifier", "left_semi"))
+        totals = (
+            unpack(both, PLAYER.properties)
+            .groupBy("identifier")
+            .agg(
+                F.max("player_name").alias("player_name"),
+                *(F.sum(name).alias(name) for name in ("number_of_games", "total_points")),
+                F.expr("sort_array(array_distinct(flatten(collect_list(teams)))) AS teams"),
+            )
+        )
+        table.upsert(PLAYER.pack(totals, "identifier"), marks=TOTALLED_GAMES.add(table, lines))
+    return table
+
+
+def add_plays_in(warehouse: Warehouse, details: DataFrame) -> Table:
+    """Add the player-to-game edges of those whole games that have none stored."""
+    table = warehouse.table(EDGES)
+    stored = table.read(["plays_in"]).selectExpr("bigint(object_identifier) AS game_id").distinct()
+    table.append(plays_in_edges(lookup(details, stored, ["game_id"], "left_anti")))
+    return table
+
 
-    State the `seasons` that `details` covers if `add_season_pairs` is to continue from here.
+def add_pairs(warehouse: Warehouse, details: DataFrame) -> Table:
+    """Add whole games to the stored pair totals, pairing only those that are not yet in them.
+
+    The games are recorded together with the totals, so running this again adds nothing.
     """
     table = warehouse.table(EDGES)
-    marks = {PAIRED_SEASONS: None if seasons is None else sorted(seasons)}
-    table.replace_partitions(pair_edges(details), PAIR_EDGE_TYPES, marks)
+    if (lines := _uncounted(table, details)) is not None:
+        new = stage(player_pairs(lines))
+        both = new.unionByName(_stored_totals(table, new.select(PAIR_KEY)))
+        totals = both.groupBy(PAIR_KEY).agg(*(F.sum(name).alias(name) for name in MEETS.properties))
+        marks = TOTALLED_GAMES.add(table, lines)
+        table.upsert(MEETS.pack(totals, "subject_id", "object_id"), marks=marks)
     return table
 
 
 def add_season_pairs(
     warehouse: Warehouse, details: DataFrame, games: DataFrame, season: int
 ) -> DataFrame:
-    """Add one finished season to the stored pair totals, pairing only that season's games.
+    """Add those games of a season, finished or not, that the stored pair totals still lack.
 
-    Returns the stored totals of the pairs that met in it, with their `new_games`. The season is
-    recorded together with the totals, so running this again adds nothing.
+    Returns the stored totals of all pairs that met in the season, with their `new_games` in it.
     """
-    table = warehouse.table(EDGES)
-    paired = table.marks.get(PAIRED_SEASONS, [])
-    if paired is None:
-        raise ValueError("the pair edges were loaded without stating which seasons they cover")
     lines = details.join(games.where(F.col("season") == season), "game_id", "left_semi")
-    new, found, _ = stage_with_totals(player_pairs(lines), pairs="count(*)")
-    if found["pairs"] and season not in paired:
-        both = new.unionByName(_stored_totals(table, new.select(PAIR_KEY)))
-        totals = both.groupBy(PAIR_KEY).agg(*(F.sum(name).alias(name) for name in MEETS.properties))
-        marks = {PAIRED_SEASONS: sorted([*paired, season])}
-        table.upsert(MEETS.pack(totals, "subject_id", "object_id"), marks=marks)
-    return _stored_totals(table, new.selectExpr(*PAIR_KEY, "num_games AS new_games"))
+    table = add_pairs(warehouse, lines)
+    met = player_pairs(lines).selectExpr(*PAIR_KEY, "num_games AS new_games")
+    return _stored_totals(table, met)
+
+
+def _uncounted(table: Table, details: DataFrame) -> DataFrame | None:
+    """The lines of the games that are not in the table's totals; None if there are none."""
+    if TOTALLED_GAMES.name not in table.marks and table.partitions & _TOTALLED_TYPES:
+        raise ValueError(f"{table.spec.name} does not record which games it totals; reset it")
+    lines = TOTALLED_GAMES.unseen(table, details)
+    return None if lines.isEmpty() else lines
 
 
 def _stored_totals(edges: Table, pairs: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stratafold.functions.arrays import array_sum
 from stratafold.models import traffic
+from stratafold.operators.dedupe import same_rows
 from stratafold.operators.monthly_arrays import MonthlyArrays
-from stratafold.tables import MissingPeriod, Table, TableSpec, Warehouse
+from stratafold.scratch import stage_with_totals
+from stratafold.tables import ChangedPeriod, MissingPeriod, Table, TableSpec, Warehouse
 
 # What each metric of a user measures over the hits of one day.
 USER_METRICS = {
@@ -21,10 +23,12 @@ USER_METRICS = {
 }
 
 # The marks of these tables: the last day taken in, the metrics that were added after the first
-# load, and the deliveries of late hits that have been counted.
+# load, the deliveries of late hits that have been counted, and a digest of each day's values that
+# were loaded into sparse arrays.
 LOADED_THROUGH = "loaded_through"
 ADDED_METRICS = "added_metrics"
 LATE_DELIVERIES = "late_deliveries"
+DAY_DIGESTS = "day_digests"
 
 
 @dataclass(frozen=True)
@@ -55,20 +59,36 @@ class ArrayModel(ABC):
     def load_day(self, warehouse: Warehouse, events: DataFrame, day: date) -> Table:
         """Upsert one day into its month, reading only that month's rows and that day's hits.
 
-        Days go in once and in order: one that is already in is left alone, and one that would
-        skip another raises `MissingPeriod`.
+        Days go in in order: one that would skip another raises `MissingPeriod`. Loading a day again
+        overwrites its values in dense arrays. Sparse ones cannot tell which element is that day's,
+        so there the values must be the same as before, or `ChangedPeriod` is raised.
         """
-        table = warehouse.table(self.spec)
+        table, month = warehouse.table(self.spec), day.replace(day=1)
         loaded = self.loaded_through(table)
         if loaded is not None and day > loaded + timedelta(days=1):
             raise MissingPeriod(f"{self.spec.name} is loaded only through {loaded}")
-        if loaded is None or day > loaded:
-            month = day.replace(day=1)
-            today = self._as_stored(table).daily(traffic.on_day(events, day))
-            rows = self.arrays.step(table.read([month]), today, day)
-            table.replace_partitions(rows, [month], {LOADED_THROUGH: day.isoformat()})
+        is_new, marks = loaded is None or day > loaded, {LOADED_THROUGH: day.isoformat()}
+        today = self._as_stored(table).daily(traffic.on_day(events, day))
+        if not self.arrays.dense:
+            digest = f"coalesce(bit_xor(xxhash64({', '.join(today.columns)})), 0)"
+            today, found, _ = stage_with_totals(today, digest=digest)
+            marks[DAY_DIGESTS] = {**table.marks.get(DAY_DIGESTS, {}), str(day): found["digest"]}
+
+        stored = table.read([month])
+        if is_new:
+            table.replace_partitions(self.arrays.step(stored, today, day), [month], marks)
+        elif self.arrays.dense:
+            table.replace_partitions(self.arrays.overwrite(stored, today, day, loaded), [month])
+        elif marks[DAY_DIGESTS] != table.marks.get(DAY_DIGESTS):
+            rebuilt = self.spec.conform(self.recomputed(table, traffic.from_day(events, month)))
+            if not same_rows(rebuilt.where(F.col(self.arrays.month) == month), stored):
+                raise ChangedPeriod(f"{day} has changed in {self.spec.name}; restate the table")
         return table
 
+    def recomputed(self, table: Table, events: DataFrame) -> DataFrame:
+        """The rows that `events` alone would give through the last day that `table` has."""
+        return self._as_stored(table).rows(events, self.loaded_through(table))
+
     def restate(self, warehouse: Warehouse, events: DataFrame, late_events: DataFrame) -> Table:
         """Work out again, from the log, the stored months of the entities that have late hits."""
         table = warehouse.table(self.spec)
@@ -103,7 +123,8 @@ class UserArrays(ArrayModel):
     metrics: Sequence[str] = ("site_hits",)
 
     def daily(self, events: DataFrame) -> DataFrame:
-        values = (F.expr(f"{USER_METRICS[name]} AS {name}") for name in self.metrics)
+        measures = {**USER_METRICS, "site_hits": traffic.hit_count(events)}
+        values = (F.expr(f"{measures[name]} AS {name}") for name in self.metrics)
         wide = traffic.hits(events, "user_id").groupBy("user_id", "day").agg(*values)
         return wide.unpivot(["user_id", "day"], list(self.metrics), "metric_name", "metric_array")
 
@@ -221,4 +242,4 @@ def backfill_host_months(warehouse: Warehouse, events: DataFrame, through: date
 def _host_visits(events: DataFrame) -> DataFrame:
     """The `hits` of each host, day and user. Grouping by the user as well spreads a hot host."""
     visits = traffic.hits(events, "host", "user_id").groupBy("host", "day", "user_id")
-    return visits.agg(F.count("*").alias("hits"))
+    return visits.agg(F.expr(traffic.hit_count(events)).alias("hits"))

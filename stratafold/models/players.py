@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafold.functions.tiers import TIER_LABELS, Tiers
-from stratafold.models.snapshots import HistoryModel, load_next
+from stratafold.models.snapshots import (
+    BUILT_FOR,
+    HistoryModel,
+    load_next,
+    replay_years,
+    store_seed,
+)
 from stratafold.operators.cumulative import Cumulative
 from stratafold.operators.scd import History
+from stratafold.session import shuffle_partitions
 from stratafold.tables import Table, TableSpec, Warehouse
 
 # Points per game above which a season counts as star, good and average.
@@ -30,6 +37,7 @@ PLAYERS = TableSpec(
     partition_by="current_season",
     labels={"current_scoring_class": TIER_LABELS},
     bucket_by=("player_name",),
+    sort_by=("player_name",),
 )
 
 PLAYERS_SCD = HistoryModel(
@@ -46,6 +54,7 @@ PLAYERS_SCD = HistoryModel(
         key=("player_name", "start_season", "current_season"),
         partition_by="current_season",
         labels={"scoring_class": TIER_LABELS},
+        sort_by=("player_name", "start_season"),
     ),
     History(["player_name"], ["scoring_class", "is_active"], "start_season", "end_season"),
 )
@@ -101,20 +110,45 @@ def states(players: DataFrame) -> DataFrame:
 def backfill(warehouse: Warehouse, seasons: DataFrame, first: int, last: int) -> Table:
     """Replace the players table with the snapshots of seasons `first` to `last`."""
     table = warehouse.table(PLAYERS)
-    table.replace(snapshots(seasons, first, last))
+    # Snapshots far outnumber their input, so the tasks are not left to be sized by it.
+    careers = seasons.repartitionByRange(shuffle_partitions(warehouse.spark), "player_name")
+    table.replace(snapshots(careers, first, last), {BUILT_FOR: [first, last]})
     return table
 
 
 def seed(warehouse: Warehouse, seasons: DataFrame, season: int) -> Table:
     """Store one snapshot that covers all seasons up to `season`, for later loads to build on."""
-    table = warehouse.table(PLAYERS)
-    table.replace_partitions(snapshot_after_loads(seasons, season), [season])
-    return table
+    return store_seed(warehouse.table(PLAYERS), snapshot_after_loads(seasons, season), [season])
 
 
 def load_season(warehouse: Warehouse, seasons: DataFrame, season: int) -> Table:
     """Add the snapshot of `season`, reading only the stored one before it and its own rows."""
-    return load_next(warehouse, PLAYERS, season, lambda old: next_snapshot(old, seasons, season))
+    return load_next(
+        warehouse,
+        PLAYERS,
+        season,
+        step=lambda previous: next_snapshot(previous, seasons, season),
+        seed=lambda: snapshot_after_loads(seasons, season),
+    )
+
+
+def restate(warehouse: Warehouse, careers: DataFrame) -> Table:
+    """Recompute all stored snapshots and runs of some players from all their season rows."""
+    table = warehouse.table(PLAYERS)
+    rows = replay_years(
+        table,
+        backfill=lambda first, last: snapshots(careers, first, last),
+        seed=lambda season: snapshot_after_loads(careers, season),
+        step=lambda previous, season: next_snapshot(previous, careers, season),
+    )
+    table.upsert(rows)
+    history = warehouse.table(PLAYERS_SCD.spec)
+    if versions := PLAYERS_SCD.versions(history):
+        built = history.marks.get(BUILT_FOR) or table.marks.get(BUILT_FOR)
+        first = built[0] if built else history.read().agg(F.min("start_season")).first()[0]
+        restated = snapshots(careers, versions[0] if first is None else first, versions[-1])
+        PLAYERS_SCD.restate(warehouse, states(restated))
+    return table
 
 
 def _classified(rows: DataFrame) -> DataFrame:

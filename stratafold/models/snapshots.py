@@ -1,6 +1,6 @@
 """Loading steps shared by the tables that keep one partition per period."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -8,34 +8,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.operators.cumulative import Period
+from stratafold.operators.dedupe import same_rows
 from stratafold.operators.scd import History
-from stratafold.tables import MissingPeriod, Table, TableSpec, Warehouse
+from stratafold.operators.unions import union_all
+from stratafold.scratch import stage
+from stratafold.tables import ChangedPeriod, MissingPeriod, Table, TableSpec, Warehouse
+
+# The marks of these tables: the periods that the table was last built for as a whole, and the
+# period whose load started from no rows. Histories also list their versions, which may be empty.
+BUILT_FOR = "built_for"
+STARTED_EMPTY = "started_empty"
+VERSIONS = "versions"
+
+
+def store_seed(table: Table, rows: DataFrame, periods: Sequence[Period]) -> Table:
+    """Store partitions that were computed from all earlier input, for loads to build on."""
+    table.replace_partitions(rows, periods, {STARTED_EMPTY: None})
+    return table
 
 
 def load_next(
-    warehouse: Warehouse, spec: TableSpec, period: Period, step: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    spec: TableSpec,
+    period: Period,
+    step: Callable[[DataFrame], DataFrame],
+    seed: Callable[[], DataFrame],
 ) -> Table:
     """Store the partition of `period`, which `step` makes from that of the period before.
 
     A table's first period starts from no rows. Stepping over a gap would silently restart every
-    history, so that raises `MissingPeriod`. Any period can be loaded again, except that the
-    earliest stays as it is: it may cover earlier periods, and nothing stored could restore those.
+    history, so that raises `MissingPeriod`.
+
+    Loading the last period again replaces it. A period that later ones build on must come out the
+    same, or they would go stale. So must a seeded one, whose earlier input is not stored: it is
+    compared with a new `seed`. If either differs, nothing is written and `ChangedPeriod` is raised.
     """
     table = warehouse.table(spec)
-    if isinstance(period, date):
-        previous, parse = period - timedelta(days=1), date.fromisoformat
-    else:
-        previous, parse = period - 1, int
-    stored = set(map(parse, table.partitions))
-    if stored and period == min(stored):
-        return table
-    if stored and previous not in stored:
+    previous = period - timedelta(days=1) if isinstance(period, date) else period - 1
+    stored = _stored_periods(table, like=period)
+    is_first = not stored or period == min(stored)
+    if not is_first and previous not in stored:
         raise MissingPeriod(f"{spec.name} has no snapshot of {previous} to build on")
-    bucketed = bool(warehouse.bucketed and spec.bucket_by and stored)
-    table.replace_partitions(step(table.read([previous])), [period], bucketed=bucketed)
+
+    is_seeded = bool(stored) and is_first and table.marks.get(STARTED_EMPTY) != str(period)
+    rows = seed() if is_seeded else step(table.read([previous]))
+    if is_seeded or period < max(stored, default=period):
+        if not same_rows(spec.conform(rows), table.read([period])):
+            raise ChangedPeriod(f"{period} has changed in {spec.name}; restate or reset the table")
+    elif is_first:
+        table.replace_partitions(rows, [period], {STARTED_EMPTY: str(period)})
+    else:
+        bucketed = bool(warehouse.bucketed and spec.bucket_by)
+        table.replace_partitions(rows, [period], bucketed=bucketed)
     return table
 
 
+def snapshot_of(table: Table, period: Period) -> DataFrame:
+    """The stored rows of a period. One that was never loaded raises `MissingPeriod`."""
+    stored, built = _stored_periods(table, like=period), table.marks.get(BUILT_FOR)
+    marked = period.isoformat() if isinstance(period, date) else period
+    is_built = bool(built) and built[0] <= marked <= built[-1]
+    if not table.exists or (stored and period not in stored and not is_built):
+        raise MissingPeriod(f"{table.spec.name} has no snapshot of {period}")
+    return table.read([period])
+
+
+def replay_years(
+    table: Table,
+    backfill: Callable[[int, int], DataFrame],
+    seed: Callable[[int], DataFrame],
+    step: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
+    """Every yearly snapshot of `table`, computed anew in the way that it was first made."""
+    stored = sorted(map(int, table.partitions))
+    if built := table.marks.get(BUILT_FOR):
+        reached, parts = built[-1], [stage(backfill(*built))]
+    elif stored:
+        reached, parts = stored[0], [stage(seed(stored[0]))]
+    else:
+        return table.read()
+    for year in range(reached, max(stored, default=reached)):
+        previous = parts[-1].where(F.col(table.spec.partition_by) == year)
+        parts.append(stage(step(previous, year + 1)))
+    return union_all(parts)
+
+
 @dataclass(frozen=True)
 class HistoryModel:
     """A stored type 2 history. Each version is a partition, named by the period it is as of.
@@ -52,10 +109,23 @@ class HistoryModel:
         runs = self.history.build(states.where(F.col(period) <= as_of), period)
         return runs.select(*self.history.columns, F.lit(as_of).alias(period))
 
+    def versions(self, table: Table) -> list[int]:
+        """The periods as of which the history is stored, in order."""
+        return sorted({*map(int, table.partitions), *table.marks.get(VERSIONS, ())})
+
     def backfill(self, warehouse: Warehouse, states: DataFrame, as_of: int) -> Table:
         """Store the version as of a period."""
         table = warehouse.table(self.spec)
-        table.replace_partitions(self.runs(states, as_of), [as_of])
+        marks = {STARTED_EMPTY: None, VERSIONS: sorted({*self.versions(table), as_of})}
+        table.replace_partitions(self.runs(states, as_of), [as_of], marks)
+        return table
+
+    def rebuild(self, warehouse: Warehouse, states: DataFrame, first: int, as_of: int) -> Table:
+        """Replace all versions with one of the periods `first` to `as_of`, in files by key."""
+        covered = states.where(F.col(self.spec.partition_by) >= first)
+        runs = self.runs(covered.repartitionByRange(*self.history.keys), as_of)
+        table = warehouse.table(self.spec)
+        table.replace(runs, {BUILT_FOR: [first, as_of], VERSIONS: [as_of]})
         return table
 
     def load(self, warehouse: Warehouse, states: DataFrame, as_of: int) -> Table:
@@ -66,4 +136,16 @@ class HistoryModel:
             extended = self.history.extend(runs, states.where(F.col(period) == as_of), as_of)
             return extended.withColumn(period, F.lit(as_of))
 
-        return load_next(warehouse, self.spec, as_of, step)
+        return load_next(warehouse, self.spec, as_of, step, lambda: self.runs(states, as_of))
+
+    def restate(self, warehouse: Warehouse, states: DataFrame) -> Table:
+        """In every stored version, replace the runs of the entities that `states` describes."""
+        table = warehouse.table(self.spec)
+        if versions := self.versions(table):
+            runs = union_all(self.runs(states, as_of) for as_of in versions)
+            table.upsert(runs, by=self.history.keys)
+        return table
+
+
+def _stored_periods(table: Table, like: Period) -> set[Period]:
+    return set(map(date.fromisoformat if isinstance(like, date) else int, table.partitions))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.operators.joins import lookup
+from stratafold.scratch import stage_with_totals
 
 # The browser of a hit whose device is missing, unknown or has none.
 UNKNOWN_BROWSER = "NA"
@@ -25,6 +26,29 @@ def hits(events: DataFrame, *required: str) -> DataFrame:
     return events.where(filled).selectExpr("*", "CAST(event_time AS DATE) AS day")
 
 
+def daily_visits(events: DataFrame) -> DataFrame:
+    """The log reduced to one event per user, device, host and day, with its number of `copies`.
+
+    The stored web models need nothing finer, and take it in place of the log.
+    """
+    visits = hits(events).groupBy("user_id", "device_id", "host", "day")
+    midnight = F.col("day").cast("timestamp_ntz")
+    counted = visits.agg(F.expr(hit_count(events)).alias("copies"))
+    return counted.withColumn("event_time", midnight).drop("day")
+
+
+def hit_count(events: DataFrame) -> str:
+    """The SQL aggregate for the number of hits in some rows of the log or of its daily visits."""
+    return "sum(copies)" if "copies" in events.columns else "count(*)"
+
+
+def busiest_users(events: DataFrame, percent: int) -> DataFrame:
+    """The users who each have more than `percent` of all rows of the log."""
+    counts, found, _ = stage_with_totals(events.groupBy("user_id").count(), rows="sum(count)")
+    is_busy = 100 * F.col("count") > percent * (found["rows"] or 0)
+    return counts.where(is_busy).select("user_id").dropna()
+
+
 def on_day(events: DataFrame, day: date) -> DataFrame:
     """The events of one day. Spark passes this to the scan as a range of times."""
     return events.where(f"to_date(event_time) = DATE '{day}'")

@@ -62,6 +62,17 @@ class MonthlyArrays:
         joined = before.join(today, list(self.keys), "full")
         return joined.select(*self.keys, F.lit(month).alias(self.month), *arrays)
 
+    def overwrite(self, stored: DataFrame, daily: DataFrame, day: date, through: date) -> DataFrame:
+        """All rows of `day`'s month with new values for that day, in dense arrays up to `through`.
+
+        An entity that is left without any value loses its row.
+        """
+        length = F.day(F.least(F.last_day(self.month), F.lit(through)))
+        zeros = F.array_repeat(F.lit(0), length)
+        padded = {name: F.slice(F.concat(name, zeros), 1, length) for name in self.arrays}
+        has_values = F.exists(F.concat(*self.arrays), lambda value: value != 0)
+        return self.step(stored, daily, day).withColumns(padded).where(has_values)
+
     def add(
         self, stored: DataFrame, increments: DataFrame, running_totals: Collection[str] = ()
     ) -> DataFrame:

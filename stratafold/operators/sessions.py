@@ -37,3 +37,14 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_minutes: int) -> Data
         )
         .drop("_session")
     )
+
+
+def outermost_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of all the states that an entity's sessions were ever in, the latest ones.
+
+    Hits only ever add to a session, so an earlier state lies within a later one and has fewer hits.
+    """
+    order = "session_start", F.desc("session_end"), F.desc("hits")
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = spans.withColumn("_reach", F.max("session_end").over(earlier))
+    return reached.where("_reach IS NULL OR session_end > _reach").drop("_reach")

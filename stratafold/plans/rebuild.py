@@ -1,19 +1,20 @@
-"""Building the whole warehouse from the raw tables."""
+"""Building the whole warehouse from the raw tables, and redoing one model of it."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from typing import NamedTuple
+from functools import cache, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafold.models import actors, game_facts, graph, players
-from stratafold.models.metrics import ArrayModel
+from stratafold.models import activity, actors, game_facts, graph, metrics, players, traffic
+from stratafold.models.snapshots import BUILT_FOR, HistoryModel, snapshot_of
 from stratafold.operators.unions import union_all
 from stratafold.parallel import side_by_side
 from stratafold.plans.catch_up import WebModel, web_models
+from stratafold.scratch import scratch_scope, stage
 from stratafold.sources import Sources
 from stratafold.tables import TableSpec, Warehouse
 
@@ -29,6 +30,21 @@ RAW_TABLES = (
     "devices",
 )
 
+MODELS = (
+    players.PLAYERS,
+    players.PLAYERS_SCD.spec,
+    actors.ACTORS,
+    actors.ACTORS_SCD.spec,
+    graph.VERTICES,
+    graph.EDGES,
+    game_facts.GAME_FACTS,
+    activity.USERS.spec,
+    activity.USER_DEVICES,
+    activity.HOSTS.spec,
+    metrics.USER_ARRAYS.spec,
+    metrics.HOST_ARRAYS.spec,
+)
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -48,77 +64,125 @@ class Periods:
 class _Step(NamedTuple):
     spec: TableSpec
     load: Callable[[], object]
+    built_for: list[Any] | None = None
+
+
+# Each table of a chain is derived from the one before it.
+_Chain = list[_Step]
 
 
 def rebuild(
     spark: SparkSession, source_path: str, target_path: str, periods: Periods = Periods()
 ) -> DataFrame:
-    """Build the twelve model tables in a new folder, and return each one's stored `row_count`.
+    """Build the twelve model tables in a folder, and return each one's stored `row_count`.
 
-    Tables that depend on each other form a chain, and the chains run side by side. Every table is
-    published in a single step. Running again on the same target therefore skips the finished
-    tables and redoes those that were under way.
+    Independent tables are built side by side, and the web log is read once for all five of its
+    models. Every table is published in a single step. Running again on the same target therefore
+    skips the finished tables, and redoes those that were under way or built for other periods.
     """
     sources, warehouse = Sources(spark, source_path), Warehouse(spark, target_path)
     side_by_side(spark, sources.check, RAW_TABLES)
+    visits = cache(lambda: stage(traffic.daily_visits(sources.read("web_events"))))
 
-    def run(chain: list[_Step]) -> list[DataFrame]:
-        for step in chain:
-            if warehouse.table(step.spec).exists:
-                logger.info("%s is already built", step.spec.name)
-            else:
-                step.load()
-        return [_row_count(warehouse, step.spec) for step in chain]
-
-    chains = [
-        _player_chain(sources, warehouse, periods.first_season, periods.last_season),
-        _actor_chain(sources, warehouse, periods.first_year, periods.last_year),
-        *_game_chains(sources, warehouse),
-        *_web_chains(sources, warehouse, periods.snapshot_day),
-    ]
-    return union_all(count for counts in side_by_side(spark, run, chains) for count in counts)
+    def build_others() -> None:
+        chains = _career_and_game_chains(sources, warehouse, periods)
+        side_by_side(spark, _run, [_unfinished(warehouse, chain) for chain in chains])
 
+    def build_web() -> None:
+        chains = _web_chains(sources, warehouse, periods.snapshot_day, visits)
+        if any(due := [_unfinished(warehouse, chain) for chain in chains]):
+            visits()
+            side_by_side(spark, _run, due)
 
-def _row_count(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    rows = warehouse.table(spec).read()
-    return rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
+    with scratch_scope():
+        side_by_side(spark, lambda build: build(), [build_others, build_web])
+    return union_all(_row_count(warehouse, spec) for spec in MODELS)
 
 
-def _player_chain(sources: Sources, warehouse: Warehouse, first: int, last: int) -> list[_Step]:
-    def load_dimension() -> None:
-        players.backfill(warehouse, sources.read("player_seasons"), first, last)
+def reset_model(
+    spark: SparkSession, source_path: str, target_path: str, name: str, periods: Periods = Periods()
+) -> DataFrame:
+    """Replace one model table and those derived from it, and return their stored `row_count`.
 
-    def load_history() -> None:
-        states = players.states(warehouse.table(players.PLAYERS).read())
-        players.PLAYERS_SCD.backfill(warehouse, states, last - 1)
+    None of their earlier snapshots or versions remains, and no other table is written. A stopped
+    reset can simply be repeated.
+    """
+    sources, warehouse = Sources(spark, source_path), Warehouse(spark, target_path)
+    events = partial(sources.read, "web_events")
+    web = _web_chains(sources, warehouse, periods.snapshot_day, events)
+    for chain in _career_and_game_chains(sources, warehouse, periods) + web:
+        if name in (names := [step.spec.name for step in chain]):
+            steps = chain[names.index(name) :]
+            with scratch_scope():
+                _run(steps)
+            return union_all(_row_count(warehouse, step.spec) for step in steps)
+    raise ValueError(f"{name} is not one of {[spec.name for spec in MODELS]}")
 
-    return [_Step(players.PLAYERS, load_dimension), _Step(players.PLAYERS_SCD.spec, load_history)]
 
+def _run(chain: _Chain) -> None:
+    for step in chain:
+        step.load()
 
-def _actor_chain(sources: Sources, warehouse: Warehouse, first: int, last: int) -> list[_Step]:
-    def load_dimension() -> None:
-        actors.backfill(warehouse, sources.read("actor_films"), first, last)
 
-    def load_history() -> None:
-        actors.ACTORS_SCD.backfill(warehouse, warehouse.table(actors.ACTORS).read(), last - 1)
+def _unfinished(warehouse: Warehouse, chain: _Chain) -> _Chain:
+    """The first table that is not stored for its periods, and all that are derived from it."""
+    for place, step in enumerate(chain):
+        table = warehouse.table(step.spec)
+        if not table.exists or table.marks.get(BUILT_FOR) != step.built_for:
+            return chain[place:]
+        logger.info("%s is already built", step.spec.name)
+    return []
 
-    return [_Step(actors.ACTORS, load_dimension), _Step(actors.ACTORS_SCD.spec, load_history)]
 
+def _row_count(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    rows = warehouse.table(spec).read()
+    return rows.selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
+
+
+def _career_and_game_chains(
+    sources: Sources, warehouse: Warehouse, periods: Periods
+) -> list[_Chain]:
+    """The players, actors and games. A raw table is only opened when its model is loaded."""
 
-def _game_chains(sources: Sources, warehouse: Warehouse) -> list[list[_Step]]:
-    games, details, teams = map(sources.read, ("games", "game_details", "teams"))
+    def from_raw(spec: TableSpec, load: Callable[..., object], *raw: str, span=()) -> _Step:
+        return _Step(spec, lambda: load(warehouse, *map(sources.read, raw), *span), span or None)
+
+    def history(model: HistoryModel, of: _Step, states: Callable[[DataFrame], DataFrame]) -> _Step:
+        first, as_of = of.built_for[0], of.built_for[1] - 1
+
+        def load() -> None:
+            dimension = warehouse.table(of.spec)
+            for period in (first, max(first, as_of)):
+                snapshot_of(dimension, period)
+            model.rebuild(warehouse, states(dimension.read()), first, as_of)
+
+        return _Step(model.spec, load, [first, as_of])
+
+    seasons = [periods.first_season, periods.last_season]
+    years = [periods.first_year, periods.last_year]
+    careers = from_raw(players.PLAYERS, players.backfill, "player_seasons", span=seasons)
+    films = from_raw(actors.ACTORS, actors.backfill, "actor_films", span=years)
     return [
-        [_Step(graph.EDGES, lambda: graph.load_edges(warehouse, details, games))],
-        [_Step(graph.VERTICES, lambda: graph.load_vertices(warehouse, games, details, teams))],
-        [_Step(game_facts.GAME_FACTS, lambda: game_facts.load(warehouse, details, games))],
+        [careers, history(players.PLAYERS_SCD, careers, players.states)],
+        [films, history(actors.ACTORS_SCD, films, lambda snapshots: snapshots)],
+        [from_raw(graph.EDGES, graph.load_edges, "game_details")],
+        [from_raw(graph.VERTICES, graph.load_vertices, "games", "game_details", "teams")],
+        [from_raw(game_facts.GAME_FACTS, game_facts.load, "game_details", "games")],
     ]
 
 
-def _web_chains(sources: Sources, warehouse: Warehouse, day: date) -> list[list[_Step]]:
-    events, devices = sources.read("web_events"), sources.read("devices")
+def _web_chains(
+    sources: Sources, warehouse: Warehouse, day: date, events: Callable[[], DataFrame]
+) -> list[_Chain]:
+    def step(model: WebModel) -> _Step:
+        def load_arrays() -> None:
+            model.seed(warehouse, events(), model.latest_day(events()))
+
+        def load_lists() -> None:
+            model.rebuild(warehouse, events(), day, day)
 
-    def load(model: WebModel) -> None:
-        as_of = model.latest_day(events) if isinstance(model, ArrayModel) else day
-        model.seed(warehouse, events, as_of)
+        if isinstance(model, metrics.ArrayModel):
+            return _Step(model.spec, load_arrays)
+        return _Step(model.spec, load_lists, [str(day), str(day)])
 
-    return [[_Step(model.spec, partial(load, model))] for model in web_models(devices)]
+    return [[step(model)] for model in web_models(sources.read("devices"))]

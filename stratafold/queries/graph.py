@@ -44,7 +44,7 @@ def graph_pair_edges_season_upsert(spark: SparkSession, folder: str) -> DataFram
     warehouse, season = Warehouse.scratch(spark), PERIODS.last_season
     details, games = _details(spark, folder), Sources(spark, folder).read("games")
     earlier = details.join(games.where(F.col("season") == season), "game_id", "left_anti")
-    graph.load_pairs(warehouse, earlier, graph.seasons_of(earlier, games))
+    graph.load_pairs(warehouse, earlier)
     return graph.add_season_pairs(warehouse, details, games, season).select(
         *graph.PAIR_KEY, "num_games", "new_games", "subject_points", "object_points"
     )

@@ -48,15 +48,16 @@ def late_hits_metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
     latest = USER_ARRAYS.latest_day(events)
     month_end = latest and latest.replace(day=monthrange(latest.year, latest.month)[1])
     before = USER_ARRAYS.seed(warehouse, events.where(f"NOT {traffic.IS_LATE}"), month_end).read()
-    after = USER_ARRAYS.add_late_hits(warehouse, events.where(traffic.IS_LATE), "backlog").read()
-    outcome = """
-        CASE WHEN earlier IS NULL THEN 'inserted'
-             WHEN earlier = metric_array THEN 'untouched'
-             ELSE 'updated'
-        END"""
-    earlier = before.withColumnRenamed("metric_array", "earlier")
-    compared = after.join(earlier, list(USER_ARRAYS.spec.key), "left")
-    return compared.withColumn("outcome", F.expr(outcome)).drop("earlier")
+    late, month = events.where(traffic.IS_LATE), ["user_id", "month_start"]
+    after = USER_ARRAYS.add_late_hits(warehouse, late, "backlog").read()
+    touched = (
+        traffic.hits(late, "user_id")
+        .selectExpr("user_id", "trunc(day, 'month') AS month_start")
+        .distinct()
+        .join(before.selectExpr(*month, "'updated' AS outcome"), month, "left")
+        .fillna({"outcome": "inserted"})
+    )
+    return after.join(touched, month, "left").fillna({"outcome": "untouched"})
 
 
 def late_hits_host_restatement(spark: SparkSession, folder: str) -> DataFrame:

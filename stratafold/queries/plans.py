@@ -1,14 +1,31 @@
 """Queries that run a whole load plan and return its record."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratafold.plans.catch_up import catch_up, web_models
-from stratafold.plans.rebuild import rebuild
+from stratafold.functions.arrays import array_sum
+from stratafold.models import activity, game_facts, graph, metrics, players, traffic
+from stratafold.operators.graph.elements import unpack
+from stratafold.operators.unions import union_all
+from stratafold.parallel import side_by_side
+from stratafold.plans.catch_up import WebModel, catch_up, web_models
+from stratafold.plans.new_games import append_games
+from stratafold.plans.purge import purge_users
+from stratafold.plans.rebuild import MODELS, rebuild, reset_model
 from stratafold.queries import PERIODS
+from stratafold.reports.as_of import reports_as_of
+from stratafold.scratch import stage
 from stratafold.sources import Sources
-from stratafold.tables import Warehouse
+from stratafold.tables import Table, Warehouse
+
+DAY = PERIODS.snapshot_day
+MONTH_START = DAY.replace(day=1)
+
+# A user with more than this percentage of the log is taken for a robot.
+ROBOT_PERCENT = 5
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,10 +33,134 @@ def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild(spark, folder, Warehouse.scratch(spark).path, PERIODS)
 
 
+def warehouse_model_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset the players of a built warehouse to other seasons, and show which tables changed."""
+    warehouse = Warehouse.scratch(spark)
+    rebuild(spark, folder, warehouse.path, PERIODS)
+    tables = list(map(warehouse.table, MODELS))
+    periods = replace(PERIODS, first_season=2002, last_season=2023)
+    reset_model(spark, folder, warehouse.path, players.PLAYERS.name, periods)
+    seasons = {"players": "size(season_stats)", "players_scd": "end_season - start_season + 1"}
+
+    def figures(before: Table) -> DataFrame:
+        name, after = before.spec.name, warehouse.table(before.spec)
+        rows = after.read().selectExpr("true AS is_after", f"{seasons.get(name, 0)} AS seasons")
+        return rows.union(before.read().selectExpr("false", "0")).selectExpr(
+            f"'{name}' AS table_name",
+            f"{after.version != before.version} AS rebuilt",
+            "count_if(NOT is_after) AS rows_before",
+            "count_if(is_after) AS rows_after",
+            f"if({name in seasons}, coalesce(sum(seasons), 0), NULL) AS seasons_after",
+        )
+
+    return union_all(map(figures, tables))
+
+
+def warehouse_reports_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Store three tables, and report from them as of an earlier season and day, in one layout."""
+    warehouse, sources = Warehouse.scratch(spark), Sources(spark, folder)
+    seasons, events = sources.read("player_seasons"), sources.read("web_events")
+    loads = [
+        lambda: players.backfill(warehouse, seasons, PERIODS.first_season, PERIODS.last_season),
+        lambda: activity.USERS.rebuild(warehouse, events, MONTH_START, DAY),
+        lambda: metrics.USER_ARRAYS.seed(warehouse, events, metrics.USER_ARRAYS.latest_day(events)),
+    ]
+    side_by_side(spark, lambda load: load(), loads)
+    reports = reports_as_of(spark, warehouse.path, 2001, date(2023, 1, 3))
+    layouts = {
+        "lapsed_players": ("player_name", "current_season", "years_since_last_session", "NULL"),
+        "star_first_latest_ratio": ("player_name", "current_season", "NULL", "pts_performance"),
+        "player_history_unnest": ("player_name", "season", "NULL", "pts"),
+        "user_activity_masks": ("user_id", "date", "conv(datelist_int, 2, 10)", "NULL"),
+        "metric_arrays_daily_totals": ("metric_name", "month_date", "hits", "NULL"),
+    }
+    return union_all(
+        reports[name].selectExpr(
+            f"'{name}' AS report",
+            f"{subject} AS subject",
+            f"string({period}) AS period",
+            f"bigint({whole}) AS whole_value",
+            f"double({real}) AS real_value",
+        )
+        for name, (subject, period, whole, real) in layouts.items()
+    )
+
+
+def game_models_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the games in three deliveries, and total what is stored after each."""
+    warehouse = Warehouse.scratch(spark)
+    games, details, teams = map(Sources(spark, folder).read, ("games", "game_details", "teams"))
+    played = F.col("game_date_est")
+    delivery = F.when(played > DAY, 2).when(played >= MONTH_START, 1).otherwise(0)
+    backlog = details.join(games.where(delivery > 0), "game_id", "left_anti")
+    append_games(warehouse.path, games.where(delivery == 0), backlog, teams)
+    totals = [_game_totals(warehouse, 0)]
+    for number in (1, 2):
+        new = games.where(delivery == number)
+        append_games(warehouse.path, new, details.join(new, "game_id", "left_semi"))
+        totals.append(_game_totals(warehouse, number))
+    return union_all(totals)
+
+
 def web_models_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Load three days into all web models in two runs, the first of which ends within a day."""
-    warehouse, sources = Warehouse.scratch(spark), Sources(spark, folder)
+    warehouse, sources = Warehouse.scratch(spark, bucketed=True), Sources(spark, folder)
     events, devices = sources.read("web_events"), sources.read("devices")
-    first, last = PERIODS.snapshot_day, PERIODS.snapshot_day + timedelta(days=2)
-    catch_up(warehouse, events, devices, first, last, max_loads=len(web_models(devices)) + 2)
-    return catch_up(warehouse, events, devices, first, last)
+    last = DAY + timedelta(days=2)
+    catch_up(warehouse, events, devices, DAY, last, max_loads=len(web_models(devices)) + 2)
+    return catch_up(warehouse, events, devices, DAY, last)
+
+
+def web_models_user_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the five web models, remove the robots from them, and total both states."""
+    warehouse, sources = Warehouse.scratch(spark), Sources(spark, folder)
+    events, models = sources.read("web_events"), web_models(sources.read("devices"))
+    visits = stage(traffic.daily_visits(events))
+
+    def store(model: WebModel) -> DataFrame:
+        if isinstance(model, metrics.ArrayModel):
+            model.seed(warehouse, visits, model.latest_day(visits))
+        else:
+            model.rebuild(warehouse, visits, MONTH_START if model is activity.USERS else DAY, DAY)
+        return _web_totals(warehouse, model, "before")
+
+    before = side_by_side(spark, store, models)
+    purge_users(folder, warehouse.path, traffic.busiest_users(events, ROBOT_PERCENT))
+    return union_all([*before, *(_web_totals(warehouse, model, "after") for model in models)])
+
+
+def _game_totals(warehouse: Warehouse, delivery: int) -> DataFrame:
+    """The stored rows and points of the facts and of each type of vertex and edge."""
+    names = ("pts_home", "pts_away", "total_points", "pts", "subject_points", "object_points")
+    facts, vertices, edges = (
+        warehouse.table(spec).read()
+        for spec in (game_facts.GAME_FACTS, graph.VERTICES, graph.EDGES)
+    )
+    elements = vertices.select("type", "properties").union(edges.select("edge_type", "properties"))
+    points = " + ".join(f"coalesce({name}, 0)" for name in names)
+    contents = ("fact", *graph.VERTEX_TYPES, "plays_in", *graph.PAIR_EDGE_TYPES)
+    return (
+        unpack(elements, dict.fromkeys(names, "bigint"))
+        .selectExpr("type AS content", "1 AS row_count", f"{points} AS points")
+        .union(facts.selectExpr("'fact'", "1", "m_pts"))
+        .union(warehouse.spark.sql(f"SELECT explode(array{contents}), 0, 0"))
+        .groupBy(F.lit(delivery).alias("delivery"), "content")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "points")))
+    )
+
+
+def _web_totals(warehouse: Warehouse, model: WebModel, state: str) -> DataFrame:
+    """The stored rows of a web model, and the sums of its dates, hits and visitors."""
+    if isinstance(model, metrics.ArrayModel):
+        amounts = list(map(array_sum, model.arrays.arrays))
+    else:
+        amounts = [F.size(model.lists.dates)]
+    total, visitors, *_ = *(F.zeroifnull(F.sum(amount)) for amount in amounts), F.lit(None)
+    rows = warehouse.table(model.spec).read()
+    return rows.select(
+        F.lit(model.spec.name).alias("table_name"),
+        F.lit(state).alias("stage"),
+        F.count("*").alias("row_count"),
+        total.alias("total"),
+        visitors.cast("bigint").alias("visitors"),
+    )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.models import players
+from stratafold.models.corrections import apply_corrections
+from stratafold.operators.upsert import with_outcome
 from stratafold.queries import PERIODS
 from stratafold.reports import players as reports
 from stratafold.sources import Sources
@@ -40,6 +42,25 @@ def players_scd_season_load(spark: SparkSession, folder: str) -> DataFrame:
     return players.PLAYERS_SCD.load(warehouse, players.states(dimension.read()), LAST).read([LAST])
 
 
+def players_scd_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the stored snapshots and histories, and list each snapshot's run and `outcome`."""
+    warehouse, seasons = Warehouse.scratch(spark), _seasons(spark, folder)
+    before = players.backfill(warehouse, seasons, FIRST, LAST).read()
+    for as_of in (LAST - 1, LAST):
+        players.PLAYERS_SCD.backfill(warehouse, players.states(before), as_of)
+    corrections = Sources(spark, folder).read("player_season_corrections")
+    after = apply_corrections(warehouse, seasons, corrections).read()
+
+    span, key = ["start_season", "end_season"], list(players.PLAYERS.key)
+    covered = F.explode(F.sequence(*span)).alias("current_season")
+    runs = warehouse.table(players.PLAYERS_SCD.spec).read([LAST])
+    return (
+        with_outcome(after, before, key)
+        .join(runs.select("player_name", covered, *span), key, "left")
+        .select(*after.columns, *span, "outcome")
+    )
+
+
 def lapsed_players(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots in which a player has been idle for more than four seasons."""
     return reports.lapsed(_covered_snapshots(spark, folder))

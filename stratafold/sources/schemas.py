@@ -22,21 +22,24 @@ BOX_SCORE_MEASURES = (
     "plus_minus",
 )
 
+_SEASON = {
+    "player_name": "string",
+    "height": "string",
+    "college": "string",
+    "country": "string",
+    "draft_year": "string",
+    "draft_round": "string",
+    "draft_number": "string",
+    "season": "int",
+    "gp": "int",
+    "pts": "float",
+    "reb": "float",
+    "ast": "float",
+}
+
 SCHEMAS: Mapping[str, Mapping[str, str]] = {
-    "player_seasons": {
-        "player_name": "string",
-        "height": "string",
-        "college": "string",
-        "country": "string",
-        "draft_year": "string",
-        "draft_round": "string",
-        "draft_number": "string",
-        "season": "int",
-        "gp": "int",
-        "pts": "float",
-        "reb": "float",
-        "ast": "float",
-    },
+    "player_seasons": _SEASON,
+    "player_season_corrections": {"correction_id": "bigint", **_SEASON, "received_on": "date"},
     "actor_films": {
         "actor": "string",
         "film_year": "int",

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as rows arrive, in any order.
 
 No row is ever dropped for lateness, so no job has a watermark and no state expires. Where every
-row needs a look-up by key, the state is in Spark's state store, on disk. Sessions and the actor
-history have no state beyond their own stored tables.
+row needs a look-up by key, the state is in Spark's state store, on disk. Sessions have no state
+beyond their own stored table. A batch writes only the rows that it changes, as revisions that
+readers resolve until the `compact` command folds them in.
 """

@@ -3,19 +3,17 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stratafold.models.actors import ACTORS_SCD, states_from_tallies, yearly_tallies
+from stratafold.models.actors import ACTORS_SCD, states_from_tallies
 from stratafold.streaming.runner import Sink, start
-from stratafold.tables import Table, TableSpec, Warehouse
+from stratafold.tables import Table, Warehouse
+from stratafold.tables.spec import latest_batch_of
 from stratafold.tables.table import Marks
 
-LIVE_ACTOR_HISTORY = replace(ACTORS_SCD.spec, name="live_actor_history")
-
-# What each batch added to an actor's year. A class cannot be corrected without these sums.
-RATING_TALLIES = TableSpec(
-    name="actor_rating_tallies",
-    columns={"actor": "string", "film_year": "int", "rating_sum": "double", "rated": "bigint"},
+LIVE_ACTOR_HISTORY = replace(
+    ACTORS_SCD.spec, name="live_actor_history", current=latest_batch_of("actor", "current_year")
 )
 
 
@@ -24,19 +22,33 @@ def actor_history(
 ) -> StreamingQuery:
     """Keep the history of years `first` to `as_of` right, whatever year a credit is for.
 
-    The runs of the actors in a batch are worked out anew from their tallies, so a late credit can
-    split, join or extend them. Other actors' runs stay as they are.
+    The state store holds each actor's rating tallies by year. The runs of the actors in a batch
+    are worked out anew from those, so a late credit can split, join or extend them. No other
+    actor's tallies or runs are read or written. The years cannot change when the job resumes.
     """
 
-    def add_tallies(table: Table, batch: DataFrame, marks: Marks) -> None:
-        table.append(yearly_tallies(batch), marks)
-
-    def replace_runs(table: Table, batch: DataFrame, marks: Marks) -> None:
-        touched = batch.select("actor").distinct()
-        tallies = warehouse.table(RATING_TALLIES).read().join(touched, "actor", "left_semi")
-        runs = ACTORS_SCD.runs(states_from_tallies(tallies, first, as_of), as_of)
-        table.upsert(runs, by=["actor"], marks=marks)
-
-    sinks = [Sink(RATING_TALLIES, add_tallies), Sink(LIVE_ACTOR_HISTORY, replace_runs)]
-    rated = credits.where(f"film_year <= {as_of}").select("actor", "film_year", "rating")
-    return start(rated, warehouse, sinks, every)
+    def by_year(aggregate: str) -> str:
+        each = (f"{aggregate}(if(year = {year}, rating, NULL))" for year in range(first, as_of + 1))
+        return f"array({', '.join(each)})"
+
+    def replace_runs(table: Table, actors: DataFrame, marks: Marks) -> None:
+        tallies = actors.withColumn("film_year", F.explode("years")).selectExpr(
+            "actor",
+            "film_year",
+            f"get(sums, film_year - {first}) AS rating_sum",
+            f"get(counts, film_year - {first}) AS rated",
+        )
+        table.revise(ACTORS_SCD.runs(states_from_tallies(tallies, first, as_of), as_of), marks)
+
+    # Years before the first only make an actor known, so they are all taken as one.
+    careers = (
+        credits.where(f"film_year <= {as_of}")
+        .selectExpr("actor", "rating", f"greatest(film_year, {first - 1}) AS year")
+        .groupBy("actor")
+        .agg(
+            F.collect_set("year").alias("years"),
+            F.expr(f"{by_year('sum')} AS sums"),
+            F.expr(f"{by_year('count')} AS counts"),
+        )
+    )
+    return start(careers, warehouse, [Sink(LIVE_ACTOR_HISTORY, replace_runs)], every)

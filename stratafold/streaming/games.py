@@ -9,9 +9,12 @@ from stratafold.models.game_facts import GAME_FACTS, GRAIN, describe_lines
 from stratafold.operators.dedupe import greatest_rows
 from stratafold.streaming.runner import Sink, start
 from stratafold.tables import Table, Warehouse
+from stratafold.tables.spec import latest_batch_of
 from stratafold.tables.table import Marks
 
-LIVE_GAME_FACTS = replace(GAME_FACTS, name="live_game_facts")
+LIVE_GAME_FACTS = replace(
+    GAME_FACTS, name="live_game_facts", current=latest_batch_of(*GAME_FACTS.key, "dim_season")
+)
 
 
 def game_facts(
@@ -20,11 +23,11 @@ def game_facts(
     """Keep `LIVE_GAME_FACTS` at the greatest line of each key, as lines and corrections arrive.
 
     The state store holds the leading line per key, so a batch yields finished rows for the keys
-    that it touched, and only their seasons are rewritten.
+    that it touched, and only those are written.
     """
 
     def upsert(table: Table, lines: DataFrame, marks: Marks) -> None:
-        table.upsert(describe_lines(lines, games, list(GAME_FACTS.columns)), marks=marks)
+        table.revise(describe_lines(lines, games, list(GAME_FACTS.columns)), marks)
 
     leading = greatest_rows(details, GRAIN)
     return start(leading, warehouse, [Sink(LIVE_GAME_FACTS, upsert)], every)

@@ -33,9 +33,9 @@ class Sink(NamedTuple):
     apply: Callable[[Table, DataFrame, Marks], None]
 
 
-def upserting(spec: TableSpec) -> Sink:
+def revising(spec: TableSpec) -> Sink:
     """A sink for batches that hold finished rows of the table."""
-    return Sink(spec, lambda table, batch, marks: table.upsert(batch, marks=marks))
+    return Sink(spec, Table.revise)
 
 
 def read_inbox(

@@ -11,9 +11,11 @@ from stratafold.functions.masks import activity_mask
 from stratafold.models import traffic
 from stratafold.models.deliveries import HIT_FIELDS
 from stratafold.models.metrics import DENSE_HOST_ARRAYS
-from stratafold.operators.sessions import merge_spans, to_spans
-from stratafold.streaming.runner import Sink, start, upserting
+from stratafold.operators.sessions import merge_spans, outermost_spans, to_spans
+from stratafold.scratch import stage_with_totals
+from stratafold.streaming.runner import Sink, revising, start
 from stratafold.tables import Table, TableSpec, Warehouse
+from stratafold.tables.spec import latest_batch_of
 from stratafold.tables.table import Marks
 
 SESSION_GAP_MINUTES = 30
@@ -38,9 +40,12 @@ LIVE_DATELISTS = TableSpec(
         "recent_mask": "bigint",
     },
     key=("user_id",),
+    current=latest_batch_of("user_id"),
 )
 
-LIVE_HOST_ARRAYS = replace(DENSE_HOST_ARRAYS.spec, name="live_host_arrays")
+LIVE_HOST_ARRAYS = replace(
+    DENSE_HOST_ARRAYS.spec, name="live_host_arrays", current=latest_batch_of("host", "month")
+)
 
 SESSIONS = TableSpec(
     name="user_sessions",
@@ -53,6 +58,7 @@ SESSIONS = TableSpec(
     },
     key=("user_id", "session_start"),
     partition_by="end_month",
+    current=lambda revisions: outermost_spans(revisions, ["user_id"]),
 )
 
 
@@ -80,7 +86,7 @@ def user_datelists(
         .withColumn("last_active", F.get("dates_active", 0))
         .withColumn("recent_mask", activity_mask("dates_active", "last_active"))
     )
-    return start(lists, warehouse, [upserting(LIVE_DATELISTS)], every)
+    return start(lists, warehouse, [revising(LIVE_DATELISTS)], every)
 
 
 def host_arrays(
@@ -98,8 +104,9 @@ def host_arrays(
             F.expr("max(hits) FILTER (WHERE user_id IS NULL) AS hit_array"),
             F.expr("count(user_id) FILTER (WHERE is_new) AS unique_visitors"),
         )
-        rows = arrays.add(table.read(), arrays.build(daily), running_totals=["hit_array"])
-        table.upsert(rows, marks=marks)
+        changes, found, _ = stage_with_totals(arrays.build(daily), months="collect_set(month)")
+        stored = table.read(found["months"]).join(changes, ["host", "month"], "left_semi")
+        table.revise(arrays.add(stored, changes, running_totals=["hit_array"]), marks)
 
     days_and_visits = (
         traffic.hits(events, "host", "user_id")
@@ -118,15 +125,19 @@ def user_sessions(
 
 
 def _merge_sessions(table: Table, hits: DataFrame, marks: Marks) -> None:
-    """Sessions are stored by their end, so those that ended before the batch are not even read."""
-    before = f"event_time - INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-    within_reach = f"array(greatest({before}, TIMESTAMP_NTZ '{date.min}'), event_time)"
-    months = traffic.months(hits.selectExpr(f"explode({within_reach}) AS event_time"))
-    if not months:
+    """Merge a batch with its own users' sessions, and write those that are new or have grown.
+
+    Sessions are stored by their end, so the months that ended before the batch are not even read.
+    """
+    spans = to_spans(hits, ["user_id"], "event_time", SESSION_GAP_MINUTES)
+    eve = f"greatest(to_date(session_start) - 1, DATE '{date.min}')"
+    arrived, found, _ = stage_with_totals(spans, reach=f"trunc(min({eve}), 'month')")
+    if found["reach"] is None:
         return
-    months += [month for month in map(date.fromisoformat, table.partitions) if month > min(months)]
-    arrived = to_spans(hits, ["user_id"], "event_time", SESSION_GAP_MINUTES)
-    spans = arrived.unionByName(table.read(months).drop("end_month"))
-    sessions = merge_spans(spans, ["user_id"], SESSION_GAP_MINUTES)
+    months = [month for month in table.partitions if month >= found["reach"].isoformat()]
+    theirs = table.revisions(months).join(arrived, "user_id", "left_semi").select(arrived.columns)
+    stored = outermost_spans(theirs, ["user_id"])
+    sessions = merge_spans(arrived.union(stored), ["user_id"], SESSION_GAP_MINUTES)
+    changed = sessions.join(stored, stored.columns, "left_anti")
     end_month = F.expr("trunc(to_date(session_end), 'month')")
-    table.replace_partitions(sessions.withColumn("end_month", end_month), months, marks)
+    table.revise(changed.withColumn("end_month", end_month), marks)

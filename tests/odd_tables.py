@@ -31,6 +31,7 @@ def odd_tables(seed=7):
         "devices": _rows(random, 14, device_id=[None, *range(1, 7), BIG_ID], browser_type=TEXTS),
         "team_lines": _lines(random, '1,2,1990,2020,AB,"O""s",1990,"A, b",,9,é,m,c,'),
         "event_lines": _lines(random, f'{BIG_ID},,h,"/a,b",2023-01-05 17:04:09.25', HIT_HEADER),
+        "player_season_corrections": _corrections(random),
     }
 
 
@@ -66,6 +67,17 @@ def _player_seasons(random):
     return list({(row["player_name"], row["season"]): row for row in rows}.values())
 
 
+def _corrections(random):
+    rows = random.sample(_player_seasons(random), 12)
+    rows += [{**row, "pts": random.choice([None, -0.0, 20.1])} for row in rows[:8] * 2]
+    rows += [{"player_name": "unheard of", "season": 2010}, {"season": 2010}, {"player_name": "a"}]
+    days = [None, date(2023, 1, 1), date(2023, 1, 2)]
+    return [
+        {**row, "correction_id": number, "received_on": random.choice(days)}
+        for number, row in zip(random.sample(range(99), len(rows)), rows)
+    ]
+
+
 def _actor_films(random):
     rows = _rows(
         random,

@@ -7,7 +7,7 @@ import pytest
 from stratafold import RejectedBatch, Sources
 from stratafold.models import actors, players
 from stratafold.operators.scd import History
-from stratafold.tables import MissingPeriod
+from stratafold.tables import ChangedPeriod, MissingPeriod
 from tests.support import frame, raw_frame, rows_of
 
 
@@ -63,6 +63,19 @@ def test_loading_a_seeded_season_does_not_lose_the_earlier_ones(spark, warehouse
     seasons = seasons_of(spark, ("a", 2000, 1), ("b", 2001, 2))
     seeded = rows_of(players.seed(warehouse, seasons, 2001).read())
     assert rows_of(players.load_season(warehouse, seasons, 2001).read()) == seeded
+    with pytest.raises(ChangedPeriod):
+        players.load_season(warehouse, seasons.union(seasons_of(spark, ("c", 2001, 3))), 2001)
+
+
+def test_a_changed_season_is_stored_again_unless_later_ones_build_on_it(spark, warehouse):
+    players.load_season(warehouse, seasons_of(spark, ("a", 2000, 1)), 2000)
+    seasons = seasons_of(spark, ("a", 2000, 1), ("b", 2000, 2))
+    for season in (2000, 2001, 2002):
+        table = players.load_season(warehouse, seasons, season)
+    assert rows_of(table.read()) == rows_of(players.snapshots(seasons, 2000, 2002))
+    with pytest.raises(ChangedPeriod):
+        players.load_season(warehouse, seasons_of(spark, ("c", 2001, 3)), 2001)
+    assert warehouse.table(players.PLAYERS).version == table.version
 
 
 def test_extending_a_history_copes_with_null_states_and_absent_entities(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from stratafold import Sources
 from stratafold.models import graph
-from tests.support import raw_frame, rows_of
+from tests.support import raw_frame, rows_of, stopped_before_publishing
 
 
 @pytest.fixture
@@ -47,15 +47,26 @@ def test_each_load_replaces_only_its_own_edge_types(warehouse, details, games):
     assert table.partitions == set(graph.EDGE_TYPES)
     assert rows_of(table.read()) == everything
     assert rows_of(table.read(["plays_in"])) == plays_in
-    with pytest.raises(ValueError, match="which seasons"):
-        graph.add_season_pairs(warehouse, details, games, 2022)
+    assert rows_of(graph.add_pairs(warehouse, details).read()) == everything
 
 
 def test_adding_a_season_too_early_and_then_twice_equals_a_rebuild(warehouse, details, games):
     earlier = details.join(games.where("season = 2022"), "game_id", "left_anti")
-    graph.load_edges(warehouse, earlier, games)
+    graph.load_edges(warehouse, earlier)
     assert graph.add_season_pairs(warehouse, earlier, games, 2022).isEmpty()
     first = rows_of(graph.add_season_pairs(warehouse, details, games, 2022))
     assert rows_of(graph.add_season_pairs(warehouse, details, games, 2022)) == first
     stored = warehouse.table(graph.EDGES).read(graph.PAIR_EDGE_TYPES)
     assert rows_of(stored) == rows_of(graph.pair_edges(details))
+
+
+def test_the_rest_of_a_half_loaded_season_is_added_once_across_a_stop(warehouse, details, games):
+    missing = games.where("season = 2022 AND game_id % 2 = 0")
+    graph.load_edges(warehouse, details.join(missing, "game_id", "left_anti"))
+    with stopped_before_publishing(graph.EDGES.name, 2):
+        graph.add_season_pairs(warehouse, details, games, 2022)
+    for _ in range(2):
+        totals = graph.add_season_pairs(warehouse, details, games, 2022)
+    assert totals.where("new_games > num_games").isEmpty()
+    stored = warehouse.table(graph.EDGES).read(graph.PAIR_EDGE_TYPES)
+    assert rows_of(stored) == rows_of(graph.pair_edges(details))

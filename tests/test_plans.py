@@ -5,18 +5,25 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stratafold import Sources, Table, Warehouse, catalog
 from stratafold.cli import main
 from stratafold.models import activity, game_facts, graph, metrics, players, traffic
 from stratafold.plans.catch_up import LOAD_LOG, catch_up, web_models
 from stratafold.plans.rebuild import rebuild
-from stratafold.queries import sql_definitions
+from stratafold.queries import plans, sql_definitions
 from stratafold.reports import box_scores, engagement
 from stratafold.reports.graph import best_points_by_name
 from stratafold.sources import SchemaMismatch
 from stratafold.streaming.actors import LIVE_ACTOR_HISTORY
-from tests.support import assert_matches_sql, duck, rows_of, write_sources
+from tests.support import (
+    assert_matches_sql,
+    duck,
+    rows_of,
+    stopped_before_publishing,
+    write_sources,
+)
 
 SQL = sql_definitions()
 
@@ -37,28 +44,11 @@ CONTENTS = {
 }
 
 
-class Stopped(Exception):
-    pass
-
-
-def stop_before_publishing(patch, name, version):
-    """Make the job die when table `name` has been written but is not yet at `version`."""
-    publish = Table._publish
-
-    def publish_or_stop(table, *args):
-        if (table.spec.name, table.version + 1) == (name, version):
-            raise Stopped
-        publish(table, *args)
-
-    patch.setattr(Table, "_publish", publish_or_stop)
-
-
 @pytest.fixture(scope="module")
 def rebuilt(spark, odd_folder, tmp_path_factory):
     """A warehouse whose first build was stopped at the players table, and the restart's result."""
     path = str(tmp_path_factory.mktemp("rebuilt"))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        stop_before_publishing(patch, "players", 1)
+    with stopped_before_publishing("players", 1):
         rebuild(spark, odd_folder, path)
     assert not Warehouse(spark, path).table(players.PLAYERS_SCD.spec).exists
     return Warehouse(spark, path), dict(rows_of(rebuild(spark, odd_folder, path)))
@@ -112,6 +102,53 @@ def test_the_command_line_carries_on_from_a_rebuild(spark, rebuilt, odd_folder,
     assert spark.read.parquet(changes).isEmpty()
 
 
+def test_the_command_line_reports_from_stored_periods_only(spark, rebuilt, odd_folder, tmp_path):
+    report = ["report", "user_activity_masks", "--warehouse", rebuilt[0].path]
+    main(["--output", f"{tmp_path}/masks", *report])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/masks"), SQL[report[1]], odd_folder)
+    for period in (["--day", "2023-01-03"], ["--season", "2030"]):
+        with pytest.raises(SystemExit, match=f"no snapshot of {period[1]}"):
+            main([*report, *period])
+
+
+def test_a_reset_redoes_one_chain_and_a_rebuild_restores_it(
+    spark, warehouse, odd_folder, monkeypatch
+):
+    log_scans = []
+
+    def counted_write(writer, *args, write=DataFrameWriter.parquet, **options):
+        log_scans.extend(file for file in writer._df.inputFiles() if "web_events" in file)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    found = {name: rest for name, *rest in rows_of(plans.warehouse_model_reset(spark, odd_folder))}
+    assert len(log_scans) == 1
+
+    connection, chain = duck(odd_folder), (players.PLAYERS, players.PLAYERS_SCD.spec)
+    expected = {
+        name: [False, *[sum(len(connection.sql(SQL[part])) for part in parts)] * 2, None]
+        for name, parts in CONTENTS.items()
+    }
+    for spec, seasons in zip(chain, ("len(season_stats)", "end_season - start_season + 1")):
+        sql = SQL[CONTENTS[spec.name][0]]
+        sql = sql.replace("2022", "2023").replace("2021", "2022").replace("1996", "2002")
+        after = connection.sql(sql).aggregate(f"count(*), sum({seasons})").fetchone()
+        expected[spec.name] = [True, expected[spec.name][1], *after]
+        assert_matches_sql(warehouse.table(spec).read(), sql, odd_folder)
+        files = sorted(warehouse.table(spec).read([2022]).inputFiles())
+        keys = [pq.read_table(file, columns=list(spec.sort_by)).to_pylist() for file in files]
+        keys = [tuple(key.values()) for part in keys for key in part]
+        assert keys == sorted(keys)
+    assert found == expected
+
+    rebuild(spark, odd_folder, warehouse.path)
+    for table in catalog.stored_tables(warehouse):
+        assert table.version == (3 if table.spec in chain else 1)
+    for spec in chain:
+        assert_matches_sql(warehouse.table(spec).read(), SQL[CONTENTS[spec.name][0]], odd_folder)
+
+
 def test_a_rebuild_checks_its_sources_before_writing_anything(spark, tmp_path):
     folder = write_sources(tmp_path / "raw")
     pq.write_table(pa.table({"device_id": [1.5]}), f"{folder}/devices.parquet")
@@ -124,8 +161,7 @@ def test_catching_up_survives_stops_at_a_table_and_at_the_log(spark, warehouse,
     events, devices = map(Sources(spark, odd_folder).read, ("web_events", "devices"))
     first, last = date(2023, 1, 31), date(2023, 2, 2)
     for name, version in [(activity.HOSTS.spec.name, 2), (LOAD_LOG.name, 2)]:
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-            stop_before_publishing(patch, name, version)
+        with stopped_before_publishing(name, version):
             catch_up(warehouse, events, devices, first, last)
     for _ in range(2):
         log = catch_up(warehouse, events, devices, first, last)

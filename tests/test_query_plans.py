@@ -69,6 +69,12 @@ def test_from_the_second_daily_load_on_the_stored_snapshot_is_not_shuffled(sourc
     assert not [table for table in sources.spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_backfills_are_written_by_several_tasks(sources, warehouse):
+    careers = players.backfill(warehouse, sources.read("player_seasons"), 2020, 2022)
+    films = actors.backfill(warehouse, sources.read("actor_films"), 2019, 2021)
+    assert all(len(table.read([2021]).inputFiles()) >= 4 for table in (careers, films))
+
+
 def test_ordinary_games_are_paired_from_one_scan_without_a_join(sources):
     plan = physical_plan(graph.player_pairs(sources.read("game_details")))
     assert plan.count("FileScan") == 1

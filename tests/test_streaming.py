@@ -1,6 +1,7 @@
 """Each stream ends with the batch result, although it is stopped at the worst moment."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +48,45 @@ def run(spark, tmp_path, monkeypatch):
     return feed
 
 
+@pytest.mark.parametrize("job", ["datelists", "host arrays", "sessions", "facts", "actors"])
+def test_a_batch_of_one_row_writes_only_its_own_key(spark, warehouse, sources, tmp_path, job):
+    hit = {"user_id": 5, "host": "a.example", "event_time": datetime(2022, 9, 30, 0, 1)}
+    line = {**odd_tables()["game_details"][0], "game_id": 5, "team_abbreviation": "zzz"}
+    credit = {"actor": "only early", "film_year": 1961}
+    headers = sources.read("games")
+    source, row, spec, start = {
+        "datelists": ("web_events", hit, web.LIVE_DATELISTS, web.user_datelists),
+        "host arrays": ("web_events", hit, web.LIVE_HOST_ARRAYS, web.host_arrays),
+        "sessions": ("web_events", hit, web.SESSIONS, web.user_sessions),
+        "facts": (
+            "game_details",
+            line,
+            games.LIVE_GAME_FACTS,
+            lambda stream, target: games.game_facts(stream, headers, target),
+        ),
+        "actors": (
+            "actor_films",
+            credit,
+            actor_streams.LIVE_ACTOR_HISTORY,
+            lambda stream, target: actor_streams.actor_history(stream, target, 2019, 2021),
+        ),
+    }[job]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, delivery in enumerate([odd_tables()[source], [row]]):
+        earlier = set(Path(warehouse.path, spec.name).rglob("*.parquet"))
+        pq.write_table(arrow_table(source, delivery), inbox / f"{number}.parquet")
+        start(read_inbox(spark, source, str(inbox)), warehouse).awaitTermination()
+    written = set(Path(warehouse.path, spec.name).rglob("*.parquet")) - earlier
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+    table = warehouse.table(spec)
+    current = rows_of(table.read())
+    table.compact()
+    in_files = spec.conform(table.revisions(table.partitions))
+    assert rows_of(table.read()) == rows_of(in_files) == current
+
+
 def test_clean_hits(run, warehouse, sources):
     devices = sources.read("devices")
     run("web_events", lambda events: web.clean_hits(events, devices, warehouse))

@@ -7,8 +7,9 @@ import pytest
 
 from stratafold import Sources
 from stratafold.models import activity, metrics, traffic
+from stratafold.queries import metrics as queries
 from stratafold.reports import engagement
-from stratafold.tables import MissingPeriod
+from stratafold.tables import ChangedPeriod, MissingPeriod
 from tests.support import frame, raw_frame, rows_of
 
 DAYS = traffic.days_between(date(2023, 1, 30), date(2023, 2, 2))
@@ -71,6 +72,30 @@ def test_dense_arrays_pad_idle_days_and_sparse_ones_skip_them(spark):
     assert rows_of(totals) == [(january(1), 2), (january(2), 0), (january(3), 5)]
 
 
+def test_a_changed_day_overwrites_dense_arrays_and_is_refused_by_sparse_ones(spark, warehouse):
+    partial = hits_on(spark, (1, 1), (2, 2), (1, 3))
+    whole = hits_on(spark, (1, 1), (1, 2), (3, 2), (1, 3))
+    users, hosts = metrics.USER_ARRAYS, metrics.HOST_ARRAYS
+    for model in (users, hosts):
+        model.seed(warehouse, partial, january(1))
+        for day in (2, 3, 2):
+            model.load_day(warehouse, traffic.on_day(partial, january(day)), january(day))
+    stored = users.load_day(warehouse, whole, january(2)).read()
+    assert rows_of(stored) == rows_of(users.spec.conform(users.rows(whole, january(3))))
+    with pytest.raises(ChangedPeriod):
+        hosts.load_day(warehouse, whole, january(2))
+
+
+def test_a_late_hit_updates_a_count_too_large_for_a_float_to_show_it(spark, monkeypatch):
+    events = spark.range(2**24 + 1).selectExpr(
+        "1L AS user_id",
+        "TIMESTAMP_NTZ '2023-01-01' AS event_time",
+        "if(id = 0, TIMESTAMP_NTZ '2023-01-02', NULL) AS received_at",
+    )
+    monkeypatch.setattr(Sources, "read", lambda *_: events)
+    assert rows_of(queries.late_hits_metric_upsert(spark, "").select("outcome")) == [("updated",)]
+
+
 def test_a_delivery_of_late_hits_is_counted_once(spark, warehouse):
     metrics.USER_ARRAYS.seed(warehouse, hits_on(spark, (1, 1), (2, 2)), january(3))
     late = hits_on(spark, (1, 1), (3, 2), (3, 9))
