@@ -6,11 +6,9 @@ person can read, and it compiles to one column expression.
 """
 
 import math
-import operator
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -33,13 +31,11 @@ class Bound(NamedTuple):
     low: float = -math.inf
     high: float = math.inf
 
-    def holds(self, statistics: Column) -> Column:
-        """The test on a struct of statistics."""
-        value = statistics[self.statistic]
-        if math.isinf(self.low):
-            return value <= self.high
-        above = value > self.low
-        return above if math.isinf(self.high) else above & (value <= self.high)
+    def sql(self, statistics: str) -> str:
+        """The test on the struct of statistics in the named column."""
+        value = f"`{statistics}`.{self.statistic}"
+        sides = ((">", self.low), ("<=", self.high))
+        return " AND ".join(f"{value} {sign} {at!r}D" for sign, at in sides if math.isfinite(at))
 
     def __str__(self) -> str:
         low = f"{self.low:.4g} < " if math.isfinite(self.low) else ""
@@ -57,13 +53,13 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self, statistics: Column) -> Column:
-        """The chance of label 1, as a built-in expression on a struct of statistics."""
+    def score(self, statistics: str = "statistics") -> Column:
+        """The chance of label 1, as a built-in expression on the named struct of statistics."""
         terms = [
-            F.when(_holds(rule, statistics), weight).otherwise(0.0)
+            f"if({_holds(rule, statistics)}, {weight!r}D, 0D)"
             for rule, weight in self.weights.items()
         ]
-        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
+        return 1 / (1 + F.exp(-F.expr(_balanced_sum([f"{self.intercept!r}D", *terms]))))
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
@@ -99,8 +95,7 @@ def score_quality(
         .limit(max_examples)
     )
     model = fit_ensemble(measured.join(sample.for_join("id", "label"), "id"))
-    score = model.score(F.col("statistics")).alias("score")
-    return measured.select(F.col("id").alias(id_column), "statistics", score)
+    return measured.select(F.col("id").alias(id_column), "statistics", model.score().alias("score"))
 
 
 def fit_ensemble(
@@ -120,16 +115,15 @@ def fit_ensemble(
         bad="count_if(label = 0)",
     )
     good, bad = staged.totals["good"], staged.totals["bad"]
-    statistics = F.col("statistics")
 
-    def training_set(features: list[Column]) -> DataFrame:
-        vector = array_to_vector(F.array(*features).cast("array<double>"))
+    def training_set(features: list[str]) -> DataFrame:
+        vector = array_to_vector(F.expr(f"array({', '.join(features)})").cast("array<double>"))
         return staged.rows.select(vector.alias("features"), "label")
 
     rules: list[Rule] = []
     if good and bad:
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-        forest = learner.fit(training_set([statistics[name] for name in STATISTICS]))
+        forest = learner.fit(training_set([f"statistics.{name}" for name in STATISTICS]))
         rules = sorted(set(tree_paths(forest.toDebugString)))
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
@@ -137,7 +131,7 @@ def fit_ensemble(
     # Without standardisation a rule pays the same however rarely it holds, so rare ones drop out.
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60
-    ).fit(training_set([_holds(rule, statistics) for rule in rules]))
+    ).fit(training_set([_holds(rule, "statistics") for rule in rules]))
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -156,11 +150,12 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted(tightest.values()))
 
 
-def _holds(rule: Rule, statistics: Column) -> Column:
-    return reduce(operator.and_, [bound.holds(statistics) for bound in rule])
+def _holds(rule: Rule, statistics: str) -> str:
+    return " AND ".join(bound.sql(statistics) for bound in rule)
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
+def _balanced_sum(terms: list[str]) -> str:
     """A shallow expression, which the planner can walk however many terms there are."""
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+    if half := len(terms) // 2:
+        return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+    return terms[0]

@@ -48,7 +48,8 @@ def test_every_path_of_a_tree_becomes_a_rule_with_its_tightest_bounds():
 
 def test_rules_compile_to_built_in_expressions(spark):
     model = RuleEnsemble(-1, {(Bound("words", 1, 3),): 2, (Bound("words", low=2),): 0.5})
-    scored = spark.range(1, 5).select("id", model.score(F.struct(F.col("id").alias("words"))))
+    measured = spark.range(1, 5).selectExpr("id", "struct(id AS words) AS figures")
+    scored = measured.select("id", model.score("figures"))
     expected = [1 / (1 + math.exp(-odds)) for odds in (-1, 1, 1.5, -0.5)]
     assert [score for _, score in rows_of(scored)] == pytest.approx(expected)
     assert "Python" not in physical_plan(scored)
