@@ -5,17 +5,18 @@ All but the last return the columns that they were given, whatever their names.
 texts of any length whole, and turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.llm.decontamination import find_contamination
-from stratafold.llm.frames import one_per_id, without_ids
+from stratafold.llm.frames import one_per_id, stage_result, without_ids
 from stratafold.llm.jaccard import near_duplicate_classes
 from stratafold.llm.language import keep_identified, learn_languages
 from stratafold.llm.packing import pack
 from stratafold.llm.personal_data import sanitise
 from stratafold.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_table
-from stratafold.scratch import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     stays, and rows without one go, since no later decision could name them.
     """
     docs = one_per_id(docs, "doc_id")
-    classes = near_duplicate_classes(docs)
+    classes = stage_result(spark, partial(near_duplicate_classes, docs))
     return without_ids(docs, classes.where("doc_id != component_id"), "doc_id")
 
 
@@ -83,5 +84,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs

@@ -1,11 +1,12 @@
 """Small DataFrame steps that several operators share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.scratch import stage_with_totals
+from stratafold.scratch import scratch_folder, scratch_scope, stage_with_totals
 
 # So many rows of a few numbers make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,6 +31,15 @@ class Counted:
         return F.broadcast(narrow) if self.count <= MAX_BROADCAST_ROWS else narrow
 
 
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of `job` to the shared folder, and remove whatever it staged on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        result = job()
+        result.write.parquet(folder.path)
+    return spark.read.schema(result.schema).parquet(folder.path)
+
+
 def one_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """Of rows that share an id keep the greatest, and leave out the rows that have no id.
 
