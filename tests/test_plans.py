@@ -133,7 +133,7 @@ def test_a_reset_redoes_one_chain_and_a_rebuild_restores_it(
     for spec, seasons in zip(chain, ("len(season_stats)", "end_season - start_season + 1")):
         sql = SQL[CONTENTS[spec.name][0]]
         sql = sql.replace("2022", "2023").replace("2021", "2022").replace("1996", "2002")
-        after = connection.sql(sql).aggregate(f"count(*), sum({seasons})").fetchone()
+        [after] = connection.sql(sql).aggregate(f"count(*), sum({seasons})").fetchall()
         expected[spec.name] = [True, expected[spec.name][1], *after]
         assert_matches_sql(warehouse.table(spec).read(), sql, odd_folder)
         files = sorted(warehouse.table(spec).read([2022]).inputFiles())
