@@ -4,7 +4,6 @@ from calendar import monthrange
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratafold.models import metrics, traffic, visitors
 from stratafold.models.metrics import DENSE_HOST_ARRAYS, HOST_ARRAYS, USER_ARRAYS

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from stratafold import Sources, Table, Warehouse, catalog
+from stratafold import Sources, Warehouse, catalog
 from stratafold.cli import main
 from stratafold.models import activity, game_facts, graph, metrics, players, traffic
 from stratafold.plans.catch_up import LOAD_LOG, catch_up, web_models

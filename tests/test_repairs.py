@@ -2,8 +2,6 @@
 
 from datetime import date
 
-import pytest
-
 from stratafold import Sources, Warehouse
 from stratafold.cli import main
 from stratafold.models import actors, credits, game_facts, graph, metrics, players
