@@ -141,7 +141,8 @@ def _late_credits(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restate the actor tables for late credits, and show what changed in one version."""
     credits = Sources(spark, args.sources).read("actor_films")
     warehouse = _warehouse(spark, args)
-    return actors.restate_history(warehouse, credits, args.first_year, args.as_of)
+    first = actors.ACTORS_SCD.first_period(warehouse, actors.ACTORS)
+    return actors.restate_history(warehouse, credits, first, args.as_of)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -248,9 +249,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("user_ids", type=int, nargs="+")
 
     add("correct-seasons", _correct_seasons, "sources", "warehouse")
-    command = add("late-credits", _late_credits, "sources", "warehouse")
-    command.add_argument("as_of", type=int)
-    command.add_argument("--first-year", type=int, default=Periods.first_year)
+    add("late-credits", _late_credits, "sources", "warehouse").add_argument("as_of", type=int)
 
     command = add("stream", _stream, "sources", "inbox", "warehouse")
     command.add_argument("job", choices=STREAM_SOURCES)

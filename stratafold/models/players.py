@@ -142,12 +142,9 @@ def restate(warehouse: Warehouse, careers: DataFrame) -> Table:
         step=lambda previous, season: next_snapshot(previous, careers, season),
     )
     table.upsert(rows)
-    history = warehouse.table(PLAYERS_SCD.spec)
-    if versions := PLAYERS_SCD.versions(history):
-        built = history.marks.get(BUILT_FOR) or table.marks.get(BUILT_FOR)
-        first = built[0] if built else history.read().agg(F.min("start_season")).first()[0]
-        restated = snapshots(careers, versions[0] if first is None else first, versions[-1])
-        PLAYERS_SCD.restate(warehouse, states(restated))
+    if versions := PLAYERS_SCD.versions(warehouse.table(PLAYERS_SCD.spec)):
+        first = PLAYERS_SCD.first_period(warehouse, PLAYERS)
+        PLAYERS_SCD.restate(warehouse, states(snapshots(careers, first, versions[-1])))
     return table
 
 

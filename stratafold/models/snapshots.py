@@ -113,6 +113,14 @@ class HistoryModel:
         """The periods as of which the history is stored, in order."""
         return sorted({*map(int, table.partitions), *table.marks.get(VERSIONS, ())})
 
+    def first_period(self, warehouse: Warehouse, dimension: TableSpec) -> int | None:
+        """Where the stored history starts: as it or its `dimension` was built, or at its runs."""
+        table = warehouse.table(self.spec)
+        if built := table.marks.get(BUILT_FOR) or warehouse.table(dimension).marks.get(BUILT_FOR):
+            return built[0]
+        earliest = table.read().agg(F.min(self.history.start)).first()[0]
+        return min(self.versions(table), default=None) if earliest is None else earliest
+
     def backfill(self, warehouse: Warehouse, states: DataFrame, as_of: int) -> Table:
         """Store the version as of a period."""
         table = warehouse.table(self.spec)

@@ -10,10 +10,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafold.models import activity, actors, game_facts, graph, metrics, players, traffic
+from stratafold.models.corrections import corrected_seasons
 from stratafold.models.snapshots import BUILT_FOR, HistoryModel, snapshot_of
 from stratafold.operators.unions import union_all
 from stratafold.parallel import side_by_side
 from stratafold.plans.catch_up import WebModel, web_models
+from stratafold.plans.purge import without_purged_users
 from stratafold.scratch import scratch_scope, stage
 from stratafold.sources import Sources
 from stratafold.tables import TableSpec, Warehouse
@@ -82,7 +84,7 @@ def rebuild(
     """
     sources, warehouse = Sources(spark, source_path), Warehouse(spark, target_path)
     side_by_side(spark, sources.check, RAW_TABLES)
-    visits = cache(lambda: stage(traffic.daily_visits(sources.read("web_events"))))
+    visits = cache(lambda: stage(traffic.daily_visits(_read(sources, warehouse, "web_events"))))
 
     def build_others() -> None:
         chains = _career_and_game_chains(sources, warehouse, periods)
@@ -104,11 +106,12 @@ def reset_model(
 ) -> DataFrame:
     """Replace one model table and those derived from it, and return their stored `row_count`.
 
-    None of their earlier snapshots or versions remains, and no other table is written. A stopped
-    reset can simply be repeated.
+    None of their earlier snapshots or versions remains, and no other table is written. Season
+    corrections and purges that the warehouse has taken stay in force. A stopped reset can simply
+    be repeated.
     """
     sources, warehouse = Sources(spark, source_path), Warehouse(spark, target_path)
-    events = partial(sources.read, "web_events")
+    events = partial(_read, sources, warehouse, "web_events")
     web = _web_chains(sources, warehouse, periods.snapshot_day, events)
     for chain in _career_and_game_chains(sources, warehouse, periods) + web:
         if name in (names := [step.spec.name for step in chain]):
@@ -119,6 +122,12 @@ def reset_model(
     raise ValueError(f"{name} is not one of {[spec.name for spec in MODELS]}")
 
 
+def _read(sources: Sources, warehouse: Warehouse, name: str) -> DataFrame:
+    """A raw table with the corrections or purges that the warehouse has recorded for it."""
+    amend = {"player_seasons": corrected_seasons, "web_events": without_purged_users}.get(name)
+    return amend(warehouse, sources.read(name)) if amend else sources.read(name)
+
+
 def _run(chain: _Chain) -> None:
     for step in chain:
         step.load()
@@ -144,8 +153,11 @@ def _career_and_game_chains(
 ) -> list[_Chain]:
     """The players, actors and games. A raw table is only opened when its model is loaded."""
 
-    def from_raw(spec: TableSpec, load: Callable[..., object], *raw: str, span=()) -> _Step:
-        return _Step(spec, lambda: load(warehouse, *map(sources.read, raw), *span), span or None)
+    def from_raw(
+        spec: TableSpec, load: Callable[..., object], *raw: str, span: list[int] | None = None
+    ) -> _Step:
+        read = partial(_read, sources, warehouse)
+        return _Step(spec, lambda: load(warehouse, *map(read, raw), *(span or ())), span)
 
     def history(model: HistoryModel, of: _Step, states: Callable[[DataFrame], DataFrame]) -> _Step:
         first, as_of = of.built_for[0], of.built_for[1] - 1

@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.files import NewFolder
+from stratafold.files import WITHOUT_SUCCESS_FILE, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -73,7 +73,7 @@ def stage_with_totals(rows: DataFrame, /, **aggregates: str) -> Staged:
     if aggregates:
         columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
         rows = rows.observe(observation, *columns)
-    rows.write.parquet(folder.path)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder.path)
     totals = observation.get if aggregates else {}
     return Staged(spark.read.schema(rows.schema).parquet(folder.path), totals, folder)
 

@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratafold.files import Folder, NewFolder
+from stratafold.files import WITHOUT_SUCCESS_FILE, Folder, NewFolder
 from stratafold.session import shuffle_partitions
 from stratafold.sources.schemas import ddl
 from stratafold.tables.buckets import read_bucketed, write_bucketed
@@ -216,7 +216,8 @@ class Table:
             if bucketed:
                 write_bucketed(rows, batch.path, self.spec, self._buckets)
             else:
-                rows.write.parquet(batch.path, partitionBy=self.spec.partition_by)
+                writer = rows.write.options(**WITHOUT_SUCCESS_FILE)
+                writer.parquet(batch.path, partitionBy=self.spec.partition_by)
             yield self._folders_in(batch.name)
         except Exception:
             batch.discard()

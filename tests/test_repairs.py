@@ -109,6 +109,8 @@ def test_two_purges_equal_a_rebuild_without_either_user(spark, warehouse, odd_fo
         else:
             expected = model.snapshots(others, seeded, loaded)
         assert rows_of(warehouse.table(model.spec).read()) == rows_of(expected)
+    main(["reset", "array_metrics", *folders])
+    assert warehouse.table(metrics.USER_ARRAYS.spec).read().where("user_id IN (1, 5)").isEmpty()
 
 
 def test_credits_without_a_film_are_set_aside_once(spark, warehouse):
