@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratafold.llm.bin_completion import complete_bins
 from stratafold.llm.ragged import Ragged, places, running_totals
-from stratafold.llm.tokens import BATCH_BYTES, Encoder, Vocabulary
+from stratafold.llm.tokens import BATCH_BYTES, Vocabulary
 from stratafold.scratch import stage_with_totals
 
 
@@ -33,13 +33,13 @@ def cut_into_pieces(
     result. Other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
+    encoder = vocabulary.for_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in batches:
             ids = batch["id"]
             for part in Ragged.of_texts(batch["text"]).batches(BATCH_BYTES):
-                yield _pieces(ids, encoder.ids(part), capacity, end_id)
+                yield _pieces(ids, encoder().ids(part), capacity, end_id)
                 ids = ids[len(part) :]
 
     id_type = texts.schema["id"].dataType.simpleString()
@@ -104,7 +104,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
-    closed = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
+    closed = np.insert(tokens.values, tokens.offsets[1:], end_id)
     totals = tokens.lengths + 1
     counts = -(-totals // capacity)
     document, piece = np.repeat(np.arange(len(counts)), counts), places(counts)

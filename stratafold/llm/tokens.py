@@ -1,27 +1,31 @@
 """Token counts and token ids, encoded in Arrow batches that are balanced by bytes.
 
 Texts are cut at safe boundaries, where no token can reach across: single spaces between two
-characters that are not white space. A long text thereby spreads over as many batches as it needs.
-Words repeat, so a task hands each distinct piece to the tokenizer only once.
+characters that are not white space and, if the tokenizer always splits there, between a letter and
+a full stop or comma. A long text thereby spreads over as many batches as it needs. Words repeat,
+so a Python worker remembers the pieces that it has encoded, from one task of a job to the next.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from itertools import chain, islice
+from dataclasses import astuple, dataclass, field
+from functools import cached_property
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.llm.ragged import Ragged, running_totals
 
-BATCH_BYTES = 4 << 20
-_CALL_BYTES = 8 << 10
-_MEMO_BYTES = 48 << 20
+BATCH_BYTES = 2 << 20
+_CALL_BYTES = 2 << 10
+_MEMO_BYTES = 96 << 20
+_OVERHEAD_PER_ENTRY = 130
+_ID = np.dtype("<u4")
 
 # It holds a safe boundary, so it can never occur inside a piece.
 _SEPARATOR = "{ }"
@@ -47,93 +51,164 @@ class Vocabulary:
             raise ValueError(f"{name} is neither a .json nor a .model file")
         vocabulary = cls(path.read_bytes(), path.suffix == ".model")
         encoder, probe = Encoder(vocabulary), Ragged.of_texts(pa.array([_PROBE]))
-        if not np.array_equal(encoder.ids(probe).values, encoder.encode_uncut([_PROBE]).values):
+        if not np.array_equal(encoder.ids(probe).values, encoder.library.encode([_PROBE]).values):
             raise ValueError(f"the tokens of {name} depend on more than the word they are in")
         return vocabulary
 
+    def for_workers(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives a task the one `Encoder` of its Python worker.
+
+        A worker keeps a broadcast value between tasks, so the encoder is put into that value.
+        """
+        shared = spark.sparkContext.broadcast({"vocabulary": astuple(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """Add `n_bytes` (UTF-8) and `n_tokens` to every row, without a shuffle.
+    """Add `n_bytes` (UTF-8) and `n_tokens` to every row. Only lengths come back from Python.
 
     No begin or end tokens are counted, and nothing is truncated or padded. The string of a special
     token counts as its library counts it by default. Null and empty texts have 0 of both, texts of
     any length are counted whole, and repeated rows stay repeated. An empty table gives an empty
     result. Other columns pass through, except those that the two new ones replace.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    n_bytes = F.octet_length(text).cast("bigint")
-    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": token_count(text, vocabulary)})
-
-
-def token_count(text: Column, vocabulary: Vocabulary) -> Column:
-    """The number of tokens in a text. Only these lengths come back from the Python workers."""
+    encoder = vocabulary.for_workers(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
         for column in columns:
             for texts in Ragged.of_texts(column).batches(BATCH_BYTES):
-                yield pa.array(encoder.lengths(texts), pa.int64())
+                yield pa.array(encoder().lengths(texts), pa.int64())
 
-    return count(F.make_valid_utf8(text))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    n_bytes = F.octet_length(text).cast("bigint")
+    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": count(F.make_valid_utf8(text))})
 
 
 class Encoder:
-    """Encodes batches of texts inside a task, remembering a bounded number of pieces."""
+    """Encodes batches of texts inside tasks, remembering pieces within a bounded memory."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._adds_leading_space = vocabulary.is_sentencepiece
-        library = _sentencepiece if vocabulary.is_sentencepiece else _tokenizers
-        self.encode_uncut = library(vocabulary.content)
-        self._forget()
+        self._vocabulary = vocabulary
+        self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
+
+    @cached_property
+    def library(self) -> "_Tokenizers | _SentencePiece":
+        """The tokenizer itself, loaded where it is first used."""
+        kind = _SentencePiece if self._vocabulary.is_sentencepiece else _Tokenizers
+        return kind(self._vocabulary.content)
 
     def lengths(self, texts: Ragged) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, first_pieces = self._cut(texts)
-        lengths = [np.zeros(0, np.int64)]
+        sizes = [np.zeros(0, np.int64)]
         for batch in pieces.batches(BATCH_BYTES):
-            entries = self._look_up(batch)
-            lengths.append(self._ids.value_lengths().take(entries).to_numpy())
-        return np.diff(running_totals(np.concatenate(lengths))[first_pieces])
+            distinct, numbers = self._look_up(batch)
+            sizes.append(pc.binary_length(distinct).take(numbers).to_numpy())
+        return np.diff(running_totals(np.concatenate(sizes))[first_pieces]) // _ID.itemsize
 
     def ids(self, texts: Ragged) -> Ragged:
         """The token ids of each text."""
         pieces, first_pieces = self._cut(texts)
-        parts = [self._ids[:0]]
-        for batch in pieces.batches(BATCH_BYTES):
-            entries = self._look_up(batch)
-            parts.append(self._ids.take(entries))
-        ids = pa.concat_arrays(parts)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[first_pieces].astype(np.int64))
+        parts = [pc.take(*self._look_up(batch)) for batch in pieces.batches(BATCH_BYTES)]
+        ids = Ragged.of_texts(pa.chunked_array(parts, pa.large_binary()).combine_chunks())
+        return Ragged(ids.values.view(_ID), ids.offsets[first_pieces] // _ID.itemsize)
 
     def _cut(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
         """All pieces of all texts, and the number of the piece at each text's offset."""
-        cuts = _safe_boundaries(texts)
-        pieces = Ragged(texts.values, np.flatnonzero(np.append(texts.is_first() | cuts, True)))
+        spaces = _spaces_between_words(texts)
+        starts = texts.is_first() | spaces
+        if self.library.splits_off_stops:
+            starts |= _stops_after_letters(texts.values)
+        pieces = Ragged(texts.values, np.flatnonzero(np.append(starts, True)))
         first_pieces = np.searchsorted(pieces.offsets, texts.offsets)
-        return (pieces.where(~cuts) if self._adds_leading_space else pieces), first_pieces
-
-    def _look_up(self, pieces: Ragged) -> pa.Array:
-        """Where each piece is in the memo, after encoding those that it lacks."""
-        if self._known.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self._known)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._known, pieces.to_binary()]))
-        fresh = numbered.dictionary[known:]
-        strings = iter(fresh.view(pa.large_string()).to_numpy(zero_copy_only=False))
-        encoded = [
-            self.encode_uncut(list(islice(strings, len(call)))).to_lists()
-            for call in Ragged.of_texts(fresh).batches(_CALL_BYTES)
-        ]
-        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *encoded])
-        return numbered.indices[known:]
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-
-def _safe_boundaries(texts: Ragged) -> np.ndarray:
+        return (pieces.where(~spaces) if self.library.adds_leading_space else pieces), first_pieces
+
+    def _look_up(self, pieces: Ragged) -> tuple[pa.Array, pa.Array]:
+        """The ids of the distinct pieces as bytes, and which of those each piece is."""
+        if self._memo_bytes > _MEMO_BYTES:
+            # Frequent pieces are met early, so the older half is the one worth keeping.
+            self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
+            sizes = map(len, chain(self._memo, self._memo.values()))
+            self._memo_bytes = len(self._memo) * _OVERHEAD_PER_ENTRY + sum(sizes)
+        numbered = pc.dictionary_encode(pieces.to_binary())
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._memo.get, distinct), object, len(distinct))
+        is_new = np.equal(ids, None)
+        new = Ragged.of_texts(numbered.dictionary.filter(is_new))
+        ids[is_new] = np.fromiter(self._encode(distinct[is_new], new), object, len(new))
+        self._memo.update(zip(distinct[is_new], ids[is_new], strict=True))
+        return pa.array(ids, pa.large_binary()), numbered.indices
+
+    def _encode(self, pieces: np.ndarray, layout: Ragged) -> Iterator[bytes]:
+        strings = map(bytes.decode, pieces)
+        for call in layout.batches(_CALL_BYTES):
+            ids = self.library.encode(list(islice(strings, len(call))))
+            content, bounds = ids.values.tobytes(), (ids.offsets * _ID.itemsize).tolist()
+            self._memo_bytes += len(call) * _OVERHEAD_PER_ENTRY + len(call.values) + len(content)
+            yield from [content[start:stop] for start, stop in pairwise(bounds)]
+
+
+class _Tokenizers:
+    adds_leading_space = False
+
+    def __init__(self, content: bytes) -> None:
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if any(" " in token.strip() for token in added):
+            raise ValueError("an added token reaches across a space")
+        tokenizer.add_special_tokens([_SEPARATOR])
+        self._separator = tokenizer.token_to_id(_SEPARATOR)
+
+        splitter = tokenizer.pre_tokenizer
+        self.splits_off_stops = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and set(".,").isdisjoint("".join(added))
+        )
+
+    def encode(self, pieces: list[str]) -> Ragged:
+        """One sequence with separators costs less than a sequence for every piece."""
+        joined = _SEPARATOR.join([*pieces, ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+        ids = np.array(encoding.ids, _ID)
+        ends = np.flatnonzero(ids == self._separator)
+        return Ragged(ids, np.append(0, ends)).where(ids != self._separator)
+
+
+class _SentencePiece:
+    adds_leading_space = True
+    splits_off_stops = False
+
+    def __init__(self, content: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self._processor = SentencePieceProcessor(model_proto=content)
+
+    def encode(self, pieces: list[str]) -> Ragged:
+        """The ids of each piece."""
+        ids = self._processor.encode(pieces, num_threads=1)
+        lengths = np.fromiter(map(len, ids), np.int64)
+        return Ragged(np.fromiter(chain.from_iterable(ids), _ID), running_totals(lengths))
+
+
+def _spaces_between_words(texts: Ragged) -> np.ndarray:
     """Flags the spaces that have a visible character on both sides in their own text."""
     data = np.pad(texts.values, 3)
     # White space beyond ASCII is two bytes from C2 or three bytes from E1, E2 or E3.
@@ -146,36 +221,6 @@ def _safe_boundaries(texts: Ragged) -> np.ndarray:
     return (texts.values == ord(" ")) & before & after & inside
 
 
-def _tokenizers(content: bytes) -> Callable[[list[str]], Ragged]:
-    from tokenizers import Tokenizer
-
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([_SEPARATOR])
-    separator = tokenizer.token_to_id(_SEPARATOR)
-
-    def encode(pieces: list[str]) -> Ragged:
-        # One sequence with separators costs less than a sequence for every piece.
-        joined = _SEPARATOR.join([*pieces, ""])
-        (encoding,) = tokenizer.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(ids == separator)
-        return Ragged(ids, np.append(0, ends)).where(ids != separator)
-
-    return encode
-
-
-def _sentencepiece(content: bytes) -> Callable[[list[str]], Ragged]:
-    from sentencepiece import SentencePieceProcessor
-
-    processor = SentencePieceProcessor(model_proto=content)
-
-    def encode(pieces: list[str]) -> Ragged:
-        ids = processor.encode(pieces, num_threads=1)
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), running_totals(lengths))
-
-    return encode
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    return ((data == ord(".")) | (data == ord(","))) & np.roll(is_letter, 1)
