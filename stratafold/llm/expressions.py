@@ -48,6 +48,34 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def excerpts(text: Column, ranges: Column) -> Column:
+    """The parts of `text` from `start` to `end` of each of some ascending, disjoint `ranges`.
+
+    Finding a code point means counting from the beginning, so the text is first cut into stretches
+    that each hold a root's worth of the ranges.
+    """
+
+    def cut(source: Column, start: Column, end: Column) -> Column:
+        return F.substr(source, start + 1, end - start)
+
+    def cut_all(parts: Column) -> Column:
+        block = F.sqrt(F.size(parts)).cast("int") + 1
+
+        def cut_block(first: Column) -> Column:
+            stop, base = F.least(first + block, F.size(parts)), parts[first]["start"]
+            return let(
+                cut(text, base, parts[stop - 1]["end"]),
+                lambda stretch: F.transform(
+                    indices(first, stop),
+                    lambda at: cut(stretch, parts[at]["start"] - base, parts[at]["end"] - base),
+                ),
+            )
+
+        return F.flatten(F.transform(indices(0, F.size(parts), block), cut_block))
+
+    return let(ranges, cut_all)
+
+
 def exact_share(share: float) -> Fraction:
     """A share above 0 and up to 1 as the fraction that it was written as, 0.85 as 17/20."""
     if not 0 < share <= 1:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.llm.expressions import WORD, indices, let, running, words
+from stratafold.llm.expressions import WORD, excerpts, indices, let, running, words
 from stratafold.llm.frames import Counted
 from stratafold.scratch import stage
 
@@ -113,18 +113,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
             F.monotonically_increasing_id().alias("document"),
         )
     )
-    tokens = exposed.select("document", "entities", _tokens(text).alias("tokens"))
-    disclosures = _disclosures(tokens, rows.select(text.alias("text")), policy)
+    texts = exposed.select("document", "entities", text.alias("text"))
+    mentions = stage(_mentions(texts, policy.window))
+    disclosures = _disclosures(mentions, rows.select(text.alias("text")), policy)
     revealing = Counted.stage(disclosures.where(F.col("disclosure") >= policy.generalise_from))
 
     spans = F.col("entities")
     if revealing.count:
-        exposed = exposed.join(_term_spans(tokens, revealing, policy), "document", "left")
+        exposed = exposed.join(_term_spans(texts, mentions, revealing, policy), "document", "left")
         spans = F.sort_array(F.concat(spans, F.coalesce("terms", F.array())))
     reported = F.transform(
         spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
     )
-    rewritten = _rewrite(text, spans, lambda span, _: span["replacement"])
+    rewritten = let(spans, lambda ordered: _rewrite(text, ordered))
 
     def result(part: DataFrame, new_text: Column, new_spans: Column) -> DataFrame:
         changed = part.select("row", new_text.alias("text"), new_spans.alias("spans"))
@@ -147,14 +148,14 @@ def _has_entity(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.when(text.rlike(f"[{cues}]"), F.array_max(F.array(*map(has, kinds)))).otherwise(False)
 
 
-def _matches(text: Column, kind: Kind, rank: int) -> Column:
+def _matches(text: Column, kind: Kind, rank: int, offset: Column | int = 0) -> Column:
     """The valid matches of one kind. Their places follow from the lengths of what lies between."""
 
     def span(value: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end + offset - F.length(value)).alias("start"),
             F.lit(rank).alias("rank"),
-            end.alias("end"),
+            (end + offset).alias("end"),
             F.lit(kind.name).alias("kind"),
             value.alias("value"),
             F.lit(f"[{kind.name.upper()}]").alias("replacement"),
@@ -174,34 +175,27 @@ def _entities(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.sort_array(F.concat(*(_matches(text, kind, rank) for rank, kind in enumerate(kinds))))
 
 
-def _tokens(text: Column) -> Column:
-    """A document's entities and the words outside them, in order."""
-    entities = F.col("entities")
-    blanked = _rewrite(text, entities, lambda _, length: F.repeat(F.lit(" "), length))
-    terms = let(blanked, lambda rest: _matches(rest, Kind(TERM, WORD, cue=""), rank=-1))
-    return F.sort_array(F.concat(entities, terms))
+def _gaps(text: Column, spans: Column) -> Column:
+    """The `start` and `end` of the text before each of the ordered `spans`, and after the last."""
 
+    def gap(covered: Column, start: Column) -> Column:
+        return F.struct(covered.alias("start"), F.greatest(covered, start).alias("end"))
 
-def _rewrite(text: Column, spans: Column, replace: Callable[[Column, Column], Column]) -> Column:
-    """Swap ordered spans for `replace(span, length)`, of the length not covered by earlier ones."""
+    starts = F.array_append(spans["start"], F.length(text))
+    return F.zip_with(running(spans["end"], F.greatest), starts, gap)
 
-    def rewritten(characters: Column, covered: Column) -> Column:
-        def between(start: Column, stop: Column) -> Column:
-            return F.array_join(F.transform(indices(start, stop), lambda at: characters[at]), "")
 
-        def through(span: Column, index: Column) -> Column:
-            length = span["end"] - F.greatest(span["start"], covered[index])
-            replacement = F.when(length > 0, replace(span, length)).otherwise("")
-            return F.concat(between(covered[index], span["start"]), replacement)
+def _rewrite(text: Column, spans: Column) -> Column:
+    """Swap each of the ordered `spans` for its replacement, unless earlier ones cover it."""
 
-        rest = between(F.element_at(covered, -1), F.size(characters))
-        return F.concat(F.array_join(F.transform(spans, through), ""), rest)
-
-    def with_characters(characters: Column) -> Column:
-        covered = running(spans["end"], F.greatest)
-        return let(covered, lambda bound: rewritten(characters, bound))
+    def rewritten(gaps: Column) -> Column:
+        replacements = F.zip_with(
+            gaps, spans, lambda gap, span: F.when(span["end"] > gap["start"], span["replacement"])
+        )
+        parts = F.zip_with(excerpts(text, gaps), replacements, lambda kept, new: F.array(kept, new))
+        return F.array_join(F.flatten(parts), "")
 
-    return let(F.split(text, ""), with_characters)
+    return let(_gaps(text, spans), rewritten)
 
 
 def _entity_key(span: Column) -> Column:
@@ -209,24 +203,29 @@ def _entity_key(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.translate(F.lower(span["value"]), " ()-", ""))
 
 
-def _term_key(span: Column) -> Column:
-    return F.xxhash64(F.lower(span["value"]))
+def _mentions(texts: DataFrame, window: int) -> DataFrame:
+    """Each `entity` in each `document`, with the hashed terms around it as its `context`."""
+    text, entities = F.col("text"), F.col("entities")
 
+    def among(by_gap: Column, terms: Column) -> Column:
+        def mention(span: Column, place: Column) -> Column:
+            first = F.greatest(place - window, F.lit(0))
+            near = indices(first, F.least(place + window, F.size(terms)))
+            context = F.transform(near, lambda at: F.xxhash64(terms[at]))
+            return F.struct(_entity_key(span).alias("entity"), context.alias("context"))
 
-def _disclosures(tokens: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that occurs with it in enough contexts."""
+        terms_before = running(F.transform(by_gap, F.size), operator.add)
+        return F.zip_with(entities, F.slice(terms_before, 2, F.size(entities)), mention)
 
-    def mentions_in(own: Column) -> Column:
-        def mention(span: Column, index: Column) -> Column:
-            first, stop = index - policy.window, index + policy.window + 1
-            near = F.transform(indices(first, stop), lambda at: F.get(own, at))
-            terms = F.transform(F.filter(near, lambda one: one["kind"] == TERM), _term_key)
-            found = F.struct(_entity_key(span).alias("entity"), terms.alias("context"))
-            return F.when(span["kind"] != TERM, found)
+    found = let(
+        F.transform(excerpts(text, _gaps(text, entities)), words),
+        lambda by_gap: let(F.flatten(by_gap), lambda terms: among(by_gap, terms)),
+    )
+    return texts.select("document", F.inline(found))
 
-        return F.array_compact(F.transform(own, mention))
 
-    mentions = stage(tokens.select("document", F.inline(let(F.col("tokens"), mentions_in))))
+def _disclosures(mentions: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+    """The `disclosure` of each `entity` by each `term` that occurs with it in enough contexts."""
     documents = F.count_distinct("document")
     pairs = Counted.stage(
         mentions.withColumn("wording", F.xxhash64("context"))
@@ -252,22 +251,33 @@ def _disclosures(tokens: DataFrame, corpus: DataFrame, policy: Policy) -> DataFr
     )
 
 
-def _term_spans(tokens: DataFrame, revealing: Counted, policy: Policy) -> DataFrame:
+def _term_spans(
+    texts: DataFrame, mentions: DataFrame, revealing: Counted, policy: Policy
+) -> DataFrame:
     """Per `document`, every occurrence of the `terms` that disclose one of its own entities."""
-    span = F.col("span")
-    own_terms = F.filter("tokens", lambda token: token["kind"] == TERM)
+    text, span = F.col("text"), F.col("span")
+
+    def terms_in(gap: Column, part: Column) -> Column:
+        return _matches(part, Kind(TERM, WORD, cue=""), len(policy.kinds), gap["start"])
+
+    own_terms = let(
+        _gaps(text, F.col("entities")),
+        lambda gaps: F.flatten(F.zip_with(gaps, excerpts(text, gaps), terms_in)),
+    )
+    named = Counted.stage(
+        mentions.join(revealing.for_join("entity"), "entity", "left_semi").drop("context")
+    )
     occurrences = stage(
-        tokens.select("document", F.explode(own_terms).alias("span"))
-        .withColumn("term", _term_key(span))
+        texts.join(named.for_join("document"), "document", "left_semi")
+        .select("document", F.explode(own_terms).alias("span"))
+        .withColumn("term", F.xxhash64(F.lower(span["value"])))
         .join(revealing.for_join("term"), "term", "left_semi")
     )
-    own_entities = F.array_distinct(F.transform("entities", _entity_key))
-    named = tokens.select("document", F.explode(own_entities).alias("entity"))
     worst = (
         occurrences.select("document", "term")
         .distinct()
         .join(revealing.for_join("term", "entity", "disclosure"), "term")
-        .join(named, ["document", "entity"], "left_semi")
+        .join(named.for_join("document", "entity"), ["document", "entity"], "left_semi")
         .groupBy("document", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
