@@ -237,16 +237,14 @@ def _disclosures(mentions: DataFrame, corpus: DataFrame, policy: Policy) -> Data
     entities = mentions.groupBy("entity").agg(documents.alias("with_entity"))
     terms = (
         corpus.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .select(F.xxhash64("word").alias("term"))
-        .join(pairs.for_join("term"), "term", "left_semi")
-        .groupBy("term")
+        .groupBy(F.xxhash64("word").alias("term"))
         .agg(F.count("*").alias("with_term"))
     )
     information = F.log(corpus.count() / F.col("with_entity"))
     remaining = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
     return (
         pairs.rows.join(stage(entities), "entity")
-        .join(stage(terms), "term", "left")
+        .join(stage(terms if pairs.count else terms.limit(0)), "term", "left")
         .select("entity", "term", (1 - F.try_divide(remaining, information)).alias("disclosure"))
     )
 
