@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.llm.decontamination import find_contamination
-from stratafold.llm.frames import one_per_id, stage_result, without_ids
+from stratafold.llm.frames import bound_arrow_batches, one_per_id, stage_result, without_ids
 from stratafold.llm.jaccard import near_duplicate_classes
 from stratafold.llm.language import keep_identified, learn_languages
 from stratafold.llm.packing import pack
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     That includes null, empty and letterless texts. A row is judged by its text alone, so a null
     `lang` or `doc_id` does no harm, and repeated rows stay or go together.
     """
+    bound_arrow_batches(spark)
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -34,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts duplicate nothing and stay. Of rows that share a `doc_id` the greatest
     stays, and rows without one go, since no later decision could name them.
     """
+    bound_arrow_batches(spark)
     docs = one_per_id(docs, "doc_id")
     classes = stage_result(spark, partial(near_duplicate_classes, docs))
     return without_ids(docs, classes.where("doc_id != component_id"), "doc_id")
@@ -67,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated or not. A null or empty text is just the end-of-document token.
     """
+    bound_arrow_batches(spark)
     pieces = pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
     return pieces.select(*pieces.drop("ids").columns, "ids")
 

@@ -11,6 +11,8 @@ from stratafold.scratch import scratch_folder, scratch_scope, stage_with_totals
 # So many rows of a few numbers make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -31,6 +33,16 @@ class Counted:
         return F.broadcast(narrow) if self.count <= MAX_BROADCAST_ROWS else narrow
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    By default a batch holds 10,000 texts, and both sides keep buffers of a few times its size.
+    Plans run later, so the setting stays in the session.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Write the result of `job` to the shared folder, and remove whatever it staged on the way."""
     folder = scratch_folder(spark, "result")
