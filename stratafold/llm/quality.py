@@ -106,32 +106,37 @@ def fit_ensemble(
     `penalty` is the lasso's: the larger, the fewer rules. If no tree finds a split, as when only
     one label occurs, the model is the smoothed share of label 1.
     """
-    # A fixed layout makes the forest's random draws independent of the input's partitions.
+    # Copies become weights. A fixed layout then makes the forest's random draws repeatable.
     staged = stage_with_totals(
-        examples.select("statistics", "label")
+        examples.groupBy("statistics", "label")
+        .agg(F.count("*").alias("copies"))
         .repartition(_TRAINING_TASKS, "statistics")
         .sortWithinPartitions("statistics", "label"),
-        good="count_if(label = 1)",
-        bad="count_if(label = 0)",
+        good="coalesce(sum(copies * label), 0)",
+        bad="coalesce(sum(copies * (1 - label)), 0)",
     )
     good, bad = staged.totals["good"], staged.totals["bad"]
 
     def training_set(features: list[str]) -> DataFrame:
-        vector = array_to_vector(F.expr(f"array({', '.join(features)})").cast("array<double>"))
-        return staged.rows.select(vector.alias("features"), "label")
+        values = F.expr(f"array({', '.join(features)})").cast("array<double>")
+        return staged.rows.select(array_to_vector(values).alias("features"), "label", "copies")
 
     rules: list[Rule] = []
     if good and bad:
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
+        learner = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, maxBins=128, weightCol="copies", seed=seed
+        )
         forest = learner.fit(training_set([f"statistics.{name}" for name in STATISTICS]))
         rules = sorted(set(tree_paths(forest.toDebugString)))
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
 
+    # The rules are evaluated once, so that the solver's many short jobs do not each carry them.
+    indicators = stage(training_set([_holds(rule, "statistics") for rule in rules]))
     # Without standardisation a rule pays the same however rarely it holds, so rare ones drop out.
     lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60
-    ).fit(training_set([_holds(rule, "statistics") for rule in rules]))
+        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, weightCol="copies"
+    ).fit(indicators)
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 
