@@ -1,30 +1,44 @@
-"""Turning links between near duplicates into classes."""
+"""Turning links between near duplicates into classes, by local contraction.
+
+The links are sorted by their lower end, which keeps most classes together and cuts a hub into
+ranges. Each run of bounded length is contracted by itself, and every part of it is named after one
+random member, its root. An id that came up in several runs links their roots. Those links are far
+fewer, and are contracted in the same way until none is left.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stratafold.llm.frames import Counted
-from stratafold.operators.graph.components import connected_components
-from stratafold.scratch import stage
-
-# One task labels this many links within a second and about 100 MB.
-MAX_LINKS_IN_TASK = 1_000_000
+from stratafold.llm.hashing import mix
+from stratafold.scratch import Staged, stage, stage_with_totals
+from stratafold.session import shuffle_partitions
 
 
-def component_ids(links: DataFrame) -> DataFrame:
+def component_ids(links: DataFrame, run_length: int = 250_000) -> DataFrame:
     """For every `id` at an end (`src`, `dst`) of a link, the least id that it reaches.
 
-    The links are counted first. Up to `MAX_LINKS_IN_TASK` are labelled by one task, which spares
-    the passes of the distributed contraction that takes any more. Both give the same result.
+    A task holds about `run_length` links at a time. Roots are drawn anew in each pass, so even a
+    long chain takes only logarithmically many. Links may repeat and point either way.
     """
-    counted = Counted.stage(links.selectExpr("bigint(src) AS src", "bigint(dst) AS dst"))
-    if counted.count <= MAX_LINKS_IN_TASK:
-        return stage(counted.rows.coalesce(1).mapInArrow(_label, "id bigint, component_id bigint"))
-    ends = counted.rows.selectExpr("explode(array(src, dst)) AS id").distinct()
-    return stage(connected_components(ends, counted.rows).select("id", "component_id"))
+    ends = links.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+    pending = _in_order(ends.withColumn("least", F.least("src", "dst")))
+    passes = [_contracted(pending.rows, run_length, seed=0)]
+    while passes[-1].totals["divided"]:
+        between_roots = "root AS src", "explode(other_roots) AS dst", "least"
+        pending = _in_order(passes[-1].rows.selectExpr(*between_roots))
+        full_runs = pending.rows.coalesce(-(-pending.count // run_length))
+        passes.append(_contracted(full_runs, run_length, seed=len(passes)))
+
+    labels = passes.pop().rows.select("id", F.col("least").alias("component_id"))
+    for earlier in reversed(passes):
+        rooted = earlier.rows.join(labels.toDF("root", "reached"), "root", "left")
+        labels = stage(rooted.select("id", F.coalesce("reached", "least").alias("component_id")))
+    return labels
 
 
 def least_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +54,56 @@ def least_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.nd
     return ids, ids[parent]
 
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if received := list(batches):
-        links = pa.Table.from_batches(received)
-        ids, least = least_reachable(links["src"].to_numpy(), links["dst"].to_numpy())
-        yield pa.record_batch({"id": ids, "component_id": least})
+def _in_order(links: DataFrame) -> Counted:
+    """Each link once, with the `least` id that is known to be in its class."""
+    return Counted.stage(
+        links.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+        .agg(F.min("least").alias("least"))
+        .repartitionByRange(shuffle_partitions(links.sparkSession), "low", "high")
+        .sortWithinPartitions("low", "high")
+    )
+
+
+def _contracted(links: DataFrame, run_length: int, seed: int) -> Staged:
+    """Each `id` with the `least` id of its parts, that part's `root`, and the `other_roots`."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, run_length):
+            yield _parts(run, seed)
+
+    return stage_with_totals(
+        links.mapInArrow(contract, "id bigint, least bigint, root bigint")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_set(F.struct("least", "root"))).alias("parts"))
+        .selectExpr(
+            "id",
+            "parts[0].least AS least",
+            "parts[0].root AS root",
+            "slice(parts.root, 2, size(parts)) AS other_roots",
+        ),
+        divided="count_if(size(other_roots) > 0)",
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
+    """The rows of `batches` as tables of `length` rows, and a last one of those left over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) > length:
+            yield rows[:length]
+            rows = rows[length:]
+        held = rows.to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _parts(links: pa.Table, seed: int) -> pa.RecordBatch:
+    """The `least` id and the `root` of each id's part. A retried task draws the same roots."""
+    low, high, known = (links[name].to_numpy() for name in ("low", "high", "least"))
+    ids, firsts = least_reachable(low, high)
+    draw = np.argsort(mix(mix(ids.view(np.uint64)) + np.uint64(seed)))
+    least, drawn_first = np.unique(firsts[draw], return_index=True)
+    part = np.searchsorted(least, firsts)
+    np.minimum.at(least, part[np.searchsorted(ids, low)], known)
+    return pa.record_batch({"id": ids, "least": least[part], "root": ids[draw[drawn_first]][part]})

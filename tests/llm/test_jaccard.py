@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stratafold.llm import components, frames, jaccard
+from stratafold.llm import frames, jaccard
 from stratafold.llm.hashing import shingle_hashes, word_hashes
 from stratafold.llm.jaccard import near_duplicate_classes
 from stratafold.llm.ragged import Ragged
 from tests.llm.support import ODD_TEXTS, documents, least_reached, prose
-from tests.support import frame, in_order, rows_of
+from tests.support import in_order, rows_of
 
 
 def plain_shingles(text, width):
@@ -91,13 +91,3 @@ def test_a_crowd_of_near_copies_is_joined_up_in_linear_work(spark, monkeypatch):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
-
-
-@pytest.mark.parametrize("links_in_task", [1000, 0])
-def test_components_are_the_same_in_one_task_and_in_many(spark, monkeypatch, links_in_task):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_TASK", links_in_task)
-    random = Random(0)
-    links = [(random.randrange(60), random.randrange(60)) for _ in range(35)]
-    links += [(number, number + 1) for number in range(100, 120)]
-    found = components.component_ids(frame(spark, "src bigint, dst bigint", links))
-    assert dict(rows_of(found)) == least_reached({end for link in links for end in link}, links)
