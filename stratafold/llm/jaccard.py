@@ -28,6 +28,7 @@ from stratafold.llm.frames import Counted, one_per_id
 from stratafold.llm.hashing import BATCH_BYTES, mix, shingle_hashes, word_hashes
 from stratafold.llm.ragged import Ragged
 from stratafold.scratch import stage
+from stratafold.session import shuffle_partitions
 
 # Step 2 counts this many times the share of shingles that a linked set can have to itself.
 _COUNTING_MARGIN = Fraction(3, 2)
@@ -226,25 +227,30 @@ class _GroupedJoin:
             .toDF("group", "class", "other_group", "other_class")
             .distinct()
         )
-        others = members.toDF("dst", "other_group", "other_class")
+        others = members.toDF("src", "other_group", "other_class")
         return (
-            cell_pairs.join(members.withColumnRenamed("id", "src"), ["group", "class"])
+            cell_pairs.join(members.withColumnRenamed("id", "dst"), ["group", "class"])
             .join(others, ["other_group", "other_class"])
             .select("src", "dst")
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidate pairs (`src`, `dst`) whose whole sets are similar enough."""
-        ordered = candidates.where("src != dst").selectExpr("greatest(src, dst)", "least(src, dst)")
-        pairs = Counted.stage(ordered.toDF("src", "dst").distinct())
+        """The candidate pairs (`src`, `dst`) whose whole sets are similar enough.
+
+        One `dst` may be the partner of a whole crowd. Its pairs are dealt into lanes, and its set
+        travels once for each lane instead of once for each pair.
+        """
+        lane = F.pmod(F.xxhash64("src"), shuffle_partitions(candidates.sparkSession))
+        pairs = Counted.stage(candidates.where("src != dst").distinct().withColumn("lane", lane))
         if not pairs.count:
-            return pairs.rows
-        ends = pairs.rows.withColumn("id", F.explode(F.array("src", "dst")))
-        overlap = F.size(F.array_intersect(F.col("both")[0], F.col("both")[1])).cast("bigint")
+            return pairs.rows.drop("lane")
+        lanes = Counted(pairs.rows.select("dst", "lane").distinct(), pairs.count)
+        sets = self.sets.select("id", "hashes")
+        ones = sets.toDF("src", "one").join(pairs.for_join("src", "dst", "lane"), "src")
+        others = sets.toDF("dst", "other").join(lanes.for_join("dst", "lane"), "dst")
+        overlap = F.size(F.array_intersect("one", "other")).cast("bigint")
         return (
-            self.sets.join(Counted(ends, 2 * pairs.count).for_join("id", "src", "dst"), "id")
-            .groupBy("src", "dst")
-            .agg(F.collect_list("hashes").alias("both"), F.sum("size").alias("sizes"))
-            .where(self._suffices(overlap, F.col("sizes")))
+            ones.join(others.hint("merge"), ["dst", "lane"])
+            .where(self._suffices(overlap, F.size("one").cast("bigint") + F.size("other")))
             .select("src", "dst")
         )
