@@ -18,15 +18,18 @@ from stratafold.llm.packing import pack
 from stratafold.llm.personal_data import sanitise
 from stratafold.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_table
 
+# A text whose best language is less likely than this could as well be in another.
+MIN_LANGUAGE_SCORE = 0.65
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the texts that are written in none of them.
+    """Learn the languages that `lang` names, and drop the texts that are not clearly in one.
 
     That includes null, empty and letterless texts. A row is judged by its text alone, so a null
     `lang` or `doc_id` does no harm, and repeated rows stay or go together.
     """
     bound_arrow_batches(spark)
-    return keep_identified(docs, learn_languages(docs))
+    return keep_identified(docs, learn_languages(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ A run of bytes is held as an integer with its last byte lowest. A node's key has
 its first byte, so dropping the last byte gives the key of its context, down to 1 for the root.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,16 +168,27 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, max_bits_per_byte: float = 8.0, text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.0,
+    max_bits_per_byte: float = 8.0,
+    text_column: str = "text",
 ) -> DataFrame:
-    """The rows that some language of the model codes within `max_bits_per_byte`, unchanged.
+    """The rows whose text is in one of `languages`, by default any of the model's, unchanged.
 
-    Null, empty and letterless texts go. A model without languages has no grounds to reject more.
+    The best language must have a score of `min_score` and code the text within
+    `max_bits_per_byte`. Null, empty and letterless texts go. A model without languages has no
+    grounds to reject more, unless certain `languages` are asked for.
     """
     text = F.col(text_column)
-    if not model.trees:
+    if not model.trees and languages is None:
         return docs.where(text.rlike(r"\p{L}"))
-    return docs.where(model.guess(text)["bits_per_byte"] <= max_bits_per_byte)
+    guess = model.guess(text)
+    wanted = (guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte)
+    if languages is not None:
+        wanted &= guess["lang_pred"].isin(*languages)
+    return docs.where(wanted)
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from stratafold.llm import language
 from stratafold.llm.language import identify_languages, keep_identified, learn_languages
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 ORDER = 3
 LETTERS = {"aa": "abcdeé", "bb": "cdefgü"}
@@ -95,3 +95,14 @@ def test_ties_go_to_the_first_name_and_no_labels_decide_nothing(spark):
         found = identify_languages(docs, learned).select("doc_id", "lang_pred", "score")
         assert rows_of(found) == [(0, *guess), (1, "und", 0)]
         assert rows_of(keep_identified(docs, learned).select("doc_id")) == [(0,)]
+
+
+def test_texts_are_kept_by_language_and_by_score_and_coded_once(spark):
+    examples = frame(spark, "lang string, text string", [("x", "both left"), ("y", "both rear")])
+    learned = learn_languages(examples)
+    docs = documents(spark, [(0, "both"), (1, "left"), (2, "rear")])
+    assert rows_of(keep_identified(docs, learned, min_score=0.65).select("doc_id")) == [(1,), (2,)]
+    assert keep_identified(docs, learned, []).count() == 0
+    chosen = keep_identified(docs, learned, ["y"], min_score=0.65)
+    assert rows_of(chosen.select("doc_id")) == [(2,)]
+    assert physical_plan(chosen).count("guess(") == 1
