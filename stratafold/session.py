@@ -9,6 +9,11 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads repeat their plans period after period, and one run needs far more than 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was built costs several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

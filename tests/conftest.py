@@ -16,11 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The jobs here are too short to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Days come from timestamps without a zone, so an awkward one must change no result.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
