@@ -11,7 +11,7 @@ from stratafold.scratch import scratch_folder, scratch_scope, stage_with_totals
 # So many rows of a few numbers make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Counted:
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, unless the session has chosen a size.
+    """Send texts to Python 2 MB at a time, unless the session has chosen a size.
 
     By default a batch holds 10,000 texts, and both sides keep buffers of a few times its size.
     Plans run later, so the setting stays in the session.

@@ -26,6 +26,7 @@ from stratafold.llm.components import component_ids
 from stratafold.llm.expressions import at_least, exact_share
 from stratafold.llm.frames import Counted, one_per_id
 from stratafold.llm.hashing import BATCH_BYTES, mix, shingle_hashes, word_hashes
+from stratafold.llm.memory import release_unused
 from stratafold.llm.ragged import Ragged
 from stratafold.scratch import stage
 from stratafold.session import shuffle_partitions
@@ -96,6 +97,7 @@ def _shingle_sets(texts: DataFrame, width: int, hash_range: Fraction = Fraction(
                 }
                 yield pa.record_batch(columns)
                 ids = ids[len(part) :]
+        release_unused()
 
     return texts.mapInArrow(shingle, _SETS)
 

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratafold.llm.frames import Counted
+from stratafold.llm.memory import release_unused
 from stratafold.llm.ragged import Ragged
 from stratafold.scratch import stage
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
-_WINDOW_BYTES = 2 << 20
+_WINDOW_BYTES = 1 << 19
 # This byte never occurs in UTF-8. It stands for the context before a text's beginning.
 _PADDING = 0xFF
 _FOLDED = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -126,6 +127,7 @@ def learn_languages(
         raise ValueError(f"the order must be 0 to {MAX_ORDER}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused()
         for batch in batches:
             yield from _run_counts(batch, order)
 

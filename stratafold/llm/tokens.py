@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratafold.llm.memory import release_unused
 from stratafold.llm.ragged import Ragged, running_totals
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 _CALL_BYTES = 2 << 10
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 32 << 20
 _OVERHEAD_PER_ENTRY = 130
 _ID = np.dtype("<u4")
 
@@ -64,6 +65,7 @@ class Vocabulary:
 
         def encoder() -> Encoder:
             if "encoder" not in shared.value:
+                release_unused()
                 shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
             return shared.value["encoder"]
 
