@@ -20,6 +20,8 @@ from stratafold.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_tab
 
 # A text whose best language is less likely than this could as well be in another.
 MIN_LANGUAGE_SCORE = 0.65
+# By the last stage the executors' heaps have grown, leaving Python less room for encoded words.
+WORD_MEMO_BYTES = 32 << 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row is packed, repeated or not. A null or empty text is just the end-of-document token.
     """
     bound_arrow_batches(spark)
-    pieces = pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    pieces = pack(checksummed_pieces(docs, WORD_MEMO_BYTES), SEQUENCE_TOKENS)
     return pieces.select(*pieces.drop("ids").columns, "ids")
 
 

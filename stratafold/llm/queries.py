@@ -4,6 +4,7 @@ They are functions of a session and a folder that holds `documents`, `labels`, `
 and `benchmark` as `<name>.parquet`. `sql/` states some results by brute force in DuckDB's SQL.
 """
 
+from dataclasses import replace
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,9 +131,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def checksummed_pieces(docs: DataFrame) -> DataFrame:
+def checksummed_pieces(docs: DataFrame, memo_bytes: int | None = None) -> DataFrame:
     """The documents' tokens in pieces that fit a sequence, each with the CRC-32 of its `ids`."""
-    vocabulary = Vocabulary.load(VOCABULARY_FILE)
+    vocabulary = replace(Vocabulary.load(VOCABULARY_FILE), memo_bytes=memo_bytes)
     pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

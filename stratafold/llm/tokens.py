@@ -24,7 +24,7 @@ from stratafold.llm.ragged import Ragged, running_totals
 
 BATCH_BYTES = 1 << 19
 _CALL_BYTES = 2 << 10
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 96 << 20
 _OVERHEAD_PER_ENTRY = 130
 _ID = np.dtype("<u4")
 
@@ -39,6 +39,8 @@ class Vocabulary:
 
     content: bytes = field(repr=False)
     is_sentencepiece: bool
+    # What a worker may spend on remembered pieces, if not the default. Less costs more encoding.
+    memo_bytes: int | None = None
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -135,7 +137,7 @@ class Encoder:
 
     def _look_up(self, pieces: Ragged) -> tuple[pa.Array, pa.Array]:
         """The ids of the distinct pieces as bytes, and which of those each piece is."""
-        if self._memo_bytes > _MEMO_BYTES:
+        if self._memo_bytes > (self._vocabulary.memo_bytes or _MEMO_BYTES):
             # Frequent pieces are met early, so the older half is the one worth keeping.
             self._memo = dict(islice(self._memo.items(), len(self._memo) // 2))
             sizes = map(len, chain(self._memo, self._memo.values()))
