@@ -1,16 +1,23 @@
 """URL filtering by class association rules (Liu, Hsu and Ma, 1998).
 
 A curated list of hosts and paths decides the URLs that it covers. Its verdicts then serve as
-labels: FP-growth mines the combinations of URL tokens that go with one verdict, and those rules
-decide the URLs that the list does not cover.
+labels: pattern growth mines the combinations of URL tokens that go with one verdict, and those
+rules decide the URLs that the list does not cover.
+
+As in parallel FP-growth (Li et al., 2008), a rule grows from its rarest token, within that token's
+conditional base: the commoner tokens of the URLs that hold it.
 """
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +28,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Longer runs are cut into several tokens, which bounds the size of a rule.
 _TOKEN = r"[\p{L}\p{N}]{1,32}"
+_RULES = "tokens array<string>, verdict string, confidence double, support double, anchor string"
 
 
 class ListedRule(NamedTuple):
@@ -36,14 +44,12 @@ class Mining:
     """Which rules are kept.
 
     A rule needs `min_support` of the distinct labelled URLs, `min_urls` at least, and must be right
-    on `min_confidence` of those that it matches. A URL enters the mining with its `max_tokens` most
-    telling tokens. There are thus at most `2 ** max_tokens / min_support` rules, whatever the data.
+    on `min_confidence` of those that it matches. Both are counted on all tokens of every URL.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 8
 
 
 def judge_urls(
@@ -96,49 +102,86 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .select(F.monotonically_increasing_id().alias("row"), _tokens().alias("tokens"), "verdict")
         .where("size(tokens) > 0"),
         urls="count(*)",
-        blocked=f"count_if(verdict = '{BLOCK}')",
     )
     urls = labelled.totals["urls"]
-    least = max(mining.min_support * urls, mining.min_urls, 1)
+    least = max(math.ceil(mining.min_support * urls - 1e-6), mining.min_urls, 1)
     if urls < least:
-        schema = "tokens array<string>, verdict string, confidence double, support double"
-        return examples.sparkSession.createDataFrame([], f"{schema}, anchor string")
+        return examples.sparkSession.createDataFrame([], _RULES)
 
     occurrences = labelled.rows.select("row", "verdict", F.explode("tokens").alias("token"))
-    blocked = F.count_if(F.col("verdict") == BLOCK)
-    # How far a token's URLs stray from the overall share of blocked ones, given their number.
-    expected = F.count("*") * (labelled.totals["blocked"] / urls)
-    telling = F.abs(blocked - expected) / F.sqrt(F.count("*"))
     frequent = stage(
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("urls"), telling.alias("telling"))
-        .where(F.col("urls") >= least)
+        occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= least)
     )
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, mining.max_tokens), F.col("verdict"))
-    transactions = stage(
-        occurrences.join(frequent, "token", "left")
+    commonest_first = F.sort_array(F.collect_list(F.struct("urls", "token")), asc=False)["token"]
+    transactions = (
+        occurrences.join(frequent, "token")
         .groupBy("row", "verdict")
-        .agg(items.alias("items"))
+        .agg(commonest_first.alias("items"))
+        .groupBy("items")
+        .agg(*(F.count_if(F.col("verdict") == one).alias(one) for one in (ALLOW, BLOCK)))
     )
-    miner = FPGrowth(minSupport=(least - 1e-6) / urls, minConfidence=mining.min_confidence)
-    confident = stage(
-        miner.fit(transactions)
-        .associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            "support",
-        )
-        .where(F.col("verdict").isin(ALLOW, BLOCK))
+    bases = (
+        transactions.select("*", F.posexplode("items").alias("place", "anchor"))
+        .groupBy("anchor", F.slice("items", 1, F.col("place")).alias("commoner"))
+        .agg(*(F.sum(one).alias(one) for one in (ALLOW, BLOCK)))
     )
-    return stage(
-        _most_general(confident)
-        .withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy(*confident.columns)
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+
+    def mine(base: pa.Table) -> pa.Table:
+        return _confident_rules(base, urls, least, mining.min_confidence)
+
+    return stage(_most_general(stage(bases.groupBy("anchor").applyInArrow(mine, _RULES))))
+
+
+def _confident_rules(base: pa.Table, urls: int, least: int, min_confidence: float) -> pa.Table:
+    """The rules of one `anchor`, from its sets of `commoner` tokens and their URLs by verdict."""
+    anchor, commoner = base["anchor"][0].as_py(), base["commoner"].combine_chunks()
+    numbered = pc.dictionary_encode(commoner.flatten())
+    names, items = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+    rows = pc.list_parent_indices(commoner).to_numpy()
+    rules = [
+        (sorted([anchor, *(names[item] for item in chosen)]), verdict, share, right / urls, anchor)
+        for verdict, other in ((ALLOW, BLOCK), (BLOCK, ALLOW))
+        for chosen, right, wrong in _patterns(
+            rows, items, base[verdict].to_numpy(), base[other].to_numpy(), least
+        )
+        if (share := right / (right + wrong)) >= min_confidence
+    ]
+    text, number = pa.string(), pa.float64()
+    rule = pa.struct(
+        dict(tokens=pa.list_(text), verdict=text, confidence=number, support=number, anchor=text)
     )
+    return pa.Table.from_struct_array(pa.array(rules, rule))
+
+
+def _patterns(
+    rows: np.ndarray, items: np.ndarray, right: np.ndarray, wrong: np.ndarray, least: int
+) -> Iterator[tuple[tuple[int, ...], float, float]]:
+    """The sets of items that are right on `least` URLs, with how often they are right and wrong.
+
+    Row `rows[i]` holds `items[i]`, and each row stands for its number of `right` and `wrong` URLs.
+    Every item of a set must exclude a wrong URL that the others let through. One that does not adds
+    no confidence to this set or to any larger one, so all of those would be pruned as rules. That
+    spares trying every subset of a long path template.
+    """
+    mistakes = {}
+
+    def grow(chosen: tuple[int, ...], rows: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
+        hits, misses = np.bincount(items, right[rows]), np.bincount(items, wrong[rows])
+        # Items ascend and only lower ones are added, so a set comes after all its subsets.
+        for item in np.flatnonzero(hits >= least).tolist():
+            larger = (*chosen, item)
+            parts = combinations(larger, len(chosen))
+            if all(mistakes.get(part, 0) > misses[item] for part in parts):
+                yield larger, hits[item], misses[item]
+                if misses[item]:
+                    mistakes[larger] = misses[item]
+                    kept = (items < item) & np.isin(rows, rows[items == item])
+                    yield from grow(larger, rows[kept], items[kept])
+
+    if right.sum() >= least:
+        mistakes[()] = wrong.sum()
+        yield (), right.sum(), wrong.sum()
+        yield from grow((), rows, items)
 
 
 def _host_and_path(url: Column) -> list[Column]:
@@ -185,8 +228,8 @@ def _best_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     probes = urls.select("row", _tokens().alias("own")).withColumn("anchor", F.explode("own"))
     best = F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined")
     return (
-        # `Mining` bounds the number of rules and of their tokens.
-        probes.join(F.broadcast(rules), "anchor")
+        # The rules are staged, so Spark broadcasts them only if their true size allows.
+        probes.join(rules, "anchor")
         .where(F.size(F.array_except("tokens", "own")) == 0)
         .groupBy("row")
         .agg(best)

@@ -61,6 +61,54 @@ def test_mined_rules_equal_those_of_counting_every_combination(spark):
     assert (("host:a", "path:x"), "block") in expected
 
 
+def test_rules_of_long_urls_equal_those_of_counting_every_combination(spark):
+    random, examples, counts = Random(1), [], Counter()
+    for number in range(120):
+        # Neither "x" nor "y" says anything alone, and "s" and "t" only come together.
+        path = [*random.sample("abcdefghi", 7), *"st", *(c for c in "xy" if random.random() < 0.5)]
+        is_bad = (("x" in path) != ("y" in path)) != (random.random() < 0.04)
+        verdict = "block" if is_bad else "allow"
+        examples.append(("h", f"/{'/'.join(path)}/{number}", verdict))
+        tokens = sorted(["host:h", *(f"path:{one}" for one in path)])
+        counts.update((part, verdict) for n in range(1, 13) for part in combinations(tokens, n))
+
+    def confidence(tokens, verdict):
+        return counts[tokens, verdict] / (counts[tokens, "allow"] + counts[tokens, "block"] or 1)
+
+    expected = {
+        (tokens, verdict): pytest.approx([own, count / 120])
+        for (tokens, verdict), count in counts.items()
+        if count >= 5 and (own := confidence(tokens, verdict)) >= 0.9
+        if all(confidence(part, verdict) < own for part in combinations(tokens, len(tokens) - 1))
+    }
+    labelled = frame(spark, "host string, path string, verdict string", examples)
+    rules = rows_of(mine_rules(labelled).drop("anchor"))
+    assert {(tuple(tokens), verdict): rest for tokens, verdict, *rest in rules} == expected
+    assert (("path:x", "path:y"), "allow") in expected
+
+
+def test_a_token_that_long_allowed_urls_share_blocks_nothing(spark):
+    examples = {"win.test/": "block", "docs.test/a/b/c/d/e/f/g/h/i/": "allow"}
+    labels = [(f"http://{url}{n}.html", one) for url, one in examples.items() for n in range(9)]
+    known = frame(spark, "url string, verdict string", labels)
+    urls = ["http://clean.test/index.html", "http://win.test/"]
+    found = judge_urls(pages(spark, list(enumerate(urls))), [], known)
+    assert rows_of(found.select("page_id", "verdict", "mined_rule")) == [
+        (0, "allow", None),
+        (1, "block", "host:win"),
+    ]
+
+
+def test_a_long_template_whose_tokens_also_occur_apart_gives_all_its_rules(spark):
+    template = [f"t{n:02}" for n in range(60)]
+    examples = [("h", f"/{'/'.join(template)}/{n}", "block") for n in range(5)]
+    examples += [("h", f"/{one}", "allow") for one in template]
+    rules = mine_rules(frame(spark, "host string, path string, verdict string", examples))
+    expected = [([f"path:{a}", f"path:{b}"], "block", 1.0) for a, b in combinations(template, 2)]
+    expected.append((["host:h"], "allow", 60 / 65))
+    assert rows_of(rules.select("tokens", "verdict", "confidence")) == in_order(expected)
+
+
 def test_mined_rules_judge_unlisted_urls_and_a_long_template_does_not_blow_up(spark):
     template = prose(0, 60).replace(" ", "/")
     examples = {"win.test/bonus": "block", "win.test/news": "allow", "shop.test/bonus": "allow"}
