@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratafold.llm.expressions import WORD, excerpts, indices, let, running, words
+from stratafold.llm.expressions import WORD, excerpts, let, running, words
 from stratafold.llm.frames import Counted
-from stratafold.scratch import stage
+from stratafold.scratch import stage, stage_with_totals
 
 TERM = "term"
 
@@ -79,14 +79,13 @@ KINDS = (
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term occurs with an entity if it is within `window` words of it. It must do so in
-    `min_contexts` different wordings, since one passage is no evidence however often it is copied.
+    A term occurs with an entity if a document holds both, however far apart. It must do so in
+    `min_contexts` different texts, since one text is no evidence however often it is copied.
     """
 
     kinds: Sequence[Kind] = KINDS
     generalise_from: float = 0.75
     remove_from: float = 0.95
-    window: int = 8
     min_contexts: int = 3
 
 
@@ -114,8 +113,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
         )
     )
     texts = exposed.select("document", "entities", text.alias("text"))
-    mentions = stage(_mentions(texts, policy.window))
-    disclosures = _disclosures(mentions, rows.select(text.alias("text")), policy)
+    mentions = stage(_mentions(texts))
+    disclosures = _disclosures(texts, mentions, rows.select(text.alias("text")), policy)
     revealing = Counted.stage(disclosures.where(F.col("disclosure") >= policy.generalise_from))
 
     spans = F.col("entities")
@@ -203,48 +202,85 @@ def _entity_key(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.translate(F.lower(span["value"]), " ()-", ""))
 
 
-def _mentions(texts: DataFrame, window: int) -> DataFrame:
-    """Each `entity` in each `document`, with the hashed terms around it as its `context`."""
-    text, entities = F.col("text"), F.col("entities")
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each `entity` of each `document` once, with the hash of the whole text as its `wording`."""
+    entities = F.array_distinct(F.transform("entities", _entity_key))
+    return texts.withColumn("wording", F.xxhash64("text")).select(
+        "document", "wording", F.explode(entities).alias("entity")
+    )
 
-    def among(by_gap: Column, terms: Column) -> Column:
-        def mention(span: Column, place: Column) -> Column:
-            first = F.greatest(place - window, F.lit(0))
-            near = indices(first, F.least(place + window, F.size(terms)))
-            context = F.transform(near, lambda at: F.xxhash64(terms[at]))
-            return F.struct(_entity_key(span).alias("entity"), context.alias("context"))
 
-        terms_before = running(F.transform(by_gap, F.size), operator.add)
-        return F.zip_with(entities, F.slice(terms_before, 2, F.size(entities)), mention)
+def _evidence(mentions: DataFrame, min_contexts: int) -> DataFrame:
+    """One `document` and its number of `copies` for each text of each `entity` in enough texts.
 
-    found = let(
-        F.transform(excerpts(text, _gaps(text, entities)), words),
-        lambda by_gap: let(F.flatten(by_gap), lambda terms: among(by_gap, terms)),
+    `with_entity` counts all its documents. Entities of the very same documents are disclosed alike,
+    so one stands for all, and a long list of addresses is paired with its terms only once.
+    """
+    versions = stage(
+        mentions.groupBy("entity", "wording").agg(
+            F.min("document").alias("document"), F.count("*").alias("copies")
+        )
     )
-    return texts.select("document", F.inline(found))
+    entities = stage(
+        versions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("contexts"),
+            F.bit_xor("wording").alias("wordings"),
+        )
+        .where(F.col("contexts") >= min_contexts)
+        .groupBy("with_entity", "wordings")
+        .agg(F.min("entity").alias("entity"))
+        .drop("wordings")
+    )
+    return versions.drop("wording").join(entities, "entity")
 
 
-def _disclosures(mentions: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that occurs with it in enough contexts."""
-    documents = F.count_distinct("document")
-    pairs = Counted.stage(
-        mentions.withColumn("wording", F.xxhash64("context"))
-        .withColumn("term", F.explode("context"))
-        .groupBy("entity", "term")
-        .agg(documents.alias("with_both"), F.count_distinct("wording").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+def _terms(found: Column) -> Column:
+    return F.explode(F.transform(F.array_distinct(found), lambda word: F.xxhash64(word)))
+
+
+def _attached_words(text: Column, entities: Column) -> Column:
+    """The words that stand alone only once the identifier that they touch is masked."""
+    between = F.flatten(F.transform(excerpts(text, _gaps(text, entities)), words))
+    return F.array_except(between, words(text))
+
+
+def _disclosures(
+    texts: DataFrame, mentions: DataFrame, corpus: DataFrame, policy: Policy
+) -> DataFrame:
+    """The `disclosure` of each `entity` by each `term` that could reach the lower threshold."""
+    text, documents = F.col("text"), corpus.count()
+    information = F.log(documents / F.col("with_entity"))
+    # As with_both <= with_entity, a term in more documents than this stays below the threshold.
+    ceiling = F.col("with_entity") * F.exp(information * (1 - policy.generalise_from)) + 1
+    staged = stage_with_totals(
+        _evidence(mentions, policy.min_contexts).withColumn("ceiling", ceiling),
+        total="count(*)",
+        highest="max(ceiling)",
     )
-    entities = mentions.groupBy("entity").agg(documents.alias("with_entity"))
-    terms = (
-        corpus.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .groupBy(F.xxhash64("word").alias("term"))
+    evidence = Counted(staged.rows, staged.totals["total"])
+    if not evidence.count:
+        return texts.sparkSession.range(0).selectExpr("id entity", "id term", "0D disclosure")
+
+    attached = _attached_words(text, F.col("entities"))
+    terms = Counted.stage(
+        corpus.select(_terms(words(text)).alias("term"))
+        .union(texts.select(_terms(attached)))
+        .groupBy("term")
         .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term").between(policy.min_contexts, staged.totals["highest"]))
     )
-    information = F.log(corpus.count() / F.col("with_entity"))
-    remaining = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
+    remaining = F.log(F.col("with_term") / F.col("with_both"))
     return (
-        pairs.rows.join(stage(entities), "entity")
-        .join(stage(terms if pairs.count else terms.limit(0)), "term", "left")
+        texts.join(evidence.for_join("document"), "document", "left_semi")
+        .select("document", _terms(F.concat(words(text), attached)).alias("term"))
+        .join(terms.for_join("term", "with_term"), "term")
+        .join(evidence.for_join(*evidence.rows.columns), "document")
+        .where("with_term <= ceiling")
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= policy.min_contexts)
         .select("entity", "term", (1 - F.try_divide(remaining, information)).alias("disclosure"))
     )
 
@@ -263,7 +299,7 @@ def _term_spans(
         lambda gaps: F.flatten(F.zip_with(gaps, excerpts(text, gaps), terms_in)),
     )
     named = Counted.stage(
-        mentions.join(revealing.for_join("entity"), "entity", "left_semi").drop("context")
+        mentions.join(revealing.for_join("entity"), "entity", "left_semi").drop("wording")
     )
     occurrences = stage(
         texts.join(named.for_join("document"), "document", "left_semi")

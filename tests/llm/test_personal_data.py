@@ -87,3 +87,18 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark):
     assert [found[number][0] for number in range(100)] == expected
     changed = [(span["kind"], texts[1][span["start"] : span["end"]]) for span in found[1][1]]
     assert changed == [("term", "Quorn"), ("term", "Elmby"), ("email", "q@mail.test")]
+
+
+def test_terms_disclose_from_anywhere_in_different_texts(spark):
+    body = prose("body", 30)
+    cases = {
+        f"Quorn {body} at q@mail.test": f" {body} at [EMAIL]",
+        f"{body} Zed at z@mail.test y@mail.test {body}": f"{body}  at [EMAIL] [EMAIL] {body}",
+        f"{body} Vex10.0.0.1": f"{body} [IP]",
+    }
+    texts = {f"n{n} {old}": f"n{n} {new}" for old, new in cases.items() for n in ("x", "y", "z")}
+    unchanged = [f"nx ny nz {body} at {prose(n, 3)}" for n in range(90)]
+    texts |= dict(zip(unchanged, unchanged))
+    texts |= {f"{n} Twice w@mail.test": f"{n} Twice [EMAIL]" for n in ("nx", "ny")}
+    found = sanitise(documents(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert dict(rows_of(found)) == dict(enumerate(texts.values()))
