@@ -34,12 +34,20 @@ _FOLDED = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for by
 class ContextTree:
     """One language's frozen statistics, with escape method C and exclusions (Moffat, 1990)."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int) -> None:
-        """`keys` ascend, and with every run of bytes they hold the run without its first byte."""
+    def __init__(
+        self, keys: np.ndarray, counts: np.ndarray, order: int, pruned: np.ndarray | None = None
+    ) -> None:
+        """`keys` ascend, and with every run of bytes they hold the run without its first byte.
+
+        `pruned` gives for each key the weight that its context lost in pruning. That goes to the
+        escape, so the context's total stays true and the bytes that remain keep their chances.
+        """
         self.keys, self.counts, self.order = keys, counts, order
-        self.contexts, firsts, self.escapes = np.unique(
+        self.contexts, firsts, followers = np.unique(
             keys >> 8, return_index=True, return_counts=True
         )
+        self.escapes = followers if pruned is None else followers + pruned[firsts]
+        self.unknown_bytes = 256 - followers[0]
         self.totals = np.add.reduceat(counts, firsts)
         # After an escape, the context's own bytes are impossible in the next shorter one.
         in_shorter_context = np.zeros_like(counts)
@@ -62,7 +70,7 @@ class ContextTree:
             bits[uncoded] += np.log2(np.where(has_context, total / share, 1))
             excluded = (self.excluded[context] * has_context)[~has_byte]
             uncoded = uncoded[~has_byte]
-        bits[uncoded] += np.log2(256 - self.escapes[0])
+        bits[uncoded] += np.log2(self.unknown_bytes)
         return bits
 
 
@@ -120,8 +128,9 @@ def learn_languages(
     """Count the contexts of up to `order` bytes in all labelled texts, whole.
 
     The model is sent to every task, so it keeps at most `max_nodes` nodes. Beyond that, each
-    language keeps an equal number of its most frequent ones, and the others are reached by
-    escapes. Rows without a label or a letter teach nothing, and repeated rows count each time.
+    language keeps an equal number of its most frequent ones. Every context keeps its true total,
+    and the counts of the others go to its escape, by which they are reached. Rows without a label
+    or a letter teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be 0 to {MAX_ORDER}")
@@ -144,11 +153,13 @@ def learn_languages(
         .groupBy("language", "key")
         .agg(F.sum("count").alias("count"))
     )
-    kept = nodes.rows if nodes.count <= max_nodes else _most_frequent(nodes.rows, max_nodes)
+    whole = nodes.rows.withColumn("pruned", F.lit(0))
+    kept = whole if nodes.count <= max_nodes else _most_frequent(nodes.rows, max_nodes)
     table, trees = kept.toArrow().sort_by("key"), {}
     for language in sorted(pc.unique(table["language"]).to_pylist()):
         own = table.filter(pc.equal(table["language"], language))
-        trees[language] = ContextTree(own["key"].to_numpy(), own["count"].to_numpy(), order)
+        keys, counts, pruned = (own[name].to_numpy() for name in ("key", "count", "pruned"))
+        trees[language] = ContextTree(keys, counts, order, pruned)
     return LanguageModel(trees, order)
 
 
@@ -194,7 +205,11 @@ def keep_identified(
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each tree at a least count. A shorter context is never rarer, so the trees stay whole."""
+    """Cut each tree at a least count. A shorter context is never rarer, so the trees stay whole.
+
+    `pruned` is what a node's context lost: the count of each byte that went, and the one that it
+    added to the escape.
+    """
     share = max_nodes // nodes.select("language").distinct().count()
     by_count = nodes.groupBy("language", "count").agg(F.count("*").alias("nodes"))
     reached = F.sum("nodes").over(Window.partitionBy("language").orderBy(F.desc("count")))
@@ -204,7 +219,14 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
         .groupBy("language")
         .agg(F.min("count").alias("floor"))
     )
-    return nodes.join(stage(floors), "language").where("count >= floor").drop("floor")
+    lost = F.when(F.col("count") < F.col("floor"), F.col("count") + 1).otherwise(0)
+    context = Window.partitionBy("language", F.shiftright("key", 8))
+    return (
+        nodes.join(stage(floors), "language")
+        .withColumn("pruned", F.sum(lost).over(context))
+        .where("count >= floor")
+        .drop("floor")
+    )
 
 
 def _run_counts(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:

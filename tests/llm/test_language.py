@@ -74,6 +74,15 @@ def test_chances_sum_to_one_in_a_tree_that_was_cut_to_size(labelled, model):
             assert np.exp2(-tree.code_lengths(runs)).sum() == pytest.approx(1)
 
 
+def test_runs_that_survive_a_cut_keep_their_code_lengths(labelled, model):
+    small = learn_languages(labelled, ORDER, max_nodes=1500)
+    for name, whole in model.trees.items():
+        tree = small.trees[name]
+        runs = tree.keys[tree.keys >= 256 ** (ORDER + 1)] % 256 ** (ORDER + 1)
+        assert len(runs) and len(tree.keys) < len(whole.keys)
+        assert np.allclose(tree.code_lengths(runs), whole.code_lengths(runs))
+
+
 def test_awkward_rows_get_a_defined_language_and_whole_texts_count(spark, model):
     mostly_bb = prose(50, 2000, LETTERS["aa"]) + " " + prose(51, 60_000, LETTERS["bb"])
     texts = [None, "", "12 !", prose(52, 9, LETTERS["aa"]).upper(), mostly_bb, "東京の天気"]
