@@ -141,7 +141,7 @@ def restate(warehouse: Warehouse, careers: DataFrame) -> Table:
         seed=lambda season: snapshot_after_loads(careers, season),
         step=lambda previous, season: next_snapshot(previous, careers, season),
     )
-    table.upsert(rows)
+    table.upsert(rows, by=["player_name"])
     if versions := PLAYERS_SCD.versions(warehouse.table(PLAYERS_SCD.spec)):
         first = PLAYERS_SCD.first_period(warehouse, PLAYERS)
         PLAYERS_SCD.restate(warehouse, states(snapshots(careers, first, versions[-1])))

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.operators.skew import LANE, HotKeys
-from stratafold.scratch import stage
+from stratafold.scratch import stage, stage_with_totals
 from stratafold.session import shuffle_partitions
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -21,6 +23,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def stage_for_join(rows: DataFrame) -> DataFrame:
+    """Write narrow `rows`, and rule out their broadcast if there are too many of them.
+
+    Spark goes by the size of the files, and keys can take a hundred times that in a hash table.
+    """
+    staged, found, _ = stage_with_totals(rows, rows="count(*)")
+    return staged if found["rows"] <= MAX_BROADCAST_ROWS else staged.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

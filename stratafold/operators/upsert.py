@@ -21,5 +21,7 @@ def with_outcome(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> Da
     """Mark each row's `outcome` as 'inserted', 'updated' or 'untouched' against earlier rows."""
     content, earlier = F.struct(*after.drop(*keys).columns), F.col("_earlier")
     outcome = F.when(earlier.isNull(), "inserted").when(earlier == content, "untouched")
-    compared = after.join(before.select(*keys, content.alias("_earlier")), list(keys), "left")
+    # Whole rows take far more memory than their files suggest, so they are never broadcast.
+    known = before.select(*keys, content.alias("_earlier")).hint("merge")
+    compared = after.join(known, list(keys), "left")
     return compared.select(*after.columns, outcome.otherwise("updated").alias("outcome"))

@@ -54,9 +54,11 @@ def players_scd_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
     span, key = ["start_season", "end_season"], list(players.PLAYERS.key)
     covered = F.explode(F.sequence(*span)).alias("current_season")
     runs = warehouse.table(players.PLAYERS_SCD.spec).read([LAST])
+    # Spark sizes this by the few stored runs, although it has a row for every snapshot.
+    run_of_season = runs.select("player_name", covered, *span).hint("merge")
     return (
         with_outcome(after, before, key)
-        .join(runs.select("player_name", covered, *span), key, "left")
+        .join(run_of_season, key, "left")
         .select(*after.columns, *span, "outcome")
     )
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafold.files import WITHOUT_SUCCESS_FILE, Folder, NewFolder
+from stratafold.operators.joins import stage_for_join
+from stratafold.scratch import scratch_scope
 from stratafold.session import shuffle_partitions
 from stratafold.sources.schemas import ddl
 from stratafold.tables.buckets import read_bucketed, write_bucketed
@@ -132,8 +134,12 @@ class Table:
         added = self._write_checked(rows)
         touched = self._folders_of(map(_partition_of, added))
         if touched:
-            kept = self._scan(touched).join(self._scan(added), by, "left_anti")
-            added += self._rewrite(kept)
+            matches = self._scan(added).select(*by)
+            if set(by) != set(self.spec.key):
+                matches = matches.distinct()
+            with scratch_scope():
+                kept = self._scan(touched).join(stage_for_join(matches), by, "left_anti")
+                added += self._rewrite(kept)
         self._swap(touched, added, marks)
 
     def revise(self, rows: DataFrame, marks: Marks | None = None) -> None:
