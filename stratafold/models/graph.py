@@ -1,15 +1,18 @@
 """The property graph of players, teams and games."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafold.functions.properties import from_properties, to_properties
 from stratafold.operators.dedupe import greatest_rows
 from stratafold.operators.graph.elements import EdgeKind, VertexKind, unpack
 from stratafold.operators.joins import lookup
 from stratafold.operators.pairs import member_pairs
-from stratafold.scratch import stage
+from stratafold.operators.unions import union_all
+from stratafold.scratch import scratch_scope, stage
+from stratafold.session import shuffle_partitions
 from stratafold.tables import Table, TableSpec, Warehouse
 from stratafold.tables.ledger import Ledger
 
@@ -67,6 +70,7 @@ EDGES = TableSpec(
     key=_EDGE_KEY,
     partition_by="edge_type",
     labels={"subject_type": VERTEX_TYPES, "object_type": VERTEX_TYPES, "edge_type": EDGE_TYPES},
+    bucket_by=("subject_identifier", "object_identifier"),
 )
 
 PAIR_KEY = ["subject_id", "object_id", "edge_type"]
@@ -114,8 +118,7 @@ def appearances(details: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def plays_in_edges(details: DataFrame) -> DataFrame:
     """One edge from each player to each game that lists them."""
-    lines = appearances(details, list(PLAYS_IN.properties))
-    return PLAYS_IN.pack(lines.withColumn("edge_type", F.lit("plays_in")), "player_id", "game_id")
+    return _plays_in(appearances(details, list(PLAYS_IN.properties)))
 
 
 def plays_on_edges(details: DataFrame, games: DataFrame) -> DataFrame:
@@ -158,17 +161,7 @@ def meetings(named: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 
 def player_pairs(details: DataFrame) -> DataFrame:
     """The games and points of each two players, as teammates and as opponents."""
-    return (
-        meetings(stage(named_appearances(details, ["pts"])), ["pts"])
-        .groupBy("subject_id", "object_id", "same_team")
-        .agg(
-            F.count("*").alias("num_games"),
-            F.sum("subject_pts").alias("subject_points"),
-            F.sum("object_pts").alias("object_points"),
-        )
-        .withColumn("edge_type", F.expr("if(same_team, 'shares_team', 'plays_against')"))
-        .drop("same_team")
-    )
+    return _pair_totals(stage(named_appearances(details, ["pts"])))
 
 
 def pair_edges(details: DataFrame) -> DataFrame:
@@ -242,27 +235,27 @@ def add_vertices(
     return table
 
 
+def add_edges(warehouse: Warehouse, details: DataFrame) -> Table:
+    """Do `add_plays_in` and then `add_pairs`, choosing each appearance's line once for both."""
+    with scratch_scope():
+        lines = _edge_lines(details)
+        _add_plays_in(warehouse, lines, _plays_in)
+        return _add_pairs(warehouse, lines, lambda new: _pair_totals(stage(new)))
+
+
 def add_plays_in(warehouse: Warehouse, details: DataFrame) -> Table:
     """Add the player-to-game edges of those whole games that have none stored."""
-    table = warehouse.table(EDGES)
-    stored = table.read(["plays_in"]).selectExpr("bigint(object_identifier) AS game_id").distinct()
-    table.append(plays_in_edges(lookup(details, stored, ["game_id"], "left_anti")))
-    return table
+    return _add_plays_in(warehouse, details, plays_in_edges)
 
 
 def add_pairs(warehouse: Warehouse, details: DataFrame) -> Table:
     """Add whole games to the stored pair totals, pairing only those that are not yet in them.
 
-    The games are recorded together with the totals, so running this again adds nothing.
+    The games are recorded together with the totals, so running this again adds nothing. A bucketed
+    warehouse keeps the totals in buckets, so the next delivery shuffles only its own pairs.
     """
-    table = warehouse.table(EDGES)
-    if (lines := _uncounted(table, details)) is not None:
-        new = stage(player_pairs(lines))
-        both = new.unionByName(_stored_totals(table, new.select(PAIR_KEY)))
-        totals = both.groupBy(PAIR_KEY).agg(*(F.sum(name).alias(name) for name in MEETS.properties))
-        marks = TOTALLED_GAMES.add(table, lines)
-        table.upsert(MEETS.pack(totals, "subject_id", "object_id"), marks=marks)
-    return table
+    with scratch_scope():
+        return _add_pairs(warehouse, details, player_pairs)
 
 
 def add_season_pairs(
@@ -278,6 +271,93 @@ def add_season_pairs(
     return _stored_totals(table, met)
 
 
+def _edge_lines(details: DataFrame) -> DataFrame:
+    """The appearances, staged with all that their player-to-game and pair edges need."""
+    return stage(appearances(details, [*PLAYS_IN.properties, "player_name"]))
+
+
+def _plays_in(lines: DataFrame) -> DataFrame:
+    return PLAYS_IN.pack(lines.withColumn("edge_type", F.lit("plays_in")), "player_id", "game_id")
+
+
+def _pair_totals(lines: DataFrame) -> DataFrame:
+    """The `player_pairs` of staged appearances."""
+    named = lines.where("player_name IS NOT NULL").select(
+        "game_id", "player_id", "team_abbreviation", "player_name", "pts"
+    )
+    return (
+        meetings(named, ["pts"])
+        .groupBy("subject_id", "object_id", "same_team")
+        .agg(
+            F.count("*").alias("num_games"),
+            F.sum("subject_pts").alias("subject_points"),
+            F.sum("object_pts").alias("object_points"),
+        )
+        .withColumn("edge_type", F.expr("if(same_team, 'shares_team', 'plays_against')"))
+        .drop("same_team")
+    )
+
+
+def _add_plays_in(
+    warehouse: Warehouse, lines: DataFrame, edges_of: Callable[[DataFrame], DataFrame]
+) -> Table:
+    table = warehouse.table(EDGES)
+    stored = table.read(["plays_in"]).selectExpr("bigint(object_identifier) AS game_id").distinct()
+    table.append(edges_of(lookup(lines, stored, ["game_id"], "left_anti")))
+    return table
+
+
+def _add_pairs(
+    warehouse: Warehouse, lines: DataFrame, pairs_of: Callable[[DataFrame], DataFrame]
+) -> Table:
+    table = warehouse.table(EDGES)
+    if (lines := _uncounted(table, lines)) is None:
+        return table
+
+    def in_buckets(pairs: DataFrame) -> DataFrame:
+        buckets = shuffle_partitions(warehouse.spark)
+        return pairs.repartition(buckets, *EDGES.bucket_by) if warehouse.bucketed else pairs
+
+    new = pairs_of(lines).selectExpr(
+        "string(subject_id) AS subject_identifier",
+        "string(object_id) AS object_identifier",
+        "edge_type",
+        *MEETS.properties,
+    )
+    if table.partitions.isdisjoint(PAIR_EDGE_TYPES):
+        edges = MEETS.pack(in_buckets(new), *EDGES.bucket_by)
+    else:
+        new = stage(new)
+        edges = union_all(
+            _with_pairs_added(table, kind, in_buckets(new.where(F.col("edge_type") == kind)))
+            for kind in PAIR_EDGE_TYPES
+        )
+    marks = TOTALLED_GAMES.add(table, lines)
+    table.replace_partitions(edges, PAIR_EDGE_TYPES, marks, bucketed=warehouse.bucketed)
+    return table
+
+
+def _with_pairs_added(edges: Table, kind: str, new: DataFrame) -> DataFrame:
+    """All edges of one pair type with the `new` totals added. The others keep their JSON unread."""
+    ends, has_met = list(EDGES.bucket_by), F.col("num_games").isNotNull()
+    stored = edges.read([kind]).select(*ends, "properties")
+    both = stored.join(new.drop("edge_type"), ends, "full")
+    sums = {
+        name: F.expr(f"coalesce({name} + _old.{name}, {name}, _old.{name})")
+        for name in MEETS.properties
+    }
+    parsed = both.withColumn("_old", F.when(has_met, from_properties(MEETS.properties)))
+    return parsed.withColumns(sums).select(
+        *ends,
+        F.lit(MEETS.subject.label).alias("subject_type"),
+        F.lit(MEETS.object.label).alias("object_type"),
+        F.lit(kind).alias("edge_type"),
+        F.when(has_met, to_properties(MEETS.properties))
+        .otherwise(F.col("properties"))
+        .alias("properties"),
+    )
+
+
 def _uncounted(table: Table, details: DataFrame) -> DataFrame | None:
     """The lines of the games that are not in the table's totals; None if there are none."""
     if TOTALLED_GAMES.name not in table.marks and table.partitions & _TOTALLED_TYPES:

@@ -18,13 +18,8 @@ def append_games(
     only what is missing. However games are split into deliveries, the tables equal one full load.
     """
     warehouse = Warehouse(games.sparkSession, target_path)
-
-    def add_edges() -> None:
-        graph.add_plays_in(warehouse, details)
-        graph.add_pairs(warehouse, details)
-
     loads = [
-        add_edges,
+        lambda: graph.add_edges(warehouse, details),
         lambda: graph.add_vertices(warehouse, games, details, teams),
         lambda: game_facts.append(warehouse, details, games),
     ]

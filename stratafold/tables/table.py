@@ -247,7 +247,11 @@ class Table:
             written = set(map(_partition_of, folders))
             if partitions is not None and (strays := written - set(map(_as_text, partitions))):
                 raise RejectedBatch(f"{self.spec.name}: rows outside the load, in {strays}")
-            self._audit(folders, self._folders_of(written if against_stored else ()))
+            stored = self._folders_of(written if against_stored else ())
+            # Only a single folder is read by its buckets, and then checked without a shuffle.
+            apart = bucketed and self.spec.partition_by in self.spec.key
+            for part in [[folder] for folder in folders] if apart else [folders]:
+                self._audit(part, stored)
             return folders
 
     def _audit(self, folders: Sequence[str], stored: Sequence[str]) -> None:

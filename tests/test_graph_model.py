@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from stratafold import Sources
+from stratafold import Sources, Table
 from stratafold.models import graph
-from tests.support import raw_frame, rows_of, stopped_before_publishing
+from tests.support import physical_plan, raw_frame, rows_of, stopped_before_publishing
 
 
 @pytest.fixture
@@ -70,3 +70,26 @@ def test_the_rest_of_a_half_loaded_season_is_added_once_across_a_stop(warehouse,
     assert totals.where("new_games > num_games").isEmpty()
     stored = warehouse.table(graph.EDGES).read(graph.PAIR_EDGE_TYPES)
     assert rows_of(stored) == rows_of(graph.pair_edges(details))
+
+
+def test_a_delivery_shuffles_only_its_own_pairs(spark, warehouse, no_broadcast, monkeypatch):
+    points = {1: {1: 4, 2: None, 3: None, 4: 1}, 2: {1: None, 2: 6, 3: None, 5: 2}}
+    rows = [
+        {"game_id": game, "team_id": n % 2, "player_id": n, "player_name": str(n)}
+        | {"team_abbreviation": "XY"[n % 2], "pts": pts}
+        for game, scored in points.items()
+        for n, pts in scored.items()
+    ]
+    lines, plans = raw_frame(spark, "game_details", rows), []
+
+    def recorded(table, batch, *args, write=Table._new_batch):
+        if table.spec is graph.EDGES:
+            plans.append(physical_plan(batch))
+        return write(table, batch, *args)
+
+    graph.add_pairs(warehouse, lines.where("game_id = 1"))
+    monkeypatch.setattr(Table, "_new_batch", recorded)
+    table = graph.add_pairs(warehouse, lines)
+    assert rows_of(table.read()) == rows_of(graph.pair_edges(lines))
+    [plan] = plans
+    assert plan.count("Bucketed: true") == plan.count("Exchange") == len(graph.PAIR_EDGE_TYPES)
