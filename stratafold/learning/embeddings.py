@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafold.models.graph import VERTEX_TYPES
-from stratafold.operators.joins import Links
+from stratafold.operators.joins import Links, lookup
 from stratafold.operators.unions import union_all
 from stratafold.scratch import Staged, stage, stage_with_totals
+from stratafold.session import shuffle_partitions
 
 DIMENSIONS = 32
 STEPS = 4
 
+# Bounds on the size of the blocks into which the links of a large team are divided.
+MIN_BLOCK_LINKS = 5_000
+MAX_BLOCK_LINKS = 500_000
+
 
 def embed_vertices(
     details: DataFrame, games: DataFrame, teams: DataFrame, dimensions: int = DIMENSIONS
@@ -24,8 +29,8 @@ def embed_vertices(
     Players link to their games and teams, and games to their two teams. The dot product of two
     embeddings is their similarity; `map_x` and `map_y` are the two main axes of all of them.
     """
-    links = stage(_links(details, games, teams))
-    vectors = _smoothed_projection(links, dimensions)
+    routes = stage(_routes(_links(details, games, teams)))
+    vectors = _smoothed_projection(routes, dimensions)
     axes = [[0.0] * dimensions] * 2
     if vectors.totals["vertices"] > 1:
         points = vectors.rows.select(array_to_vector("embedding").alias("features"))
@@ -40,45 +45,76 @@ def embed_vertices(
 
 
 def _links(details: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each edge in both directions, and each vertex linked to itself. Types are numbered."""
+    """Each edge in both directions, and each vertex linked to itself. Types are numbered.
+
+    A link's `team_id` is the least among the rows that it stems from.
+    """
     player, game, team = (f"{VERTEX_TYPES.index(k)}, {k}_id" for k in ("player", "game", "team"))
     sides = games.selectExpr("game_id", "explode(array(home_team_id, visitor_team_id)) AS team_id")
 
     def linked(rows: DataFrame, *vertices: str) -> DataFrame:
         ends = [f"{one}, {other}" for one in vertices for other in vertices]
         stacked = f"stack({len(ends)}, {', '.join(ends)})"
-        return rows.selectExpr(f"{stacked} AS (kind, id, to_kind, to_id)")
+        return rows.selectExpr(f"{stacked} AS (kind, id, to_kind, to_id)", "team_id")
 
     links = [linked(details, player, game), linked(details, player, team)]
     links += [linked(sides, game, team), linked(teams, team)]
-    return union_all(links).dropna().distinct()
+    key = ["kind", "id", "to_kind", "to_id"]
+    complete = union_all(links).dropna(subset=key)
+    return complete.groupBy(*key).agg(F.expr("coalesce(min(team_id), 0) AS team_id"))
 
 
-def _smoothed_projection(links: DataFrame, dimensions: int) -> Staged:
+def _routes(links: DataFrame) -> DataFrame:
+    """Each vertex once for every `block` that it has links in, with its `targets` there.
+
+    A block holds the links of one team. A game has two teams and a player has few, so a vertex
+    has far fewer blocks than links. A team too large for one task is hashed into several blocks,
+    which also bounds the targets of a row. The blocks only place the work and change no result.
+    """
+    links, found, _ = stage_with_totals(links, links="count(*)")
+    share = found["links"] // shuffle_partitions(links.sparkSession)
+    size = min(max(share, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
+    lanes = links.groupBy("team_id").agg(F.expr(f"ceil(count(*) / {size}) AS lanes"))
+    large = stage_with_totals(lanes.where("lanes > 1"), teams="count(*)")
+    lane = "0"
+    if large.totals["teams"]:
+        links = lookup(links, large.rows, ["team_id"])
+        lane = "pmod(xxhash64(least(id, to_id), greatest(id, to_id)), coalesce(lanes, 1))"
+    placed = links.groupBy("kind", "id", F.expr(f"xxhash64(team_id, {lane}) AS block"))
+    return placed.agg(F.expr("collect_list(struct(to_kind, to_id)) AS targets"))
+
+
+def _smoothed_projection(routes: DataFrame, dimensions: int) -> Staged:
     """Embed the vertices after FastRP (Chen et al., CIKM 2019).
 
     Every vertex starts with random signs that follow from its id, and then repeatedly takes the
     mean over itself and its neighbours. The result is a random projection of where a short walk
-    ends up. A step is one join and one aggregation, and no neighbour list is gathered.
+    ends up. In a step, a vector travels once to each of its blocks and is summed there, so the
+    shuffles carry a vector per vertex and block instead of one per link.
     """
     parts = [f"part_{place}" for place in range(dimensions)]
 
     def sign(place: int) -> str:
         return f"2D * getbit(xxhash64({place // 64}, kind, id), {place % 64}) - 1"
 
-    def averaged(received: DataFrame) -> DataFrame:
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "block")
+
+    def averaged(sent: DataFrame) -> DataFrame:
+        received = sent.select(F.inline("targets"), *parts)
         means = (F.expr(f"sum({part}) / count(*) AS {part}") for part in parts)
         vertices = received.groupBy(F.expr("to_kind AS kind"), F.expr("to_id AS id"))
         return vertices.agg(F.expr("count(*) - 1 AS degree"), *means)
 
-    vectors = averaged(links.selectExpr("*", *(f"{sign(n)} AS {p}" for n, p in enumerate(parts))))
+    signs = (f"{sign(place)} AS {part}" for place, part in enumerate(parts))
+    vectors = averaged(in_blocks(routes).selectExpr("targets", *signs))
     # Walks alternate between players and games, so those would share nothing unless walks of both
     # odd and even length count. Adding the own signs once more sees to that.
     with_own = (f"{part} + {sign(place)} AS {part}" for place, part in enumerate(parts))
     vectors = vectors.selectExpr("kind", "id", *with_own)
-    with Links(links, ["kind", "id"]) as neighbours:
+    with Links(routes, ["kind", "id"]) as neighbours:
         for _ in range(STEPS - 1):
-            vectors = averaged(neighbours.join(vectors))
+            vectors = averaged(in_blocks(neighbours.join(vectors)))
         length = f"greatest(sqrt({' + '.join(f'{p} * {p}' for p in parts)}), 1e-12) AS length"
         unit = f"array({', '.join(f'float({p} / length)' for p in parts)}) AS embedding"
         units = vectors.selectExpr("*", length).selectExpr("kind", "id", "degree", unit)
