@@ -106,7 +106,7 @@ class HistoryModel:
     def runs(self, states: DataFrame, as_of: int) -> DataFrame:
         """The rows of the version as of a period, computed from all states up to it."""
         period = self.spec.partition_by
-        runs = self.history.build(states.where(F.col(period) <= as_of), period)
+        runs = self.history.merge(self.history.spans(states.where(F.col(period) <= as_of), period))
         return runs.select(*self.history.columns, F.lit(as_of).alias(period))
 
     def versions(self, table: Table) -> list[int]:

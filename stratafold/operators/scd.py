@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from stratafold.operators.joins import lookup
 
+# The periods that share one bit mask. They stay clear of its sign bit.
+_MASK_PERIODS = 60
+
 
 @dataclass(frozen=True)
 class History:
@@ -35,16 +38,42 @@ class History:
 
         A missing period ends a run. The windows and the grouping share one shuffle by entity.
         """
-        timeline = Window.partitionBy(*self.keys).orderBy(period)
+        return self.merge(states.withColumns(dict.fromkeys((self.start, self.end), F.col(period))))
+
+    def spans(self, states: DataFrame, period: str) -> DataFrame:
+        """Pieces of runs for `merge`, from one row per entity and non-null integer period.
+
+        The periods of each state are gathered in bit masks, and every stretch of set bits is a
+        piece. That takes no sort, and leaves few rows of an entity whose state seldom changes.
+        """
+        place, kind = f"pmod(`{period}`, {_MASK_PERIODS})", dict(states.dtypes)[period]
+        base = F.expr(f"bigint(`{period}`) - {place} AS _base")
+        length = "bit_count(shiftright(_mask, _place) ^ (shiftright(_mask, _place) + 1)) - 1"
+        return (
+            states.groupBy(*self.keys, *self.tracked, base)
+            .agg(F.expr(f"bit_or(shiftleft(1L, int({place}))) AS _mask"))
+            .selectExpr("*", f"explode(sequence(0, {_MASK_PERIODS - 1})) AS _place")
+            .where("getbit(_mask & ~shiftleft(_mask, 1), _place) = 1")
+            .select(
+                *self.keys,
+                *self.tracked,
+                F.expr("_base + _place").cast(kind).alias(self.start),
+                F.expr(f"_base + _place + {length} - 1").cast(kind).alias(self.end),
+            )
+        )
+
+    def merge(self, spans: DataFrame) -> DataFrame:
+        """Join the adjacent `spans` of one state into runs, numbered in `version` from 1."""
+        timeline = Window.partitionBy(*self.keys).orderBy(self.start)
         state = F.struct(*self.tracked)
         continues = (F.lag(state).over(timeline) == state) & (
-            F.lag(period).over(timeline) + 1 == F.col(period)
+            F.lag(self.end).over(timeline) + 1 == F.col(self.start)
         )
         return (
-            states.withColumn("_opens", F.when(continues, 0).otherwise(1))
+            spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
             .withColumn("version", F.sum("_opens").over(timeline).cast("int"))
             .groupBy(*self.keys, *self.tracked, "version")
-            .agg(F.min(period).alias(self.start), F.max(period).alias(self.end))
+            .agg(F.min(self.start).alias(self.start), F.max(self.end).alias(self.end))
             .select(*self.columns, "version")
         )
 

@@ -40,7 +40,10 @@ def warehouse_model_reset(spark: SparkSession, folder: str) -> DataFrame:
     tables = list(map(warehouse.table, MODELS))
     periods = replace(PERIODS, first_season=2002, last_season=2023)
     reset_model(spark, folder, warehouse.path, players.PLAYERS.name, periods)
-    seasons = {"players": "size(season_stats)", "players_scd": "end_season - start_season + 1"}
+    seasons = {
+        "players": "size(season_stats.season)",
+        "players_scd": "end_season - start_season + 1",
+    }
 
     def figures(before: Table) -> DataFrame:
         name, after = before.spec.name, warehouse.table(before.spec)

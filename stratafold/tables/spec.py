@@ -46,18 +46,34 @@ class TableSpec:
 
         Only the key and label columns are read, and copies are counted before the shuffle.
         """
-        null_key = " OR ".join(f"`{name}` IS NULL" for name in self.key) or "false"
-        unknown = [
-            f"`{name}` NOT IN ({', '.join(map(repr, allowed))})"
-            for name, allowed in self.labels.items()
-        ]
         problem = f"""
-            CASE WHEN {null_key} THEN 'null key'
+            CASE WHEN {self._null_key} THEN 'null key'
                  WHEN {'count(*) > 1' if self.key else 'false'} THEN 'repeated key'
-                 WHEN bool_or({' OR '.join(unknown) or 'false'}) THEN 'unknown label'
+                 WHEN bool_or({self._unknown_label}) THEN 'unknown label'
             END AS problem"""
         return rows.groupBy(*self.key).agg(F.expr(problem)).where("problem IS NOT NULL")
 
+    def may_be_violated(self, rows: DataFrame) -> bool:
+        """False only if `rows` have no `violations`. This groups one hash a row, not whole keys."""
+        if not self.key:
+            return True
+        is_faulty = F.expr(f"{self._null_key} OR {self._unknown_label}")
+        digest = F.when(is_faulty, None).otherwise(F.xxhash64(*self.key)).alias("digest")
+        suspects = rows.groupBy(digest).count().where("digest IS NULL OR count > 1")
+        return suspects.count() > 0
+
+    @property
+    def _null_key(self) -> str:
+        return " OR ".join(f"`{name}` IS NULL" for name in self.key) or "false"
+
+    @property
+    def _unknown_label(self) -> str:
+        unknown = (
+            f"`{name}` NOT IN ({', '.join(map(repr, allowed))})"
+            for name, allowed in self.labels.items()
+        )
+        return " OR ".join(unknown) or "false"
+
 
 def latest_batch_of(*columns: str) -> Callable[[DataFrame], DataFrame]:
     """The rule that a batch replaces all earlier rows that agree with its own in `columns`."""

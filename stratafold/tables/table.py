@@ -251,15 +251,17 @@ class Table:
             # Only a single folder is read by its buckets, and then checked without a shuffle.
             apart = bucketed and self.spec.partition_by in self.spec.key
             for part in [[folder] for folder in folders] if apart else [folders]:
-                self._audit(part, stored)
+                self._audit(part, stored, bucketed)
             return folders
 
-    def _audit(self, folders: Sequence[str], stored: Sequence[str]) -> None:
+    def _audit(self, folders: Sequence[str], stored: Sequence[str], bucketed: bool) -> None:
         if not folders or not (self.spec.key or self.spec.labels):
             return
         rows, key = self._scan(folders), list(self.spec.key)
         if stored and key:
             rows = rows.unionByName(self._scan(stored).join(rows, key, "left_semi"))
+        if not bucketed and not self.spec.may_be_violated(rows):
+            return
         violations = self.spec.violations(rows)
         if examples := violations.orderBy("problem").take(_EXAMPLES_IN_ERROR):
             raise RejectedBatch(f"{self.spec.name}: {[row.asDict() for row in examples]}")

@@ -64,6 +64,21 @@ def test_a_bad_batch_leaves_no_trace(spark, warehouse, table):
     assert reopened.unused_folders() == []
 
 
+def test_whole_keys_are_compared_only_when_hashes_repeat(spark, table, monkeypatch):
+    compared = []
+
+    def counted(spec, rows, violations=TableSpec.violations):
+        compared.append(spec.name)
+        return violations(spec, rows)
+
+    monkeypatch.setattr(TableSpec, "violations", counted)
+    table.replace(things(spark, STORED))
+    assert compared == []
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0))
+    table.replace(things(spark, STORED[1:]))
+    assert (compared, rows_of(table.read())) == (["things"], STORED[1:])
+
+
 def test_replacing_partitions_can_empty_one_and_refuses_strays(spark, table):
     with pytest.raises(RejectedBatch, match="outside the load"):
         table.replace_partitions(things(spark, [(7, 2020, "big")]), [2021])
