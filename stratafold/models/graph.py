@@ -182,7 +182,10 @@ def load_edges(warehouse: Warehouse, details: DataFrame) -> Table:
     """Replace the edge table with the player-to-game, teammate and opponent edges."""
     table = warehouse.table(EDGES)
     marks = TOTALLED_GAMES.restart(table, details)
-    table.replace(plays_in_edges(details).union(pair_edges(details)), marks)
+    with scratch_scope():
+        lines = _edge_lines(details)
+        pairs = MEETS.pack(_pair_totals(lines), "subject_id", "object_id")
+        table.replace(_plays_in(lines).union(pairs), marks)
     return table
 
 

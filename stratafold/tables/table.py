@@ -36,6 +36,9 @@ _BATCH = "batch="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _EXAMPLES_IN_ERROR = 5
 
+# Histories and JSON are mostly text, which even the fastest Zstandard packs tighter than Snappy.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class RejectedBatch(ValueError):
     """A batch broke its table's declaration, and none of it was stored."""
@@ -222,7 +225,7 @@ class Table:
             if bucketed:
                 write_bucketed(rows, batch.path, self.spec, self._buckets)
             else:
-                writer = rows.write.options(**WITHOUT_SUCCESS_FILE)
+                writer = rows.write.options(**WITHOUT_SUCCESS_FILE, **_COMPRESSION)
                 writer.parquet(batch.path, partitionBy=self.spec.partition_by)
             yield self._folders_in(batch.name)
         except Exception:

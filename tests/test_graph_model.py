@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stratafold import Sources, Table
 from stratafold.models import graph
@@ -93,3 +94,15 @@ def test_a_delivery_shuffles_only_its_own_pairs(spark, warehouse, no_broadcast,
     assert rows_of(table.read()) == rows_of(graph.pair_edges(lines))
     [plan] = plans
     assert plan.count("Bucketed: true") == plan.count("Exchange") == len(graph.PAIR_EDGE_TYPES)
+
+
+def test_a_full_load_deduplicates_the_lines_once_for_all_edges(warehouse, details, monkeypatch):
+    expected, plans = rows_of(graph.plays_in_edges(details).union(graph.pair_edges(details))), []
+
+    def recorded(writer, *args, write=DataFrameWriter.parquet, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert rows_of(graph.load_edges(warehouse, details).read()) == expected
+    assert sum(plan.count("partial_max(struct") for plan in plans) == 1
